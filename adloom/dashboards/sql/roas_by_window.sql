@@ -1,12 +1,12 @@
 WITH amounts AS (
     SELECT client_id, campaign_id, attribution_window, spend,
-           [(to_json(e) ->> attribution_window)::DECIMAL(18, 6)
+           [[e['1d_click'], e['7d_click'], e['28d_click'], e['1d_view'], e['7d_view'], e['28d_view']][n]
             FOR e IN actions IF e.action_type = 'purchase'] AS counts,
-           [(to_json(e) ->> attribution_window)::DECIMAL(18, 6)
+           [[e['1d_click'], e['7d_click'], e['28d_click'], e['1d_view'], e['7d_view'], e['28d_view']][n]
             FOR e IN action_values IF e.action_type = 'purchase'] AS worths
     FROM insights,
-         unnest(['1d_click', '7d_click', '28d_click', '1d_view', '7d_view', '28d_view'])
-             windows(attribution_window)
+         (VALUES ('1d_click', 1), ('7d_click', 2), ('28d_click', 3),
+                 ('1d_view', 4), ('7d_view', 5), ('28d_view', 6)) windows(attribution_window, n)
     WHERE campaign_id IS NOT NULL
 ),
 totals AS (

@@ -22,10 +22,12 @@ from adloom.runtime import staged
 # What is known of the audience and the placement when an ad is shown.
 CONTEXT = ("age", "gender", "country", "publisher_platform", "platform_position", "impression_device")
 
+_JOURNEY_SO_FAR = ("earlier_clicks", "earlier_conversions")
+
 CONVERSION_DAYS = 7
 
 # Whether people convert depends on the campaign's offer more than on the ad that they clicked.
-_CONVERSION_PRIORS = Priors(campaign=4.0, ad=40.0, person_weight=5)
+_CONVERSION_PRIORS = Priors(campaign=4.0, ad=40.0)
 
 
 def _before(day: date) -> str:
@@ -45,21 +47,29 @@ def click_chances(events: DataFrame, train_before: date) -> DataFrame:
 
 
 def labelled_clicks(events: DataFrame) -> DataFrame:
-    """Each click in a journey, and whether the journey ``converted`` in the seven days after it.
+    """Each click in a journey, what came before it, and whether it ``converted`` in seven days.
 
-    The journey is read backwards, carrying the nearest conversion that is still to come.
+    The journey is read forwards for its earlier clicks and conversions, which are kept as
+    orders of magnitude, and backwards for the nearest conversion that is still to come.
     """
     actions = events.where(f"{IS_ACTION} AND {IN_JOURNEY}")
-    narrow = distinct_events(actions, *JOURNEY, "ad_id", *CONTEXT, "ts", f"{IS_CONVERSION} converts")
-    followed = Timelines(actions, JOURNEY).with_preceding(
-        narrow.withColumn("countdown", F.expr("TIMESTAMP_NTZ '1970-01-01' - ts")),
+    timelines = Timelines(actions, JOURNEY)
+    forwards = timelines.with_preceding(
+        distinct_events(actions, *JOURNEY, "ad_id", *CONTEXT, "ts", f"{IS_CONVERSION} AS converts"),
+        order=["ts", "event_id"],
+        slice_by=minute_number("ts"),
+        total={"earlier_clicks": "int(NOT converts)", "earlier_conversions": "int(converts)"},
+    )
+    backwards = timelines.with_preceding(
+        forwards.withColumn("countdown", F.expr("TIMESTAMP_NTZ '1970-01-01' - ts")),
         order=["countdown", "converts", "event_id"],
         slice_by=-minute_number("ts"),
         highest={"next_conversion": "if(converts, countdown, NULL)"},
     )
-    converted = f"(countdown - next_conversion <= INTERVAL {CONVERSION_DAYS} DAYS) IS TRUE"
-    return followed.where("NOT converts").selectExpr(
-        "* EXCEPT (converts, countdown, next_conversion)", f"{converted} AS converted"
+    return backwards.where("NOT converts").selectExpr(
+        *("event_id", "ts", *JOURNEY, "ad_id", *CONTEXT),
+        *(f"string(least(floor(log2({name} + 1)), 3)) AS {name}" for name in _JOURNEY_SO_FAR),
+        f"(countdown - next_conversion <= INTERVAL {CONVERSION_DAYS} DAYS) IS TRUE AS converted",
     )
 
 
@@ -75,7 +85,7 @@ def conversion_chances(
         raise ValueError(f"scoring must start {CONVERSION_DAYS} days or more after training ends")
     clicks = staged(labelled_clicks(events), "labelled_clicks")
     training = clicks.where(_before(train_before))
-    model = fit_propensity(training, "converted", CONTEXT, _CONVERSION_PRIORS)
+    model = fit_propensity(training, "converted", CONTEXT + _JOURNEY_SO_FAR, _CONVERSION_PRIORS)
     return model.score(clicks.where(f"NOT {_before(score_from)}"), "p_convert").selectExpr(
         "event_id", f"if({_before(open_from)}, converted, NULL) AS converted", "p_convert"
     )

@@ -5,11 +5,11 @@ from itertools import count, islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.operators.incremental import LoadPolicy, invalid_rows_due, start_dates, valid_rows_due
+from adloom.operators.incremental import LoadPolicy, invalid_rows_due, valid_rows_due, with_days_due
 from adloom.operators.keyed import union_all
 from adloom.plans.facts import FactLoad
 from adloom.plans.journal import FINISHED
-from adloom.runtime import cached, pinned
+from adloom.runtime import listed, pinned, run_all, staged
 from adloom.sinks.facts import FactTable
 
 
@@ -31,40 +31,46 @@ def backfill(
     load = FactLoad(facts, policy)
     runs = load.begin(tenants).drop("state")
     outstanding = runs.withColumn("end_date", F.lit(policy.as_of))
-    facts.quarantine(invalid_rows_due(landed, outstanding))
-    with cached(facts.winners(valid_rows_due(landed, outstanding))) as backlog:
-        for _ in islice(count(), max_runs):
-            if runs.isEmpty():
-                break
-            days = runs.selectExpr("client_id AS run_client", "start_date", "end_date")
-            covered = "client_id = run_client AND date_start BETWEEN start_date AND end_date"
-            incoming = backlog.join(days, F.expr(covered), "left_semi")
-            facts.merge(incoming)
-            runs = runs.withColumn("cursor_date", F.greatest("cursor_date", "end_date"))
-            load.journal.record(_with_totals(runs, incoming, facts.read()), FINISHED)
-            runs = _next_runs(runs, policy)
+    # Sorted by day, the backlog lets each run skip all but its own days' part of the files.
+    in_order = facts.winners(valid_rows_due(landed, outstanding)).sortWithinPartitions("date_start")
+    backlog, _ = run_all(
+        facts.warehouse.spark,
+        lambda: staged(in_order, "backlog"),
+        lambda: facts.quarantine(invalid_rows_due(landed, outstanding)),
+    )
+    for _ in islice(count(), max_runs):
+        if runs.isEmpty():
+            break
+        incoming = _covered(backlog, runs)
+        facts.merge(incoming)
+        runs = runs.withColumn("cursor_date", F.greatest("cursor_date", "end_date"))
+        load.finish(_with_totals(runs, incoming, facts.read()))
+        behind = runs.where(F.col("end_date") < policy.as_of)
+        runs = pinned(with_days_due(behind.withColumn("run_no", F.expr("run_no + 1")), policy))
     return load.journal.entries().where(F.col("state") == FINISHED)
 
 
+def _covered(backlog: DataFrame, runs: DataFrame) -> DataFrame:
+    ranges = runs.selectExpr("client_id AS run_client", "start_date", "end_date")
+    bounds = [day for row in listed(ranges) for day in (row.start_date, row.end_date)]
+    in_range = F.expr("client_id = run_client AND date_start BETWEEN start_date AND end_date")
+    nearby = backlog.where(F.col("date_start").between(min(bounds), max(bounds)))
+    return nearby.join(ranges, in_range, "left_semi")
+
+
 def _with_totals(runs: DataFrame, incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    parts = [
-        runs.selectExpr("client_id", "run_no", "start_date", "end_date", "cursor_date"),
-        incoming.selectExpr("client_id", "true AS loaded"),
-        stored.selectExpr("client_id", "true AS stored", "spend"),
-    ]
-    totals = union_all(parts).groupBy("client_id").agg(
-        *(F.expr(f"max({name}) AS {name}") for name in parts[0].columns[1:]),
+    run = ("run_no", "start_date", "end_date", "cursor_date")
+    parts = union_all(
+        [
+            runs.select("client_id", *run),
+            incoming.selectExpr("client_id", "true AS loaded"),
+            stored.selectExpr("client_id", "true AS stored", "spend"),
+        ]
+    )
+    totals = parts.groupBy("client_id").agg(
+        *(F.expr(f"max({name}) AS {name}") for name in run),
         F.expr("count(loaded) AS keys_loaded"),
         F.expr("count(stored) AS rows_after"),
         F.expr("coalesce(sum(spend), 0) AS spend_after"),
     )
     return totals.where("run_no IS NOT NULL")
-
-
-def _next_runs(runs: DataFrame, policy: LoadPolicy) -> DataFrame:
-    behind = runs.where(F.col("end_date") < policy.as_of)
-    tenants = behind.selectExpr(
-        "client_id", "account_id", "run_no + 1 AS run_no", "int(NULL) AS initial_load_days"
-    )
-    marks = behind.selectExpr("client_id", "cursor_date AS last_day")
-    return pinned(start_dates(tenants, marks, policy).select(*runs.columns))

@@ -12,6 +12,8 @@ from adloom.functions.dates import minute_number
 from adloom.functions.events import IS_CONVERSION, IS_IMPRESSION, distinct_events
 from adloom.operators.timelines import MAX_UNSLICED_ROWS, Timelines
 
+_EFFECT = "account_id STRING, channel STRING, paths BIGINT, p_convert DOUBLE, p_without DOUBLE"
+
 
 def path_steps(events: DataFrame, max_rows: int = MAX_UNSLICED_ROWS) -> DataFrame:
     """Each person's steps in an account, up to and including their first conversion.
@@ -45,7 +47,7 @@ def removal_effects(events: DataFrame, max_rows: int = MAX_UNSLICED_ROWS) -> Dat
         # Null is not among the channels, and so takes the last row (start) or column (converted).
         flows = np.zeros((len(channels) + 1, len(channels) + 1))
         sources, targets = (channels.get_indexer(counts[end]) for end in ("source", "channel"))
-        flows[sources, targets] = counts["count"]
+        flows[sources, targets] = counts["steps"]
         # Every step into a channel is followed by one out of it, if only to being lost.
         steps_out = np.append(flows[:, :-1].sum(axis=0), flows[-1].sum())
         chances = flows / steps_out[:, None]
@@ -59,17 +61,19 @@ def removal_effects(events: DataFrame, max_rows: int = MAX_UNSLICED_ROWS) -> Dat
             {
                 "account_id": counts["account_id"].iloc[0],
                 "channel": channels,
+                "paths": counts.groupby("channel")["paths"].sum()[channels].to_numpy(),
                 "p_convert": converts[-1],
                 "p_without": np.where(without > 1e-12 * converts[-1], without, 0.0),
             }
         )
 
-    steps = path_steps(events, max_rows)
-    chances = (
-        steps.groupBy("account_id", "source", "channel")
+    # Each step is tallied twice in one pass: under its source, and under its person.
+    tallies = (
+        path_steps(events, max_rows)
+        .selectExpr("account_id", "channel", "stack(2, source, NULL, NULL, person_id) (source, person)")
+        .groupBy("account_id", "channel", "source", "person")
         .count()
-        .groupBy("account_id")
-        .applyInPandas(solve, "account_id STRING, channel STRING, p_convert DOUBLE, p_without DOUBLE")
+        .groupBy("account_id", "channel", "source")
+        .agg(F.expr("sum(if(person IS NULL, count, 0)) AS steps"), F.expr("count(person) AS paths"))
     )
-    paths = steps.groupBy("account_id", "channel").agg(F.count_distinct("person_id").alias("paths"))
-    return paths.join(chances, ["account_id", "channel"])
+    return tallies.groupBy("account_id").applyInPandas(solve, _EFFECT)

@@ -16,10 +16,25 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PINNED_ROWS = 50_000
 MAX_LISTED_ROWS = 1_000_000
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def tune_for_partitioned_tables(spark: SparkSession) -> None:
+    """Set two settings that affect only speed, unless the session has chosen them itself.
+
+    Left alone, Spark lists files with one task per partition folder, and gives a small write
+    to a single task however many folders it must open.
+    """
+    wanted = {_LISTING_TASKS: spark.sparkContext.defaultParallelism, _SMALLEST_TASK: "8k"}
+    for name, value in wanted.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds ``path``, local or remote, and the path in its terms."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)

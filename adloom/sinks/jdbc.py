@@ -3,15 +3,15 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.runtime import run_for_each
+from adloom.runtime import run_for_each, scratch_folder
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.adloom.jdbc.url"
-_EMBEDDED_URL = "jdbc:derby:memory:adloom;create=true"
 _LOAD_ATTEMPTS = 3
 
 
@@ -34,10 +34,12 @@ class Database:
 
         A local session without the setting gets an embedded one that only its own process sees.
         """
-        url = spark.conf.get(URL_SETTING, None)
-        if url is None and not spark.sparkContext.master.startswith("local"):
+        if url := spark.conf.get(URL_SETTING, None):
+            return cls(url)
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        return cls(url or _EMBEDDED_URL)
+        folder = urlsplit(scratch_folder(spark, "database")).path
+        return cls(f"jdbc:derby:{folder};create=true", connections_per_table=2)
 
     def replace_tables(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
         """Create each table anew and load its rows, which all carry a ``client_id``."""

@@ -11,7 +11,7 @@ from adloom.operators.keyed import union_all
 from adloom.operators.normalize import normalize
 from adloom.operators.snapshots import current_rows
 from adloom.operators.validation import valid_reports
-from adloom.runtime import pinned, run_all
+from adloom.runtime import run_all
 from adloom.schemas import ENTITIES
 from adloom.sinks.evolving import EvolvingTable
 from adloom.sinks.facts import FACT_TABLE, FactTable
@@ -85,7 +85,7 @@ def sink_jdbc(spark: SparkSession, data_dir: str, database: Database | None = No
         name: database.control_totals(spark, name, "spend" if name == FACT_TABLE else "value")
         for name in tables
     }
-    return as_doubles(pinned(for_every_client(totals, facts, "table_name")))
+    return as_doubles(for_every_client(totals, facts, "table_name"))
 
 
 def union_evolving(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,15 +18,13 @@ from pyspark.sql.types import StructType
 from adloom.functions.dates import GRAINS
 from adloom.functions.parsing import quote
 from adloom.operators.keyed import join_on, latest_per_key
-from adloom.runtime import hadoop_path, listed, scratch_folder
+from adloom.runtime import hadoop_path, listed, scratch_folder, tune_for_partitioned_tables
 from adloom.schemas import TEXT
 from adloom.vocabulary import require_known
 
 # The values of a table's partition columns, in their order.
 Partition = tuple
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 class Warehouse:
     """A database at a folder. Opening it creates it if need be.
@@ -42,9 +40,7 @@ class Warehouse:
         self.grain = grain
         files, folder = hadoop_path(spark, location)
         self.location = files.makeQualified(folder).toString()
-        # Left alone, Spark lists files with one task per partition folder.
-        if spark.conf.get(_LISTING_TASKS, None) is None:
-            spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        tune_for_partitioned_tables(spark)
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quote(database)} LOCATION :location",
             args={"location": self.location},
@@ -60,6 +56,11 @@ class Warehouse:
         """The SQL name of one of the warehouse's tables or views."""
         return f"{quote(self.database)}.{quote(name)}"
 
+    def has_folder(self, name: str) -> bool:
+        """Whether a table of this name was ever created here, by this session or another."""
+        files, folder = hadoop_path(self.spark, f"{self.location}/{name}")
+        return files.exists(folder)
+
     def table(
         self,
         name: str,
@@ -75,10 +76,12 @@ class Warehouse:
         qualified = self.qualified(name)
         if not self.spark.catalog.tableExists(qualified):
             files, folder = hadoop_path(self.spark, f"{self.location}/{name}")
-            written_before = files.exists(folder)
             files.mkdirs(folder)
+            has_partitions = self._has_partitions(name, ["*" for _ in partition_by])
+            if has_partitions and not self._has_partitions(name, partition_by):
+                raise ValueError(f"{qualified} is not partitioned by {', '.join(partition_by)}")
             self._register(name, schema, folder.toString(), partition_by)
-            if written_before and partition_by:
+            if has_partitions:
                 self.spark.catalog.recoverPartitions(qualified)
         table = Table(self.spark, qualified, partition_by, sort_by)
         require_known(f"column of {qualified}:", schema.names, table.schema.names)
@@ -89,6 +92,11 @@ class Warehouse:
         files, folder = hadoop_path(self.spark, path)
         self._register(name, schema, files.makeQualified(folder).toString(), ())
 
+    def _has_partitions(self, name: str, columns: Sequence[str]) -> bool:
+        levels = "".join(f"/{column}=*" for column in columns)
+        files, pattern = hadoop_path(self.spark, f"{self.location}/{name}{levels}")
+        return bool(columns and files.globStatus(pattern))
+
     def _register(
         self, name: str, schema: StructType, path: str, partition_by: Sequence[str]
     ) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adloom.functions.parsing import quote, well_formed
+from adloom.runtime import tune_for_partitioned_tables
 from adloom.schemas import DAY, INPUT_TABLES, TEXT, as_text, struct
 
 # The folder of the report rows whose day is absent or malformed. It sorts after every date.
@@ -30,6 +31,7 @@ def read_records(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def land_reports(rows: DataFrame, path: str) -> None:
     """Append report rows to one folder per ``date_start``, and undated rows to one of their own."""
+    tune_for_partitioned_tables(rows.sparkSession)
     day = F.expr(f"if({well_formed('date_start', DAY)}, date_start, '{UNDATED}')")
     filed = _cast_columns(rows, as_text(rows.schema)).withColumn("day", day)
     filed.hint("rebalance", "day").write.mode("append").partitionBy("day").json(path)

@@ -17,7 +17,11 @@ PAGE_KEY = ("request_id", "page_no")
 # A record with whatever fields it has; nested values stay JSON text.
 OPEN_RECORD = MapType(TEXT, TEXT)
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
 # Whether a request's kept pages are numbered 1 to n, and page n announces no further one.
 _IS_COMPLETE = """coalesce(
@@ -26,20 +30,23 @@ _IS_COMPLETE = """coalesce(
 
 
 def decode_attempts(attempts: DataFrame, record: DataType) -> DataFrame:
-    """Add ``records``, ``has_next`` and ``good``: the body is a whole object with a list of objects.
+    """Add ``records``, ``has_next``, and whether the body is ``good``.
 
-    Spark's JSON reader stops at the end of the first value and would accept a body with debris
-    after it. So the body is read as the first entry of a list that must end with a marker.
+    A good body is a whole JSON object whose ``data`` is a list of objects. Spark's reader stops
+    at the end of the first value and would accept debris after it, so the body is read as the
+    first entry of a list that must end with a marker.
     """
-    envelope = ArrayType(struct(data=ArrayType(record), paging=TEXT, _end=BooleanType()))
-    wrapped = F.concat(F.lit("["), "body", F.lit(',{"_end":true}]'))
+    page = struct(data=ArrayType(record), paging=TEXT, _end=BooleanType())
+    envelope = struct(entries=ArrayType(page), fault=TEXT)
+    wrapped = F.concat(F.lit('{"entries":['), "body", F.lit(',{"_end":true}]}'))
     parsed = computed_once(F.from_json(wrapped, envelope, _STRICT_JSON))
+    body, marker = "get(_json.entries, 0)", "get(_json.entries, 1)"
     return attempts.withColumn("_json", parsed).selectExpr(
         *attempts.columns,
-        "get(_json, 0).data AS records",
-        "from_json(get(_json, 0).paging, 'next STRING').next IS NOT NULL AS has_next",
-        """(array_size(_json) = 2 AND get(_json, 1)._end
-            AND forall(get(_json, 0).data, entry -> entry IS NOT NULL)) IS TRUE AS good""",
+        f"{body}.data AS records",
+        f"from_json({body}.paging, 'next STRING').next IS NOT NULL AS has_next",
+        f"""(_json.fault IS NULL AND {marker}._end
+             AND forall({body}.data, entry -> entry IS NOT NULL)) IS TRUE AS good""",
     )
 
 

@@ -8,7 +8,7 @@ from adloom.operators.keyed import join_on, latest_per_key, union_all
 from adloom.operators.timelines import Timelines
 from adloom.operators.validation import valid_reports
 from adloom.runtime import cached
-from adloom.schemas import DAY, LANDING_STAMP, LONG, REPORT, TEXT, TOTAL, pick, struct
+from adloom.schemas import DAY, LANDING_STAMP, LONG, REPORT_SCALARS, TEXT, TOTAL, pick, struct
 from adloom.sinks.warehouse import Warehouse
 from adloom.streaming.job import StreamJob
 from adloom.vocabulary import FACT_KEY
@@ -36,15 +36,16 @@ class BudgetAlerts(StreamJob):
 
     name = "budget_alerts"
     source = "landed_insights"
+    columns = (*LANDING_STAMP.names, *REPORT_SCALARS.names)
 
     def __init__(self, warehouse: Warehouse, budgets: DataFrame):
         super().__init__(warehouse)
         self._budgets = budgets
-        spend = struct(LANDING_STAMP, pick(REPORT, *FACT_KEY, "spend"), period=DAY)
+        spend = struct(LANDING_STAMP, pick(REPORT_SCALARS, *FACT_KEY, "spend"), period=DAY)
         self._spend = warehouse.table(f"{self.name}_spend", spend, ["period"])
         self._alerts = warehouse.table(self.name, _ALERT, ["period"])
 
-    def select(self, rows: DataFrame) -> DataFrame:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         period = calendar_period("date_start", self.warehouse.grain)
         spends = valid_reports(rows).withColumn("period", period).fillna(0, "spend")
         return spends.select(*self._spend.schema.names)

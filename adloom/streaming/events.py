@@ -41,6 +41,7 @@ class HourlyDelivery(StreamJob):
 
     name = "hourly_delivery"
     source = "ad_events"
+    columns = ("event_id", "ts", "account_id", "campaign_id", "event_type", "amount")
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -50,7 +51,7 @@ class HourlyDelivery(StreamJob):
         self._counted = warehouse.table(f"{self.name}_events", event, ["day"])
         self._totals = warehouse.table(self.name, struct(totals, filing), ["day"])
 
-    def select(self, rows: DataFrame) -> DataFrame:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
             "event_id",
             "account_id",
@@ -90,14 +91,15 @@ class LiveAttribution(StreamJob):
 
     name = "attributed_conversions"
     source = "ad_events"
+    columns = ("event_id", "event_type", "ts", *JOURNEY, "ad_id")
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        event = struct(pick(_EVENTS, "event_id", "event_type", "ts", *JOURNEY, "ad_id"), day=DAY)
+        event = struct(pick(_EVENTS, *self.columns), day=DAY)
         self._log = warehouse.table(f"{self.name}_events", event, ["day"])
         self._credits = warehouse.table(self.name, struct(_CREDIT, touch_ts=MOMENT, day=DAY), ["day"])
 
-    def select(self, rows: DataFrame) -> DataFrame:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         relevant = rows.where(f"{IS_CONVERSION} OR ({IS_IMPRESSION} AND {IN_JOURNEY})")
         return relevant.withColumn("day", F.to_date("ts")).select(*self._log.schema.names)
 

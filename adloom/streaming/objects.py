@@ -56,7 +56,7 @@ class NewLeads(StreamJob):
         self._fields = handed_over.names
         self._feed = warehouse.table(self.name, struct(handed_over, client_id=TEXT), ["client_id"])
 
-    def select(self, rows: DataFrame) -> DataFrame:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         leads = parse_columns(rows.where("id IS NOT NULL"), ENTITIES["leads"])
         return leads.withColumn("email", first_answer("email")).select("account_id", *self._fields)
 
