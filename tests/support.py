@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from adloom.schemas import INPUT_TABLES
+from adloom.sinks.warehouse import Warehouse
 
 
 def data_folder(scale: str) -> str:
@@ -37,6 +38,11 @@ def write_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def reopened(warehouse: Warehouse, grain: str = "month") -> Warehouse:
+    """A warehouse's folder under a new name, as a session with an empty catalog finds it."""
+    return Warehouse(warehouse.spark, f"{warehouse.database}_again", warehouse.location, grain)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection in which a data folder's tables are views."""
     connection = duckdb.connect()
