@@ -10,22 +10,21 @@ then looked up for the pairs that were found.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.audiences.reach import CAMPAIGN, known_impressions
-from adloom.functions.events import JOURNEY
+from adloom.audiences.reach import known_impressions
+from adloom.functions.events import CAMPAIGN, JOURNEY, PERSON
 from adloom.functions.numbers import ratio
 from adloom.operators.keyed import join_on, with_group_values
 from adloom.runtime import staged
 
 TILE_CAMPAIGNS = 64
 
-_PERSON = ("account_id", "person_id")
 _PAIR = ("account_id", "campaign_a", "campaign_b")
 
 
 def audience_overlap(events: DataFrame, tile_campaigns: int = TILE_CAMPAIGNS) -> DataFrame:
     """Per pair sharing at least two people: both reaches, the people shared and their Jaccard."""
     members = known_impressions(events).select(*JOURNEY).distinct()
-    members = with_group_values(members, _PERSON, F.expr("count(*) AS breadth"))
+    members = with_group_values(members, PERSON, F.expr("count(*) AS breadth"))
     members = staged(members, "audiences")
     campaigns = members.groupBy(*CAMPAIGN).agg(
         F.expr("count(*) AS reach"), F.expr("max(struct(breadth, person_id)) AS aside")
@@ -63,7 +62,8 @@ def _shared_in_prefixes(prefixes: DataFrame, tile_campaigns: int) -> DataFrame:
         f"pmod(hash(campaign_id), {blocks}) AS block",
         f"explode(sequence(0, {blocks} - 1)) AS partner",
     )
-    tiles = placed.groupBy(*_PERSON, F.least("block", "partner"), F.greatest("block", "partner")).agg(
+    tile = [F.least("block", "partner"), F.greatest("block", "partner")]
+    tiles = placed.groupBy(*PERSON, *tile).agg(
         F.expr("sort_array(collect_list(campaign_id) FILTER (WHERE block <= partner)) AS lows"),
         F.expr("sort_array(collect_list(campaign_id) FILTER (WHERE block > partner)) AS highs"),
         F.expr("any(block = partner) AS diagonal"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.audiences import identities, overlap, reach, sketches
+from adloom.functions.numbers import as_doubles
 from adloom.operators.snapshots import current_objects
 from adloom.runtime import scratch_folder
 from adloom.sinks.files import write_table
@@ -14,6 +15,11 @@ def frequency_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.frequency_distribution(read_table(spark, data_dir, "ad_events"))
 
 
+def ad_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each campaign's click-through rate falls as people see it again and again."""
+    return as_doubles(reach.ad_fatigue(read_table(spark, data_dir, "ad_events")))
+
+
 def cumulative_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's true reach curve, beside the summed daily reach that overstates it."""
     return reach.cumulative_reach(read_table(spark, data_dir, "ad_events"))

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adloom.functions.dates import minute_number
 from adloom.functions.events import (
+    CAMPAIGN,
     EVENT_DAY,
     IN_JOURNEY,
     IS_CLICK,
@@ -11,9 +13,9 @@ from adloom.functions.events import (
     JOURNEY,
     distinct_events,
 )
+from adloom.functions.numbers import ratio, sums_or_zero
 from adloom.operators.keyed import join_on, union_all
-
-CAMPAIGN = ("account_id", "campaign_id")
+from adloom.operators.timelines import Timelines
 
 
 def known_impressions(events: DataFrame) -> DataFrame:
@@ -35,6 +37,28 @@ def frequency_distribution(events: DataFrame) -> DataFrame:
     return histogram.withColumn("people_at_least", F.sum("people").over(as_often_or_more))
 
 
+def ad_fatigue(events: DataFrame) -> DataFrame:
+    """Each campaign's click-through rate by how often the person had been shown it.
+
+    Exposures are banded by powers of two: ``from_exposure`` 4 holds people's fourth to seventh
+    impressions. Where the rate falls off is where a frequency cap would save money.
+    """
+    shown = known_impressions(events)
+    numbered = Timelines(shown, JOURNEY).with_preceding(
+        distinct_events(shown, *JOURNEY, "ts", f"{IS_CLICK} AS clicked", "amount AS spend"),
+        order=["ts", "event_id"],
+        slice_by=minute_number("ts"),
+        total={"earlier": "1"},
+    )
+    band = F.expr("shiftleft(1L, length(bin(earlier + 1)) - 1) AS from_exposure")
+    bands = numbered.groupBy(*CAMPAIGN, band).agg(
+        F.expr("count(*) AS impressions"),
+        F.expr("count_if(clicked) AS clicks"),
+        *sums_or_zero("spend"),
+    )
+    return bands.withColumn("ctr", ratio("clicks", "impressions", 100))
+
+
 def cumulative_reach(events: DataFrame) -> DataFrame:
     """Per campaign and day: its reach, its new people, and the true and the summed reach so far.
 
@@ -90,5 +114,6 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
         clickers.selectExpr(*CAMPAIGN, "true AS clicked"),
         signed_up.selectExpr(*CAMPAIGN, "true AS signed_up", "purchased"),
     ]
-    counts = [F.count_if(name).alias(name) for name in ("reached", "clicked", "signed_up", "purchased")]
+    steps = ("reached", "clicked", "signed_up", "purchased")
+    counts = [F.count_if(step).alias(step) for step in steps]
     return union_all(stages).groupBy(*CAMPAIGN).agg(*counts).where("reached > 0")

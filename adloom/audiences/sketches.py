@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.audiences.reach import CAMPAIGN, known_impressions
-from adloom.functions.events import EVENT_DAY, IS_CLICK, IS_IMPRESSION
+from adloom.audiences.reach import known_impressions
+from adloom.functions.events import CAMPAIGN, EVENT_DAY, IS_CLICK, IS_IMPRESSION
 from adloom.reports.delivery import once_per_level
 from adloom.vocabulary import HIERARCHY_IDS
 
@@ -47,9 +47,9 @@ def daily_sketches(events: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
 def rolling_reach(sketches: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """Estimated reach over the trailing ``spans`` of calendar days, from daily sketches alone."""
     by_day = Window.partitionBy(*CAMPAIGN).orderBy(F.unix_date("date_start"))
-    merged = {days: F.hll_union_agg("audience").over(by_day.rangeBetween(1 - days, 0)) for days in spans}
-    return sketches.select(
-        *CAMPAIGN,
-        "date_start",
-        *(F.hll_sketch_estimate(merged[days]).alias(f"reach_{days}d") for days in spans),
-    )
+
+    def reach(days: int) -> Column:
+        merged = F.hll_union_agg("audience").over(by_day.rangeBetween(1 - days, 0))
+        return F.hll_sketch_estimate(merged).alias(f"reach_{days}d")
+
+    return sketches.select(*CAMPAIGN, "date_start", *map(reach, spans))

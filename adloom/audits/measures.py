@@ -24,7 +24,8 @@ def inconsistent_measures(facts: DataFrame, tolerance: Decimal = Decimal("0.0001
     return (
         facts.selectExpr(
             *_CLIENT_FACT,
-            f"stack({len(DERIVED_MEASURES)}, {checks}) (measure, stated, numerator, divisor, factor)",
+            f"stack({len(DERIVED_MEASURES)}, {checks})"
+            " AS (measure, stated, numerator, divisor, factor)",
         )
         .where("divisor > 0")
         .where(f"abs(stated * divisor - numerator * factor) > {tolerance:f}BD * divisor")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.audits import destination, links, measures
+from adloom.audits import destination, links, measures, traffic
 from adloom.functions.numbers import as_doubles
 from adloom.operators.accounts import route_to_tenants
 from adloom.operators.keyed import union_all
@@ -57,7 +57,8 @@ def audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_freshness(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The days from each client's last loaded day to today."""
-    return _coverage(spark, data_dir, as_of).select("client_id", "fecha_max", "days_behind", "state")
+    coverage = _coverage(spark, data_dir, as_of)
+    return coverage.select("client_id", "fecha_max", "days_behind", "state")
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +74,8 @@ def hierarchy_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def targeting_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impressions and spend of each ad set that fell outside the countries it targets."""
-    tables = read_tables(spark, data_dir, "ad_events", "ad_sets")
-    return as_doubles(links.targeting_compliance(*tables.values()))
+    events, ad_sets = read_tables(spark, data_dir, "ad_events", "ad_sets").values()
+    return as_doubles(links.targeting_compliance(events, ad_sets))
 
 
 def metric_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +90,9 @@ def page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breakdown_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ad's breakdown rows add up to its stored daily fact."""
-    attempts = read_table(spark, data_dir, "report_pages")
+    attempts, facts = read_tables(spark, data_dir, "report_pages", "insights").values()
     slices = newest_breakdown_rows(read_tenants(spark, data_dir), attempts, "impressions", "spend")
-    return as_doubles(measures.reconcile_breakdowns(slices, read_table(spark, data_dir, "insights")))
+    return as_doubles(measures.reconcile_breakdowns(slices, facts))
 
 
 def restatement_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +101,16 @@ def restatement_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(measures.restatement_by_age(reports))
 
 
+def invalid_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's clicks and spend that went to robots, and its rate without them."""
+    return as_doubles(traffic.invalid_traffic(read_table(spark, data_dir, "ad_events")))
+
+
+def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each account's events take to arrive, to choose a report's look-back."""
+    return as_doubles(traffic.event_lateness(read_table(spark, data_dir, "ad_events")))
+
+
 def _destination(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse that holds the folder's stored facts where they lie, and the views over them."""
     warehouse = Warehouse.scratch(spark, "audit")
@@ -109,5 +120,5 @@ def _destination(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def _coverage(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    tables = read_tables(spark, data_dir, "insights", "tenants")
-    return destination.fact_coverage(*tables.values(), as_of)
+    facts, tenants = read_tables(spark, data_dir, "insights", "tenants").values()
+    return destination.fact_coverage(facts, tenants, as_of)

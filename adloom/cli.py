@@ -49,7 +49,8 @@ def _extract(args: Namespace) -> int:
     """Fetch listings and the report days due from the API into the data folder."""
     policy = _policy(args)
     runs = FactLoad(FactTable(_warehouse(args)), policy).plan(_tenants(args))
-    fetcher = page_by_page(AdsApi(args.api_url, token_from_environment).fetch_page, args.concurrency)
+    api = AdsApi(args.api_url, token_from_environment)
+    fetcher = page_by_page(api.fetch_page, args.concurrency)
     spec = ExtractSpec(reports=[ReportSpec(preset=preset) for preset in [None, *args.preset]])
     totals = extract(runs, fetcher, policy, args.data_dir, args.load_seq, spec)
     _show(totals, "client_id", "edge")
@@ -77,7 +78,8 @@ def _sync(args: Namespace) -> int:
 def _backfill(args: Namespace) -> None:
     """Load history in capped runs until every client is up to date."""
     landed = read_table(_session(), args.data_dir, "landed_insights")
-    runs = backfill(FactTable(_warehouse(args)), _tenants(args), landed, _policy(args), args.max_runs)
+    facts = FactTable(_warehouse(args))
+    runs = backfill(facts, _tenants(args), landed, _policy(args), args.max_runs)
     _show(runs, "client_id", "run_no")
 
 
@@ -148,7 +150,7 @@ def _show(rows: DataFrame, *order: str) -> None:
 
 def _per_destination(url: str) -> str:
     if "{destination}" not in url:
-        raise argparse.ArgumentTypeError("without {destination}, clients would overwrite each other")
+        raise argparse.ArgumentTypeError("must contain {destination}, to keep clients apart")
     return url
 
 
@@ -166,7 +168,7 @@ def _parser() -> ArgumentParser:
         sub.add_argument("data_dir", help="folder of the input tables")
         sub.add_argument("warehouse", help="folder of the warehouse")
         sub.add_argument("--database", default="ads", help="its name in the catalog")
-        sub.add_argument("--grain", choices=GRAINS, default="month", help="span of a fact partition")
+        sub.add_argument("--grain", choices=GRAINS, default="month", help="span of a partition")
         return sub
 
     def dated_command(run: Callable) -> ArgumentParser:

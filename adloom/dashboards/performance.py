@@ -94,7 +94,7 @@ def spend_by_url_tag(
 
 
 def return_on_spend(facts: DataFrame, windows: Sequence[str] = ATTRIBUTION_WINDOWS) -> DataFrame:
-    """Per campaign and attribution window: purchases, revenue, spend and the ratios between them."""
+    """Per campaign and attribution window: purchases, revenue, spend and their ratios."""
     campaign = ["client_id", "campaign_id"]
     named = facts.where("campaign_id IS NOT NULL")
 
@@ -126,7 +126,8 @@ def cost_per_lead(facts: DataFrame, leads: DataFrame, tenants: DataFrame) -> Dat
     A lead's day is the date as written in its time, which like a fact's is the advertiser's day.
     """
     key = ["client_id", "campaign_id", "date_start"]
-    day = f"if({well_formed('created_time', MOMENT)}, try_cast(left(created_time, 10) AS DATE), NULL)"
+    is_time = well_formed("created_time", MOMENT)
+    day = f"if({is_time}, try_cast(left(created_time, 10) AS DATE), NULL)"
     dated = current_objects(leads, "lead_id", "campaign_id", f"{day} AS date_start")
     sides = [
         route_to_tenants(dated, tenants).select(*key, "lead_id"),

@@ -24,20 +24,20 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's totals and costs with its name, objective, status and share of spend."""
-    tables = read_tables(spark, data_dir, "insights", "campaigns")
-    return as_doubles(performance.campaign_scorecard(*tables.values()))
+    facts, campaigns = read_tables(spark, data_dir, "insights", "campaigns").values()
+    return as_doubles(performance.campaign_scorecard(facts, campaigns))
 
 
 def creative_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts rolled up to creatives, to compare formats and calls to action."""
-    tables = read_tables(spark, data_dir, "insights", "ads", "ad_creatives")
-    return as_doubles(performance.creative_performance(*tables.values()))
+    facts, ads, creatives = read_tables(spark, data_dir, "insights", "ads", "ad_creatives").values()
+    return as_doubles(performance.creative_performance(facts, ads, creatives))
 
 
 def spend_by_url_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily clicks and spend by source, medium and campaign tag, to match with web analytics."""
-    tables = read_tables(spark, data_dir, "insights", "ads", "ad_creatives")
-    return as_doubles(performance.spend_by_url_tag(*tables.values()))
+    facts, ads, creatives = read_tables(spark, data_dir, "insights", "ads", "ad_creatives").values()
+    return as_doubles(performance.spend_by_url_tag(facts, ads, creatives))
 
 
 def roas_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,26 +47,27 @@ def roas_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_per_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's daily spend beside the lead forms submitted that day."""
-    tables = read_tables(spark, data_dir, "insights", "leads")
-    return as_doubles(performance.cost_per_lead(*tables.values(), read_tenants(spark, data_dir)))
+    facts, leads = read_tables(spark, data_dir, "insights", "leads").values()
+    return as_doubles(performance.cost_per_lead(facts, leads, read_tenants(spark, data_dir)))
 
 
 def top_ads(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Each client's ads with the highest spend in every month."""
-    tables = read_tables(spark, data_dir, "insights", "ads")
-    return as_doubles(performance.top_ads(*tables.values(), places))
+    facts, ads = read_tables(spark, data_dir, "insights", "ads").values()
+    return as_doubles(performance.top_ads(facts, ads, places))
 
 
 def budget_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's spend against the daily budget of its campaign or ad set."""
     tables = read_tables(spark, data_dir, "insights", "campaigns", "ad_sets")
-    return as_doubles(budgets.budget_pacing(*tables.values()))
+    facts, campaigns, ad_sets = tables.values()
+    return as_doubles(budgets.budget_pacing(facts, campaigns, ad_sets))
 
 
 def lifetime_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each campaign's lifetime budget is spent, and the day it ran out."""
-    tables = read_tables(spark, data_dir, "insights", "campaigns")
-    return as_doubles(budgets.lifetime_budget_burn(*tables.values()))
+    facts, campaigns = read_tables(spark, data_dir, "insights", "campaigns").values()
+    return as_doubles(budgets.lifetime_budget_burn(facts, campaigns))
 
 
 def rolling_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ IS_CONVERSION = "event_type IN ('signup', 'purchase')"
 IS_ACTION = "event_type IN ('click', 'signup', 'purchase')"
 EVENT_DAY = "to_date(ts) AS date_start"
 
+CAMPAIGN = ("account_id", "campaign_id")
+PERSON = ("account_id", "person_id")
+
 # One person's contact with one campaign, and whether an event can be placed in such a journey.
 JOURNEY = ("account_id", "campaign_id", "person_id")
 IN_JOURNEY = "campaign_id IS NOT NULL AND person_id IS NOT NULL"

@@ -18,9 +18,10 @@ from adloom.functions.events import (
 from adloom.models.propensity import Priors, fit_propensity
 from adloom.operators.timelines import Timelines
 from adloom.runtime import staged
+from adloom.vocabulary import PRESETS
 
 # What is known of the audience and the placement when an ad is shown.
-CONTEXT = ("age", "gender", "country", "publisher_platform", "platform_position", "impression_device")
+CONTEXT = ("age", "gender", "country", *PRESETS["ads_insights_platform_and_device"])
 
 _JOURNEY_SO_FAR = ("earlier_clicks", "earlier_conversions")
 
@@ -41,7 +42,7 @@ def click_chances(events: DataFrame, train_before: date) -> DataFrame:
         chosen = events.where(f"{IS_IMPRESSION} AND {period}")
         return distinct_events(chosen, *JOURNEY, "ad_id", *CONTEXT, f"{IS_CLICK} AS clicked")
 
-    model = fit_propensity(impressions(_before(train_before)), "clicked", CONTEXT)
+    model = fit_propensity(impressions(_before(train_before)), "clicked", CONTEXT, Priors())
     scored = model.score(impressions(f"NOT {_before(train_before)}"), "p_click")
     return scored.select("event_id", "clicked", "p_click")
 

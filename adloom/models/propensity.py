@@ -16,12 +16,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adloom.functions.events import CAMPAIGN
 from adloom.functions.numbers import sums
 from adloom.operators.keyed import join_on
 from adloom.runtime import staged
 
-_CAMPAIGN = ("account_id", "campaign_id")
-_AD = (*_CAMPAIGN, "ad_id")
+_AD = (*CAMPAIGN, "ad_id")
 _HASHED_FEATURES = 1 << 15
 _MAX_LOG_ODDS = 12
 
@@ -50,16 +50,16 @@ class PropensityModel:
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the chance ``name``, strictly between 0 and 1, also for unseen and null values."""
         scored = _with_context_log_odds(rows, self.context_model)
-        scored = join_on(scored, self.campaign_offsets, _CAMPAIGN, "left")
+        scored = join_on(scored, self.campaign_offsets, CAMPAIGN, "left")
         scored = join_on(scored, self.ad_offsets, _AD, "left")
         log_odds = "log_odds + coalesce(ad_offset, campaign_offset, 0)"
         return scored.selectExpr(*rows.columns, f"{_chance(log_odds)} AS {name}")
 
 
 def fit_propensity(
-    examples: DataFrame, label: str, context: Sequence[str], priors: Priors = Priors()
+    examples: DataFrame, label: str, context: Sequence[str], priors: Priors
 ) -> PropensityModel:
-    """Learn the boolean ``label`` from the text columns ``context`` and the ids of the hierarchy."""
+    """Learn the boolean ``label`` from the text columns ``context`` and the hierarchy's ids."""
     activity = examples.where("person_id IS NOT NULL").groupBy("person_id").count()
     very_active = activity.where(F.col("count") > priors.person_weight)
     weight = f"coalesce({priors.person_weight} / count, 1)"
@@ -77,11 +77,11 @@ def fit_propensity(
         "training_ads",
     )
     campaign_offsets = (
-        ads.groupBy(*_CAMPAIGN)
+        ads.groupBy(*CAMPAIGN)
         .agg(*sums("trials", "hits", "expected"))
-        .selectExpr(*_CAMPAIGN, f"{_offset('0', priors.campaign)} AS campaign_offset")
+        .selectExpr(*CAMPAIGN, f"{_offset('0', priors.campaign)} AS campaign_offset")
     )
-    ad_offsets = join_on(ads, campaign_offsets, _CAMPAIGN).selectExpr(
+    ad_offsets = join_on(ads, campaign_offsets, CAMPAIGN).selectExpr(
         *_AD, f"{_offset('campaign_offset', priors.ad)} AS ad_offset"
     )
     return PropensityModel(context_model, campaign_offsets, ad_offsets)
@@ -97,7 +97,9 @@ def _fit_context(cells: DataFrame, context: Sequence[str], prior: float) -> Pipe
     total = outcomes.agg(F.sum("weight")).first()[0]
     if not total:
         return None
-    hasher = FeatureHasher(inputCols=list(context), outputCol="features", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(context), outputCol="features", numFeatures=_HASHED_FEATURES
+    )
     regression = LogisticRegression(
         weightCol="weight", regParam=prior / total, standardization=False, maxIter=40, tol=1e-4
     )

@@ -1,4 +1,4 @@
-"""Ready-made models of a data folder. The predictive ones score a period they did not learn from."""
+"""Ready-made models of a data folder. Predictions cover days that were not learnt from."""
 
 from datetime import date, timedelta
 
@@ -15,7 +15,7 @@ from adloom.sources.tables import DEFAULT_AS_OF, read_table, read_tables
 def click_model(
     spark: SparkSession, data_dir: str, train_before: date = date(2024, 1, 16)
 ) -> DataFrame:
-    """Each impression from ``train_before`` on, whether it was clicked, and its predicted chance."""
+    """Each impression from ``train_before`` on, whether it was clicked, and its chance."""
     return click_chances(read_table(spark, data_dir, "ad_events"), train_before)
 
 
@@ -34,7 +34,9 @@ def conversion_model(
     )
 
 
-def spend_forecast(spark: SparkSession, data_dir: str, through: date = date(2024, 1, 13)) -> DataFrame:
+def spend_forecast(
+    spark: SparkSession, data_dir: str, through: date = date(2024, 1, 13)
+) -> DataFrame:
     """Each running campaign's forecast for the week after ``through``, beside what it spent."""
     return backtest_forecast(read_table(spark, data_dir, "insights"), through)
 
@@ -49,7 +51,9 @@ def ad_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(segment_ads(read_table(spark, data_dir, "insights")))
 
 
-def budget_reallocation(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def budget_reallocation(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """How to shift each client's daily spend among its active campaigns to convert the most."""
-    tables = read_tables(spark, data_dir, "insights", "campaigns")
-    return reallocate_budgets(*tables.values(), as_of)
+    facts, campaigns = read_tables(spark, data_dir, "insights", "campaigns").values()
+    return reallocate_budgets(facts, campaigns, as_of)

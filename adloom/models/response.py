@@ -54,6 +54,7 @@ def reallocate_budgets(
     say little beyond that.
     """
     curves = staged(_conversion_curves(facts, campaigns, as_of, days), "conversion_curves")
+    growth = "pow(proposed_spend / current_spend, elasticity)"
     return equalize_returns(curves, max_factor).selectExpr(
         "client_id",
         "account_id",
@@ -64,7 +65,7 @@ def reallocate_budgets(
         "proposed_spend",
         "proposed_spend - current_spend AS spend_change",
         "current_conversions",
-        "current_conversions * pow(proposed_spend / current_spend, elasticity) expected_conversions",
+        f"current_conversions * {growth} AS expected_conversions",
     )
 
 

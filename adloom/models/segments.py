@@ -29,7 +29,8 @@ def segment_ads(facts: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame
     if ads.isEmpty():
         return ads.withColumn("segment", F.lit(0))
     logs = {f"log_{name}": F.log(name) for name in _FEATURES}
-    points = VectorAssembler(inputCols=list(logs), outputCol="logs").transform(ads.withColumns(logs))
+    assembler = VectorAssembler(inputCols=list(logs), outputCol="logs")
+    points = assembler.transform(ads.withColumns(logs))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)
     model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.005).fit(points)

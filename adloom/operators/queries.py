@@ -69,7 +69,7 @@ def enrich_objects(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 
 def entity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The campaigns, ad sets and ads that the newest snapshot adds, removes, renames or restates."""
+    """The campaigns, ad sets and ads that the newest snapshot adds, removes or changes."""
     changes = {
         name: history.snapshot_changes(landed, ["name", "effective_status"])
         for name, landed in read_tables(spark, data_dir, *_STATUS_TABLES).items()
@@ -85,7 +85,7 @@ def campaign_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys of raw report records with placeholders filled in, and which name a real campaign."""
+    """The keys of raw report records with placeholders filled in; marks the real campaigns."""
     filled = validation.fill_missing_keys(_raw_records(spark, data_dir, *FACT_KEY))
     return filled.withColumn("real_campaign", validation.is_real_campaign())
 
@@ -141,9 +141,8 @@ def explode_children(spark: SparkSession, data_dir: str) -> DataFrame:
     children = {name: normalize.child_rows(facts, key, name) for name in ACTION_LISTS}
     written = write_tables(children, scratch_folder(spark, "fact_children"))
     entries = labelled_union(written, "list_name").withColumnsRenamed(WINDOW_COLUMNS)
-    return as_doubles(
-        entries.select(*key, "list_name", "pos", *ACTION_BREAKDOWNS, "value", *WINDOW_COLUMNS.values())
-    )
+    fields = (*ACTION_BREAKDOWNS, "value", *WINDOW_COLUMNS.values())
+    return as_doubles(entries.select(*key, "list_name", "pos", *fields))
 
 
 def explode_nested_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,10 +225,13 @@ def _raw_records(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
 
 
 def _all_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "tenants").select("client_id", "initial_load_days").distinct()
+    tenants = read_table(spark, data_dir, "tenants")
+    return tenants.select("client_id", "initial_load_days").distinct()
 
 
-def _starts(spark: SparkSession, data_dir: str, clients: DataFrame, policy: LoadPolicy) -> DataFrame:
+def _starts(
+    spark: SparkSession, data_dir: str, clients: DataFrame, policy: LoadPolicy
+) -> DataFrame:
     marks = incremental.high_water_marks(read_table(spark, data_dir, "insights"))
     return pinned(incremental.start_dates(clients, marks, policy))
 
@@ -237,4 +239,5 @@ def _starts(spark: SparkSession, data_dir: str, clients: DataFrame, policy: Load
 def _rows_due(spark: SparkSession, data_dir: str, policy: LoadPolicy) -> DataFrame:
     starts = _starts(spark, data_dir, read_tenants(spark, data_dir), policy)
     due = incremental.valid_rows_due(read_table(spark, data_dir, "landed_insights"), starts)
-    return as_doubles(due.select("client_id", "record_id", "load_seq", *FACT_KEY, *HEADLINE_MEASURES).distinct())
+    columns = ("client_id", "record_id", "load_seq", *FACT_KEY, *HEADLINE_MEASURES)
+    return as_doubles(due.select(*columns).distinct())

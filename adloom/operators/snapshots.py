@@ -69,7 +69,8 @@ def enrich_objects(
         "error_code",
         f"CASE WHEN error_code IS NULL THEN struct({', '.join(fields)}) END AS found",
     )
-    joined = join_on(objects, latest_per_key(answers, OBJECT_KEY, ["lookup_id"]), OBJECT_KEY, "left")
+    last_answers = latest_per_key(answers, OBJECT_KEY, ["lookup_id"])
+    joined = join_on(objects, last_answers, OBJECT_KEY, "left")
     overlay = {
         name: F.coalesce(f"found.{name}", name if name in objects.columns else F.lit(None))
         for name in fields

@@ -59,7 +59,7 @@ def sync_breakdowns(
 
 
 def stacked_breakdowns(tables: dict[str, FactTable]) -> DataFrame:
-    """The rows of all preset tables, with their ``preset`` and dimensions in ``dim1`` to ``dim3``."""
+    """The rows of all tables, with ``preset`` and its dimensions as ``dim1`` to ``dim3``."""
     return _with_dimension_slots(
         union_all(table.read().withColumn("preset", F.lit(name)) for name, table in tables.items())
     )

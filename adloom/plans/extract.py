@@ -40,6 +40,8 @@ class ExtractSpec:
     def __post_init__(self) -> None:
         if "leads" in self.listings and "ads" not in self.listings:
             raise ValueError("leads are listed per ad, so ads must be listed too")
+        if len({report.preset for report in self.reports}) < len(self.reports):
+            raise ValueError("reports with the same preset would land in the same table")
         if not self.listings and not self.reports:
             raise ValueError("nothing to extract")
 
@@ -77,7 +79,7 @@ def extract(
 
     landed = {name: _snapshot(attempts, outcomes, name) for name in spec.listings}
     landed["landed_insights"] = _report_rows(attempts, outcomes)
-    landed["report_pages"] = attempts.where("preset IS NOT NULL").withColumn("pos", F.col("record_id"))
+    landed["report_pages"] = attempts.where("preset IS NOT NULL").selectExpr("*", "record_id pos")
     run_for_each(runs.sparkSession, lambda name: _land(landed[name], landing_dir, name), landed)
 
     totals = outcomes.groupBy("account_id", "edge").agg(

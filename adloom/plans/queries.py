@@ -32,7 +32,8 @@ def sync_job(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) ->
     warehouse = _stored_facts(spark, data_dir, "nightly").warehouse
     sync(warehouse, data_dir, LoadPolicy(as_of)).raise_on_error()
     tenants = read_tenants(spark, data_dir)
-    objects = {name: client_rows(spark, warehouse.database, name) for name in (*ENTITIES, FACT_TABLE, *VIEWS)}
+    names = (*ENTITIES, FACT_TABLE, *VIEWS)
+    objects = {name: client_rows(spark, warehouse.database, name) for name in names}
     kind = F.when(F.col("object_name").isin(*VIEWS), "view").otherwise("table")
     return (
         row_counts(objects, tenants, "object_name")
@@ -87,17 +88,22 @@ def sync_resume(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF)
     load = restart()
     load.run(tenants, landed)
 
-    before = read_table(spark, data_dir, "insights").groupBy("client_id").agg(
+    stored, merged = read_table(spark, data_dir, "insights"), load.facts.read()
+    before = stored.groupBy("client_id").agg(
         F.expr("count(*) AS rows_before"), F.expr("max(date_start) AS last_day_before")
     )
-    after = load.facts.read().groupBy("client_id").agg(
+    after = merged.groupBy("client_id").agg(
         F.expr("count(*) AS rows_after"),
         F.expr("max(date_start) AS last_day_after"),
         F.expr("sum(impressions) AS impressions_after"),
         F.expr("sum(spend) AS spend_after"),
     )
-    totals = tenants.select("client_id").join(before, "client_id", "left").join(after, "client_id", "left")
-    return as_doubles(totals.fillna(0, ["rows_before", "rows_after"]))
+    return as_doubles(
+        tenants.select("client_id")
+        .join(before, "client_id", "left")
+        .join(after, "client_id", "left")
+        .fillna(0, ["rows_before", "rows_after"])
+    )
 
 
 def capped_backfill(
@@ -144,7 +150,8 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("count(*) AS row_count"), *sums(*measures))
         for name in VIEWS
     }
-    return as_doubles(for_every_client(totals, client_rows(spark, warehouse.database, FACT_TABLE), "view_name"))
+    clients = client_rows(spark, warehouse.database, FACT_TABLE)
+    return as_doubles(for_every_client(totals, clients, "view_name"))
 
 
 def _stored_facts(spark: SparkSession, data_dir: str, label: str) -> FactTable:

@@ -7,7 +7,7 @@ person's timeline carry what is needed instead.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.dates import minute_number
@@ -17,15 +17,16 @@ from adloom.functions.events import (
     IS_CONVERSION,
     IS_IMPRESSION,
     JOURNEY,
+    PERSON,
     distinct_events,
 )
 from adloom.operators.timelines import MAX_UNSLICED_ROWS, Timelines
-from adloom.vocabulary import ATTRIBUTION_WINDOWS, require_known
+from adloom.vocabulary import ATTRIBUTION_WINDOWS, WINDOW_COLUMNS, require_known
 
 LONGEST_WINDOW_DAYS = 28
 
 
-def _at_most_old(touch: str, days: int | str) -> str:
+def _at_most_old(touch: str, days: int) -> str:
     return f"{touch}.ts >= ts - INTERVAL {days} DAYS"
 
 
@@ -64,20 +65,38 @@ def conversions_by_window(
 ) -> DataFrame:
     """Credited conversions per winning ad and day and per type, counted in each of ``windows``."""
     require_known("attribution window", windows, ATTRIBUTION_WINDOWS)
+
+    def counted_in(window: str) -> Column:
+        days, kind = window.split("d_")
+        inside = F.expr(f"touch.event_type = '{kind}' AND window_days <= {days}")
+        return F.count_if(inside).alias(WINDOW_COLUMNS[window])
+
     credited = last_touches(events).where("touch IS NOT NULL")
-    spans = [window.split("d_") for window in windows]
     return credited.groupBy(
         "account_id",
         "campaign_id",
         F.expr("touch.ad_id AS ad_id"),
         F.expr("to_date(touch.ts) AS date_start"),
         F.expr("event_type AS action_type"),
-    ).agg(
-        *(
-            F.expr(f"count_if(touch.event_type = '{kind}' AND window_days <= {days}) {kind}_{days}d")
-            for days, kind in spans
-        )
+    ).agg(*map(counted_in, windows))
+
+
+def conversions_by_lag(events: DataFrame) -> DataFrame:
+    """Per campaign and kind of winning impression, its conversions by the whole days they took.
+
+    ``share_so_far`` tells how complete a campaign's numbers are after that many days.
+    """
+    kind = ["account_id", "campaign_id", "touch_type"]
+    lags = (
+        last_touches(events)
+        .where("touch IS NOT NULL")
+        .withColumn("touch_type", F.col("touch.event_type"))
+        .groupBy(*kind, F.expr("int(timestampdiff(DAY, touch.ts, ts)) AS lag_days"))
+        .agg(F.expr("count(*) AS conversions"))
     )
+    whole = Window.partitionBy(*kind)
+    so_far = F.sum("conversions").over(whole.orderBy("lag_days"))
+    return lags.withColumn("share_so_far", so_far / F.sum("conversions").over(whole))
 
 
 def linear_credits(events: DataFrame, max_rows: int = MAX_UNSLICED_ROWS) -> DataFrame:
@@ -88,16 +107,15 @@ def linear_credits(events: DataFrame, max_rows: int = MAX_UNSLICED_ROWS) -> Data
     purchase's share to a running total and the closing mark takes it away, so that each
     impression reads off what it earned. Shares are decimals, which cancel exactly.
     """
-    person = ["account_id", "person_id"]
-    relevant = events.where(f"({IS_IMPRESSION} OR event_type = 'purchase') AND person_id IS NOT NULL")
+    relevant = events.where(f"{IS_IMPRESSION} OR event_type = 'purchase'").dropna(subset=PERSON)
     narrow = distinct_events(
-        relevant, *person, "ts", "event_type", "campaign_id", "ad_id", "purchase_value"
+        relevant, *PERSON, "ts", "event_type", "campaign_id", "ad_id", "purchase_value"
     )
     # side is 1 for an opening mark, -1 for a closing mark and 0 for an impression.
     marks = narrow.selectExpr(
         "*", "explode(if(event_type = 'purchase', array(1, -1), array(0))) AS side"
     ).selectExpr(
-        *person,
+        *PERSON,
         f"if(side = 1, ts - INTERVAL {LONGEST_WINDOW_DAYS} DAYS, ts) AS ts",
         "side != 1 AS after_openings",
         "event_id",
@@ -106,7 +124,7 @@ def linear_credits(events: DataFrame, max_rows: int = MAX_UNSLICED_ROWS) -> Data
         "ad_id",
         "purchase_value",
     )
-    timelines = Timelines(relevant, person, max_rows)
+    timelines = Timelines(relevant, PERSON, max_rows)
 
     def running(rows: DataFrame, **totals: str) -> DataFrame:
         order = ["ts", "after_openings", "event_id"]
@@ -115,11 +133,11 @@ def linear_credits(events: DataFrame, max_rows: int = MAX_UNSLICED_ROWS) -> Data
     purchases = (
         running(marks, seen="int(side = 0)")
         .where("side != 0")
-        .groupBy(*person, "event_id", "purchase_value")
+        .groupBy(*PERSON, "event_id", "purchase_value")
         .agg(F.expr("min(ts) opens"), F.expr("max(ts) closes"), F.expr("sum(-side * seen) touches"))
     )
     shares = purchases.where("touches > 0").selectExpr(
-        *person,
+        *PERSON,
         "event_id",
         "stack(2, 1, opens, false, -1, closes, true) AS (side, ts, after_openings)",
         "CAST(1BD / touches AS DECIMAL(32, 20)) AS share",

@@ -98,7 +98,8 @@ def once_per_level(rows: DataFrame, levels: Sequence[str] = tuple(LEVELS)) -> Da
 
 def in_advertiser_time(events: DataFrame, ad_accounts: DataFrame) -> DataFrame:
     """Move ``ts`` from UTC to each account's own zone; it stays where that zone is unknown."""
-    zones = account_directory(ad_accounts).select("account_id", zone_or_utc("time_zone").alias("zone"))
+    zone = zone_or_utc("time_zone").alias("zone")
+    zones = account_directory(ad_accounts).select("account_id", zone)
     local = F.expr("convert_timezone('UTC', coalesce(zone, 'UTC'), ts)")
     return join_on(events, zones, ["account_id"], "left").withColumn("ts", local).drop("zone")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.dates import minute_number
-from adloom.functions.events import IS_CONVERSION, IS_IMPRESSION, distinct_events
+from adloom.functions.events import IS_CONVERSION, IS_IMPRESSION, PERSON, distinct_events
 from adloom.operators.timelines import MAX_UNSLICED_ROWS, Timelines
 
 _EFFECT = "account_id STRING, channel STRING, paths BIGINT, p_convert DOUBLE, p_without DOUBLE"
@@ -21,18 +21,17 @@ def path_steps(events: DataFrame, max_rows: int = MAX_UNSLICED_ROWS) -> DataFram
     A step leads from ``source`` to ``channel``. A null source is the start of the path, and a
     null channel its conversion; a path that ends without one is lost.
     """
-    person = ["account_id", "person_id"]
     relevant = events.where(f"({IS_IMPRESSION} OR {IS_CONVERSION}) AND person_id IS NOT NULL")
     channel = f"if({IS_IMPRESSION}, coalesce(platform_position, 'unknown'), NULL) AS channel"
-    followed = Timelines(relevant, person, max_rows).with_preceding(
-        distinct_events(relevant, *person, "ts", channel),
+    followed = Timelines(relevant, PERSON, max_rows).with_preceding(
+        distinct_events(relevant, *PERSON, "ts", channel),
         order=["ts", "event_id"],
         slice_by=minute_number("ts"),
         highest={"previous": "struct(ts, event_id, channel)"},
         total={"conversions": "int(channel IS NULL)"},
     )
     steps = followed.where("conversions = 0 AND (channel IS NOT NULL OR previous IS NOT NULL)")
-    return steps.selectExpr(*person, "previous.channel AS source", "channel")
+    return steps.selectExpr(*PERSON, "previous.channel AS source", "channel")
 
 
 def removal_effects(events: DataFrame, max_rows: int = MAX_UNSLICED_ROWS) -> DataFrame:
@@ -68,9 +67,10 @@ def removal_effects(events: DataFrame, max_rows: int = MAX_UNSLICED_ROWS) -> Dat
         )
 
     # Each step is tallied twice in one pass: under its source, and under its person.
+    twice = "stack(2, source, NULL, NULL, person_id) AS (source, person)"
     tallies = (
         path_steps(events, max_rows)
-        .selectExpr("account_id", "channel", "stack(2, source, NULL, NULL, person_id) (source, person)")
+        .selectExpr("account_id", "channel", twice)
         .groupBy("account_id", "channel", "source", "person")
         .count()
         .groupBy("account_id", "channel", "source")

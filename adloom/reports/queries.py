@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adloom.functions.numbers import as_doubles
 from adloom.reports.actions import action_report, actions_side_by_side
-from adloom.reports.attribution import conversions_by_window, linear_credits
+from adloom.reports.attribution import conversions_by_lag, conversions_by_window, linear_credits
 from adloom.reports.costs import cost_percentiles
 from adloom.reports.delivery import delivery_by_levels, delivery_by_presets, delivery_report
 from adloom.reports.markov import removal_effects
@@ -81,6 +81,11 @@ def attribute_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversions_by_window(_events(spark, data_dir))
 
 
+def conversion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each campaign's conversions come after the click or view that earned them."""
+    return conversions_by_lag(_events(spark, data_dir))
+
+
 def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's even share of the purchases, and of their value, that its impressions led to."""
     return as_doubles(linear_credits(_events(spark, data_dir)))

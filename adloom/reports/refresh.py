@@ -37,7 +37,9 @@ class StoredDailyReport:
         """Write the first load, from all of ``events``."""
         self._table.overwrite(self._report(events, load_no))
 
-    def refresh(self, events: DataFrame, load_no: int, cursor: date, lookback_days: int = 7) -> None:
+    def refresh(
+        self, events: DataFrame, load_no: int, cursor: date, lookback_days: int = 7
+    ) -> None:
         """Report the days from the look-back before ``cursor`` on again, and merge them by key."""
         since = cursor - timedelta(days=lookback_days)
         recent = events.where(f"ts >= TIMESTAMP_NTZ '{since}'")

@@ -55,6 +55,8 @@ class FactTable:
 
     def adopt(self, stored: DataFrame) -> "FactTable":
         """Start the table as a copy of facts that were stored elsewhere."""
+        if not self._table.is_new():
+            raise ValueError(f"{self._table.name} already holds facts; merge into it instead")
         self._table.overwrite(self._with_period(stored))
         run_for_each(
             self.warehouse.spark,

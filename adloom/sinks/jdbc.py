@@ -21,7 +21,7 @@ class ExportMismatch(RuntimeError):
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC destination. ``options`` are Spark's JDBC options, such as ``user`` and ``password``."""
+    """A JDBC destination. ``options`` are Spark's JDBC options, such as the login."""
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)

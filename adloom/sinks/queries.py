@@ -32,7 +32,9 @@ def sink_replace(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_columns(campaigns, ENTITIES["campaigns"]),
         read_tenants(spark, data_dir),
     )
-    return table.read().select("client_id", "id", "load_seq", "name", "effective_status", "daily_budget")
+    return table.read().select(
+        "client_id", "id", "load_seq", "name", "effective_status", "daily_budget"
+    )
 
 
 def sink_by_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,8 @@ def sink_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all landed report rows into a copy of the stored facts; return the change feed."""
     facts = FactTable(Warehouse.scratch(spark, "merge"))
     facts.adopt(read_table(spark, data_dir, "insights"))
-    return as_doubles(facts.merge_with_changes(_incoming(spark, data_dir), ["impressions", "spend"]))
+    changes = facts.merge_with_changes(_incoming(spark, data_dir), ["impressions", "spend"])
+    return as_doubles(changes)
 
 
 def merge_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 Every change is an append or a dynamic partition overwrite, so a load reads and rewrites only the
 partitions that it touches. Spark publishes a write's files when all its tasks have succeeded,
-which makes lost executors harmless. A write is not atomic across partitions, and a table must
-have one writer at a time; every operation but a plain append can be repeated safely.
+which makes lost executors harmless, and every operation but a plain append can be repeated.
+
+Parquet has no transactions. A table must have one writer at a time, and an application killed
+in the moment when Spark swaps a partition's folder leaves that partition in the staging folder.
 """
 
 from collections import defaultdict
@@ -25,6 +27,8 @@ from adloom.vocabulary import require_known
 # The values of a table's partition columns, in their order.
 Partition = tuple
 
+GRAIN_SETTING = "spark.adloom.grain"
+
 
 class Warehouse:
     """A database at a folder. Opening it creates it if need be.
@@ -47,8 +51,9 @@ class Warehouse:
         )
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str, grain: str = "month") -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared folder."""
+    def scratch(cls, spark: SparkSession, label: str, grain: str | None = None) -> "Warehouse":
+        """A new warehouse in the shared folder, by default of the grain ``spark.adloom.grain``."""
+        grain = grain or spark.conf.get(GRAIN_SETTING, "month")
         location = scratch_folder(spark, label)
         return cls(spark, location.rsplit("/", 1)[1], location, grain)
 
@@ -133,6 +138,12 @@ class Table:
         text_keys = [name for name in self.partition_by if self.schema[name].dataType == TEXT]
         return rows.fillna("", text_keys) if text_keys else rows
 
+    def is_new(self) -> bool:
+        """Whether nothing was ever written, as told without reading any data."""
+        if self.partition_by:
+            return self.spark.sql(f"SHOW PARTITIONS {self.name}").isEmpty()
+        return not self.read().inputFiles()
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall into."""
         return [tuple(row) for row in listed(rows.select(*self.partition_by).distinct())]
@@ -153,7 +164,7 @@ class Table:
 
         Given the partitions that ``rows`` fall into, only those are searched for the keys.
         """
-        if not self._is_new():
+        if not self.is_new():
             rows = join_on(rows, self.read(touched).select(*key), key, "left_anti")
         self.append(rows)
 
@@ -164,7 +175,7 @@ class Table:
     def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make ``partitions`` hold exactly ``rows``: those that get no row are emptied."""
         vacated = []
-        if not self._is_new():
+        if not self.is_new():
             held = self.read(partitions).select(*self.partition_by).distinct()
             vacated = self.partitions_of(held.subtract(rows.select(*self.partition_by).distinct()))
         self.overwrite(rows)
@@ -196,11 +207,6 @@ class Table:
             self.overwrite(latest_per_key(contenders, key, newest_by))
         return touched
 
-    def _is_new(self) -> bool:
-        if self.partition_by:
-            return self.spark.sql(f"SHOW PARTITIONS {self.name}").isEmpty()
-        return not self.read().inputFiles()
-
     def _aligned(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
         return rows.selectExpr(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.operators.keyed import join_on
-from adloom.runtime import staged
+from adloom.runtime import pinned, staged
 from adloom.schemas import INT, LONG, TEXT, struct
 
 Fetcher = Callable[[DataFrame], DataFrame]
@@ -23,6 +23,8 @@ Fetcher = Callable[[DataFrame], DataFrame]
 # Given a request's row and the previous page's ``paging.next`` (None at first), returns a body.
 FetchPage = Callable[[Mapping, str | None], str | None]
 
+_SUBJECT = ("account_id", "preset", "report_day")
+
 
 def fetch_pages(
     requests: DataFrame,
@@ -42,15 +44,21 @@ def fetch_pages(
 
 
 def saved_requests(attempts: DataFrame) -> DataFrame:
-    """The requests that an earlier extraction made."""
-    return attempts.select("request_id", "account_id", "preset", "report_day").distinct()
+    """The report requests that earlier extractions made."""
+    return attempts.select("request_id", *_SUBJECT).distinct()
 
 
 def saved_responses(attempts: DataFrame) -> Fetcher:
-    """A fetcher that answers each request with the attempts saved for it."""
-    return lambda requests: join_on(
-        attempts, requests.select("request_id"), ["request_id"], "left_semi"
-    )
+    """A fetcher that answers a report request with the attempts saved for what it asks about.
+
+    There are only so many accounts, presets and days, so the bodies are picked without a shuffle.
+    """
+
+    def fetcher(requests: DataFrame) -> DataFrame:
+        subjects = pinned(requests.select(*_SUBJECT).distinct())
+        return join_on(attempts, subjects, _SUBJECT, "left_semi")
+
+    return fetcher
 
 
 def page_by_page(fetch_page: FetchPage, concurrency: int) -> Fetcher:

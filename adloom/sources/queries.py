@@ -21,6 +21,7 @@ from adloom.sources.tables import DEFAULT_AS_OF, read_table
 from adloom.vocabulary import HIERARCHY_IDS
 
 _IDENTITY = (*LANDING_STAMP.names, "id")
+_BASIC_FIELDS = ("ad_id", "date_start", "impressions", "spend")
 
 
 def scan_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,9 @@ def scan_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     derived = {"question_count": list_length("field_data"), **answers}
     typed = parse_columns(exported, ENTITIES["leads"]).withColumns(derived)
     return write_table(typed, f"{folder}/typed").select(
-        *_IDENTITY, "created_time", "ad_id", "ad_name", "adset_id", "campaign_id", "form_id", *derived
+        *_IDENTITY,
+        *("created_time", "ad_id", "ad_name", "adset_id", "campaign_id", "form_id"),
+        *derived,
     )
 
 
@@ -90,7 +93,7 @@ def scan_insights(
     since: date = DEFAULT_AS_OF - timedelta(days=8),
     until: date = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """The landed report rows of a range of days, by default a daily run's, with measures as text."""
+    """The landed report rows of a range of days, by default a daily run's; measures stay text."""
     folder = scratch_folder(spark, "reports")
     land_reports(read_table(spark, data_dir, "landed_insights"), folder)
     rows = read_reports(spark, folder, since, until).select(
@@ -113,27 +116,26 @@ def fetch_partitioned(
     """The records of all pages of the chosen report requests, replayed from saved responses."""
     saved = read_table(spark, data_dir, "report_pages")
     attempts = fetch_pages(saved_requests(saved), saved_responses(saved), accounts, since, until)
-    fields = ("ad_id", "date_start", "impressions", "spend")
-    return read_page_records(attempts, texts(*fields)).select(
-        *PAGE_KEY, "pos", "account_id", "preset", "report_day", *fields
+    return read_page_records(attempts, texts(*_BASIC_FIELDS)).select(
+        *PAGE_KEY, "pos", "account_id", "preset", "report_day", *_BASIC_FIELDS
     )
 
 
 def select_fields(
     spark: SparkSession,
     data_dir: str,
-    fields: Sequence[str] = ("ad_id", "date_start", "impressions", "spend", "country", "placement", "spend"),
+    fields: Sequence[str] = (*_BASIC_FIELDS, "country", "placement", "spend"),
     preset: str = "ads_insights_age_and_gender",
 ) -> DataFrame:
     """A preset's records cut down to the chosen fields. Only the preset can add dimensions."""
     columns = report_fields(fields, preset)
-    attempts = read_table(spark, data_dir, "report_pages").where(F.col("preset") == preset)
-    narrow = attempts.select(*PAGE_KEY, "record_id", "body")
-    return read_page_records(narrow, texts(*columns)).select(*PAGE_KEY, "pos", *columns)
+    attempts = read_table(spark, data_dir, "report_pages")
+    records = read_page_records(attempts.drop("account_id", "report_day"), texts(*columns))
+    return records.where(F.col("preset") == preset).select(*PAGE_KEY, "pos", *columns)
 
 
 def _exported(spark: SparkSession, data_dir: str, entity: str) -> tuple[DataFrame, str]:
-    """Land a table as JSON lines in a new folder; return each object record once, and the folder."""
+    """Land a table as JSON lines in a new folder; return each record once, and the folder."""
     folder = scratch_folder(spark, entity)
     land_records(read_table(spark, data_dir, entity), f"{folder}/landed")
     records = read_records(spark, f"{folder}/landed", entity)

@@ -22,7 +22,6 @@ _ALERT = struct(
     record_id=LONG,
     budget=TOTAL,
     known_spend=TOTAL,
-    period=DAY,
 )
 
 
@@ -42,8 +41,9 @@ class BudgetAlerts(StreamJob):
         super().__init__(warehouse)
         self._budgets = budgets
         spend = struct(LANDING_STAMP, pick(REPORT_SCALARS, *FACT_KEY, "spend"), period=DAY)
-        self._spend = warehouse.table(f"{self.name}_spend", spend, ["period"])
-        self._alerts = warehouse.table(self.name, _ALERT, ["period"])
+        layout = ["account_id", "period"]
+        self._spend = warehouse.table(f"{self.name}_spend", spend, layout)
+        self._alerts = warehouse.table(self.name, struct(_ALERT, period=DAY), layout)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         period = calendar_period("date_start", self.warehouse.grain)
@@ -61,7 +61,7 @@ class BudgetAlerts(StreamJob):
             self._spend.merge(watched, _FACT, ["load_seq", "record_id"], touched)
 
     def read(self) -> DataFrame:
-        return self._alerts.read().drop("period")
+        return self._alerts.read().select(*_ALERT.names)
 
 
 def _known_spend_by_row(stored: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -64,18 +64,19 @@ class HourlyDelivery(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = self._counted.partitions_of(batch)
-        this_batch = F.lit(batch_id)
-        self._counted.append_new(batch.distinct().withColumn("batch_id", this_batch), ["event_id"], days)
-        key = [*_HOUR.names, "day"]
-        fresh = self._counted.read(days).where(F.col("batch_id") == this_batch)
-        additions = fresh.selectExpr(*key, *(f"{v} AS {name}" for name, v in _HOURLY_TOTALS.items()))
-        totals = union_all([self._totals.read(days), additions]).groupBy(*key).agg(
-            *(
-                F.expr(f"coalesce(sum({name}) FILTER (WHERE batch_id = {batch_id}), sum({name}), 0) {name}")
-                for name in _HOURLY_TOTALS
-            )
-        )
-        self._totals.overwrite(totals.withColumn("batch_id", this_batch))
+        stamped = batch.distinct().withColumn("batch_id", F.lit(batch_id))
+        self._counted.append_new(stamped, ["event_id"], days)
+
+        key, from_this_batch = [*_HOUR.names, "day"], f"batch_id = {batch_id}"
+        values = [f"{value} AS {name}" for name, value in _HOURLY_TOTALS.items()]
+        additions = self._counted.read(days).where(from_this_batch).selectExpr(*key, *values)
+        # A stored total from this same batch already includes the additions.
+        sums = [
+            f"coalesce(sum({name}) FILTER (WHERE {from_this_batch}), sum({name}), 0) AS {name}"
+            for name in _HOURLY_TOTALS
+        ]
+        hours = union_all([self._totals.read(days), additions]).groupBy(*key)
+        self._totals.overwrite(hours.agg(*map(F.expr, sums), F.lit(batch_id).alias("batch_id")))
 
     def read(self) -> DataFrame:
         return self._totals.read().drop("batch_id", "day")
@@ -97,7 +98,8 @@ class LiveAttribution(StreamJob):
         super().__init__(warehouse)
         event = struct(pick(_EVENTS, *self.columns), day=DAY)
         self._log = warehouse.table(f"{self.name}_events", event, ["day"])
-        self._credits = warehouse.table(self.name, struct(_CREDIT, touch_ts=MOMENT, day=DAY), ["day"])
+        credit = struct(_CREDIT, touch_ts=MOMENT, day=DAY)
+        self._credits = warehouse.table(self.name, credit, ["day"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         relevant = rows.where(f"{IS_CONVERSION} OR ({IS_IMPRESSION} AND {IN_JOURNEY})")
@@ -134,7 +136,8 @@ class LiveAttribution(StreamJob):
 
     def _revise(self, events: DataFrame) -> None:
         conversions = events.where(IS_CONVERSION).select("event_id", "event_type", "day")
-        credits = last_touches(events).where("touch IS NOT NULL").selectExpr(
+        touched = last_touches(events).where("touch IS NOT NULL")
+        credited = touched.selectExpr(
             "event_id",
             "event_type",
             "touch.event_id AS touch_event_id",
@@ -145,7 +148,7 @@ class LiveAttribution(StreamJob):
             "to_date(ts) AS day",
         )
         self._credits.merge(
-            union_all([credits, conversions]),
+            union_all([credited, conversions]),
             key=["event_id"],
             newest_by=["touch_type = 'click'", "touch_ts", "touch_event_id"],
             touched=self._credits.partitions_of(conversions),

@@ -61,8 +61,9 @@ class NewLeads(StreamJob):
         return leads.withColumn("email", first_answer("email")).select("account_id", *self._fields)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        first_seen = latest_per_key(batch, OBJECT_KEY, ["-record_id"])
-        self._feed.append_new(route_to_tenants(first_seen, self._tenants), ["client_id", "id"])
+        feeds = self._feed.partitions_of(route_to_tenants(batch, self._tenants))
+        first = route_to_tenants(latest_per_key(batch, OBJECT_KEY, ["-record_id"]), self._tenants)
+        self._feed.append_new(first, ["client_id", "id"], feeds)
 
     def read(self) -> DataFrame:
         return self._feed.read().select("client_id", *self._fields)

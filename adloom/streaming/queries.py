@@ -36,7 +36,8 @@ def stream_campaign_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each campaign and day that the landing reports ever showed over budget."""
-    budgets = current_budgets(read_table(spark, data_dir, "campaigns"), "daily_budget", "campaign_id")
+    campaigns = read_table(spark, data_dir, "campaigns")
+    budgets = current_budgets(campaigns, "daily_budget", "campaign_id")
     job = BudgetAlerts(Warehouse.scratch(spark, "stream_alerts"), staged(budgets, "budgets"))
     return _replay(job, data_dir)
 

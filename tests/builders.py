@@ -19,7 +19,9 @@ CLIENTS = {
 
 
 def listed_object(record_id, id, load_seq=1, account_id="1", **fields):
-    return {"record_id": record_id, "id": id, "load_seq": load_seq, "account_id": account_id, **fields}
+    return {
+        "record_id": record_id, "id": id, "load_seq": load_seq, "account_id": account_id, **fields
+    }
 
 
 def report(record_id, day, spend="1", load_seq=1, account_id="1", ad_id=1, **fields):

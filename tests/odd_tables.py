@@ -37,7 +37,9 @@ _ACCOUNTS = ["1", "1", "1", "02", "3", ""]
 _IDS = [1, 2, 3, -4, 2**63 - 1]
 _DAYS = [
     *(date(2024, 1, 31) - timedelta(days) for days in range(26)),
-    *map(date.fromisoformat, ["2020-12-29", "2020-12-30", "2023-01-22", "2023-01-23", "2023-02-21"]),
+    *map(
+        date.fromisoformat, ["2020-12-29", "2020-12-30", "2023-01-22", "2023-01-23", "2023-02-21"]
+    ),
 ]
 _COUNTS = [0, 1, 3, 8, 40, 200_001, -2, 10**15]
 _AMOUNTS = ["0", "0.01", "1.005", "12.5", "7.000001", "30", "-3.25", "999999999999.999999"]
@@ -61,7 +63,9 @@ _TEXTS = {
     "country": ["US", "DE", "us", ""],
     "platform_position": ["feed", "story", "unknown", "start", "converted", ""],
     "name": ["email", "phone_number", "full_name", "Email", *_WORDS],
-    "values": ["a@mail.example", " A@MAIL.example ", "É@mail.example", "+1 (555) 0100", "15550100", ""],
+    "values": [
+        "a@mail.example", " A@MAIL.example ", "É@mail.example", "+1 (555) 0100", "15550100", ""
+    ],
     "url_tags": [
         "utm_source=a&utm_medium=b=c&utm_source=z",
         "utm_source&utm_source=&xutm_medium=1&utm_campaign=two\nlines",
@@ -84,7 +88,9 @@ class _Maker:
         if isinstance(kind, StructType):
             return self.record(kind, landed, damage)
         if isinstance(kind, ArrayType):
-            return [self.value(name, kind.elementType, landed, 0.2) for _ in range(self.pick(range(4)))]
+            return [
+                self.value(name, kind.elementType, landed, 0.2) for _ in range(self.pick(range(4)))
+            ]
         if kind == LONG and name.endswith("id"):
             return self.pick(_IDS)
         if kind not in _WELL_FORMED:
@@ -125,7 +131,9 @@ class _Maker:
         records = []
         for _ in range(self.pick(range(12))):
             record = self.record(REPORT, True) | {"date_start": self.pick(_WELL_FORMED[DAY][:3])}
-            record |= {name: self.pick(["1", "1", "2", "2", None, "no", "nope"]) for name in FACT_KEY[:3]}
+            record |= {
+                name: self.pick(["1", "1", "2", "2", None, "no", "nope"]) for name in FACT_KEY[:3]
+            }
             for name in (*DIMENSIONS, "Spend", "load_seq", "a.b `c`", "", "año"):
                 record[name] = self.pick(["x", "", None])
             records.append({name: value for name, value in record.items() if not self.chance(0.05)})
@@ -136,7 +144,7 @@ class _Maker:
         request_id = self.pick(range(50))
         return {
             "request_id": request_id,
-            "preset": [*PRESETS, "ads_insights_moon"][request_id % 8],
+            "preset": [*PRESETS, "ads_insights_moon"][(request_id + self.chance(0.1)) % 8],
             "report_day": _DAYS[request_id % 3],
             "page_no": page_no,
             "body": self.pick(broken) if self.chance(0.2) else body,
@@ -144,7 +152,9 @@ class _Maker:
 
     def event(self) -> dict:
         days = self.pick([0, 0, 1, 7, 28, 29, 56, 68, 68, 75, 76, 83])
-        ts = datetime(2023, 11, 5, self.pick([5, 5, 5, 6])) + timedelta(days, 0, self.pick([0, 0, 1]))
+        ts = datetime(2023, 11, 5, self.pick([5, 5, 5, 6])) + timedelta(
+            days, 0, self.pick([0, 0, 1])
+        )
         kinds = ["view", "view", "view", "click", "signup", "purchase", "CLICK", None]
         return self.record(INPUT_TABLES["ad_events"], False) | {
             "ts": ts,

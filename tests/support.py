@@ -52,7 +52,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _order(row: tuple) -> tuple:
-    exact = [(1, value) if value is not None else (0, 0) for value in row if type(value) is not float]
+    exact = [... if type(value) is float else value for value in row]
     return repr(exact), [value for value in row if type(value) is float]
 
 

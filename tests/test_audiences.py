@@ -18,7 +18,8 @@ from tests.support import data_folder, duck, table, values
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 EXACT_REACH = """
-    SELECT ['ad', 'adset', 'campaign', 'account'][bit_count(grouping(campaign_id, adset_id, ad_id)) + 1],
+    SELECT CASE grouping(campaign_id, adset_id, ad_id)
+               WHEN 0 THEN 'ad' WHEN 1 THEN 'adset' WHEN 3 THEN 'campaign' ELSE 'account' END,
            account_id, campaign_id, adset_id, ad_id,
            count(DISTINCT person_id), count(DISTINCT person_id) FILTER (event_type = 'click')
     FROM ad_events WHERE event_type IN ('view', 'click') AND person_id IS NOT NULL
@@ -39,7 +40,10 @@ EXACT_ROLLING_REACH = """
 
 @pytest.mark.parametrize(
     ("query", "exact_sql", "keys"),
-    [(queries.approx_reach, EXACT_REACH, 5), (queries.approx_rolling_reach, EXACT_ROLLING_REACH, 3)],
+    [
+        (queries.approx_reach, EXACT_REACH, 5),
+        (queries.approx_rolling_reach, EXACT_ROLLING_REACH, 3),
+    ],
     ids=["whole log", "rolling"],
 )
 @pytest.mark.parametrize("large", [True, False])
@@ -88,7 +92,9 @@ def people_by_merging_sets(leads):
             people.remove(other)
             members, contacts = members | other[0], contacts | other[1]
         people.append((members, contacts))
-    return sorted((*lead, min(members)[1], len(members)) for members, _ in people for lead in members)
+    return sorted(
+        (*lead, min(members)[1], len(members)) for members, _ in people for lead in members
+    )
 
 
 @pytest.mark.parametrize("tables", ["ordinary", "odd"])
@@ -103,7 +109,9 @@ def test_long_chains_and_much_used_addresses_each_make_one_person(spark):
         return listed_object(id, id, account_id=account_id, field_data=entries)
 
     ids = random.Random(1).sample(range(300), 300)
-    rows = [lead(id, email=[f"{n}@mail.example", f" {n + 1}@MAIL.example"]) for n, id in enumerate(ids)]
+    rows = [
+        lead(id, email=[f"{n}@mail.example", f" {n + 1}@MAIL.example"]) for n, id in enumerate(ids)
+    ]
     rows += [lead(id, phone_number=["0-0", "n/a"]) for id in range(300, 800)]
     rows += [lead(800, email=["00"], phone_number=["n/a"]), lead(801, "2", phone_number=["00"])]
     people = lead_identities(table(spark, "leads", rows)).drop("id").distinct()

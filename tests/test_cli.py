@@ -14,7 +14,9 @@ def folder(tmp_path):
         tmp_path / "data",
         **CLIENTS,
         ads=[listed_object(1, 10, created_time="2024-01-01T00:00:00+0100")],
-        insights=[fact("2024-01-20", actions=[{"value": Decimal(3)}]), fact("2024-01-02", client_id="b")],
+        insights=[
+            fact("2024-01-20", actions=[{"value": Decimal(3)}]), fact("2024-01-02", client_id="b")
+        ],
         landed_insights=[report(1, "2024-01-30", "2")],
     )
 
@@ -22,9 +24,12 @@ def folder(tmp_path):
 def test_a_warehouse_is_loaded_audited_and_exported_per_client(spark, folder, tmp_path, capsys):
     def run(command, *options):
         # A new catalog name each time: commands may share nothing but the warehouse's folder.
-        return main([command, folder, f"{tmp_path}/warehouse", f"--database=cli_{command}", *options])
+        return main(
+            [command, folder, f"{tmp_path}/warehouse", f"--database=cli_{command}", *options]
+        )
 
-    assert run("adopt") == run("sync", "--as-of=2024-01-30") == run("audit", "--as-of=2024-01-30") == 0
+    today = "--as-of=2024-01-30"
+    assert run("adopt") == run("sync", today) == run("audit", today) == 0
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|a|ads|1|" in shown
     assert "|b|2024-01-02|2024-01-02|1|1|28|behind|" in shown

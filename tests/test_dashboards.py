@@ -24,7 +24,9 @@ def facts(spark):
 
 
 def test_row_ratios_need_a_positive_divisor(facts):
-    ratios = ("cpm_calculado", "cpc_calculado", "cpp_calculado", "ctr_porcentaje", "clicks_per_reach")
+    ratios = (
+        "cpm_calculado", "cpc_calculado", "cpp_calculado", "ctr_porcentaje", "clicks_per_reach"
+    )
     assert values(as_doubles(insight_metrics(facts)), "ad_id", *ratios) == [
         (1, 12.5, 0.5, 0.0156, 2.5, 32.0),
         (2, 333.3333, None, 0.5, 0.0, None),
@@ -62,7 +64,7 @@ def test_a_refund_does_not_undo_the_day_a_budget_ran_out(spark):
 
 
 def test_a_week_is_compared_only_with_the_one_directly_before(spark):
-    days = [fact("2020-12-31", "1"), fact("2021-01-03", "1"), fact("2021-01-04", "6"), fact("2021-01-18")]
+    days = [fact("2020-12-31"), fact("2021-01-03"), fact("2021-01-04", "6"), fact("2021-01-18")]
     weeks = week_over_week(table(spark, "insights", days))
     assert values(weeks, "string(week_start)", "days", "spend_ratio") == [
         ("2020-12-28", 2, None),

@@ -27,7 +27,9 @@ PARSED = {
         "2024-01-01T00:15:00+0045": datetime(2023, 12, 31, 23, 30),
         "2024-03-10T02:30:00-0030": datetime(2024, 3, 10, 3),
     }
-    | dict.fromkeys(["2024-01-29T24:00:00+0000", "2024-02-30T01:00:00+0000", "2024-01-29T10:00:00Z"]),
+    | dict.fromkeys(
+        ["2024-01-29T24:00:00+0000", "2024-02-30T01:00:00+0000", "2024-01-29T10:00:00Z"]
+    ),
 }
 
 
@@ -45,7 +47,9 @@ def test_only_wholly_well_formed_text_is_parsed(spark, kind):
 
 def test_only_exact_zone_names_count(spark):
     zones = {"Asia/Kathmandu": "Asia/Kathmandu", "EST": "EST"}
-    zones |= dict.fromkeys(["asia/tokyo", "+05:00", "PST", "Factory", "Nowhere/Unset", "", None], "UTC")
+    zones |= dict.fromkeys(
+        ["asia/tokyo", "+05:00", "PST", "Factory", "Nowhere/Unset", "", None], "UTC"
+    )
     assert applied(spark, zone_or_utc("text"), zones) == zones
 
 
@@ -62,17 +66,23 @@ def near_ties(draw):
     return tie * divisor + draw(st.integers(-1, 1)), divisor
 
 
-operands = near_ties() | st.tuples(st.integers(1 - 10**18, 10**18 - 1), st.integers(-(10**9), 10**9))
+operands = near_ties() | st.tuples(
+    st.integers(1 - 10**18, 10**18 - 1), st.integers(-(10**9), 10**9)
+)
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(st.lists(operands, min_size=20, max_size=40), st.sampled_from([1, 100, 1000]))
 def test_ratios_equal_the_exact_quotient_with_halves_away_from_zero(spark, pairs, factor):
     amounts = pa.array([Decimal(micros).scaleb(-6) for micros, _ in pairs], pa.decimal128(18, 6))
-    rows = spark.createDataFrame(pa.table({"amount": amounts, "count": [count for _, count in pairs]}))
-    for amount, count, got in rows.selectExpr("*", rounded_ratio("amount", "count", factor, places=4)).collect():
+    rows = spark.createDataFrame(
+        pa.table({"amount": amounts, "count": [count for _, count in pairs]})
+    )
+    ratio = rounded_ratio("amount", "count", factor, places=4)
+    for amount, count, got in rows.selectExpr("*", ratio).collect():
         if count == 0:
             assert got is None
             continue
         exact = Fraction(amount) * factor / count * 10**4
-        assert Fraction(got) * 10**4 == math.floor(abs(exact) + Fraction(1, 2)) * (1 if exact > 0 else -1)
+        size = math.floor(abs(exact) + Fraction(1, 2))
+        assert Fraction(got) * 10**4 == (size if exact > 0 else -size)

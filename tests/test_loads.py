@@ -35,7 +35,8 @@ def stored(warehouse, name, *columns):
 def test_a_snapshot_replaces_the_stored_one_of_the_clients_in_the_run(warehouse, tmp_path):
     ads = [listed_object(1, 10), listed_object(2, 11), listed_object(3, 20, account_id="2")]
     leads = [listed_object(1, 100, ad_id=10)]
-    sync(warehouse, write_folder(tmp_path / "1", **CLIENTS, ads=ads, leads=leads), POLICY, ENTITIES_ONLY)
+    earlier = write_folder(tmp_path / "1", **CLIENTS, ads=ads, leads=leads)
+    sync(warehouse, earlier, POLICY, ENTITIES_ONLY)
     assert stored(warehouse, "leads", "id") == [(100,)]
 
     ads += [listed_object(4, 11, load_seq=2), listed_object(5, None, load_seq=2, account_id="2")]
@@ -90,8 +91,12 @@ def test_a_load_ends_with_its_status(warehouse, tmp_path):
 
 
 @pytest.mark.parametrize("stop_at", [WRITTEN, FINISHED])
-def test_a_restart_keeps_the_start_days_of_the_stopped_run(spark, warehouse, tenants, monkeypatch, stop_at):
-    rows = [report(1, "2024-01-02"), report(2, "2024-01-29"), report(3, "2024-01-03", account_id="2")]
+def test_a_restart_keeps_the_start_days_of_the_stopped_run(
+    spark, warehouse, tenants, monkeypatch, stop_at
+):
+    rows = [
+        report(1, "2024-01-02"), report(2, "2024-01-29"), report(3, "2024-01-03", account_id="2")
+    ]
     landed, record = table(spark, "landed_insights", rows), Journal.record
 
     def stopping(self, runs, state):
@@ -108,16 +113,21 @@ def test_a_restart_keeps_the_start_days_of_the_stopped_run(spark, warehouse, ten
     restarted = FactLoad(FactTable(reopened(warehouse)), POLICY)
     restarted.run(tenants, landed)
     assert values(restarted.facts.read(), "record_id") == [(1,), (2,), (3,)]
-    assert values(restarted.journal.latest(), "client_id", "run_no", "state", "day(cursor_date)") == [
+    runs = restarted.journal.latest()
+    assert values(runs, "client_id", "run_no", "state", "day(cursor_date)") == [
         ("a", 1, FINISHED, 29),
         ("b", 1, FINISHED, 3),
     ]
 
 
 def test_a_failed_write_moves_no_cursor_and_harms_no_fact(spark, warehouse, tenants):
-    load = FactLoad(FactTable(warehouse).adopt(table(spark, "insights", [fact("2024-01-10")])), POLICY)
+    load = FactLoad(
+        FactTable(warehouse).adopt(table(spark, "insights", [fact("2024-01-10")])), POLICY
+    )
     landed = table(spark, "landed_insights", [report(1, "2024-01-29")]).repartition(2)
-    failing = landed.selectExpr("* EXCEPT (load_seq)", "bigint(raise_error('disk full')) AS load_seq")
+    failing = landed.selectExpr(
+        "* EXCEPT (load_seq)", "bigint(raise_error('disk full')) AS load_seq"
+    )
     with pytest.raises(Exception, match="disk full"):
         load.run(tenants, failing)
     assert values(load.facts.read(), "day(date_start)") == [(10,)]

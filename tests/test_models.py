@@ -27,7 +27,9 @@ def log_loss(labels, scores):
 def test_clicks_are_predicted_on_later_days(spark):
     scored = queries.click_model(spark, data_folder("sf0.1")).toPandas()
     assert area_under_curve(scored.clicked, scored.p_click) >= 0.70
-    assert log_loss(scored.clicked, scored.p_click) <= 0.93 * log_loss(scored.clicked, scored.clicked.mean())
+    assert log_loss(scored.clicked, scored.p_click) <= 0.93 * log_loss(
+        scored.clicked, scored.clicked.mean()
+    )
 
 
 def test_conversions_are_predicted_on_later_days(spark):
@@ -50,7 +52,9 @@ def test_a_click_score_ignores_the_outcomes_of_the_scored_rows(spark, folders):
     events, day = read_table(spark, folders["odd"], "ad_events"), date(2024, 1, 16)
     flipped = F.expr(f"if(to_date(ts) >= '{day}' AND event_type = 'view', 'click', event_type)")
     altered = events.withColumns({"event_type": flipped, "amount": F.lit(1)})
-    assert_same_rows(*(values(click_chances(rows, day), "event_id", "p_click") for rows in (events, altered)))
+    assert_same_rows(
+        *(values(click_chances(rows, day), "event_id", "p_click") for rows in (events, altered))
+    )
 
 
 def test_a_conversion_score_ignores_all_that_happens_after_its_click(spark, folders):
@@ -108,7 +112,11 @@ def test_the_forecast_covers_running_campaigns_from_the_past_alone(spark):
     forecast = forecast_spend(table(spark, "insights", rows), date(2024, 1, 13))
     assert_same_rows(
         values(forecast, "campaign_id", "day(date_start)", "forecast_spend"),
-        [(campaign, day, spend) for campaign, spend in ((1, 8.0), (2, 0.0)) for day in range(14, 21)],
+        [
+            (campaign, day, spend)
+            for campaign, spend in ((1, 8.0), (2, 0.0))
+            for day in range(14, 21)
+        ],
     )
 
 
@@ -131,7 +139,9 @@ def test_segments_are_compact_and_stable(spark):
 
 def test_identical_ads_share_one_segment(spark):
     rows = [fact("2024-01-01", ad_id=n, impressions=10, clicks=n % 2) for n in range(6)]
-    assert values(segment_ads(table(spark, "insights", rows)), "ad_id", "segment") == [(1, 0), (3, 0), (5, 0)]
+    assert values(segment_ads(table(spark, "insights", rows)), "ad_id", "segment") == [
+        (1, 0), (3, 0), (5, 0)
+    ]
 
 
 def test_a_reallocation_is_as_good_as_trying_every_split(spark):
@@ -140,7 +150,8 @@ def test_a_reallocation_is_as_good_as_trying_every_split(spark):
         {"current_spend": spend, "current_conversions": conversions, "elasticity": elasticity}
     )
     plan = equalize_returns(spark.createDataFrame(curves.assign(client_id="a")), 2.0).toPandas()
-    gained = plan.current_conversions * (plan.proposed_spend / plan.current_spend) ** plan.elasticity
+    growth = (plan.proposed_spend / plan.current_spend) ** plan.elasticity
+    gained = plan.current_conversions * growth
 
     first, second = np.meshgrid(np.linspace(5, 20, 301), np.linspace(15, 60, 901))
     splits = np.stack([first, second, 60 - first - second], axis=-1).reshape(-1, 3)

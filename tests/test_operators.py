@@ -19,6 +19,8 @@ from adloom.operators.validation import (
 from tests.builders import CLIENTS, TODAY, listed_object, report
 from tests.support import table, values
 
+SUNDAY = date(2023, 12, 24)
+
 
 def starts_from(spark, cursor, policy):
     tenants = spark.sql("SELECT 'a' AS client_id, int(NULL) AS initial_load_days")
@@ -38,7 +40,7 @@ def starts_from(spark, cursor, policy):
         ("2019-01-01", {}, "2020-12-30", 1127, "2024-01-30"),
         ("2024-03-01", {}, "2024-02-23", 0, None),
         ("2024-01-29", {"max_days": 0}, "2024-01-22", 0, None),
-        ("2024-01-29", {"step_days": 7, "anchor": date(2023, 12, 24)}, "2024-01-21", 2, "2024-02-03"),
+        ("2024-01-29", {"step_days": 7, "anchor": SUNDAY}, "2024-01-21", 2, "2024-02-03"),
     ],
 )
 def test_a_run_covers_the_look_back_within_retention_and_cap(
@@ -98,7 +100,9 @@ def test_strict_enrichment_needs_a_successful_last_lookup(spark, ad, state):
 
 def test_dimensions_come_only_from_a_known_preset():
     chosen = ["spend", "country", "placement", "ad_id", "spend"]
-    assert report_fields(chosen, "ads_insights_age_and_gender") == ["spend", "ad_id", "age", "gender"]
+    assert report_fields(chosen, "ads_insights_age_and_gender") == [
+        "spend", "ad_id", "age", "gender"
+    ]
     with pytest.raises(ValueError, match="unknown preset"):
         report_fields(chosen, "ads_insights_moon")
 
@@ -140,7 +144,9 @@ def test_any_nesting_becomes_flat_tables(spark):
         """SELECT 1 AS id, named_struct('a.b', 2, 'parts', array(
                NULL, named_struct('id', 7, 'grid', array(array(8, 9))))) AS box"""
     )
-    tables = {name: (flat.columns, values(flat)) for name, flat in normalize(rows, "t", ["id"]).items()}
+    tables = {
+        name: (flat.columns, values(flat)) for name, flat in normalize(rows, "t", ["id"]).items()
+    }
     assert tables == {
         "t": (["id", "box__a.b"], [(1, 2)]),
         "t__box__parts": (["id", "pos", "box__parts__id"], [(1, 0, None), (1, 1, 7)]),

@@ -120,5 +120,6 @@ def test_cost_percentiles_are_amounts_close_to_their_rank(spark, folders, tables
         assert row[3:6] == (len(amounts), amounts.min(), amounts.max())
         for share, estimate in zip((0.5, 0.9, 0.99), row[6:], strict=True):
             assert estimate in amounts
-            assert (amounts < estimate).mean() - 0.005 <= share <= (amounts <= estimate).mean() + 0.005
+            assert (amounts < estimate).mean() <= share + 0.005
+            assert (amounts <= estimate).mean() >= share - 0.005
     assert not expected

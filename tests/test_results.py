@@ -28,7 +28,10 @@ def checks(request, spark, folders):
         if item.module is request.module
     ]
     pool = ThreadPoolExecutor(4)
-    yield {(name, tables): pool.submit(check, spark, name, folders[tables]) for name, tables in selected}
+    yield {
+        (name, tables): pool.submit(check, spark, name, folders[tables])
+        for name, tables in selected
+    }
     pool.shutdown(cancel_futures=True)
 
 

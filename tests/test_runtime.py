@@ -11,7 +11,9 @@ def session(master, shared):
 
 
 def test_scratch_space_is_the_folder_that_the_cluster_names():
-    assert scratch_folder(session("yarn", "hdfs:///shared/"), "x").startswith("hdfs:///shared/adloom_x_")
+    assert scratch_folder(session("yarn", "hdfs:///shared/"), "x").startswith(
+        "hdfs:///shared/adloom_x_"
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(session("yarn", None), "x")
 

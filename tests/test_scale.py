@@ -30,7 +30,9 @@ SMALL_CLUSTER = {
 @pytest.fixture
 def skewed(spark):
     """A third of the rows share one key."""
-    return spark.range(0, 300_000, 1, 8).selectExpr("xxhash64(id) AS n", "if(id % 3 = 0, 0, id) AS key")
+    return spark.range(0, 300_000, 1, 8).selectExpr(
+        "xxhash64(id) AS n", "if(id % 3 = 0, 0, id) AS key"
+    )
 
 
 @pytest.mark.parametrize("follow", [last_touches, linear_credits, path_steps])
@@ -60,7 +62,9 @@ def test_a_robot_in_every_campaign_is_counted_without_pairing_them_all(spark):
 def test_a_join_to_an_aggregate_splits_its_hot_key(skewed, settings):
     settings(SMALL_CLUSTER)
     joined = join_on(skewed, skewed.groupBy("key").count(), ["key"], "left")
-    assert "skew=true" in final_plan(joined.groupBy("key").agg({"n": "max", "count": "max"}).limit(1))
+    assert "skew=true" in final_plan(
+        joined.groupBy("key").agg({"n": "max", "count": "max"}).limit(1)
+    )
 
 
 def test_a_hot_partition_is_written_by_several_tasks(skewed, settings, warehouse):
@@ -77,7 +81,9 @@ def test_versions_of_a_key_collapse_before_the_shuffle(skewed):
 
 
 def test_the_top_ads_are_cut_before_the_shuffle(spark, folders):
-    assert re.search("WindowGroupLimit.*Partial", final_plan(dashboards.top_ads(spark, folders["ordinary"])))
+    assert re.search(
+        "WindowGroupLimit.*Partial", final_plan(dashboards.top_ads(spark, folders["ordinary"]))
+    )
 
 
 def test_a_merge_reads_exactly_the_partitions_it_touches(spark, warehouse):

@@ -43,7 +43,9 @@ def test_routing_again_replaces_instead_of_doubling(spark, warehouse):
 @pytest.mark.parametrize("grain", ["month", "week", "day"])
 def test_merges_can_be_repeated_and_reordered(spark, grain):
     facts = FactTable(Warehouse.scratch(spark, "test", grain))
-    facts.adopt(table(spark, "insights", [fact("2023-06-01"), fact("2024-01-05", ad_id=None, clicks=4)]))
+    facts.adopt(
+        table(spark, "insights", [fact("2023-06-01"), fact("2024-01-05", ad_id=None, clicks=4)])
+    )
     untouched = set(facts.read().where("date_start < '2024'").inputFiles())
     newer = incoming(spark, report(1, "2024-01-05", "3", load_seq=3, ad_id=None))
     older = incoming(spark, report(2, "2024-01-05", "2", load_seq=2, ad_id=None))
@@ -58,7 +60,9 @@ def test_merges_can_be_repeated_and_reordered(spark, grain):
 
 def test_a_fact_table_refuses_another_grain(spark, warehouse):
     FactTable(warehouse).adopt(table(spark, "insights", [fact("2024-01-05")]))
-    for other in (Warehouse(spark, warehouse.database, warehouse.location, "day"), reopened(warehouse, "day")):
+    for other in (
+        Warehouse(spark, warehouse.database, warehouse.location, "day"), reopened(warehouse, "day")
+    ):
         with pytest.raises(ValueError, match="report_day"):
             FactTable(other)
 
@@ -75,7 +79,9 @@ def test_children_are_replaced_with_their_parent(spark, warehouse):
 
 def test_new_fields_become_columns_that_are_null_in_older_rows(spark, warehouse):
     first = spark.sql("SELECT 1L AS load_seq, map('spend', '1') AS record")
-    later = spark.sql("SELECT 2L AS load_seq, map('spend', '2', 'Spend', 'x', 'rank', '') AS record")
+    later = spark.sql(
+        "SELECT 2L AS load_seq, map('spend', '2', 'Spend', 'x', 'rank', '') AS record"
+    )
     for batch in (first, later, first):
         records = EvolvingTable(warehouse, "records", struct(load_seq=LONG))
         records.append(batch)

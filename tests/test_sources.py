@@ -16,7 +16,12 @@ from adloom.sinks.facts import FactTable
 from adloom.sources.api import AdsApi
 from adloom.sources.fetch import fetch_pages, page_by_page, saved_requests
 from adloom.sources.landing import land_reports, read_reports
-from adloom.sources.pages import OPEN_RECORD, decode_attempts, read_page_records, request_completeness
+from adloom.sources.pages import (
+    OPEN_RECORD,
+    decode_attempts,
+    read_page_records,
+    request_completeness,
+)
 from adloom.sources.requests import ReportSpec
 from adloom.sources.tables import read_table, read_tenants
 from tests.builders import CLIENTS, TODAY, attempt, body, report
@@ -70,7 +75,9 @@ def test_pages_are_followed_to_the_end_and_only_for_the_chosen_requests(spark):
         return body(*records, next=str(first + 50) if first + 50 < size else None)
 
     saved = [attempt(size, None, request_id=size) for size in (0, 7, 50, 51, 120)]
-    saved += [attempt(1, None, 1, account_id="2"), attempt(2, None, 2, report_day=TODAY - timedelta(1))]
+    saved += [
+        attempt(1, None, 1, account_id="2"), attempt(2, None, 2, report_day=TODAY - timedelta(1))
+    ]
     requests = saved_requests(table(spark, "report_pages", saved))
     attempts = fetch_pages(requests, page_by_page(fetch_page, 3), ["1"], TODAY, TODAY)
     assert values(request_completeness(attempts), "request_id", "kept_pages", "complete") == [
@@ -155,7 +162,9 @@ def test_what_is_extracted_can_be_loaded(spark, warehouse, tmp_path):
     for load_seq in (1, 2):
         totals = extract(runs, fetcher, policy, folder, load_seq, spec)
 
-    assert values(totals.where("complete_requests < requests"), "client_id", "edge") == [("b", "ads")]
+    assert values(totals.where("complete_requests < requests"), "client_id", "edge") == [
+        ("b", "ads")
+    ]
     landed_ads = read_table(spark, folder, "ads")
     assert [row[1:] for row in values(landed_ads, "record_id", "load_seq", "id")] == [
         (1, 10), (1, 11), (2, 10), (2, 11)
@@ -167,6 +176,8 @@ def test_what_is_extracted_can_be_loaded(spark, warehouse, tmp_path):
     ads, leads = (spark.table(warehouse.qualified(name)) for name in ("ads", "leads"))
     assert values(ads, "id", "targeting.age_min") == [(10, 18), (11, None)]
     assert values(leads, "client_id", "id") == [("a", 100)]
-    assert values(FactTable(warehouse).read(), "count(*)", "sum(spend)", "min(load_seq)") == [(4, 10, 2)]
+    assert values(FactTable(warehouse).read(), "count(*)", "sum(spend)", "min(load_seq)") == [
+        (4, 10, 2)
+    ]
     tables = sync_breakdowns(warehouse, tenants, read_table(spark, folder, "report_pages"))
     assert tables["ads_insights_country"].read().count() == 8

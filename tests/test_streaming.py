@@ -69,7 +69,9 @@ def test_a_restated_row_replaces_its_share_of_the_totals(deliver):
 def test_a_late_snapshot_does_not_refill_an_emptied_account(deliver):
     deliver(CurrentSnapshots, listed_object(1, 10), listed_object(2, 20, account_id="2"))
     deliver(CurrentSnapshots, listed_object(3, None, load_seq=3))
-    ads = deliver(CurrentSnapshots, listed_object(4, 11, load_seq=2), listed_object(5, 21, account_id="2"))
+    ads = deliver(
+        CurrentSnapshots, listed_object(4, 11, load_seq=2), listed_object(5, 21, account_id="2")
+    )
     assert values(ads, "id") == [(20,), (21,)]
 
 
@@ -97,14 +99,20 @@ def test_a_late_click_takes_the_credit_from_a_view(deliver):
     first = deliver(LiveAttribution, event(1, "view", 27), event(2, "signup", 28))
     assert values(first, *columns) == [(2, 1, 1)]
     late = [event(3, "click"), event(4, "purchase", 29), event(5, "signup", person_id=None)]
-    assert values(deliver(LiveAttribution, *late), *columns) == [(2, 3, 28), (4, 1, 7), (5, None, None)]
+    assert values(deliver(LiveAttribution, *late), *columns) == [
+        (2, 3, 28), (4, 1, 7), (5, None, None)
+    ]
 
 
 def test_an_alert_names_the_crossing_row_and_is_never_withdrawn_or_repeated(spark, deliver):
     def job(warehouse):
-        return BudgetAlerts(warehouse, spark.sql("SELECT '1' account_id, 1L campaign_id, 10.0 budget"))
+        return BudgetAlerts(
+            warehouse, spark.sql("SELECT '1' account_id, 1L campaign_id, 10.0 budget")
+        )
 
     assert deliver(job, report(1, DAY, "6"), report(2, DAY, "10", load_seq=2)).isEmpty()
-    deliver(job, report(3, DAY, "50"), report(4, DAY, "1", ad_id=2), report(5, DAY, "0", load_seq=3))
+    deliver(
+        job, report(3, DAY, "50"), report(4, DAY, "1", ad_id=2), report(5, DAY, "0", load_seq=3)
+    )
     alerts = deliver(job, report(6, DAY, "99", load_seq=4))
     assert values(alerts, "record_id", "known_spend") == [(4, 11)]
