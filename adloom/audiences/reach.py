@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.functions.dates import minute_number
 from adloom.functions.events import (
     CAMPAIGN,
     EVENT_DAY,
+    EVENT_MICROS,
     IN_JOURNEY,
     IS_CLICK,
     IS_IMPRESSION,
@@ -44,10 +44,9 @@ def ad_fatigue(events: DataFrame) -> DataFrame:
     impressions. Where the rate falls off is where a frequency cap would save money.
     """
     shown = known_impressions(events)
-    numbered = Timelines(shown, JOURNEY).with_preceding(
+    numbered = Timelines(shown, JOURNEY, EVENT_MICROS).with_preceding(
         distinct_events(shown, *JOURNEY, "ts", f"{IS_CLICK} AS clicked", "amount AS spend"),
-        order=["ts", "event_id"],
-        slice_by=minute_number("ts"),
+        ties=["event_id"],
         total={"earlier": "1"},
     )
     band = F.expr("shiftleft(1L, length(bin(earlier + 1)) - 1) AS from_exposure")

@@ -25,9 +25,9 @@ def period_start(day: Column, days: int, anchor: date) -> Column:
     return F.date_sub(day, F.pmod(F.datediff(day, F.lit(anchor)), F.lit(days)))
 
 
-def minute_number(moment: str) -> Column:
-    """Whole minutes from 1970 to ``moment``."""
-    return F.expr(f"timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01 00:00:00', {moment})")
+def epoch_micros(moment: str) -> str:
+    """SQL for the microseconds from 1970 to ``moment``."""
+    return f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {moment})"
 
 
 def zone_or_utc(name: str) -> Column:

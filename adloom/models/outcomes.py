@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.dates import minute_number
 from adloom.functions.events import (
+    CAMPAIGN,
+    EVENT_MICROS,
     IN_JOURNEY,
     IS_ACTION,
     IS_CLICK,
@@ -37,13 +38,10 @@ def _before(day: date) -> str:
 
 def click_chances(events: DataFrame, train_before: date) -> DataFrame:
     """Learn from the impressions before a day, and give each later one its ``p_click``."""
-
-    def impressions(period: str) -> DataFrame:
-        chosen = events.where(f"{IS_IMPRESSION} AND {period}")
-        return distinct_events(chosen, *JOURNEY, "ad_id", *CONTEXT, f"{IS_CLICK} AS clicked")
-
-    model = fit_propensity(impressions(_before(train_before)), "clicked", CONTEXT, Priors())
-    scored = model.score(impressions(f"NOT {_before(train_before)}"), "p_click")
+    impressions = events.where(IS_IMPRESSION).withColumn("clicked", F.expr(IS_CLICK))
+    model = fit_propensity(impressions.where(_before(train_before)), "clicked", CONTEXT, Priors())
+    later = impressions.where(f"NOT {_before(train_before)}")
+    scored = model.score(distinct_events(later, *CAMPAIGN, "ad_id", *CONTEXT, "clicked"), "p_click")
     return scored.select("event_id", "clicked", "p_click")
 
 
@@ -54,18 +52,17 @@ def labelled_clicks(events: DataFrame) -> DataFrame:
     orders of magnitude, and backwards for the nearest conversion that is still to come.
     """
     actions = events.where(f"{IS_ACTION} AND {IN_JOURNEY}")
-    timelines = Timelines(actions, JOURNEY)
+    timelines = Timelines(actions, JOURNEY, EVENT_MICROS)
     forwards = timelines.with_preceding(
         distinct_events(actions, *JOURNEY, "ad_id", *CONTEXT, "ts", f"{IS_CONVERSION} AS converts"),
-        order=["ts", "event_id"],
-        slice_by=minute_number("ts"),
+        ties=["event_id"],
         total={"earlier_clicks": "int(NOT converts)", "earlier_conversions": "int(converts)"},
     )
     backwards = timelines.with_preceding(
         forwards.withColumn("countdown", F.expr("TIMESTAMP_NTZ '1970-01-01' - ts")),
-        order=["countdown", "converts", "event_id"],
-        slice_by=-minute_number("ts"),
+        ties=["converts", "event_id"],
         highest={"next_conversion": "if(converts, countdown, NULL)"},
+        backwards=True,
     )
     return backwards.where("NOT converts").selectExpr(
         *("event_id", "ts", *JOURNEY, "ad_id", *CONTEXT),

@@ -1,6 +1,6 @@
 """The chance that an event succeeds, from its context and its place in the ad hierarchy.
 
-The examples are read once, and counted per ad and context. A logistic regression on the contexts
+The example events are counted per ad and context. A logistic regression on the contexts
 alone, of which there are only so many, gives an expected rate. Each campaign and ad then
 gets an offset for how far it departs from what its parent leads to expect, shrunk towards zero
 while it has little evidence. Offsets stay in tables, so the model can hold any number of ads.
@@ -16,10 +16,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.events import CAMPAIGN
+from adloom.functions.events import CAMPAIGN, distinct_events
 from adloom.functions.numbers import sums
 from adloom.operators.keyed import join_on
-from adloom.runtime import staged
+from adloom.runtime import pinned, staged
 
 _AD = (*CAMPAIGN, "ad_id")
 _HASHED_FEATURES = 1 << 15
@@ -36,7 +36,7 @@ class Priors:
     context: float = 4.0
     campaign: float = 12.0
     ad: float = 12.0
-    person_weight: int = 20
+    person_weight: int = 50
 
 
 @dataclass(frozen=True)
@@ -59,12 +59,13 @@ class PropensityModel:
 def fit_propensity(
     examples: DataFrame, label: str, context: Sequence[str], priors: Priors
 ) -> PropensityModel:
-    """Learn the boolean ``label`` from the text columns ``context`` and the hierarchy's ids."""
+    """Learn the events' boolean ``label`` from their text columns ``context`` and their ids."""
     activity = examples.where("person_id IS NOT NULL").groupBy("person_id").count()
-    very_active = activity.where(F.col("count") > priors.person_weight)
+    very_active = pinned(activity.where(F.col("count") > priors.person_weight))
+    once_each = distinct_events(examples, *_AD, "person_id", *context, label)
     weight = f"coalesce({priors.person_weight} / count, 1)"
     cells = staged(
-        join_on(examples, very_active, ["person_id"], "left")
+        join_on(once_each, very_active, ["person_id"], "left")
         .groupBy(*_AD, *context)
         .agg(F.expr(f"sum({weight}) AS trials"), F.expr(f"sum({weight} * int({label})) AS hits")),
         "training_cells",

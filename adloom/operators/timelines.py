@@ -1,74 +1,82 @@
 """Running values along each key's history, also for histories too long for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.operators.keyed import join_on
+from adloom.operators.keyed import join_on, union_all
 from adloom.runtime import pinned
 
-MAX_UNSLICED_ROWS = 20_000
+MAX_UNSLICED_ROWS = 10_000
+
+Fold = Callable[[str], Column]
 
 
 class Timelines:
-    """The ordered histories of the keys of a table, such as each person's events.
+    """The histories of a table's keys, ordered by the integer SQL expression ``position``.
 
     A window by key sends a robot's whole history to one task. So the rows per key are counted
-    first, and histories above ``max_rows`` are cut into consecutive slices. Each slice is
-    scanned on its own, and what precedes it is carried in from one summary row per earlier
-    slice. All other keys stay in one piece and pay for a single window.
+    first, and a long history of n rows is cut into about sqrt(n) equal stretches of positions.
+    Each slice is scanned on its own, and what precedes it is carried in from one summary row per
+    earlier slice. All other keys stay in one piece and pay for a single window.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], max_rows: int = MAX_UNSLICED_ROWS):
+    def __init__(self, rows: DataFrame, key: Sequence[str], position: str):
         self._key = list(key)
-        sizes = rows.groupBy(*key).count()
-        self._long = pinned(sizes.where(F.col("count") > max_rows).selectExpr(*key, "true _long"))
+        self._position = position
+        span = f"double(max({position})) - min({position}) + 1"
+        sizes = rows.groupBy(*key).agg(
+            F.expr("count(*) AS _rows"), F.expr(f"ceil(({span}) / sqrt(count(*))) AS _width")
+        )
+        self._long = pinned(sizes.where(F.col("_rows") > MAX_UNSLICED_ROWS).drop("_rows"))
 
     def with_preceding(
         self,
         rows: DataFrame,
-        order: Sequence[str],
-        slice_by: Column,
+        ties: Sequence[str] = (),
         *,
         highest: Mapping[str, str] | None = None,
         total: Mapping[str, str] | None = None,
+        backwards: bool = False,
     ) -> DataFrame:
         """Add, for each row, aggregates of the rows of its key that come strictly before it.
 
         ``highest`` and ``total`` map new column names to the SQL expressions whose maximum (null
-        if there is none) and sum (zero if there is none) they hold. ``order`` must be unique
-        within a key, and ``slice_by`` must never fall along it.
+        if there is none) and sum (zero if there is none) they hold. ``backwards`` starts from the
+        highest position. Either way, rows of equal position ascend by the columns ``ties``.
         """
         highest, total = highest or {}, total or {}
-        values = {**highest, **total}
-        fold = {name: F.max if name in highest else F.sum for name in values}
-        folded = {name: fold[name](F.expr(value)) for name, value in values.items()}
-        or_zero = {name: F.coalesce(name, F.lit(0)) for name in total}
-
-        if self._long.isEmpty():
-            return _running(rows, self._key, order, folded).withColumns(or_zero)
+        folds = dict.fromkeys(highest, F.max) | dict.fromkeys(total, F.sum)
+        position = F.expr(self._position)
+        valued = rows.withColumns(
+            {name: F.expr(value) for name, value in {**highest, **total}.items()}
+            | {"_position": -position if backwards else position}
+        )
+        piece = self._key
+        if not self._long.isEmpty():
+            valued, piece = self._sliced(valued, folds), [*self._key, "_slice"]
+        return (
+            _running(valued, piece, ["_position", *ties], folds)
+            .where("_position IS NOT NULL")
+            .selectExpr(*rows.columns, *highest, *(f"coalesce({n}, 0) AS {n}" for n in total))
+        )
 
-        piece = [*self._key, "_slice"]
-        sliced = join_on(rows, self._long, self._key, "left")
-        sliced = sliced.withColumn("_slice", F.when(F.col("_long"), slice_by))
+    def _sliced(self, valued: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+        """Number the slices, and open each with a row, at a null position, for all before it."""
+        sliced = join_on(valued, self._long, self._key, "left")
+        sliced = sliced.withColumn("_slice", F.expr("_position DIV _width"))
         summaries = (
-            sliced.where("_long")
-            .groupBy(*piece)
-            .agg(*(value.alias(name) for name, value in folded.items()))
-        )
-        carries = {f"_carried_{name}": fold[name](name) for name in values}
-        carried = _running(summaries, self._key, ["_slice"], carries).select(*piece, *carries)
-        within = _running(sliced, piece, order, folded).withColumns(or_zero)
-        return join_on(within, carried, piece, "left").selectExpr(
-            *rows.columns,
-            *(f"greatest({name}, _carried_{name}) AS {name}" for name in highest),
-            *(f"{name} + coalesce(_carried_{name}, 0) AS {name}" for name in total),
+            sliced.where("_width IS NOT NULL")
+            .groupBy(*self._key, "_slice")
+            .agg(*(fold(name).alias(name) for name, fold in folds.items()))
         )
+        return union_all([sliced, _running(summaries, self._key, ["_slice"], folds)])
 
 
 def _running(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Column]
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
 ) -> DataFrame:
+    """Replace each folded column by its aggregate over the earlier rows of the key."""
     before = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns({name: value.over(before) for name, value in aggregates.items()})
+    return rows.withColumns({name: fold(name).over(before) for name, fold in folds.items()})

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, StructType
 from adloom.operators.accounts import route_to_tenants
 from adloom.operators.incremental import LoadPolicy, report_windows
 from adloom.operators.keyed import join_on, union_all
-from adloom.runtime import hadoop_path, run_for_each, staged
+from adloom.runtime import path_exists, run_for_each, staged
 from adloom.schemas import ENTITIES, INPUT_TABLES, REPORT, as_landed, texts
 from adloom.sources.fetch import Fetcher
 from adloom.sources.pages import read_page_records, request_completeness
@@ -132,9 +132,8 @@ def _report_rows(attempts: DataFrame, outcomes: DataFrame) -> DataFrame:
 def _land(rows: DataFrame, landing_dir: str, name: str) -> None:
     """Append to a landed table, numbering the rows in their order and above all earlier ones."""
     spark, path, schema = rows.sparkSession, table_path(landing_dir, name), INPUT_TABLES[name]
-    files, folder = hadoop_path(spark, path)
     last_id = 0
-    if files.exists(folder):
+    if path_exists(spark, path):
         last_id = read_table(spark, landing_dir, name).agg(F.max("record_id")).first()[0] or 0
     record_id = F.monotonically_increasing_id() + (last_id + 1)
     numbered = rows.orderBy("request_id", "page_no", "pos").withColumn("record_id", record_id)

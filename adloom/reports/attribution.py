@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.functions.dates import minute_number
 from adloom.functions.events import (
+    EVENT_MICROS,
     IN_JOURNEY,
     IS_CLICK,
     IS_CONVERSION,
@@ -20,7 +20,7 @@ from adloom.functions.events import (
     PERSON,
     distinct_events,
 )
-from adloom.operators.timelines import MAX_UNSLICED_ROWS, Timelines
+from adloom.operators.timelines import Timelines
 from adloom.vocabulary import ATTRIBUTION_WINDOWS, WINDOW_COLUMNS, require_known
 
 LONGEST_WINDOW_DAYS = 28
@@ -30,7 +30,7 @@ def _at_most_old(touch: str, days: int) -> str:
     return f"{touch}.ts >= ts - INTERVAL {days} DAYS"
 
 
-def last_touches(events: DataFrame, max_rows: int = MAX_UNSLICED_ROWS) -> DataFrame:
+def last_touches(events: DataFrame) -> DataFrame:
     """Each conversion that has a campaign and a person, with the impression that earned it.
 
     That is the person's last click on the campaign in the 28 days before, else the last such
@@ -39,10 +39,9 @@ def last_touches(events: DataFrame, max_rows: int = MAX_UNSLICED_ROWS) -> DataFr
     """
     relevant = events.where(f"({IS_IMPRESSION} OR {IS_CONVERSION}) AND {IN_JOURNEY}")
     touch = "struct(ts, event_id, event_type, ad_id)"
-    followed = Timelines(relevant, JOURNEY, max_rows).with_preceding(
+    followed = Timelines(relevant, JOURNEY, EVENT_MICROS).with_preceding(
         distinct_events(relevant, *JOURNEY, "ts", "event_type", "ad_id"),
-        order=["ts", "event_id"],
-        slice_by=minute_number("ts"),
+        ties=["event_id"],
         highest={
             "click": f"if({IS_CLICK}, {touch}, NULL)",
             "view": f"if(event_type = 'view', {touch}, NULL)",
@@ -99,7 +98,7 @@ def conversions_by_lag(events: DataFrame) -> DataFrame:
     return lags.withColumn("share_so_far", so_far / F.sum("conversions").over(whole))
 
 
-def linear_credits(events: DataFrame, max_rows: int = MAX_UNSLICED_ROWS) -> DataFrame:
+def linear_credits(events: DataFrame) -> DataFrame:
     """Share each purchase evenly among the person's impressions in the account, 28 days back.
 
     A purchase puts two marks on the person's timeline, where its window opens and closes. A
@@ -124,11 +123,10 @@ def linear_credits(events: DataFrame, max_rows: int = MAX_UNSLICED_ROWS) -> Data
         "ad_id",
         "purchase_value",
     )
-    timelines = Timelines(relevant, PERSON, max_rows)
+    timelines = Timelines(relevant, PERSON, EVENT_MICROS)
 
     def running(rows: DataFrame, **totals: str) -> DataFrame:
-        order = ["ts", "after_openings", "event_id"]
-        return timelines.with_preceding(rows, order, minute_number("ts"), total=totals)
+        return timelines.with_preceding(rows, ["after_openings", "event_id"], total=totals)
 
     purchases = (
         running(marks, seen="int(side = 0)")

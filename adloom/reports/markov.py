@@ -8,14 +8,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.dates import minute_number
-from adloom.functions.events import IS_CONVERSION, IS_IMPRESSION, PERSON, distinct_events
-from adloom.operators.timelines import MAX_UNSLICED_ROWS, Timelines
+from adloom.functions.events import (
+    EVENT_MICROS,
+    IS_CONVERSION,
+    IS_IMPRESSION,
+    PERSON,
+    distinct_events,
+)
+from adloom.operators.timelines import Timelines
 
 _EFFECT = "account_id STRING, channel STRING, paths BIGINT, p_convert DOUBLE, p_without DOUBLE"
 
 
-def path_steps(events: DataFrame, max_rows: int = MAX_UNSLICED_ROWS) -> DataFrame:
+def path_steps(events: DataFrame) -> DataFrame:
     """Each person's steps in an account, up to and including their first conversion.
 
     A step leads from ``source`` to ``channel``. A null source is the start of the path, and a
@@ -23,10 +28,9 @@ def path_steps(events: DataFrame, max_rows: int = MAX_UNSLICED_ROWS) -> DataFram
     """
     relevant = events.where(f"({IS_IMPRESSION} OR {IS_CONVERSION}) AND person_id IS NOT NULL")
     channel = f"if({IS_IMPRESSION}, coalesce(platform_position, 'unknown'), NULL) AS channel"
-    followed = Timelines(relevant, PERSON, max_rows).with_preceding(
+    followed = Timelines(relevant, PERSON, EVENT_MICROS).with_preceding(
         distinct_events(relevant, *PERSON, "ts", channel),
-        order=["ts", "event_id"],
-        slice_by=minute_number("ts"),
+        ties=["event_id"],
         highest={"previous": "struct(ts, event_id, channel)"},
         total={"conversions": "int(channel IS NULL)"},
     )
@@ -34,7 +38,7 @@ def path_steps(events: DataFrame, max_rows: int = MAX_UNSLICED_ROWS) -> DataFram
     return steps.selectExpr(*PERSON, "previous.channel AS source", "channel")
 
 
-def removal_effects(events: DataFrame, max_rows: int = MAX_UNSLICED_ROWS) -> DataFrame:
+def removal_effects(events: DataFrame) -> DataFrame:
     """Per account and channel: its paths, and the chance of converting with and without it.
 
     Spark reduces the events to one count per account and pair of channels. Only that small
@@ -69,7 +73,7 @@ def removal_effects(events: DataFrame, max_rows: int = MAX_UNSLICED_ROWS) -> Dat
     # Each step is tallied twice in one pass: under its source, and under its person.
     twice = "stack(2, source, NULL, NULL, person_id) AS (source, person)"
     tallies = (
-        path_steps(events, max_rows)
+        path_steps(events)
         .selectExpr("account_id", "channel", twice)
         .groupBy("account_id", "channel", "source", "person")
         .count()

@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.dates import calendar_period
 from adloom.functions.events import EVENT_DAY, IS_CLICK, IS_IMPRESSION, distinct_events
 from adloom.operators.keyed import join_on
 from adloom.schemas import DAY, INT, LONG, TEXT, TOTAL, struct
@@ -22,7 +21,6 @@ _ROW = struct(
     clicks=LONG,
     spend=TOTAL,
     events=LONG,
-    period=DAY,
 )
 
 
@@ -30,8 +28,7 @@ class StoredDailyReport:
     """Impressions, clicks and spend per ad and day, each row marked with the load it came from."""
 
     def __init__(self, warehouse: Warehouse, name: str = "daily_delivery"):
-        self._grain = warehouse.grain
-        self._table = warehouse.table(name, _ROW, ["period"], ["date_start"])
+        self._table = warehouse.table(name, _ROW, ["date_start"])
 
     def load(self, events: DataFrame, load_no: int = 1) -> None:
         """Write the first load, from all of ``events``."""
@@ -43,15 +40,15 @@ class StoredDailyReport:
         """Report the days from the look-back before ``cursor`` on again, and merge them by key."""
         since = cursor - timedelta(days=lookback_days)
         recent = events.where(f"ts >= TIMESTAMP_NTZ '{since}'")
-        touched = self._table.partitions_of(self._with_period(recent.selectExpr(EVENT_DAY)))
+        touched = self._table.partitions_of(recent.selectExpr(EVENT_DAY))
         self._table.merge(self._report(recent, load_no), _KEY, ["load_no"], touched)
 
     def with_missed_events(self, events: DataFrame) -> DataFrame:
         """The stored rows, with how many of their ``events`` came too late for the look-back."""
         keys = distinct_events(events, "account_id", *HIERARCHY_IDS, EVENT_DAY)
         joined = join_on(self._table.read(), keys.groupBy(*_KEY).count(), _KEY, "left")
-        missed = F.expr("coalesce(count, events) - events")
-        return joined.withColumn("missed_events", missed).drop("count", "events", "period")
+        missed = "coalesce(count, events) - events AS missed_events"
+        return joined.selectExpr(*_ROW.names, missed).drop("events")
 
     def _report(self, events: DataFrame, load_no: int) -> DataFrame:
         narrow = distinct_events(
@@ -63,7 +60,4 @@ class StoredDailyReport:
             F.expr("coalesce(sum(amount), 0) AS spend"),
             F.expr("count(*) AS events"),
         )
-        return self._with_period(report.withColumn("load_no", F.lit(load_no)))
-
-    def _with_period(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("period", calendar_period("date_start", self._grain))
+        return report.withColumn("load_no", F.lit(load_no))

@@ -41,6 +41,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, located = hadoop_path(spark, path)
+    return files.exists(located)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path inside the shared folder that the cluster names in ``spark.checkpoint.dir``.
 

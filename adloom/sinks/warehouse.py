@@ -20,7 +20,13 @@ from pyspark.sql.types import StructType
 from adloom.functions.dates import GRAINS
 from adloom.functions.parsing import quote
 from adloom.operators.keyed import join_on, latest_per_key
-from adloom.runtime import hadoop_path, listed, scratch_folder, tune_for_partitioned_tables
+from adloom.runtime import (
+    hadoop_path,
+    listed,
+    path_exists,
+    scratch_folder,
+    tune_for_partitioned_tables,
+)
 from adloom.schemas import TEXT
 from adloom.vocabulary import require_known
 
@@ -63,8 +69,7 @@ class Warehouse:
 
     def has_folder(self, name: str) -> bool:
         """Whether a table of this name was ever created here, by this session or another."""
-        files, folder = hadoop_path(self.spark, f"{self.location}/{name}")
-        return files.exists(folder)
+        return path_exists(self.spark, f"{self.location}/{name}")
 
     def table(
         self,

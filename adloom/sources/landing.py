@@ -4,17 +4,17 @@ Text keeps a malformed value for inspection, and keeps 64-bit ids whole for tool
 numbers as doubles. The files are always read with a declared schema, never by inference.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adloom.functions.parsing import quote, well_formed
-from adloom.runtime import tune_for_partitioned_tables
-from adloom.schemas import DAY, INPUT_TABLES, TEXT, as_text, struct
+from adloom.runtime import path_exists, tune_for_partitioned_tables
+from adloom.schemas import DAY, INPUT_TABLES, as_text
 
-# The folder of the report rows whose day is absent or malformed. It sorts after every date.
+# The folder of the report rows whose day is absent or malformed.
 UNDATED = "undated"
 
 
@@ -23,8 +23,8 @@ def land_records(rows: DataFrame, path: str) -> None:
     _cast_columns(rows, as_text(rows.schema)).write.mode("append").json(path)
 
 
-def read_records(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a folder of JSON lines as the landed table ``table``."""
+def read_records(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
+    """Read folders of JSON lines as the landed table ``table``."""
     schema = INPUT_TABLES[table]
     return _cast_columns(spark.read.json(path, as_text(schema), mode="FAILFAST"), schema)
 
@@ -39,10 +39,9 @@ def land_reports(rows: DataFrame, path: str) -> None:
 
 def read_reports(spark: SparkSession, path: str, since: date, until: date) -> DataFrame:
     """The landed report rows of a range of days, ends included. No other folder is opened."""
-    schema = INPUT_TABLES["landed_insights"]
-    files = spark.read.json(path, struct(as_text(schema), day=TEXT), mode="FAILFAST")
-    in_range = files.where(F.col("day").between(since.isoformat(), until.isoformat()))
-    return _cast_columns(in_range.drop("day"), schema)
+    days = (since + timedelta(days=offset) for offset in range((until - since).days + 1))
+    folders = [folder for day in days if path_exists(spark, folder := f"{path}/day={day}")]
+    return read_records(spark, folders, "landed_insights")
 
 
 def _cast_columns(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -14,7 +14,7 @@ from adloom.operators.validation import malformed_count, report_fields
 from adloom.runtime import scratch_folder
 from adloom.schemas import ENTITIES, LANDING_STAMP, LONG, texts
 from adloom.sinks.files import write_table
-from adloom.sources.fetch import fetch_pages, saved_requests, saved_responses
+from adloom.sources.fetch import Fetcher, fetch_pages, saved_requests, saved_responses
 from adloom.sources.landing import land_records, land_reports, read_records, read_reports
 from adloom.sources.pages import PAGE_KEY, read_page_records
 from adloom.sources.tables import DEFAULT_AS_OF, read_table
@@ -112,10 +112,12 @@ def fetch_partitioned(
     accounts: Sequence[str] | None = None,
     since: date | None = None,
     until: date | None = None,
+    fetcher: Fetcher | None = None,
 ) -> DataFrame:
-    """The records of all pages of the chosen report requests, replayed from saved responses."""
+    """The records of all pages of the chosen report requests, by default from saved responses."""
     saved = read_table(spark, data_dir, "report_pages")
-    attempts = fetch_pages(saved_requests(saved), saved_responses(saved), accounts, since, until)
+    fetcher = fetcher or saved_responses(saved)
+    attempts = fetch_pages(saved_requests(saved), fetcher, accounts, since, until)
     return read_page_records(attempts, texts(*_BASIC_FIELDS)).select(
         *PAGE_KEY, "pos", "account_id", "preset", "report_day", *_BASIC_FIELDS
     )

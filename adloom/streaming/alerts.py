@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.dates import calendar_period
-from adloom.operators.keyed import join_on, latest_per_key, union_all
+from adloom.operators.keyed import join_on, latest_per_key
 from adloom.operators.timelines import Timelines
 from adloom.operators.validation import valid_reports
 from adloom.runtime import cached
@@ -41,9 +41,8 @@ class BudgetAlerts(StreamJob):
         super().__init__(warehouse)
         self._budgets = budgets
         spend = struct(LANDING_STAMP, pick(REPORT_SCALARS, *FACT_KEY, "spend"), period=DAY)
-        layout = ["account_id", "period"]
-        self._spend = warehouse.table(f"{self.name}_spend", spend, layout)
-        self._alerts = warehouse.table(self.name, struct(_ALERT, period=DAY), layout)
+        self._spend = warehouse.table(f"{self.name}_spend", spend, ["account_id", "period"])
+        self._alerts = warehouse.table(self.name, struct(_ALERT, period=DAY), ["period"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         period = calendar_period("date_start", self.warehouse.grain)
@@ -57,7 +56,7 @@ class BudgetAlerts(StreamJob):
             steps = _known_spend_by_row(self._spend.read(touched), watched)
             over = join_on(steps, self._budgets, campaign).where("known_spend > budget")
             first = latest_per_key(over, _CAMPAIGN_DAY, ["-record_id"])
-            self._alerts.append_new(first, _CAMPAIGN_DAY, touched)
+            self._alerts.append_new(first, _CAMPAIGN_DAY, {(period,) for _, period in touched})
             self._spend.merge(watched, _FACT, ["load_seq", "record_id"], touched)
 
     def read(self) -> DataFrame:
@@ -69,21 +68,21 @@ def _known_spend_by_row(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
     Such a row changes the sum by its difference from the fact's newest row before it.
     """
-    rows = union_all(
-        [stored.selectExpr("*", "false AS arrived"), arrived.selectExpr("*", "true AS arrived")]
-    )
-    order = ["arrived", "record_id"]
-    stretch = F.expr("struct(arrived, shiftright(record_id, 14))")
     version = "struct(load_seq, record_id, spend)"
+    versions = Timelines(arrived, _FACT, "record_id").with_preceding(
+        join_on(arrived, stored.selectExpr(*_FACT, f"{version} AS kept"), _FACT, "left"),
+        highest={"earlier": version},
+    )
     changes = (
-        Timelines(arrived, _FACT)
-        .with_preceding(rows, order, stretch, highest={"newest": version})
+        versions.withColumn("newest", F.greatest("kept", "earlier"))
         .where(f"newest IS NULL OR {version} > newest")
-        .selectExpr(*_CAMPAIGN_DAY, "period", *order, "spend - coalesce(newest.spend, 0) AS change")
+        .withColumn("change", F.expr("spend - coalesce(newest.spend, 0)"))
+    )
+    steps = Timelines(arrived, _CAMPAIGN_DAY, "record_id").with_preceding(
+        changes, total={"earlier_changes": "change"}
     )
-    return (
-        Timelines(rows, _CAMPAIGN_DAY)
-        .with_preceding(changes, order, stretch, total={"before": "change"})
-        .where("arrived")
-        .selectExpr(*_CAMPAIGN_DAY, "period", "record_id", "before + change AS known_spend")
+    opening = stored.groupBy(*_CAMPAIGN_DAY).agg(F.expr("sum(spend) AS opening"))
+    known_spend = F.expr("coalesce(opening, 0) + earlier_changes + change")
+    return join_on(steps, opening, _CAMPAIGN_DAY, "left").select(
+        *_CAMPAIGN_DAY, "period", "record_id", known_spend.alias("known_spend")
     )

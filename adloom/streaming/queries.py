@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.dashboards.budgets import current_budgets
-from adloom.functions.dates import minute_number
+from adloom.functions.dates import epoch_micros
 from adloom.functions.numbers import as_doubles
 from adloom.runtime import staged
 from adloom.sinks.facts import FactTable
@@ -67,5 +67,5 @@ def stream_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(job: StreamJob, data_dir: str) -> DataFrame:
-    arrival = minute_number("received_at") if job.source == "ad_events" else F.col("record_id")
+    arrival = F.expr(epoch_micros("received_at") if job.source == "ad_events" else "record_id")
     return as_doubles(job.replay(read_table(job.warehouse.spark, data_dir, job.source), arrival))

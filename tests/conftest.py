@@ -11,12 +11,12 @@ from tests.support import data_folder, write_folder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its time zone is far from UTC, since no result may depend on it."""
+    """A local session that retries tasks. No result may depend on its unusual time zone."""
     home = tmp_path_factory.mktemp("spark")
     search_path = [str(Path(__file__).parents[1]), os.environ.get("PYTHONPATH")]
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, search_path))
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")

@@ -6,9 +6,12 @@ import pytest
 
 from adloom.audiences import queries as audiences
 from adloom.audiences.overlap import audience_overlap
+from adloom.audiences.reach import ad_fatigue
 from adloom.dashboards import queries as dashboards
 from adloom.functions.numbers import as_doubles
+from adloom.models.outcomes import labelled_clicks
 from adloom.operators import queries as operators
+from adloom.operators import timelines
 from adloom.operators.keyed import join_on, latest_per_key
 from adloom.reports import queries as reports
 from adloom.reports.attribution import last_touches, linear_credits
@@ -16,6 +19,7 @@ from adloom.reports.markov import path_steps
 from adloom.result_sql import result_sql
 from adloom.sinks.facts import FactTable
 from adloom.sources.tables import read_table
+from adloom.streaming.queries import stream_budget_alerts
 from tests.builders import event, fact
 from tests.support import assert_matches_sql, assert_same_rows, final_plan, table, values
 
@@ -35,12 +39,21 @@ def skewed(spark):
     )
 
 
-@pytest.mark.parametrize("follow", [last_touches, linear_credits, path_steps])
+@pytest.mark.parametrize(
+    "follow", [last_touches, linear_credits, path_steps, labelled_clicks, ad_fatigue]
+)
 @pytest.mark.parametrize("tables", ["ordinary", "odd"])
-def test_slicing_long_timelines_changes_nothing(spark, folders, follow, tables):
+def test_slicing_long_timelines_changes_nothing(spark, folders, monkeypatch, follow, tables):
     events = read_table(spark, folders[tables], "ad_events")
-    sliced, whole = follow(events, max_rows=5), follow(events)
-    assert_same_rows(as_doubles(sliced).collect(), as_doubles(whole).collect())
+    whole = follow(events)
+    monkeypatch.setattr(timelines, "MAX_UNSLICED_ROWS", 5)
+    assert_same_rows(as_doubles(follow(events)).collect(), as_doubles(whole).collect())
+
+
+def test_slicing_much_restated_days_changes_no_alert(spark, folders, monkeypatch):
+    monkeypatch.setattr(timelines, "MAX_UNSLICED_ROWS", 1)
+    alerts = stream_budget_alerts(spark, folders["ordinary"])
+    assert_matches_sql(alerts, folders["ordinary"], result_sql(stream_budget_alerts))
 
 
 @pytest.mark.parametrize("tables", ["ordinary", "odd"])

@@ -2,6 +2,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from adloom.operators.normalize import normalize
 from adloom.operators.validation import valid_reports
@@ -58,6 +59,24 @@ def test_merges_can_be_repeated_and_reordered(spark, grain):
     assert {path for path in untouched if "=2023" in path} < set(facts.read().inputFiles())
 
 
+def test_a_merge_survives_tasks_that_fail_midway(spark, warehouse):
+    def failing_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = incoming(spark, *(report(n, "2024-01-05", str(n), ad_id=n % 2) for n in range(6)))
+    facts = FactTable(warehouse).adopt(table(spark, "insights", [fact("2024-01-06")]))
+    facts.merge(rows.mapInArrow(failing_on_the_first_attempt, rows.schema))
+    assert values(facts.read(), "spend") == [(1,), (4,), (5,)]
+
+
+def test_adopting_never_overwrites_stored_facts(spark, warehouse):
+    rows = table(spark, "insights", [fact("2024-01-05")])
+    with pytest.raises(ValueError, match="already holds facts"):
+        FactTable(warehouse).adopt(rows).adopt(rows)
+
+
 def test_a_fact_table_refuses_another_grain(spark, warehouse):
     FactTable(warehouse).adopt(table(spark, "insights", [fact("2024-01-05")]))
     for other in (

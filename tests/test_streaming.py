@@ -35,6 +35,7 @@ def deliver(warehouse, tmp_path):
         applied, apply = [], job.apply
 
         def failing_once(batch, batch_id):
+            assert batch.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
             apply(batch, batch_id)
             applied.append(batch_id)
             if len(applied) == 1:
