@@ -13,7 +13,7 @@ from adloom.operators import accounts, history, incremental, keyed, normalize, s
 from adloom.operators.incremental import LoadPolicy
 from adloom.operators.keyed import join_on, labelled_union, union_all
 from adloom.operators.snapshots import OBJECT_KEY, current_objects
-from adloom.runtime import cached, pinned, scratch_folder
+from adloom.runtime import pinned, scratch_folder, staging
 from adloom.schemas import ENTITIES, REPORT_SCALARS, texts
 from adloom.sinks.files import write_table, write_tables
 from adloom.sources.pages import PAGE_KEY, read_page_records
@@ -148,10 +148,9 @@ def explode_children(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_nested_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write child and grandchild tables of ad specs and lead answers; return the grandchildren."""
     landed = read_tables(spark, data_dir, "ads", "leads")
-    with (
-        cached(current_objects(landed["ads"], "id", "tracking_specs", "conversion_specs")) as ads,
-        cached(current_objects(landed["leads"], "id", "field_data")) as leads,
-    ):
+    specs = current_objects(landed["ads"], "id", "tracking_specs", "conversion_specs")
+    forms = current_objects(landed["leads"], "id", "field_data")
+    with staging(specs, "ads") as ads, staging(forms, "leads") as leads:
         tables = normalize.normalize(ads, "ads", OBJECT_KEY)
         tables |= normalize.normalize(leads, "leads", OBJECT_KEY)
         nested = {name: rows for name, rows in tables.items() if name not in landed}

@@ -9,7 +9,7 @@ from adloom.operators.incremental import LoadPolicy, invalid_rows_due, valid_row
 from adloom.operators.keyed import union_all
 from adloom.plans.facts import FactLoad
 from adloom.plans.journal import FINISHED
-from adloom.runtime import listed, pinned, run_all, staged
+from adloom.runtime import listed, pinned, staging
 from adloom.sinks.facts import FactTable
 
 
@@ -31,25 +31,27 @@ def backfill(
     load = FactLoad(facts, policy)
     runs = load.begin(tenants).drop("state")
     outstanding = runs.withColumn("end_date", F.lit(policy.as_of))
+    facts.quarantine(invalid_rows_due(landed, outstanding))
     # Sorted by day, the backlog lets each run skip all but its own days' part of the files.
     in_order = facts.winners(valid_rows_due(landed, outstanding)).sortWithinPartitions("date_start")
-    backlog, _ = run_all(
-        facts.warehouse.spark,
-        lambda: staged(in_order, "backlog"),
-        lambda: facts.quarantine(invalid_rows_due(landed, outstanding)),
-    )
-    for _ in islice(count(), max_runs):
-        if runs.isEmpty():
-            break
-        incoming = _covered(backlog, runs)
-        facts.merge(incoming)
-        runs = runs.withColumn("cursor_date", F.greatest("cursor_date", "end_date"))
-        load.finish(_with_totals(runs, incoming, facts.read()))
-        behind = runs.where(F.col("end_date") < policy.as_of)
-        runs = pinned(with_days_due(behind.withColumn("run_no", F.expr("run_no + 1")), policy))
+    with staging(in_order, "backlog") as backlog:
+        for _ in islice(count(), max_runs):
+            if runs.isEmpty():
+                break
+            runs = _advance(load, runs, backlog)
     return load.journal.entries().where(F.col("state") == FINISHED)
 
 
+def _advance(load: FactLoad, runs: DataFrame, backlog: DataFrame) -> DataFrame:
+    """Do one run per tenant and save its cursor; return the next runs of those still behind."""
+    incoming = _covered(backlog, runs)
+    load.facts.merge(incoming)
+    done = runs.withColumn("cursor_date", F.greatest("cursor_date", "end_date"))
+    load.finish(_with_totals(done, incoming, load.facts.read()))
+    behind = done.where(F.col("end_date") < load.policy.as_of)
+    return pinned(with_days_due(behind.withColumn("run_no", F.col("run_no") + 1), load.policy))
+
+
 def _covered(backlog: DataFrame, runs: DataFrame) -> DataFrame:
     ranges = runs.selectExpr("client_id AS run_client", "start_date", "end_date")
     bounds = [day for row in listed(ranges) for day in (row.start_date, row.end_date)]

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from adloom.operators.accounts import route_to_tenants
 from adloom.operators.keyed import join_on, latest_per_key, union_all
 from adloom.operators.validation import rejected_reports, valid_reports
-from adloom.runtime import run_for_each, staged
+from adloom.runtime import run_all, run_for_each, staging
 from adloom.schemas import REPORT, as_text, texts
-from adloom.sinks.facts import NEWEST_FACT, FactTable
+from adloom.sinks.facts import NEWEST_FACT, FactTable, quarantine
 from adloom.sinks.warehouse import Warehouse
 from adloom.sources.pages import (
     complete_requests,
@@ -35,26 +35,19 @@ def sync_breakdowns(
     each other. Unusable attempts are listed in ``report_pages_set_aside``, and malformed records
     are kept in ``report_records_rejects``. Bodies are parsed once for all nine tables.
     """
-    decoded = staged(decode_attempts(attempts, _RECORD).drop("body"), "decoded_pages")
-    pages = kept_pages(decoded)
-    complete = staged(complete_requests(kept_pages(decoded.drop("records"))), "complete_requests")
-    usable = join_on(pages, complete, ["request_id"], "left_semi")
-    records = _tenant_records(usable, tenants)
     tables = {name: FactTable(warehouse, name, dimensions) for name, dimensions in PRESETS.items()}
-    quarantined = {
-        SET_ASIDE_TABLE: (_unusable_attempts(decoded, complete), ["record_id"]),
-        REJECTS_TABLE: (rejected_reports(records), ["client_id", "record_id", "record_pos"]),
-    }
-    accepted = staged(valid_reports(records).sortWithinPartitions("preset"), "accepted_records")
-
-    def write(name: str) -> None:
-        if name in tables:
-            tables[name].merge(accepted.where(F.col("preset") == name))
-        else:
-            rows, key = quarantined[name]
-            warehouse.table(name, rows.schema).append_new(rows, key)
-
-    run_for_each(warehouse.spark, write, [*tables, *quarantined])
+    with (
+        staging(decode_attempts(attempts, _RECORD).drop("body"), "pages") as decoded,
+        staging(complete_requests(kept_pages(decoded.drop("records"))), "requests") as complete,
+    ):
+        usable = join_on(kept_pages(decoded), complete, ["request_id"], "left_semi")
+        records = _tenant_records(usable, tenants)
+        run_all(
+            warehouse.spark,
+            lambda: _merge_by_preset(tables, valid_reports(records)),
+            lambda: quarantine(warehouse, REJECTS_TABLE, rejected_reports(records)),
+            lambda: quarantine(warehouse, SET_ASIDE_TABLE, _unusable_attempts(decoded, complete)),
+        )
     return tables
 
 
@@ -74,6 +67,15 @@ def newest_breakdown_rows(tenants: DataFrame, attempts: DataFrame, *measures: st
     return latest_per_key(accepted.select(*key, *NEWEST_FACT, *measures), key, NEWEST_FACT)
 
 
+def _merge_by_preset(tables: dict[str, FactTable], records: DataFrame) -> None:
+    with staging(records.sortWithinPartitions("preset"), "records") as accepted:
+        run_for_each(
+            records.sparkSession,
+            lambda preset: tables[preset].merge(accepted.where(F.col("preset") == preset)),
+            tables,
+        )
+
+
 def _tenant_records(pages: DataFrame, tenants: DataFrame) -> DataFrame:
     known = route_to_tenants(pages.where(F.col("preset").isin(*PRESETS)), tenants)
     records = page_records(known).withColumnRenamed("pos", "record_pos")
@@ -91,7 +93,7 @@ def _unusable_attempts(decoded: DataFrame, complete: DataFrame) -> DataFrame:
         .when(~F.col("preset").isin(*PRESETS), "unknown_preset")
     )
     unusable = judged.withColumn("reason", reason).where("reason IS NOT NULL")
-    return unusable.drop("records", "has_next", "good", "complete").distinct()
+    return unusable.drop("records", "has_next", "good", "complete")
 
 
 def _with_dimension_slots(rows: DataFrame) -> DataFrame:

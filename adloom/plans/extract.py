@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from adloom.operators.accounts import route_to_tenants
 from adloom.operators.incremental import LoadPolicy, report_windows
-from adloom.operators.keyed import join_on, union_all
+from adloom.operators.keyed import join_on, union_all, with_group_values
 from adloom.runtime import path_exists, run_for_each, staged
 from adloom.schemas import ENTITIES, INPUT_TABLES, REPORT, as_landed, texts
 from adloom.sources.fetch import Fetcher
@@ -123,8 +123,13 @@ def _snapshot(attempts: DataFrame, outcomes: DataFrame, entity: str) -> DataFram
 
 
 def _report_rows(attempts: DataFrame, outcomes: DataFrame) -> DataFrame:
-    plain = outcomes.where(f"complete AND edge = '{REPORT_EDGE}' AND preset IS NULL")
-    pages = join_on(attempts, plain.select("request_id"), ["request_id"], "left_semi")
+    """Each account's rows up to its first failed window; later ones would move the cursor past."""
+    plain = outcomes.where(f"edge = '{REPORT_EDGE}' AND preset IS NULL")
+    failed_on = F.expr("min(report_day) FILTER (WHERE NOT complete) AS failed_on")
+    unbroken = with_group_values(plain, ["account_id"], failed_on).where(
+        "failed_on IS NULL OR report_day < failed_on"
+    )
+    pages = join_on(attempts, unbroken.select("request_id"), ["request_id"], "left_semi")
     now = F.expr("convert_timezone('UTC', localtimestamp())")
     return _records(pages, REPORT).withColumn("loaded_at", now)
 

@@ -1,4 +1,4 @@
-"""Helpers for running jobs on a cluster: shared scratch space, caching and bounded collects."""
+"""Helpers for running jobs on a cluster: shared scratch space and bounded collects."""
 
 import tempfile
 import uuid
@@ -67,10 +67,20 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage in a way that outlives any executor, and gives the planner true sizes.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def staging(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Stage ``rows`` for the actions inside the block, then remove the folder made for them."""
+    path = scratch_folder(rows.sparkSession, label)
+    # The write refuses a path that exists, so from here on the folder is this call's own.
+    written = _written(rows, path)
+    try:
+        yield written
+    finally:
+        files, own_folder = hadoop_path(rows.sparkSession, path)
+        files.delete(own_folder, True)
 
 
 def pinned(rows: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
@@ -94,16 +104,6 @@ def listed(rows: DataFrame, max_rows: int = MAX_LISTED_ROWS) -> list[Row]:
     return head
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions inside the block. Lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def run_all(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once, so that one's tail overlaps another's work."""
     with ThreadPoolExecutor() as pool:
@@ -117,3 +117,8 @@ def run_for_each(
     """Run ``action`` on all items at once, and return the results by item."""
     results = run_all(spark, *(partial(action, item) for item in items))
     return dict(zip(items, results, strict=True))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

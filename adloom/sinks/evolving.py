@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from adloom.runtime import cached, listed
+from adloom.runtime import listed, staging
 from adloom.schemas import TEXT
 from adloom.sinks.warehouse import Warehouse
 
@@ -42,20 +42,14 @@ class EvolvingTable:
 
     def append(self, records: DataFrame) -> None:
         """Add records in the order of their runs, widening the table whenever a run needs it."""
-        with cached(records):
+        with staging(records, "open_records") as records:
             fields = records.selectExpr("load_seq", "explode(map_keys(record)) AS name")
             debuts = listed(fields.groupBy("name").agg(F.min("load_seq").alias("run")), MAX_FIELDS)
-            widenings = sorted({row.run for row in debuts if row.name not in self.columns})
+            known = self.columns
+            widenings = sorted({row.run for row in debuts if row.name not in known})
             for first_run, next_run in pairwise([None, *widenings[1:], None]):
                 self._widen(row.name for row in debuts if next_run is None or row.run < next_run)
-                batch = records
-                if first_run is not None:
-                    batch = batch.where(F.col("load_seq") >= first_run)
-                if next_run is not None:
-                    batch = batch.where(F.col("load_seq") < next_run)
-                record = F.col("record")
-                values = (record[field].alias(column) for field, column in self.columns.items())
-                self._table.append(batch.select(*self._stamp, *values))
+                self._append_runs(records, first_run, next_run)
 
     def profile(self) -> DataFrame:
         """Per field with a value: its filled and null rows, and the first and last run with it."""
@@ -77,6 +71,14 @@ class EvolvingTable:
         totals = self.read().agg(usage.alias("usage"))
         return totals.select(F.inline("usage")).where("filled_rows > 0")
 
+    def _append_runs(self, records: DataFrame, first_run: int | None, next_run: int | None) -> None:
+        if first_run is not None:
+            records = records.where(F.col("load_seq") >= first_run)
+        if next_run is not None:
+            records = records.where(F.col("load_seq") < next_run)
+        values = (F.col("record")[field].alias(column) for field, column in self.columns.items())
+        self._table.append(records.select(*self._stamp, *values))
+
     def _widen(self, fields: Iterable[str]) -> None:
         new = [
             StructField(self._column_for(field), TEXT, metadata={"comment": quote(field)})

@@ -20,6 +20,12 @@ FACT_TABLE = "insights"
 NEWEST_FACT = ("load_seq", "record_id", "record_pos")
 
 
+def quarantine(warehouse: Warehouse, name: str, rejects: DataFrame) -> None:
+    """Add landed rows to the table ``name``, once each however often they land or are loaded."""
+    key = [column for column in ("client_id", *NEWEST_FACT) if column in rejects.columns]
+    warehouse.table(name, rejects.schema).append_new(rejects.distinct(), key)
+
+
 class FactTable:
     """Report rows, one per client, fact key and ``dimensions``, partitioned by client and period.
 
@@ -106,10 +112,8 @@ class FactTable:
         return join_on(before, side("new", self.read(self.merge(incoming))), self.key)
 
     def quarantine(self, rejects: DataFrame) -> None:
-        """Keep rejected rows, with their text and reasons, once each in ``<name>_rejects``."""
-        key = [name for name in ("client_id", *NEWEST_FACT) if name in rejects.columns]
-        table = self.warehouse.table(f"{self.name}_rejects", rejects.schema)
-        table.append_new(rejects.dropDuplicates(key), key)
+        """Keep rejected rows, with their text and reasons, in ``<name>_rejects``."""
+        quarantine(self.warehouse, f"{self.name}_rejects", rejects)
 
     def _open(self, name: str, schema: StructType) -> Table:
         return self.warehouse.table(name, schema, ["client_id", self._period], ["date_start"])

@@ -52,14 +52,15 @@ class Database:
     def control_totals(self, spark: SparkSession, name: str, amount: str) -> DataFrame:
         """Per client, a table's rows, its sum of ``amount`` and its highest ``ad_id``.
 
-        The database does the summing, so only one row per client crosses the connection.
+        The database does the summing, so only one row per client crosses the connection. Some
+        databases ignore trailing spaces when they compare text, hence the grouping by length.
         """
         return self.query(
             spark,
             f"""SELECT "client_id", CAST(COUNT(*) AS BIGINT) AS "row_count",
                        SUM(CAST("{amount}" AS DECIMAL(31, 6))) AS "value_sum",
                        MAX("ad_id") AS "max_ad_id"
-                FROM {name} GROUP BY "client_id" """,
+                FROM {name} GROUP BY "client_id", LENGTH("client_id")""",
         )
 
     def _replace(self, name: str, rows: DataFrame) -> None:

@@ -8,10 +8,12 @@ Parquet has no transactions. A table must have one writer at a time, and an appl
 in the moment when Spark swaps a partition's folder leaves that partition in the staging folder.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,18 +85,21 @@ class Warehouse:
         Files that an earlier session left in its folder are registered again, so a warehouse
         also outlives a catalog that is only kept in memory.
         """
-        qualified = self.qualified(name)
-        if not self.spark.catalog.tableExists(qualified):
-            files, folder = hadoop_path(self.spark, f"{self.location}/{name}")
+        qualified, path = self.qualified(name), f"{self.location}/{name}"
+        if self.spark.catalog.tableExists(qualified):
+            self._require_own(qualified, path)
+        else:
+            files, folder = hadoop_path(self.spark, path)
             files.mkdirs(folder)
-            has_partitions = self._has_partitions(name, ["*" for _ in partition_by])
-            if has_partitions and not self._has_partitions(name, partition_by):
+            has_partitions = self._has_partitions(path, ["*" for _ in partition_by])
+            if has_partitions and not self._has_partitions(path, partition_by):
                 raise ValueError(f"{qualified} is not partitioned by {', '.join(partition_by)}")
-            self._register(name, schema, folder.toString(), partition_by)
+            self._register(name, schema, path, partition_by)
             if has_partitions:
                 self.spark.catalog.recoverPartitions(qualified)
         table = Table(self.spark, qualified, partition_by, sort_by)
-        require_known(f"column of {qualified}:", schema.names, table.schema.names)
+        if lacking := [column for column in schema.names if column not in table.schema.names]:
+            raise ValueError(f"{qualified} has no column {', '.join(lacking)}")
         return table
 
     def attach(self, name: str, schema: StructType, path: str) -> None:
@@ -102,9 +107,17 @@ class Warehouse:
         files, folder = hadoop_path(self.spark, path)
         self._register(name, schema, files.makeQualified(folder).toString(), ())
 
-    def _has_partitions(self, name: str, columns: Sequence[str]) -> bool:
+    def _require_own(self, qualified: str, path: str) -> None:
+        """Refuse a namesake: an overwrite would hit its files, and perhaps all its partitions."""
+        description = self.spark.sql(f"DESCRIBE EXTENDED {qualified} AS JSON").first()[0]
+        table = json.loads(description)
+        dynamic = "dynamic" in table.get("storage_properties", {}).values()
+        if not dynamic or urlsplit(table.get("location", "")) != urlsplit(path):
+            raise ValueError(f"{qualified} exists, but is not a table of the warehouse at {path}")
+
+    def _has_partitions(self, path: str, columns: Sequence[str]) -> bool:
         levels = "".join(f"/{column}=*" for column in columns)
-        files, pattern = hadoop_path(self.spark, f"{self.location}/{name}{levels}")
+        files, pattern = hadoop_path(self.spark, path + levels)
         return bool(columns and files.globStatus(pattern))
 
     def _register(

@@ -7,7 +7,7 @@ from adloom.functions.dates import calendar_period
 from adloom.operators.keyed import join_on, latest_per_key
 from adloom.operators.timelines import Timelines
 from adloom.operators.validation import valid_reports
-from adloom.runtime import cached
+from adloom.runtime import staging
 from adloom.schemas import DAY, LANDING_STAMP, LONG, REPORT_SCALARS, TEXT, TOTAL, pick, struct
 from adloom.sinks.warehouse import Warehouse
 from adloom.streaming.job import StreamJob
@@ -51,7 +51,8 @@ class BudgetAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         campaign = ["account_id", "campaign_id"]
-        with cached(join_on(batch, self._budgets, campaign, "left_semi").distinct()) as watched:
+        with_budget = join_on(batch, self._budgets, campaign, "left_semi")
+        with staging(with_budget.distinct(), "watched") as watched:
             touched = self._spend.partitions_of(watched)
             steps = _known_spend_by_row(self._spend.read(touched), watched)
             over = join_on(steps, self._budgets, campaign).where("known_spend > budget")

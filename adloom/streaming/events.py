@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adloom.functions.events import IN_JOURNEY, IS_CLICK, IS_CONVERSION, IS_IMPRESSION, JOURNEY
 from adloom.operators.keyed import join_on, union_all
 from adloom.reports.attribution import LONGEST_WINDOW_DAYS, last_touches
-from adloom.runtime import run_all, staged
+from adloom.runtime import run_all, staging
 from adloom.schemas import DAY, INPUT_TABLES, INT, LONG, MOMENT, TEXT, TOTAL, pick, struct
 from adloom.sinks.warehouse import Warehouse
 from adloom.streaming.job import StreamJob
@@ -107,11 +107,12 @@ class LiveAttribution(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         related = self._logged_within_reach(batch.where(IN_JOURNEY))
-        run_all(
-            self.warehouse.spark,
-            lambda: self._revise(staged(batch.unionByName(related), "journeys")),
-            lambda: self._log.append(batch.where(IN_JOURNEY)),
-        )
+        with staging(batch.unionByName(related), "journeys") as journeys:
+            run_all(
+                self.warehouse.spark,
+                lambda: self._revise(journeys),
+                lambda: self._log.append(batch.where(IN_JOURNEY)),
+            )
 
     def read(self) -> DataFrame:
         return self._credits.read().select(*_CREDIT.names)

@@ -118,7 +118,7 @@ class _Maker:
         return [*rows, {"record_id": -9, "account_id": self.pick(["02", "3"]), "load_seq": 6}]
 
     def stored_facts(self) -> list[dict]:
-        owners = [("0042", "1"), ("0042", "1"), ("o'ña/x=1 %2F", "1"), ("", "02"), ("gone", "3")]
+        owners = [("0042", "1"), ("0042", "1"), ("o'ña/x=1 %2F", "1"), ("", "02"), ("0042 ", "3")]
         rows = [
             self.record(REPORT, False)
             | dict(zip(("client_id", "account_id"), self.pick(owners), strict=True))

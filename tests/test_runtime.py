@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from adloom.runtime import listed, pinned, run_all, scratch_folder
+from adloom.runtime import listed, path_exists, pinned, run_all, scratch_folder, staging
 
 
 def session(master, shared):
@@ -18,6 +18,14 @@ def test_scratch_space_is_the_folder_that_the_cluster_names():
         scratch_folder(session("yarn", None), "x")
 
 
+def test_staging_removes_its_own_folder_and_nothing_else(spark):
+    with staging(spark.range(3), "outer") as outer:
+        with staging(outer, "inner") as inner:
+            inner_file = inner.inputFiles()[0]
+        assert not path_exists(spark, inner_file)
+        assert outer.count() == 3
+
+
 def test_only_a_small_table_is_held_in_memory(spark):
     small, large = pinned(spark.range(5), max_rows=5), pinned(spark.range(6), max_rows=5)
     assert (small.count(), bool(small.inputFiles())) == (5, False)

@@ -30,6 +30,17 @@ def test_replacing_empties_only_the_named_partitions(spark, warehouse):
     assert values(stored.read()) == values(again.read()) == [(1, "kept"), (2, "0042")]
 
 
+def test_a_namesake_in_the_catalog_is_never_written_to(spark, tmp_path):
+    schema = struct(n=LONG, client_id=TEXT)
+    own = Warehouse(spark, "namesakes", f"{tmp_path}/a folder")
+    own.table("t", schema, ["client_id"])
+    own.table("t", schema, ["client_id"])
+    spark.sql("CREATE TABLE namesakes.other (n BIGINT, client_id STRING) USING parquet")
+    for opened, name in [(own, "other"), (Warehouse(spark, "namesakes", f"{tmp_path}/b"), "t")]:
+        with pytest.raises(ValueError, match="is not a table of the warehouse"):
+            opened.table(name, schema, ["client_id"])
+
+
 def test_routing_again_replaces_instead_of_doubling(spark, warehouse):
     rows = table(spark, "landed_insights", [report(1, None), report(2, None, account_id="7")])
     tenants = spark.sql("SELECT explode(array('a', 'b')) AS client_id, '1' AS account_id")

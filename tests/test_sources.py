@@ -132,10 +132,12 @@ def test_the_token_is_not_sent_to_another_host():
 
 
 def answer(method, url, token, timeout):
-    """Account 1 has two ads, one of them with a lead. Account 2's listing of ads breaks off."""
+    """Account 1 has two ads, one of them with a lead. Two of account 2's requests fail."""
     path, query = urlsplit(url).path.removeprefix("/v1/"), dict(parse_qsl(urlsplit(url).query))
     if method == "POST":
         day = json.loads(query["time_ranges"])[0]["since"]
+        if (path, day) == ("act_2/insights", "2024-01-29") and "breakdowns" not in query:
+            return error(190)
         return json.dumps({"report_run_id": f"run/{day}/{'breakdowns' in query}"})
     if path.startswith("run/"):
         _, day, split, *page = path.split("/")
@@ -154,7 +156,7 @@ def answer(method, url, token, timeout):
 def test_what_is_extracted_can_be_loaded(spark, warehouse, tmp_path):
     for name, rows in CLIENTS.items():
         spark.createDataFrame(arrow_table(name, rows)).write.parquet(f"{tmp_path}/{name}.parquet")
-    folder, policy = str(tmp_path), LoadPolicy(TODAY, lookback_days=1, history_days=0)
+    folder, policy = str(tmp_path), LoadPolicy(TODAY, lookback_days=2, history_days=0)
     tenants = read_tenants(spark, folder)
     runs = FactLoad(FactTable(warehouse), policy).plan(tenants)
     fetcher = page_by_page(AdsApi(BASE, lambda account: "token", send=answer).fetch_page, 2)
@@ -163,7 +165,8 @@ def test_what_is_extracted_can_be_loaded(spark, warehouse, tmp_path):
         totals = extract(runs, fetcher, policy, folder, load_seq, spec)
 
     assert values(totals.where("complete_requests < requests"), "client_id", "edge") == [
-        ("b", "ads")
+        ("b", "ads"),
+        ("b", "insights"),
     ]
     landed_ads = read_table(spark, folder, "ads")
     assert [row[1:] for row in values(landed_ads, "record_id", "load_seq", "id")] == [
@@ -176,8 +179,12 @@ def test_what_is_extracted_can_be_loaded(spark, warehouse, tmp_path):
     ads, leads = (spark.table(warehouse.qualified(name)) for name in ("ads", "leads"))
     assert values(ads, "id", "targeting.age_min") == [(10, 18), (11, None)]
     assert values(leads, "client_id", "id") == [("a", 100)]
-    assert values(FactTable(warehouse).read(), "count(*)", "sum(spend)", "min(load_seq)") == [
-        (4, 10, 2)
+    facts = FactTable(warehouse).read()
+    assert values(facts, "client_id", "day(date_start)", "load_seq") == [
+        ("a", 28, 2),
+        ("a", 29, 2),
+        ("a", 30, 2),
+        ("b", 28, 2),
     ]
     tables = sync_breakdowns(warehouse, tenants, read_table(spark, folder, "report_pages"))
-    assert tables["ads_insights_country"].read().count() == 8
+    assert tables["ads_insights_country"].read().count() == 12
