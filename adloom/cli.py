@@ -1,10 +1,9 @@
 """Load, audit and analyse the advertising data of many clients."""
 
-import argparse
 import inspect
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -24,13 +23,30 @@ from adloom.sinks.facts import FACT_TABLE, FactTable
 from adloom.sinks.jdbc import Database
 from adloom.sinks.warehouse import Warehouse
 from adloom.sources.api import AdsApi
-from adloom.sources.fetch import page_by_page
+from adloom.sources.fetch import Fetcher, page_by_page
+from adloom.sources.lookups import accessible_accounts
 from adloom.sources.requests import ReportSpec
-from adloom.sources.tables import read_table, read_tenants
+from adloom.sources.tables import read_table, read_tenants, table_path
+from adloom.streaming.alerts import BudgetAlerts
+from adloom.streaming.events import HourlyDelivery, LiveAttribution
+from adloom.streaming.objects import CurrentSnapshots, NewLeads
+from adloom.streaming.reports import CampaignTotals, FactUpserts
 from adloom.vocabulary import PRESETS
 
 _SHOWN_ROWS = 1000
 
+_STREAMS = {
+    "facts": lambda args: FactUpserts(FactTable(_warehouse(args)), _tenants(args)),
+    "campaign-totals": lambda args: CampaignTotals(_warehouse(args)),
+    "budget-alerts": lambda args: BudgetAlerts.of_campaigns(
+        _warehouse(args), read_table(_session(), args.data_dir, "campaigns")
+    ),
+    "ads": lambda args: CurrentSnapshots(_warehouse(args)),
+    "leads": lambda args: NewLeads(_warehouse(args), _tenants(args)),
+    "hourly-delivery": lambda args: HourlyDelivery(_warehouse(args)),
+    "attribution": lambda args: LiveAttribution(_warehouse(args)),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return its exit status."""
@@ -45,14 +61,20 @@ def token_from_environment(account_id: str) -> str:
     return os.environ.get(f"ADLOOM_TOKEN_{account_id}") or os.environ["ADLOOM_TOKEN"]
 
 
+def _accounts(args: Namespace) -> None:
+    """Ask the API which of the clients' accounts are accessible, and write them as a new table."""
+    tenants = read_table(_session(), args.data_dir, "tenants")
+    output = args.output or table_path(args.data_dir, "ad_accounts")
+    accessible_accounts(tenants, _fetcher(args)).write.parquet(output)
+
+
 def _extract(args: Namespace) -> int:
     """Fetch listings and the report days due from the API into the data folder."""
     policy = _policy(args)
     runs = FactLoad(FactTable(_warehouse(args)), policy).plan(_tenants(args))
-    api = AdsApi(args.api_url, token_from_environment)
-    fetcher = page_by_page(api.fetch_page, args.concurrency)
-    spec = ExtractSpec(reports=[ReportSpec(preset=preset) for preset in [None, *args.preset]])
-    totals = extract(runs, fetcher, policy, args.data_dir, args.load_seq, spec)
+    reports = [ReportSpec(preset=preset) for preset in [None, *args.preset]]
+    spec = ExtractSpec(reports=reports, look_up_ads=args.look_up_ads)
+    totals = extract(runs, _fetcher(args), policy, args.data_dir, args.load_seq, spec)
     _show(totals, "client_id", "edge")
     return 0 if totals.where("complete_requests < requests").isEmpty() else 1
 
@@ -89,6 +111,12 @@ def _breakdowns(args: Namespace) -> None:
     sync_breakdowns(_warehouse(args), _tenants(args), pages)
 
 
+def _stream(args: Namespace) -> None:
+    """Keep a table current from the files that land in its source table's folder."""
+    job = _STREAMS[args.job](args)
+    job.start(table_path(args.data_dir, job.source), args.interval).awaitTermination()
+
+
 def _audit(args: Namespace) -> None:
     """Show each client's rows per table, loaded days and days behind."""
     spark = _session()
@@ -140,6 +168,11 @@ def _tenants(args: Namespace) -> DataFrame:
     return read_tenants(_session(), args.data_dir)
 
 
+def _fetcher(args: Namespace) -> Fetcher:
+    api = AdsApi(args.api_url, token_from_environment, args.pause)
+    return page_by_page(api.fetch_page, args.concurrency)
+
+
 def _policy(args: Namespace) -> LoadPolicy:
     return LoadPolicy(args.as_of, args.lookback_days, args.history_days, max_days=args.max_days)
 
@@ -150,58 +183,72 @@ def _show(rows: DataFrame, *order: str) -> None:
 
 def _per_destination(url: str) -> str:
     if "{destination}" not in url:
-        raise argparse.ArgumentTypeError("must contain {destination}, to keep clients apart")
+        raise ArgumentTypeError("must contain {destination}, to keep clients apart")
     return url
 
 
+def _shared_options() -> dict[str, ArgumentParser]:
+    groups = ("data", "warehouse", "today", "load", "api")
+    data, warehouse, today, load, api = parsers = [ArgumentParser(add_help=False) for _ in groups]
+    data.add_argument("data_dir", help="folder of the input tables")
+    warehouse.add_argument("warehouse", help="folder of the warehouse")
+    warehouse.add_argument("--database", default="ads", help="its name in the catalog")
+    warehouse.add_argument("--grain", choices=GRAINS, default="month", help="span of a partition")
+    today.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="today")
+    load.add_argument("--lookback-days", type=int, default=LoadPolicy.lookback_days)
+    load.add_argument("--history-days", type=int, help="history of every first load")
+    load.add_argument("--max-days", type=int, help="days that one run may take")
+    api.add_argument("--api-url", required=True, help="the API's address, with its version")
+    api.add_argument("--concurrency", type=int, default=8, help="requests under way at a time")
+    api.add_argument("--pause", type=float, default=0, help="seconds to wait before each request")
+    return dict(zip(groups, parsers, strict=True))
+
+
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="adloom", description=__doc__)
+    parser, shared = ArgumentParser(prog="adloom", description=__doc__), _shared_options()
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable) -> ArgumentParser:
-        sub = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
+    def command(run: Callable, *groups: str) -> ArgumentParser:
+        name, parents = run.__name__.lstrip("_"), [shared[group] for group in groups]
+        sub = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         return sub
 
-    def warehouse_command(run: Callable) -> ArgumentParser:
-        sub = command(run)
-        sub.add_argument("data_dir", help="folder of the input tables")
-        sub.add_argument("warehouse", help="folder of the warehouse")
-        sub.add_argument("--database", default="ads", help="its name in the catalog")
-        sub.add_argument("--grain", choices=GRAINS, default="month", help="span of a partition")
-        return sub
-
-    def dated_command(run: Callable) -> ArgumentParser:
-        sub = warehouse_command(run)
-        sub.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="today")
-        return sub
+    sub = command(_accounts, "data", "api")
+    sub.add_argument("--output", help="new folder; by default the data folder's ad_accounts")
 
-    def load_command(run: Callable, max_days: int | None = None) -> ArgumentParser:
-        sub = dated_command(run)
-        sub.add_argument("--lookback-days", type=int, default=LoadPolicy.lookback_days)
-        sub.add_argument("--history-days", type=int, help="history of every first load")
-        sub.add_argument("--max-days", type=int, default=max_days, help="days that one run takes")
-        return sub
-
-    sub = load_command(_extract)
-    sub.add_argument("--api-url", required=True, help="the API's address, with its version")
+    sub = command(_extract, "data", "warehouse", "today", "load", "api")
     sub.add_argument("--load-seq", type=int, required=True, help="higher than any earlier run's")
     sub.add_argument("--preset", action="append", choices=PRESETS, default=[])
-    sub.add_argument("--concurrency", type=int, default=8, help="requests under way at a time")
-    warehouse_command(_adopt)
-    sub = load_command(_sync)
+    sub.add_argument("--look-up-ads", action="store_true", help="also fetch further ad fields")
+
+    command(_adopt, "data", "warehouse")
+
+    sub = command(_sync, "data", "warehouse", "today", "load")
     halves = sub.add_mutually_exclusive_group()
     halves.add_argument("--entities-only", action="store_true")
     halves.add_argument("--facts-only", action="store_true")
     sub.add_argument("--skip-views", action="store_true")
     sub.add_argument("--client", help="load only this client")
-    load_command(_backfill, max_days=30).add_argument("--max-runs", type=int)
-    warehouse_command(_breakdowns)
-    dated_command(_audit)
-    warehouse_command(_export).add_argument("--jdbc-url", required=True, type=_per_destination)
+
+    sub = command(_backfill, "data", "warehouse", "today", "load")
+    sub.add_argument("--max-runs", type=int, help="stop after this many runs")
+
+    command(_breakdowns, "data", "warehouse")
+
+    sub = command(_stream, "data", "warehouse")
+    sub.add_argument("job", choices=_STREAMS)
+    sub.add_argument("--interval", help="such as '5 minutes'; without it, stop once caught up")
+
+    command(_audit, "data", "warehouse", "today")
+
+    sub = command(_export, "data", "warehouse")
+    sub.add_argument("--jdbc-url", required=True, type=_per_destination)
+
     sub = command(_query)
     sub.add_argument("name", choices=ready_made_queries(), metavar="name")
     sub.add_argument("data_dir", help="folder of the input tables")
     sub.add_argument("--output", help="new folder for the whole result; else its start is shown")
+
     command(_queries)
     return parser

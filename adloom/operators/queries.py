@@ -14,7 +14,7 @@ from adloom.operators.incremental import LoadPolicy
 from adloom.operators.keyed import join_on, labelled_union, union_all
 from adloom.operators.snapshots import OBJECT_KEY, current_objects
 from adloom.runtime import pinned, scratch_folder, staging
-from adloom.schemas import ENTITIES, REPORT_SCALARS, texts
+from adloom.schemas import AD_LOOKUP_FIELDS, ENTITIES, REPORT_SCALARS, texts
 from adloom.sinks.files import write_table, write_tables
 from adloom.sources.pages import PAGE_KEY, read_page_records
 from adloom.sources.tables import DEFAULT_AS_OF, read_table, read_tables, read_tenants
@@ -64,8 +64,7 @@ def enrich_objects(spark: SparkSession, data_dir: str, strict: bool = False) ->
     """The current ads overlaid with their last lookup, and how that lookup went."""
     ads = current_objects(read_table(spark, data_dir, "ads"), "id", "name", "effective_status")
     lookups = read_table(spark, data_dir, "ad_lookups").withColumnRenamed("ad_id", "id")
-    fields = ("name", "effective_status", "preview_link", "review_feedback")
-    return snapshots.enrich_objects(ads, lookups, fields, strict)
+    return snapshots.enrich_objects(ads, lookups, AD_LOOKUP_FIELDS, strict)
 
 
 def entity_changes(spark: SparkSession, data_dir: str) -> DataFrame:

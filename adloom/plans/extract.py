@@ -15,8 +15,9 @@ from adloom.operators.accounts import route_to_tenants
 from adloom.operators.incremental import LoadPolicy, report_windows
 from adloom.operators.keyed import join_on, union_all, with_group_values
 from adloom.runtime import path_exists, run_for_each, staged
-from adloom.schemas import ENTITIES, INPUT_TABLES, REPORT, as_landed, texts
+from adloom.schemas import AD_LOOKUP_FIELDS, ENTITIES, INPUT_TABLES, REPORT, as_landed, texts
 from adloom.sources.fetch import Fetcher
+from adloom.sources.lookups import look_up
 from adloom.sources.pages import read_page_records, request_completeness
 from adloom.sources.requests import (
     REPORT_EDGE,
@@ -27,6 +28,8 @@ from adloom.sources.requests import (
 )
 from adloom.sources.tables import read_table, table_path
 
+_LANDING_ORDER = ("request_id", "page_no", "record_id", "pos", "account_id", "id")
+
 
 @dataclass(frozen=True)
 class ExtractSpec:
@@ -36,10 +39,11 @@ class ExtractSpec:
         default_factory=lambda: dict.fromkeys(ENTITIES, ListingSpec())
     )
     reports: Sequence[ReportSpec] = (ReportSpec(),)
+    look_up_ads: bool = False
 
     def __post_init__(self) -> None:
-        if "leads" in self.listings and "ads" not in self.listings:
-            raise ValueError("leads are listed per ad, so ads must be listed too")
+        if ("leads" in self.listings or self.look_up_ads) and "ads" not in self.listings:
+            raise ValueError("leads and lookups go by ad, so ads must be listed too")
         if len({report.preset for report in self.reports}) < len(self.reports):
             raise ValueError("reports with the same preset would land in the same table")
         if not self.listings and not self.reports:
@@ -57,29 +61,17 @@ def extract(
     """Fetch what the clients' ``runs`` need, and append it to the tables in ``landing_dir``.
 
     ``runs`` has each client's ``account_id``, ``start_date`` and ``end_date``, as planned by
-    ``FactLoad.plan``. Leads are fetched in a second wave, one request per ad just listed.
-    Returns per client and edge the requests made, those complete, and their pages and records.
+    ``FactLoad.plan``. Returns per client and edge the requests made, those complete, and their
+    pages and records.
     """
     spec = spec or ExtractSpec()
-    windows = report_windows(runs, policy).where("in_capped_run")
-    listings = {name: listing for name, listing in spec.listings.items() if name != "leads"}
-    first_wave = [
-        *(listing_requests(runs, name, listing, load_seq) for name, listing in listings.items()),
-        *(report_requests(windows, report, load_seq) for report in spec.reports),
-    ]
-    attempts, outcomes = _fetch(union_all(first_wave), fetcher)
-    if "leads" in spec.listings:
-        ads = _snapshot(attempts, outcomes, "ads").where("id IS NOT NULL")
-        owners = ads.selectExpr("account_id", "id AS ad_id")
-        lead_attempts, lead_outcomes = _fetch(
-            listing_requests(owners, "leads", spec.listings["leads"], load_seq), fetcher
-        )
-        attempts = attempts.unionByName(lead_attempts)
-        outcomes = outcomes.unionByName(lead_outcomes)
-
+    attempts, outcomes = _fetch_all(runs, fetcher, policy, load_seq, spec)
     landed = {name: _snapshot(attempts, outcomes, name) for name in spec.listings}
     landed["landed_insights"] = _report_rows(attempts, outcomes)
-    landed["report_pages"] = attempts.where("preset IS NOT NULL").selectExpr("*", "record_id pos")
+    landed["report_pages"] = attempts.where("preset IS NOT NULL")
+    if spec.look_up_ads:
+        answers = look_up(landed["ads"].where("id IS NOT NULL"), AD_LOOKUP_FIELDS, fetcher)
+        landed["ad_lookups"] = answers.withColumn("ad_id", F.col("id").cast("bigint"))
     run_for_each(runs.sparkSession, lambda name: _land(landed[name], landing_dir, name), landed)
 
     totals = outcomes.groupBy("account_id", "edge").agg(
@@ -91,6 +83,25 @@ def extract(
     return route_to_tenants(totals, runs).select("client_id", *totals.columns)
 
 
+def _fetch_all(
+    runs: DataFrame, fetcher: Fetcher, policy: LoadPolicy, load_seq: int, spec: ExtractSpec
+) -> tuple[DataFrame, DataFrame]:
+    """Fetch listings and reports, and in a second wave the leads of each ad just listed."""
+    windows = report_windows(runs, policy).where("in_capped_run")
+    listings = {name: listing for name, listing in spec.listings.items() if name != "leads"}
+    first_wave = [
+        *(listing_requests(runs, name, listing, load_seq) for name, listing in listings.items()),
+        *(report_requests(windows, report, load_seq) for report in spec.reports),
+    ]
+    attempts, outcomes = _fetch(union_all(first_wave), fetcher)
+    if "leads" not in spec.listings:
+        return attempts, outcomes
+    ads = _snapshot(attempts, outcomes, "ads").selectExpr("account_id", "id AS ad_id").dropna()
+    second_wave = listing_requests(ads, "leads", spec.listings["leads"], load_seq)
+    lead_attempts, lead_outcomes = _fetch(second_wave, fetcher)
+    return attempts.unionByName(lead_attempts), outcomes.unionByName(lead_outcomes)
+
+
 def _fetch(requests: DataFrame, fetcher: Fetcher) -> tuple[DataFrame, DataFrame]:
     """The attempts, and per request how it went. One that got no answer is incomplete."""
     requests = staged(requests, "requests")
@@ -141,5 +152,6 @@ def _land(rows: DataFrame, landing_dir: str, name: str) -> None:
     if path_exists(spark, path):
         last_id = read_table(spark, landing_dir, name).agg(F.max("record_id")).first()[0] or 0
     record_id = F.monotonically_increasing_id() + (last_id + 1)
-    numbered = rows.orderBy("request_id", "page_no", "pos").withColumn("record_id", record_id)
+    order = [column for column in _LANDING_ORDER if column in rows.columns]
+    numbered = rows.orderBy(*order).withColumn("record_id", record_id)
     numbered.select(*schema.names).write.mode("append").parquet(path)

@@ -123,6 +123,9 @@ ENTITIES = {
     ),
 }
 
+# The further fields that a lookup of a single ad asks for.
+AD_LOOKUP_FIELDS = ("name", "effective_status", "preview_link", "review_feedback")
+
 _IDS = struct(**dict.fromkeys(HIERARCHY_IDS, LONG))
 _ACTION = struct(
     texts(*ACTION_BREAKDOWNS), value=DECIMAL, **dict.fromkeys(ATTRIBUTION_WINDOWS, DECIMAL)
@@ -156,7 +159,7 @@ INPUT_TABLES = {
     **{name: struct(LANDING_STAMP, as_landed(typed)) for name, typed in ENTITIES.items()},
     "ad_lookups": struct(
         struct(record_id=LONG, account_id=TEXT, ad_id=LONG, error_code=INT),
-        texts("name", "effective_status", "preview_link", "review_feedback"),
+        texts(*AD_LOOKUP_FIELDS),
     ),
     "insights": struct(struct(client_id=TEXT, account_id=TEXT, load_seq=LONG), REPORT),
     "landed_insights": struct(LANDING_STAMP, struct(loaded_at=MOMENT), as_landed(REPORT)),

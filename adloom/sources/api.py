@@ -51,11 +51,13 @@ class AdsApi:
 
     A request that fails for good ends in an error body instead of an exception, so that one
     account's trouble leaves the others' extraction intact. ``token_for`` is called on the
-    executors with an account's number; tokens never enter a DataFrame.
+    executors with an account's number; tokens never enter a DataFrame. Each task waits ``pause``
+    seconds before a request, to stay under the rate limits.
     """
 
     base_url: str
     token_for: Callable[[str], str]
+    pause: float = 0
     attempts: int = 3
     request_timeout: float = 300
     report_start_timeout: float = 300
@@ -70,6 +72,8 @@ class AdsApi:
             if urlsplit(next_url)[:2] != urlsplit(self.base_url)[:2]:
                 return _error_body("the next page lies outside the API")
             return self._call("GET", next_url, token)
+        if self.pause:
+            self.sleep(self.pause)
         params = json.loads(request["params"])
         url = f"{self.base_url}/{request['path']}?{urlencode(params)}"
         if request["edge"] == REPORT_EDGE:
@@ -91,9 +95,9 @@ class AdsApi:
             patience = self.report_timeout if started else self.report_start_timeout
             if status in ("Job Failed", "Job Skipped") or waited >= patience:
                 return _error_body(f"report {run_id} is {status!r} after {waited:.0f} seconds")
-            pause = 2 + waited / 4
-            self.sleep(pause)
-            waited += pause
+            interval = 2 + waited / 4
+            self.sleep(interval)
+            waited += interval
 
     def _call(self, method: str, url: str, token: str) -> str:
         body = self.send(method, url, token, self.request_timeout)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adloom.dashboards.budgets import current_budgets
 from adloom.functions.dates import calendar_period
 from adloom.operators.keyed import join_on, latest_per_key
 from adloom.operators.timelines import Timelines
 from adloom.operators.validation import valid_reports
-from adloom.runtime import staging
+from adloom.runtime import staged, staging
 from adloom.schemas import DAY, LANDING_STAMP, LONG, REPORT_SCALARS, TEXT, TOTAL, pick, struct
 from adloom.sinks.warehouse import Warehouse
 from adloom.streaming.job import StreamJob
@@ -44,6 +45,12 @@ class BudgetAlerts(StreamJob):
         self._spend = warehouse.table(f"{self.name}_spend", spend, ["account_id", "period"])
         self._alerts = warehouse.table(self.name, struct(_ALERT, period=DAY), ["period"])
 
+    @classmethod
+    def of_campaigns(cls, warehouse: Warehouse, campaigns: DataFrame) -> "BudgetAlerts":
+        """Watch the daily budgets that the landed ``campaigns`` hold at this moment."""
+        budgets = current_budgets(campaigns, "daily_budget", "campaign_id")
+        return cls(warehouse, staged(budgets, "budgets"))
+
     def prepare(self, rows: DataFrame) -> DataFrame:
         period = calendar_period("date_start", self.warehouse.grain)
         spends = valid_reports(rows).withColumn("period", period).fillna(0, "spend")

@@ -6,10 +6,8 @@ Each delivers its table in parts, restarts the stream for every part, and return
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.dashboards.budgets import current_budgets
 from adloom.functions.dates import epoch_micros
 from adloom.functions.numbers import as_doubles
-from adloom.runtime import staged
 from adloom.sinks.facts import FactTable
 from adloom.sinks.warehouse import Warehouse
 from adloom.sources.tables import read_table, read_tenants
@@ -37,8 +35,7 @@ def stream_campaign_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each campaign and day that the landing reports ever showed over budget."""
     campaigns = read_table(spark, data_dir, "campaigns")
-    budgets = current_budgets(campaigns, "daily_budget", "campaign_id")
-    job = BudgetAlerts(Warehouse.scratch(spark, "stream_alerts"), staged(budgets, "budgets"))
+    job = BudgetAlerts.of_campaigns(Warehouse.scratch(spark, "stream_alerts"), campaigns)
     return _replay(job, data_dir)
 
 

@@ -5,7 +5,7 @@ import pytest
 from adloom.cli import main
 from adloom.sinks.jdbc import Database
 from tests.builders import CLIENTS, fact, listed_object, report
-from tests.support import values, write_folder
+from tests.support import table, values, write_folder
 
 
 @pytest.fixture
@@ -41,6 +41,22 @@ def test_a_warehouse_is_loaded_audited_and_exported_per_client(spark, folder, tm
     assert values(second.query(spark, 'SELECT "client_id" FROM insights')) == [("b",)]
 
 
+def test_a_stream_takes_up_what_has_landed_since_it_last_ran(spark, tmp_path):
+    for record_id, total in [(1, 1), (2, 3)]:
+        rows = [report(record_id, "2024-01-30", str(record_id), ad_id=record_id)]
+        landed = table(spark, "landed_insights", rows)
+        landed.write.mode("append").parquet(f"{tmp_path}/landed_insights.parquet")
+        main(["stream", str(tmp_path), f"{tmp_path}/live", "campaign-totals", "--database=live"])
+        assert values(spark.table("live.campaign_totals"), "spend_total") == [(total,)]
+
+
+def test_a_backfill_and_the_breakdowns_run_from_the_command_line(spark, folder, tmp_path):
+    target = [folder, f"{tmp_path}/warehouse", "--database=history"]
+    days = ["--as-of=2024-01-30", "--history-days=10", "--max-days=15"]
+    assert main(["backfill", *target, *days]) == main(["breakdowns", *target]) == 0
+    assert values(spark.table("history.insights"), "spend") == [(2,)]
+
+
 def test_a_load_without_clients_exits_with_an_error(spark, folder, tmp_path):
     assert main(["sync", folder, f"{tmp_path}/warehouse", "--client=nobody"]) == 1
 

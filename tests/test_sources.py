@@ -1,7 +1,9 @@
 """Addresses, tokens and responses here are made up for the tests; nothing uses a network."""
 
+import io
 import json
 from datetime import date, timedelta
+from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
@@ -13,9 +15,10 @@ from adloom.plans.facts import FactLoad
 from adloom.plans.nightly import sync
 from adloom.schemas import texts
 from adloom.sinks.facts import FactTable
-from adloom.sources.api import AdsApi
+from adloom.sources.api import AdsApi, http_send
 from adloom.sources.fetch import fetch_pages, page_by_page, saved_requests
 from adloom.sources.landing import land_reports, read_reports
+from adloom.sources.lookups import UNREADABLE, accessible_accounts
 from adloom.sources.pages import (
     OPEN_RECORD,
     decode_attempts,
@@ -125,6 +128,23 @@ def test_a_report_that_does_not_finish_ends_in_an_error_body(status, percent, pa
     assert patience <= sum(naps) <= patience * 1.3
 
 
+@pytest.mark.parametrize(
+    ("fault", "code"),
+    [
+        (HTTPError(BASE, 400, "Bad Request", {}, io.BytesIO(error(190).encode())), 190),
+        (HTTPError(BASE, 502, "Bad Gateway", {}, io.BytesIO(b"<html>")), 2),
+        (TimeoutError("timed out"), 2),
+    ],
+)
+def test_http_faults_become_error_bodies(monkeypatch, fault, code):
+    def failing(request, timeout):
+        assert request.get_header("Authorization") == "Bearer token"
+        raise fault
+
+    monkeypatch.setattr("adloom.sources.api.urlopen", failing)
+    assert json.loads(http_send("GET", BASE, "token", 1))["error"]["code"] == code
+
+
 def test_the_token_is_not_sent_to_another_host():
     api, calls, _ = scripted(body())
     assert "error" in api.fetch_page(LISTING, "https://elsewhere.example/v1/next")
@@ -150,17 +170,32 @@ def answer(method, url, token, timeout):
         "10/leads": body({"id": "100", "ad_id": "10"}),
         "act_2/ads": body({"id": "20"}, next=f"{BASE}/broken"),
         "broken": error(190),
+        "10": '{"id": "10", "preview_link": "https://preview.example/10"}',
+        "11": "<html>",
+        "act_1": '{"id": "act_1", "timezone_name": "Asia/Kolkata"}',
+        "act_2": '{"id": "act_2"}',
+        "act_9": error(200),
     }.get(path, body())
 
 
-def test_what_is_extracted_can_be_loaded(spark, warehouse, tmp_path):
+@pytest.fixture
+def fetcher():
+    return page_by_page(AdsApi(BASE, lambda account: "token", send=answer).fetch_page, 2)
+
+
+def test_accounts_that_the_api_refuses_are_not_accessible(spark, fetcher):
+    accounts = accessible_accounts(table(spark, "tenants", CLIENTS["tenants"]), fetcher)
+    assert values(accounts, "account_id", "time_zone") == [("1", "Asia/Kolkata"), ("2", None)]
+
+
+def test_what_is_extracted_can_be_loaded(spark, warehouse, fetcher, tmp_path):
     for name, rows in CLIENTS.items():
         spark.createDataFrame(arrow_table(name, rows)).write.parquet(f"{tmp_path}/{name}.parquet")
     folder, policy = str(tmp_path), LoadPolicy(TODAY, lookback_days=2, history_days=0)
     tenants = read_tenants(spark, folder)
     runs = FactLoad(FactTable(warehouse), policy).plan(tenants)
-    fetcher = page_by_page(AdsApi(BASE, lambda account: "token", send=answer).fetch_page, 2)
-    spec = ExtractSpec(reports=[ReportSpec(), ReportSpec(preset="ads_insights_country")])
+    reports = [ReportSpec(), ReportSpec(preset="ads_insights_country")]
+    spec = ExtractSpec(reports=reports, look_up_ads=True)
     for load_seq in (1, 2):
         totals = extract(runs, fetcher, policy, folder, load_seq, spec)
 
@@ -174,6 +209,11 @@ def test_what_is_extracted_can_be_loaded(spark, warehouse, tmp_path):
     ]
     campaigns = read_table(spark, folder, "campaigns").where("load_seq = 2")
     assert values(campaigns, "account_id", "id") == [("1", None), ("2", None)]
+    lookups = read_table(spark, folder, "ad_lookups").drop("record_id").distinct()
+    assert values(lookups, "ad_id", "error_code", "preview_link") == [
+        (10, None, "https://preview.example/10"),
+        (11, UNREADABLE, None),
+    ]
 
     sync(warehouse, folder, policy).raise_on_error()
     ads, leads = (spark.table(warehouse.qualified(name)) for name in ("ads", "leads"))
