@@ -19,6 +19,7 @@ from adloom.plans.export import export_clients, loaded_tables
 from adloom.plans.extract import ExtractSpec, extract
 from adloom.plans.facts import FactLoad
 from adloom.plans.nightly import SyncOptions, sync
+from adloom.runtime import path_exists
 from adloom.sinks.facts import FACT_TABLE, FactTable
 from adloom.sinks.jdbc import Database
 from adloom.sinks.warehouse import Warehouse
@@ -34,6 +35,7 @@ from adloom.streaming.reports import CampaignTotals, FactUpserts
 from adloom.vocabulary import PRESETS
 
 _SHOWN_ROWS = 1000
+_BACKFILL_DAYS = 30
 
 _STREAMS = {
     "facts": lambda args: FactUpserts(FactTable(_warehouse(args)), _tenants(args)),
@@ -100,8 +102,8 @@ def _sync(args: Namespace) -> int:
 def _backfill(args: Namespace) -> None:
     """Load history in capped runs until every client is up to date."""
     landed = read_table(_session(), args.data_dir, "landed_insights")
-    facts = FactTable(_warehouse(args))
-    runs = backfill(facts, _tenants(args), landed, _policy(args), args.max_runs)
+    policy = _policy(args, default_max_days=_BACKFILL_DAYS)
+    runs = backfill(FactTable(_warehouse(args)), _tenants(args), landed, policy, args.max_runs)
     _show(runs, "client_id", "run_no")
 
 
@@ -120,7 +122,9 @@ def _stream(args: Namespace) -> None:
 def _audit(args: Namespace) -> None:
     """Show each client's rows per table, loaded days and days behind."""
     spark = _session()
-    loaded_tables(_warehouse(args))
+    if path_exists(spark, args.warehouse):
+        # Opening the tables enters them in a catalog that does not know them yet.
+        loaded_tables(_warehouse(args))
     clients = read_table(spark, args.data_dir, "tenants")
     _show(table_row_counts(spark, args.database, clients), "client_id", "table_name")
     facts = client_rows(spark, args.database, FACT_TABLE)
@@ -173,8 +177,9 @@ def _fetcher(args: Namespace) -> Fetcher:
     return page_by_page(api.fetch_page, args.concurrency)
 
 
-def _policy(args: Namespace) -> LoadPolicy:
-    return LoadPolicy(args.as_of, args.lookback_days, args.history_days, max_days=args.max_days)
+def _policy(args: Namespace, default_max_days: int | None = None) -> LoadPolicy:
+    max_days = default_max_days if args.max_days is None else args.max_days
+    return LoadPolicy(args.as_of, args.lookback_days, args.history_days, max_days=max_days)
 
 
 def _show(rows: DataFrame, *order: str) -> None:

@@ -68,7 +68,7 @@ def spend_anomalies(
     """
     history = F.collect_list("spend").over(_days_between(-history_days, -1))
     distances = "sort_array(transform(history, day -> abs(day - usual_spend)))"
-    judged = (
+    compared = (
         campaign_days(facts, "spend")
         .withColumn("history", F.sort_array(history))
         .where(F.size("history") >= min_history)
@@ -76,7 +76,7 @@ def spend_anomalies(
         .withColumn("distances", computed_once(F.expr(distances)))
         .withColumn("spread", _median_of_sorted("distances"))
     )
-    return judged.where(f"abs(spend - usual_spend) > {tolerance} * spread").selectExpr(
+    return compared.where(f"abs(spend - usual_spend) > {tolerance} * spread").selectExpr(
         *CLIENT_CAMPAIGN,
         "date_start",
         "spend",

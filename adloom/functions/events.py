@@ -2,14 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from adloom.functions.dates import epoch_micros
-
 IS_CLICK = "event_type = 'click'"
 IS_IMPRESSION = "event_type IN ('view', 'click')"
 IS_CONVERSION = "event_type IN ('signup', 'purchase')"
 IS_ACTION = "event_type IN ('click', 'signup', 'purchase')"
 EVENT_DAY = "to_date(ts) AS date_start"
-EVENT_MICROS = epoch_micros("ts")
 
 CAMPAIGN = ("account_id", "campaign_id")
 PERSON = ("account_id", "person_id")

@@ -6,77 +6,69 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.operators.keyed import join_on, union_all
-from adloom.runtime import pinned
+from adloom.runtime import pinned, staged
 
 MAX_UNSLICED_ROWS = 10_000
+_MAX_ROWS_PER_SLICE = 5_000_000
 
-Fold = Callable[[str], Column]
+# Per column, the aggregate function that folds it.
+Folds = Mapping[str, Callable[[str], Column]]
 
 
 class Timelines:
-    """The histories of a table's keys, ordered by the integer SQL expression ``position``.
+    """The ordered histories of a table's keys, such as each person's events.
 
     A window by key sends a robot's whole history to one task. So the rows per key are counted
-    first, and a long history of n rows is cut into about sqrt(n) equal stretches of positions.
-    Each slice is scanned on its own, and what precedes it is carried in from one summary row per
-    earlier slice. All other keys stay in one piece and pay for a single window.
+    first, and long histories are cut by a range shuffle into consecutive slices of equal size,
+    however their rows bunch in time. Each slice is scanned on its own, and what precedes it is
+    carried in from one summary row per earlier slice. All other keys pay for a single window.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], position: str):
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
         self._key = list(key)
-        self._position = position
-        span = f"double(max({position})) - min({position}) + 1"
-        sizes = rows.groupBy(*key).agg(
-            F.expr("count(*) AS _rows"), F.expr(f"ceil(({span}) / sqrt(count(*))) AS _width")
-        )
-        self._long = pinned(sizes.where(F.col("_rows") > MAX_UNSLICED_ROWS).drop("_rows"))
+        self._long = pinned(rows.groupBy(*key).count().where(F.col("count") > MAX_UNSLICED_ROWS))
 
     def with_preceding(
         self,
         rows: DataFrame,
-        ties: Sequence[str] = (),
+        order: Sequence[str],
         *,
         highest: Mapping[str, str] | None = None,
         total: Mapping[str, str] | None = None,
-        backwards: bool = False,
     ) -> DataFrame:
         """Add, for each row, aggregates of the rows of its key that come strictly before it.
 
         ``highest`` and ``total`` map new column names to the SQL expressions whose maximum (null
-        if there is none) and sum (zero if there is none) they hold. ``backwards`` starts from the
-        highest position. Either way, rows of equal position ascend by the columns ``ties``.
+        if there is none) and sum (zero if there is none) they hold. The columns of ``order`` must
+        not be null, and together be unique within a key.
         """
         highest, total = highest or {}, total or {}
         folds = dict.fromkeys(highest, F.max) | dict.fromkeys(total, F.sum)
-        position = F.expr(self._position)
-        valued = rows.withColumns(
-            {name: F.expr(value) for name, value in {**highest, **total}.items()}
-            | {"_position": -position if backwards else position}
-        )
+        valued = rows.withColumns({name: F.expr(sql) for name, sql in {**highest, **total}.items()})
         piece = self._key
         if not self._long.isEmpty():
-            valued, piece = self._sliced(valued, folds), [*self._key, "_slice"]
-        return (
-            _running(valued, piece, ["_position", *ties], folds)
-            .where("_position IS NOT NULL")
-            .selectExpr(*rows.columns, *highest, *(f"coalesce({n}, 0) AS {n}" for n in total))
-        )
+            valued, piece = self._sliced(valued, order, folds), [*self._key, "_slice"]
+        or_zero = [f"coalesce({name}, 0) AS {name}" for name in total]
+        followed = _running(valued, piece, order, folds).where(F.isnotnull(order[0]))
+        return followed.selectExpr(*rows.columns, *highest, *or_zero)
 
-    def _sliced(self, valued: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
-        """Number the slices, and open each with a row, at a null position, for all before it."""
-        sliced = join_on(valued, self._long, self._key, "left")
-        sliced = sliced.withColumn("_slice", F.expr("_position DIV _width"))
-        summaries = (
-            sliced.where("_width IS NOT NULL")
-            .groupBy(*self._key, "_slice")
-            .agg(*(fold(name).alias(name) for name, fold in folds.items()))
+    def _sliced(self, rows: DataFrame, order: Sequence[str], folds: Folds) -> DataFrame:
+        """Number the slices, and open each with a row for all before it, whose order is null."""
+        long_rows = self._long.agg(F.sum("count")).first()[0]
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        ranges = join_on(rows, self._long, self._key, "left_semi").repartitionByRange(
+            max(2 * cores, long_rows // _MAX_ROWS_PER_SLICE), *self._key, *order
+        )
+        # The ranges differ from one evaluation to the next, so they are fixed by writing them.
+        slices = staged(ranges.withColumn("_slice", F.spark_partition_id()), "slices")
+        summaries = slices.groupBy(*self._key, "_slice").agg(
+            *(fold(name).alias(name) for name, fold in folds.items())
         )
-        return union_all([sliced, _running(summaries, self._key, ["_slice"], folds)])
+        short = join_on(rows, self._long, self._key, "left_anti")
+        return union_all([short, slices, _running(summaries, self._key, ["_slice"], folds)])
 
 
-def _running(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
-) -> DataFrame:
+def _running(rows: DataFrame, key: Sequence[str], order: Sequence[str], folds: Folds) -> DataFrame:
     """Replace each folded column by its aggregate over the earlier rows of the key."""
     before = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumns({name: fold(name).over(before) for name, fold in folds.items()})

@@ -86,13 +86,13 @@ def _tenant_records(pages: DataFrame, tenants: DataFrame) -> DataFrame:
 
 
 def _unusable_attempts(decoded: DataFrame, complete: DataFrame) -> DataFrame:
-    judged = join_on(decoded, complete.selectExpr("*", "true AS complete"), ["request_id"], "left")
+    checked = join_on(decoded, complete.selectExpr("*", "true AS complete"), ["request_id"], "left")
     reason = (
         F.when(~F.col("good"), "bad_body")
         .when(F.isnull("complete"), "incomplete_request")
         .when(~F.col("preset").isin(*PRESETS), "unknown_preset")
     )
-    unusable = judged.withColumn("reason", reason).where("reason IS NOT NULL")
+    unusable = checked.withColumn("reason", reason).where("reason IS NOT NULL")
     return unusable.drop("records", "has_next", "good", "complete")
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.events import (
-    EVENT_MICROS,
     IN_JOURNEY,
     IS_CLICK,
     IS_CONVERSION,
@@ -20,11 +19,16 @@ from adloom.functions.events import (
     PERSON,
     distinct_events,
 )
+from adloom.operators.keyed import union_all
 from adloom.operators.timelines import Timelines
+from adloom.runtime import staged
 from adloom.vocabulary import ATTRIBUTION_WINDOWS, WINDOW_COLUMNS, require_known
 
 LONGEST_WINDOW_DAYS = 28
 
+# A window opens before all events of its first moment, and closes in its purchase's place.
+_MARK_ORDER = ("ts", "after_openings", "event_id")
+
 
 def _at_most_old(touch: str, days: int) -> str:
     return f"{touch}.ts >= ts - INTERVAL {days} DAYS"
@@ -39,9 +43,9 @@ def last_touches(events: DataFrame) -> DataFrame:
     """
     relevant = events.where(f"({IS_IMPRESSION} OR {IS_CONVERSION}) AND {IN_JOURNEY}")
     touch = "struct(ts, event_id, event_type, ad_id)"
-    followed = Timelines(relevant, JOURNEY, EVENT_MICROS).with_preceding(
+    followed = Timelines(relevant, JOURNEY).with_preceding(
         distinct_events(relevant, *JOURNEY, "ts", "event_type", "ad_id"),
-        ties=["event_id"],
+        order=["ts", "event_id"],
         highest={
             "click": f"if({IS_CLICK}, {touch}, NULL)",
             "view": f"if(event_type = 'view', {touch}, NULL)",
@@ -123,32 +127,39 @@ def linear_credits(events: DataFrame) -> DataFrame:
         "ad_id",
         "purchase_value",
     )
-    timelines = Timelines(relevant, PERSON, EVENT_MICROS)
+    timelines = Timelines(relevant, PERSON)
+    earned = timelines.with_preceding(
+        union_all([marks.where("side = 0"), _marks_with_shares(marks, timelines)]),
+        order=_MARK_ORDER,
+        total={
+            "open_windows": "side",
+            "purchases": "if(side = 1, share, -share)",
+            "value": "if(side = 1, value_share, -value_share)",
+        },
+    )
+    return (
+        earned.where("side = 0 AND open_windows > 0")
+        .groupBy("account_id", "campaign_id", "ad_id")
+        .agg(F.sum("purchases").alias("credited_purchases"), F.sum("value").alias("credited_value"))
+    )
 
-    def running(rows: DataFrame, **totals: str) -> DataFrame:
-        return timelines.with_preceding(rows, ["after_openings", "event_id"], total=totals)
 
+def _marks_with_shares(marks: DataFrame, timelines: Timelines) -> DataFrame:
+    """The two marks of each purchase that has impressions, with the share that each one earns."""
     purchases = (
-        running(marks, seen="int(side = 0)")
+        timelines.with_preceding(marks, order=_MARK_ORDER, total={"seen": "int(side = 0)"})
         .where("side != 0")
         .groupBy(*PERSON, "event_id", "purchase_value")
-        .agg(F.expr("min(ts) opens"), F.expr("max(ts) closes"), F.expr("sum(-side * seen) touches"))
+        .agg(
+            F.expr("min(ts) AS opens"),
+            F.expr("max(ts) AS closes"),
+            F.expr("max(seen) - min(seen) AS touches"),
+        )
     )
-    shares = purchases.where("touches > 0").selectExpr(
+    return staged(purchases.where("touches > 0"), "purchases").selectExpr(
         *PERSON,
         "event_id",
         "stack(2, 1, opens, false, -1, closes, true) AS (side, ts, after_openings)",
         "CAST(1BD / touches AS DECIMAL(32, 20)) AS share",
         "CAST(coalesce(purchase_value, 0) / touches AS DECIMAL(32, 20)) AS value_share",
     )
-    earned = running(
-        marks.where("side = 0").unionByName(shares, allowMissingColumns=True),
-        open_windows="side",
-        purchases="if(side = 1, share, -share)",
-        value="if(side = 1, value_share, -value_share)",
-    )
-    return (
-        earned.where("side = 0 AND open_windows > 0")
-        .groupBy("account_id", "campaign_id", "ad_id")
-        .agg(F.expr("sum(purchases) credited_purchases"), F.expr("sum(value) credited_value"))
-    )

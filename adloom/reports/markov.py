@@ -8,13 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.events import (
-    EVENT_MICROS,
-    IS_CONVERSION,
-    IS_IMPRESSION,
-    PERSON,
-    distinct_events,
-)
+from adloom.functions.events import IS_CONVERSION, IS_IMPRESSION, PERSON, distinct_events
 from adloom.operators.timelines import Timelines
 
 _EFFECT = "account_id STRING, channel STRING, paths BIGINT, p_convert DOUBLE, p_without DOUBLE"
@@ -28,9 +22,9 @@ def path_steps(events: DataFrame) -> DataFrame:
     """
     relevant = events.where(f"({IS_IMPRESSION} OR {IS_CONVERSION}) AND person_id IS NOT NULL")
     channel = f"if({IS_IMPRESSION}, coalesce(platform_position, 'unknown'), NULL) AS channel"
-    followed = Timelines(relevant, PERSON, EVENT_MICROS).with_preceding(
+    followed = Timelines(relevant, PERSON).with_preceding(
         distinct_events(relevant, *PERSON, "ts", channel),
-        ties=["event_id"],
+        order=["ts", "event_id"],
         highest={"previous": "struct(ts, event_id, channel)"},
         total={"conversions": "int(channel IS NULL)"},
     )
@@ -45,6 +39,7 @@ def removal_effects(events: DataFrame) -> DataFrame:
     matrix, whose size depends on the platform's placements and not on the traffic, is solved.
     """
 
+    # As a local function it travels with the task, so executors need not have this package.
     def solve(counts: pd.DataFrame) -> pd.DataFrame:
         channels = pd.Index(counts["channel"].dropna().unique())
         # Null is not among the channels, and so takes the last row (start) or column (converted).

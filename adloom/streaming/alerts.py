@@ -77,8 +77,9 @@ def _known_spend_by_row(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     Such a row changes the sum by its difference from the fact's newest row before it.
     """
     version = "struct(load_seq, record_id, spend)"
-    versions = Timelines(arrived, _FACT, "record_id").with_preceding(
+    versions = Timelines(arrived, _FACT).with_preceding(
         join_on(arrived, stored.selectExpr(*_FACT, f"{version} AS kept"), _FACT, "left"),
+        order=["record_id"],
         highest={"earlier": version},
     )
     changes = (
@@ -86,8 +87,8 @@ def _known_spend_by_row(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         .where(f"newest IS NULL OR {version} > newest")
         .withColumn("change", F.expr("spend - coalesce(newest.spend, 0)"))
     )
-    steps = Timelines(arrived, _CAMPAIGN_DAY, "record_id").with_preceding(
-        changes, total={"earlier_changes": "change"}
+    steps = Timelines(arrived, _CAMPAIGN_DAY).with_preceding(
+        changes, order=["record_id"], total={"earlier_changes": "change"}
     )
     opening = stored.groupBy(*_CAMPAIGN_DAY).agg(F.expr("sum(spend) AS opening"))
     known_spend = F.expr("coalesce(opening, 0) + earlier_changes + change")

@@ -1,4 +1,5 @@
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -57,6 +58,12 @@ def test_a_backfill_and_the_breakdowns_run_from_the_command_line(spark, folder,
     assert values(spark.table("history.insights"), "spend") == [(2,)]
 
 
+def test_auditing_a_missing_warehouse_reports_it_and_creates_nothing(folder, spark, caplog):
+    assert main(["audit", folder, f"{folder}/absent", "--database=absent"]) == 0
+    assert "the destination does not exist" in caplog.text
+    assert not Path(folder, "absent").exists()
+
+
 def test_a_load_without_clients_exits_with_an_error(spark, folder, tmp_path):
     assert main(["sync", folder, f"{tmp_path}/warehouse", "--client=nobody"]) == 1
 

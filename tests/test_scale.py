@@ -50,6 +50,15 @@ def test_slicing_long_timelines_changes_nothing(spark, folders, monkeypatch, fol
     assert_same_rows(as_doubles(follow(events)).collect(), as_doubles(whole).collect())
 
 
+def test_a_burst_of_simultaneous_rows_is_sliced_too(spark):
+    burst = spark.range(50_000).selectExpr("id", "'robot' AS key", "0 AS moment")
+    numbered = timelines.Timelines(burst, ["key"]).with_preceding(
+        burst, ["moment", "id"], total={"earlier": "1"}
+    )
+    assert values(numbered, "count(*)", "count_if(earlier != id)") == [(50_000, 0)]
+    assert len(numbered.inputFiles()) > 1
+
+
 def test_slicing_much_restated_days_changes_no_alert(spark, folders, monkeypatch):
     monkeypatch.setattr(timelines, "MAX_UNSLICED_ROWS", 1)
     alerts = stream_budget_alerts(spark, folders["ordinary"])
