@@ -1,4 +1,5 @@
-SELECT account_id, campaign_id, frequency, count(*) AS people, count(*) FILTER (clicked) AS clickers,
+SELECT account_id, campaign_id, frequency, count(*) AS people,
+       count(*) FILTER (clicked) AS clickers,
        (sum(count(*)) OVER (PARTITION BY account_id, campaign_id ORDER BY frequency DESC))::BIGINT
            AS people_at_least
 FROM (

@@ -1,10 +1,12 @@
 WITH children(account_id, link, parent, target) AS (
     SELECT account_id, 'ad_sets.campaign_id', 'campaign', campaign_id::VARCHAR FROM current_ad_sets
-    UNION ALL SELECT account_id, 'ads.campaign_id', 'campaign', campaign_id::VARCHAR FROM current_ads
+    UNION ALL SELECT account_id, 'ads.campaign_id', 'campaign', campaign_id::VARCHAR
+    FROM current_ads
     UNION ALL SELECT account_id, 'ads.adset_id', 'ad set', adset_id::VARCHAR FROM current_ads
     UNION ALL SELECT account_id, 'ads.creative.id', 'creative', creative.id FROM current_ads
     UNION ALL SELECT account_id, 'leads.ad_id', 'ad', ad_id::VARCHAR FROM current_leads
-    UNION ALL SELECT account_id, 'insights.campaign_id', 'campaign', campaign_id::VARCHAR FROM insights
+    UNION ALL SELECT account_id, 'insights.campaign_id', 'campaign', campaign_id::VARCHAR
+    FROM insights
     UNION ALL SELECT account_id, 'insights.ad_id', 'ad', ad_id::VARCHAR FROM insights
 ),
 parents(account_id, parent, target) AS (

@@ -1,4 +1,5 @@
-SELECT client_id, i.account_id, a.creative.id AS creative_id, c.name, object_type, call_to_action_type,
+SELECT client_id, i.account_id, a.creative.id AS creative_id, c.name, object_type,
+       call_to_action_type,
        count(DISTINCT ad_id) AS ad_count, sum(impressions)::BIGINT AS impressions,
        sum(clicks)::BIGINT AS clicks, sum(spend)::DOUBLE AS spend,
        100 * sum(clicks)::DOUBLE / nullif(sum(impressions), 0) AS ctr

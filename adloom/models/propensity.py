@@ -1,9 +1,9 @@
 """The chance that an event succeeds, from its context and its place in the ad hierarchy.
 
-The example events are counted per ad and context. A logistic regression on the contexts
-alone, of which there are only so many, gives an expected rate. Each campaign and ad then
-gets an offset for how far it departs from what its parent leads to expect, shrunk towards zero
-while it has little evidence. Offsets stay in tables, so the model can hold any number of ads.
+The example events are counted per ad and context. A logistic regression on the contexts alone, of
+which there are only so many, gives an expected rate. Each campaign and ad then gets an offset for
+how far it departs from what its parent leads to expect, shrunk towards zero while it has little
+evidence. Offsets stay in tables, so the model can hold any number of ads.
 """
 
 from collections.abc import Sequence
@@ -60,7 +60,7 @@ def fit_propensity(
     examples: DataFrame, label: str, context: Sequence[str], priors: Priors
 ) -> PropensityModel:
     """Learn the events' boolean ``label`` from their text columns ``context`` and their ids."""
-    activity = examples.where("person_id IS NOT NULL").groupBy("person_id").count()
+    activity = distinct_events(examples, "person_id").dropna().groupBy("person_id").count()
     very_active = pinned(activity.where(F.col("count") > priors.person_weight))
     once_each = distinct_events(examples, *_AD, "person_id", *context, label)
     weight = f"coalesce({priors.person_weight} / count, 1)"

@@ -1,7 +1,8 @@
 """The extraction: fetch listings and report windows for all clients, and land their records.
 
-What it lands are the input tables of the loads. Only complete requests land: half a listing
-would pass for a snapshot and make the other half's objects vanish.
+What it lands are the input tables of the loads. Records land only from complete requests: half a
+listing would pass for a snapshot and make the other half's objects vanish. Breakdown reports land
+as raw pages, failures included, and are sifted when they are loaded.
 """
 
 from collections.abc import Mapping, Sequence

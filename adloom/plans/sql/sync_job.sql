@@ -13,6 +13,7 @@ wanted AS (
     FROM resolved
 )
 SELECT client_id, object_name, destination,
-       if(starts_with(object_name, 'v_'), 'view', 'table') AS kind, count(held.client_id) AS row_count
+       if(starts_with(object_name, 'v_'), 'view', 'table') AS kind,
+       count(held.client_id) AS row_count
 FROM wanted LEFT JOIN held USING (client_id, object_name)
 GROUP BY ALL

@@ -2,7 +2,8 @@
 WITH totalled AS (
     SELECT *, coalesce(sum(amount) OVER report_row, 0) AS spend,
            count(*) FILTER (is_impression) OVER report_row AS impressions
-    FROM log WINDOW report_row AS (PARTITION BY account_id, campaign_id, adset_id, ad_id, date_start)
+    FROM log WINDOW report_row
+        AS (PARTITION BY account_id, campaign_id, adset_id, ad_id, date_start)
 ),
 kinds AS (
     SELECT account_id, campaign_id, adset_id, ad_id, date_start,

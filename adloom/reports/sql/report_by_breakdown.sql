@@ -3,7 +3,8 @@ WITH splits AS (
         ['ads_insights'],
         ['ads_insights_age_and_gender', age, gender],
         ['ads_insights_country', country],
-        ['ads_insights_platform_and_device', publisher_platform, platform_position, impression_device],
+        ['ads_insights_platform_and_device', publisher_platform, platform_position,
+            impression_device],
         ['ads_insights_region', region],
         ['ads_insights_dma', dma]
     ]) AS split

@@ -2,7 +2,8 @@
 WITH counts AS (
     SELECT account_id, campaign_id, adset_id, ad_id, date_start,
            count(*) FILTER (is_impression) AS impressions, count(*) FILTER (is_click) AS clicks,
-           count(DISTINCT person_id) FILTER (is_impression) AS reach, coalesce(sum(amount), 0) AS spend,
+           count(DISTINCT person_id) FILTER (is_impression) AS reach,
+           coalesce(sum(amount), 0) AS spend,
            count(DISTINCT person_id) FILTER (is_click) AS unique_clicks
     FROM log GROUP BY ALL
 )

@@ -46,10 +46,12 @@ synced_objects AS (
         UNION ALL
         SELECT account_id, 'ads', id::VARCHAR, name, adset_id, load_seq, record_id FROM current_ads
         UNION ALL
-        SELECT account_id, 'ad_creatives', id, name, NULL, load_seq, record_id FROM current_creatives
+        SELECT account_id, 'ad_creatives', id, name, NULL, load_seq, record_id
+        FROM current_creatives
         UNION ALL
         SELECT account_id, 'leads', id::VARCHAR, NULL, ad_id, load_seq, record_id
-        FROM current_leads l SEMI JOIN current_ads a ON a.account_id = l.account_id AND a.id = l.ad_id
+        FROM current_leads l
+        SEMI JOIN current_ads a ON a.account_id = l.account_id AND a.id = l.ad_id
     ) objects USING (account_id)
 ),
 -- Every well-formed time that occurs in the snapshots, with the UTC moment that it names.
@@ -99,7 +101,8 @@ report_texts AS (
            unnest(from_json(record, '{
                "date_start": "TEXT", "date_stop": "TEXT", "reach": "TEXT", "impressions": "TEXT",
                "clicks": "TEXT", "unique_clicks": "TEXT", "frequency": "TEXT", "ctr": "TEXT",
-               "unique_ctr": "TEXT", "cpc": "TEXT", "cpm": "TEXT", "cpp": "TEXT", "spend": "TEXT"}'))
+               "unique_ctr": "TEXT", "cpc": "TEXT", "cpm": "TEXT", "cpp": "TEXT",
+               "spend": "TEXT"}'))
     FROM page_records SEMI JOIN complete_requests USING (request_id)
     WHERE list_bool_and([
         id ~ '-?\d{1,18}' FOR id IN record ->> ['campaign_id', 'adset_id', 'ad_id']

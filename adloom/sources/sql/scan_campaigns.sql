@@ -1,5 +1,6 @@
 SELECT * EXCLUDE (given), (given - list_count([updated_time, created_time, start_time, stop_time])
-                                 - list_count([daily_budget, lifetime_budget]))::INT AS malformed_count
+                                 - list_count([daily_budget, lifetime_budget]))::INT
+                                     AS malformed_count
 FROM (
     SELECT DISTINCT record_id, account_id, load_seq, id, name, status, effective_status, objective,
            (SELECT utc FROM times WHERE text = o.updated_time) AS updated_time,

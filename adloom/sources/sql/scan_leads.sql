@@ -4,5 +4,6 @@ SELECT DISTINCT record_id, account_id, load_seq, id,
        coalesce(len(field_data), 0)::INT AS question_count,
        list_filter(field_data, lambda entry: entry.name = 'full_name')[1].values[1] AS full_name,
        list_filter(field_data, lambda entry: entry.name = 'email')[1].values[1] AS email,
-       list_filter(field_data, lambda entry: entry.name = 'phone_number')[1].values[1] AS phone_number
+       list_filter(field_data, lambda entry: entry.name = 'phone_number')[1].values[1]
+           AS phone_number
 FROM leads o WHERE id IS NOT NULL

@@ -137,8 +137,8 @@ class LiveAttribution(StreamJob):
 
     def _revise(self, events: DataFrame) -> None:
         conversions = events.where(IS_CONVERSION).select("event_id", "event_type", "day")
-        touched = last_touches(events).where("touch IS NOT NULL")
-        credited = touched.selectExpr(
+        won = last_touches(events).where("touch IS NOT NULL")
+        credited = won.selectExpr(
             "event_id",
             "event_type",
             "touch.event_id AS touch_event_id",

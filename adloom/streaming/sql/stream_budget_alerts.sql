@@ -9,7 +9,8 @@ steps AS (
     SELECT n.account_id, campaign_id, date_start, n.record_id,
            TRY_CAST(regexp_extract(daily_budget, '^-?\d{1,18}$') AS BIGINT) * 0.01 AS budget,
            sum(spend) AS known_spend
-    FROM newest_so_far n JOIN current_campaigns c ON c.account_id = n.account_id AND c.id = campaign_id
+    FROM newest_so_far n JOIN current_campaigns c ON c.account_id = n.account_id
+        AND c.id = campaign_id
     GROUP BY ALL
 )
 SELECT * REPLACE (budget::DOUBLE AS budget, known_spend::DOUBLE AS known_spend)
