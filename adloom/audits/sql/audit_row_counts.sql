@@ -1,6 +1,6 @@
 WITH held(client_id, table_name) AS (
-    SELECT client_id, entity FROM synced_objects UNION ALL SELECT client_id, 'insights'
-    FROM insights
+    SELECT client_id, entity FROM synced_objects
+    UNION ALL SELECT client_id, 'insights' FROM insights
 ),
 wanted AS (
     SELECT client_id,

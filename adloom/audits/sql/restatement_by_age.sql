@@ -11,8 +11,8 @@ reloads AS (
                OR spend IS DISTINCT FROM lag(spend) OVER runs AS differs,
            coalesce(spend, 0) - coalesce(lag(spend) OVER runs, 0)::DECIMAL(28, 6) AS change
     FROM versions
-    WINDOW runs AS (PARTITION BY account_id, campaign_id, adset_id, ad_id,
-        date_start ORDER BY load_seq)
+    WINDOW runs AS (PARTITION BY account_id, campaign_id, adset_id, ad_id, date_start
+                    ORDER BY load_seq)
     QUALIFY row_number() OVER runs > 1
 )
 SELECT account_id, age_days, count(*) AS reloads, count(*) FILTER (differs) AS changed,

@@ -1,10 +1,10 @@
 WITH amounts AS (
     SELECT client_id, campaign_id, attribution_window, spend,
-           [[e['1d_click'], e['7d_click'], e['28d_click'], e['1d_view'], e['7d_view'],
-               e['28d_view']][n]
+           [[e['1d_click'], e['7d_click'], e['28d_click'],
+             e['1d_view'], e['7d_view'], e['28d_view']][n]
             FOR e IN actions IF e.action_type = 'purchase'] AS counts,
-           [[e['1d_click'], e['7d_click'], e['28d_click'], e['1d_view'], e['7d_view'],
-               e['28d_view']][n]
+           [[e['1d_click'], e['7d_click'], e['28d_click'],
+             e['1d_view'], e['7d_view'], e['28d_view']][n]
             FOR e IN action_values IF e.action_type = 'purchase'] AS worths
     FROM insights,
          (VALUES ('1d_click', 1), ('7d_click', 2), ('28d_click', 3),

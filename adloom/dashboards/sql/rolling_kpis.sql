@@ -7,7 +7,7 @@ SELECT client_id, campaign_id, date_start,
        spend_28d / nullif(sum(clicks) OVER last_28, 0) AS cpc_28d,
        count(*) OVER last_28 AS days_28d
 FROM campaign_days
-WINDOW last_7 AS (PARTITION BY client_id,
-    campaign_id ORDER BY date_start RANGE INTERVAL 6 DAY PRECEDING),
-       last_28 AS (PARTITION BY client_id,
-           campaign_id ORDER BY date_start RANGE INTERVAL 27 DAY PRECEDING)
+WINDOW last_7 AS (PARTITION BY client_id, campaign_id ORDER BY date_start
+                  RANGE INTERVAL 6 DAY PRECEDING),
+       last_28 AS (PARTITION BY client_id, campaign_id ORDER BY date_start
+                   RANGE INTERVAL 27 DAY PRECEDING)

@@ -4,6 +4,6 @@ SELECT report_level, account_id, if(depth >= 1, campaign_id, NULL) AS campaign_i
        count(DISTINCT person_id) FILTER (is_impression) AS reach,
        coalesce(sum(amount), 0)::DOUBLE AS spend,
        count(DISTINCT person_id) FILTER (is_click) AS unique_clicks
-FROM log, (VALUES ('account', 0), ('campaign', 1), ('adset', 2), ('ad', 3)) levels(report_level,
-    depth)
+FROM log,
+     (VALUES ('account', 0), ('campaign', 1), ('adset', 2), ('ad', 3)) levels(report_level, depth)
 GROUP BY ALL

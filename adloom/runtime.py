@@ -47,6 +47,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(located)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
+    files, located = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(located) or ()]
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path inside the shared folder that the cluster names in ``spark.checkpoint.dir``.
 

@@ -10,7 +10,8 @@ from adloom.operators.keyed import join_on, latest_per_key
 from adloom.operators.normalize import SEPARATOR, child_rows
 from adloom.runtime import run_for_each, staged
 from adloom.schemas import DAY, INPUT_TABLES, INT, LONG, struct, texts
-from adloom.sinks.warehouse import Partition, Table, Warehouse
+from adloom.sinks.table import Partition, Table
+from adloom.sinks.warehouse import Warehouse
 from adloom.vocabulary import FACT_KEY
 
 FACT_TABLE = "insights"

@@ -82,6 +82,20 @@ def test_a_merge_survives_tasks_that_fail_midway(spark, warehouse):
     assert values(facts.read(), "spend") == [(1,), (4,), (5,)]
 
 
+def test_a_merge_killed_while_swapping_a_partition_loses_no_row(spark, tmp_path):
+    killed = Warehouse(spark, "killed", str(tmp_path))
+    FactTable(killed).adopt(table(spark, "insights", [fact("2024-01-05"), fact("2024-01-06")]))
+    # The state that such a kill leaves: the partition exists only in the staging folder.
+    staging = tmp_path / "insights" / ".spark-staging-1"
+    staging.mkdir()
+    (tmp_path / "insights" / "client_id=a").rename(staging / "client_id=a")
+
+    facts = FactTable(reopened(killed))
+    for record_id in (1, 2):
+        facts.merge(incoming(spark, report(record_id, "2024-01-06", "7")))
+        assert values(facts.read(), "day(date_start)", "spend") == [(5, 1), (6, 7)]
+
+
 def test_adopting_never_overwrites_stored_facts(spark, warehouse):
     rows = table(spark, "insights", [fact("2024-01-05")])
     with pytest.raises(ValueError, match="already holds facts"):
