@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.events import IS_IMPRESSION, distinct_events
-from adloom.operators.keyed import join_on, union_all
+from adloom.operators.keyed import join_on, labelled_union, union_all
 from adloom.operators.snapshots import current_objects
+from adloom.runtime import run_for_each
 
 # Per table, its fields that point at another table, and that table.
 LINKS = {
@@ -23,28 +24,21 @@ def broken_links(snapshots: Mapping[str, DataFrame], facts: DataFrame) -> DataFr
 
     Children are counted per parent first, so all links are checked in one join of unique keys.
     """
-
-    def pointers(table: str) -> DataFrame:
-        links = ", ".join(
-            f"struct('{table}.{field}' AS link, '{parent}' AS parent, string({field}) AS target)"
-            for field, parent in LINKS[table].items()
-        )
-        links = f"array({links}) AS links"
-        if table == "insights":
-            return facts.selectExpr("account_id", links)
-        return current_objects(snapshots[table], "id", links)
-
-    def existing(table: str) -> DataFrame:
-        return current_objects(snapshots[table], "id").selectExpr(
-            "account_id", f"'{table}' AS parent", "string(id) AS target", "true AS found"
-        )
-
-    parent = ["account_id", "parent", "target"]
-    children = union_all(map(pointers, LINKS)).selectExpr("account_id", "inline(links)")
-    parents = sorted({name for fields in LINKS.values() for name in fields.values()})
-    checked = join_on(
-        children.groupBy("link", *parent).count(), union_all(map(existing, parents)), parent, "left"
+    current = run_for_each(
+        facts.sparkSession,
+        lambda table: current_objects(snapshots[table], "id", *_links_column(table)),
+        snapshots,
     )
+    holders = {**current, "insights": facts.selectExpr("account_id", *_links_column("insights"))}
+    children = union_all(holders[name].selectExpr("account_id", "inline(links)") for name in LINKS)
+    targets = sorted({name for fields in LINKS.values() for name in fields.values()})
+    existing = {
+        name: current[name].selectExpr("account_id", "string(id) AS target", "true AS found")
+        for name in targets
+    }
+    parent = ["account_id", "parent", "target"]
+    counted = children.groupBy("link", *parent).count()
+    checked = join_on(counted, labelled_union(existing, "parent"), parent, "left")
     orphaned = "target IS NOT NULL AND found IS NULL"
     return checked.groupBy("account_id", "link").agg(
         F.expr("sum(count) AS child_rows"),
@@ -76,3 +70,12 @@ def targeting_compliance(events: DataFrame, ad_sets: DataFrame) -> DataFrame:
             F.expr(f"coalesce(sum(spend) {outside}, 0) AS outside_spend"),
         )
     )
+
+
+def _links_column(table: str) -> list[str]:
+    """The expression that lists a row's links, if the table has any."""
+    links = ", ".join(
+        f"struct('{table}.{field}' AS link, '{parent}' AS parent, string({field}) AS target)"
+        for field, parent in LINKS.get(table, {}).items()
+    )
+    return [f"array({links}) AS links"] if links else []

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adloom.functions.events import CAMPAIGN, IS_CLICK, IS_IMPRESSION, PERSON, distinct_events
 from adloom.functions.numbers import ratio, sums, sums_or_zero
 from adloom.operators.keyed import join_on
-from adloom.runtime import pinned
+from adloom.runtime import broadcast_if_small
 
 
 def invalid_traffic(events: DataFrame, min_clicks: int = 20) -> DataFrame:
@@ -18,7 +18,7 @@ def invalid_traffic(events: DataFrame, min_clicks: int = 20) -> DataFrame:
     impressions = events.where(IS_IMPRESSION)
     clicks = impressions.where(f"{IS_CLICK} AND person_id IS NOT NULL").groupBy(*PERSON).count()
     # Repeated events can only add suspects here; the exact count below clears them.
-    suspects = pinned(clicks.where(F.col("count") >= min_clicks))
+    suspects = broadcast_if_small(clicks.where(F.col("count") >= min_clicks))
     robots = (
         distinct_events(join_on(impressions, suspects, PERSON, "left_semi"), *PERSON, "event_type")
         .groupBy(*PERSON)
@@ -26,7 +26,7 @@ def invalid_traffic(events: DataFrame, min_clicks: int = 20) -> DataFrame:
         .where(f"clicks >= {min_clicks} AND 2 * clicks > shown")
         .selectExpr(*PERSON, "person_id AS robot")
     )
-    marked = join_on(impressions, pinned(robots), PERSON, "left")
+    marked = join_on(impressions, broadcast_if_small(robots), PERSON, "left")
     per_robot = (
         distinct_events(marked, *CAMPAIGN, "robot", "event_type", "amount")
         .groupBy(*CAMPAIGN, "robot")

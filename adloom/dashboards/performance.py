@@ -15,6 +15,7 @@ from adloom.functions.text import url_tag
 from adloom.operators.accounts import route_to_tenants
 from adloom.operators.keyed import join_on, union_all
 from adloom.operators.snapshots import current_objects
+from adloom.runtime import broadcast_if_small
 from adloom.schemas import MOMENT
 from adloom.vocabulary import ATTRIBUTION_WINDOWS
 
@@ -34,7 +35,7 @@ def campaign_scorecard(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
     clients = named.groupBy("client_id").agg(F.expr("sum(spend) AS client_spend"))
     description = ["name", "objective", "effective_status"]
     described = join_on(
-        join_on(totals, clients, ["client_id"]),
+        join_on(totals, broadcast_if_small(clients), ["client_id"]),
         current_objects(campaigns, "campaign_id", *description),
         ["account_id", "campaign_id"],
         "left",
@@ -129,9 +130,10 @@ def cost_per_lead(facts: DataFrame, leads: DataFrame, tenants: DataFrame) -> Dat
     is_time = well_formed("created_time", MOMENT)
     day = f"if({is_time}, try_cast(left(created_time, 10) AS DATE), NULL)"
     dated = current_objects(leads, "lead_id", "campaign_id", f"{day} AS date_start")
+    clients = broadcast_if_small(tenants.select("client_id"))
     sides = [
         route_to_tenants(dated, tenants).select(*key, "lead_id"),
-        facts.join(tenants, "client_id", "left_semi").select(*key, "spend"),
+        facts.join(clients, "client_id", "left_semi").select(*key, "spend"),
     ]
     return (
         union_all(sides)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from adloom.functions.events import CAMPAIGN, distinct_events
 from adloom.functions.numbers import sums
 from adloom.operators.keyed import join_on
-from adloom.runtime import pinned, staged
+from adloom.runtime import broadcast_if_small, staged
 
 _AD = (*CAMPAIGN, "ad_id")
 _HASHED_FEATURES = 1 << 15
@@ -61,7 +61,7 @@ def fit_propensity(
 ) -> PropensityModel:
     """Learn the events' boolean ``label`` from their text columns ``context`` and their ids."""
     activity = distinct_events(examples, "person_id").dropna().groupBy("person_id").count()
-    very_active = pinned(activity.where(F.col("count") > priors.person_weight))
+    very_active = broadcast_if_small(activity.where(F.col("count") > priors.person_weight))
     once_each = distinct_events(examples, *_AD, "person_id", *context, label)
     weight = f"coalesce({priors.person_weight} / count, 1)"
     cells = staged(

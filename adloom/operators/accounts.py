@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.runtime import listed, pinned
+from adloom.runtime import broadcast_if_small, listed, pinned
 
 
 class AccountsNotFound(LookupError):
@@ -67,4 +67,4 @@ def resolved_tenants(resolution: DataFrame) -> DataFrame:
 
 def route_to_tenants(rows: DataFrame, tenants: DataFrame) -> DataFrame:
     """Give each row of an account to every client of that account, adding ``client_id``."""
-    return rows.join(tenants.select("account_id", "client_id"), "account_id")
+    return rows.join(broadcast_if_small(tenants.select("account_id", "client_id")), "account_id")

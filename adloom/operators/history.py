@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adloom.operators.keyed import join_on, latest_per_key
 from adloom.operators.snapshots import OBJECT_KEY
+from adloom.runtime import broadcast_if_small
 
 _RUN_KEY = ("account_id", "load_seq")
 
@@ -26,7 +27,7 @@ def _listings(landed: DataFrame, runs: DataFrame, fields: Sequence[str]) -> Data
     listed = landed.where("id IS NOT NULL").select(
         "record_id", "load_seq", *OBJECT_KEY, F.struct(*fields).alias("tracked")
     )
-    return join_on(listed, runs, _RUN_KEY)
+    return join_on(listed, broadcast_if_small(runs), _RUN_KEY)
 
 
 def snapshot_changes(landed: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.operators.keyed import join_on, latest_per_key
+from adloom.runtime import broadcast_if_small
 
 OBJECT_KEY = ("account_id", "id")
 
@@ -21,8 +22,8 @@ def newest_runs(landed: DataFrame) -> DataFrame:
 
 def snapshot_rows(landed: DataFrame, runs: DataFrame) -> DataFrame:
     """The objects that one run per account lists; of a repeated id, the row that landed last."""
-    in_run = join_on(landed.where("id IS NOT NULL"), runs, ["account_id", "load_seq"], "left_semi")
-    return latest_per_key(in_run, OBJECT_KEY, ["record_id"])
+    in_run = join_on(landed, broadcast_if_small(runs), ["account_id", "load_seq"], "left_semi")
+    return latest_per_key(in_run.where("id IS NOT NULL"), OBJECT_KEY, ["record_id"])
 
 
 def current_rows(landed: DataFrame) -> DataFrame:

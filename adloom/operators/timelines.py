@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.operators.keyed import join_on, union_all
-from adloom.runtime import pinned, staged
+from adloom.runtime import broadcast_if_small, pinned, staged
 
 MAX_UNSLICED_ROWS = 10_000
 _MAX_ROWS_PER_SLICE = 5_000_000
@@ -55,8 +55,9 @@ class Timelines:
     def _sliced(self, rows: DataFrame, order: Sequence[str], folds: Folds) -> DataFrame:
         """Number the slices, and open each with a row for all before it, whose order is null."""
         long_rows = self._long.agg(F.sum("count")).first()[0]
+        long_keys = broadcast_if_small(self._long)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        ranges = join_on(rows, self._long, self._key, "left_semi").repartitionByRange(
+        ranges = join_on(rows, long_keys, self._key, "left_semi").repartitionByRange(
             max(2 * cores, long_rows // _MAX_ROWS_PER_SLICE), *self._key, *order
         )
         # The ranges differ from one evaluation to the next, so they are fixed by writing them.
@@ -64,7 +65,7 @@ class Timelines:
         summaries = slices.groupBy(*self._key, "_slice").agg(
             *(fold(name).alias(name) for name, fold in folds.items())
         )
-        short = join_on(rows, self._long, self._key, "left_anti")
+        short = join_on(rows, long_keys, self._key, "left_anti")
         return union_all([short, slices, _running(summaries, self._key, ["_slice"], folds)])
 
 

@@ -9,7 +9,7 @@ from adloom.operators.incremental import LoadPolicy, invalid_rows_due, valid_row
 from adloom.operators.keyed import union_all
 from adloom.plans.facts import FactLoad
 from adloom.plans.journal import FINISHED
-from adloom.runtime import listed, pinned, staging
+from adloom.runtime import broadcast_if_small, listed, pinned, staging
 from adloom.sinks.facts import FactTable
 
 
@@ -57,7 +57,7 @@ def _covered(backlog: DataFrame, runs: DataFrame) -> DataFrame:
     bounds = [day for row in listed(ranges) for day in (row.start_date, row.end_date)]
     in_range = F.expr("client_id = run_client AND date_start BETWEEN start_date AND end_date")
     nearby = backlog.where(F.col("date_start").between(min(bounds), max(bounds)))
-    return nearby.join(ranges, in_range, "left_semi")
+    return nearby.join(broadcast_if_small(ranges), in_range, "left_semi")
 
 
 def _with_totals(runs: DataFrame, incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from adloom.functions.events import EVENT_DAY, IS_CLICK, IS_IMPRESSION, distinct
 from adloom.functions.numbers import DERIVED_MEASURES, rounded_ratio, sums, sums_or_zero
 from adloom.operators.accounts import account_directory
 from adloom.operators.keyed import join_on
+from adloom.runtime import broadcast_if_small
 from adloom.vocabulary import (
     DIMENSION_SLOTS,
     HIERARCHY_IDS,
@@ -99,7 +100,7 @@ def once_per_level(rows: DataFrame, levels: Sequence[str] = tuple(LEVELS)) -> Da
 def in_advertiser_time(events: DataFrame, ad_accounts: DataFrame) -> DataFrame:
     """Move ``ts`` from UTC to each account's own zone; it stays where that zone is unknown."""
     zone = zone_or_utc("time_zone").alias("zone")
-    zones = account_directory(ad_accounts).select("account_id", zone)
+    zones = broadcast_if_small(account_directory(ad_accounts).select("account_id", zone))
     local = F.expr("convert_timezone('UTC', coalesce(zone, 'UTC'), ts)")
     return join_on(events, zones, ["account_id"], "left").withColumn("ts", local).drop("zone")
 

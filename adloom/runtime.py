@@ -11,6 +11,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PINNED_ROWS = 50_000
@@ -92,8 +93,7 @@ def staging(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 def pinned(rows: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
     """Evaluate a control table, such as the client list, once.
 
-    Up to ``max_rows`` it becomes a local relation of known size, which Spark broadcasts in
-    joins. A larger one is staged instead and joined like any other table.
+    Up to ``max_rows`` it is held in memory; a larger one is staged instead.
     """
     head = rows.take(max_rows + 1)
     if len(head) > max_rows:
@@ -102,6 +102,15 @@ def pinned(rows: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
     return rows.sparkSession.createDataFrame(pa.table(columns), rows.schema)
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
+    """The narrow side of a join, evaluated now, so that the large side need not be shuffled.
+
+    It is broadcast if it has at most ``max_rows``, and otherwise joined like any other table.
+    """
+    control = pinned(rows, max_rows)
+    return F.broadcast(control) if control.isLocal() else control
+
+
 def listed(rows: DataFrame, max_rows: int = MAX_LISTED_ROWS) -> list[Row]:
     """Collect names of things, such as clients or partitions; refuse more than ``max_rows``."""
     head = rows.take(max_rows + 1)

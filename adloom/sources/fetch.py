@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.operators.keyed import join_on
-from adloom.runtime import pinned, staged
+from adloom.runtime import broadcast_if_small, staged
 from adloom.schemas import INT, LONG, TEXT, struct
 
 Fetcher = Callable[[DataFrame], DataFrame]
@@ -55,7 +55,7 @@ def saved_responses(attempts: DataFrame) -> Fetcher:
     """
 
     def fetcher(requests: DataFrame) -> DataFrame:
-        subjects = pinned(requests.select(*_SUBJECT).distinct())
+        subjects = broadcast_if_small(requests.select(*_SUBJECT).distinct())
         return join_on(attempts, subjects, _SUBJECT, "left_semi")
 
     return fetcher

@@ -20,7 +20,9 @@ class CurrentSnapshots(StreamJob):
     snapshot has no rows left to show it, and a late older snapshot must not fill it again.
     """
 
-    def __init__(self, warehouse: Warehouse, entity: str = "ads"):
+    source = "ads"
+
+    def __init__(self, warehouse: Warehouse, entity: str = source):
         super().__init__(warehouse)
         self.source = entity
         self.name = f"current_{entity}"

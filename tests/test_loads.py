@@ -11,13 +11,13 @@ from adloom.plans.facts import FactLoad
 from adloom.plans.journal import FINISHED, WRITTEN, Journal
 from adloom.plans.nightly import SyncOptions, sync
 from adloom.plans.views import ViewsNotPublished, publish_metric_views
-from adloom.schemas import texts
+from adloom.schemas import ENTITIES, texts
 from adloom.sinks.facts import FactTable
 from adloom.sinks.warehouse import Warehouse
 from adloom.sources.requests import ListingSpec
 from adloom.sources.tables import read_tenants
 from tests.builders import CLIENTS, TODAY, attempt, body, fact, listed_object, report
-from tests.support import reopened, table, values, write_folder
+from tests.support import assert_same_rows, reopened, table, values, write_folder
 
 POLICY = LoadPolicy(TODAY)
 ENTITIES_ONLY, FACTS_ONLY = SyncOptions(facts=False), SyncOptions(entities=False)
@@ -82,6 +82,14 @@ def test_the_fact_load_quarantines_publishes_and_can_be_repeated(warehouse, tmp_
         ]
 
 
+def test_the_halves_run_apart_store_the_same_as_the_whole_load(spark, warehouse, folders):
+    apart = Warehouse.scratch(spark, "test")
+    for target, options in [(warehouse, None), (apart, FACTS_ONLY), (apart, ENTITIES_ONLY)]:
+        sync(target, folders["odd"], POLICY, options).raise_on_error()
+    for name in (*ENTITIES, "insights", "insights_rejects"):
+        assert_same_rows(*(spark.table(w.qualified(name)).collect() for w in (apart, warehouse)))
+
+
 def test_a_load_ends_with_its_status(warehouse, tmp_path):
     folder = write_folder(tmp_path, **CLIENTS)
     assert sync(warehouse, folder, POLICY, SyncOptions(client_id="lost")).status == "no_clients"

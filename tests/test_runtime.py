@@ -2,7 +2,16 @@ from types import SimpleNamespace
 
 import pytest
 
-from adloom.runtime import listed, path_exists, pinned, run_all, scratch_folder, staging
+from adloom.runtime import (
+    broadcast_if_small,
+    listed,
+    path_exists,
+    pinned,
+    run_all,
+    scratch_folder,
+    staging,
+)
+from tests.support import final_plan
 
 
 def session(master, shared):
@@ -32,6 +41,13 @@ def test_only_a_small_table_is_held_in_memory(spark):
     assert (large.count(), bool(large.inputFiles())) == (6, True)
 
 
+@pytest.mark.parametrize(("rows", "join"), [(5, "BroadcastHashJoin"), (6, "SortMergeJoin")])
+def test_only_a_side_that_is_counted_small_is_broadcast(spark, settings, rows, join):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    side = broadcast_if_small(spark.range(rows), max_rows=5)
+    assert join in final_plan(spark.range(100).join(side, "id"))
+
+
 def test_a_list_is_refused_rather_than_cut_short(spark):
     with pytest.raises(ValueError, match="more than 5"):
         listed(spark.range(6), max_rows=5)

@@ -3,14 +3,18 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from adloom.runtime import run_for_each
 from adloom.sinks.facts import FactTable
+from adloom.sinks.warehouse import Warehouse
+from adloom.sources.tables import read_table
 from adloom.streaming.alerts import BudgetAlerts
 from adloom.streaming.events import HourlyDelivery, LiveAttribution
 from adloom.streaming.objects import CurrentSnapshots, NewLeads
 from adloom.streaming.reports import CampaignTotals, FactUpserts
 from tests.builders import event, listed_object, report
-from tests.support import arrow_table, reopened, values
+from tests.support import arrow_table, assert_same_rows, reopened, values
 
 DAY = "2024-01-05"
 
@@ -117,3 +121,14 @@ def test_an_alert_names_the_crossing_row_and_is_never_withdrawn_or_repeated(spar
     )
     alerts = deliver(job, report(6, DAY, "99", load_seq=4))
     assert values(alerts, "record_id", "known_spend") == [(4, 11)]
+
+
+@pytest.mark.parametrize("job", [CampaignTotals, CurrentSnapshots, HourlyDelivery, LiveAttribution])
+def test_shuffled_batches_give_the_same_table_as_a_single_one(spark, folders, job):
+    rows = read_table(spark, folders["odd"], job.source).withColumn("turn", F.rand(seed=1))
+
+    def replayed(deliveries):
+        return job(Warehouse.scratch(spark, "test")).replay(rows, F.col("turn"), deliveries)
+
+    tables = run_for_each(spark, replayed, [1, 4])
+    assert_same_rows(tables[4].collect(), tables[1].collect())
