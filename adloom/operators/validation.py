@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from adloom.functions.columns import computed_once
 from adloom.functions.parsing import parse_columns, well_formed
 from adloom.schemas import LONG, MOMENT, REPORT, REPORT_SCALARS
 from adloom.vocabulary import DIMENSIONS, FACT_KEY, preset_dimensions
@@ -42,15 +43,12 @@ def malformed_count(typed: StructType) -> Column:
     return F.expr(" + ".join(f"int({well_formed(f.name, f.dataType)} IS FALSE)" for f in checked))
 
 
-def with_bad_fields(landed: DataFrame) -> DataFrame:
-    """Add ``bad_fields``: the names of a report row's bad fields, sorted and joined by commas."""
-    names = ", ".join(f"if({bad}, '{name}', NULL)" for name, bad in _faults(landed).items())
-    return landed.withColumn("bad_fields", F.expr(f"concat_ws(',', {names})"))
-
-
 def rejected_reports(landed: DataFrame) -> DataFrame:
-    """The invalid report rows, with their original text and their ``bad_fields``."""
-    return with_bad_fields(landed.where(_any_fault(landed)))
+    """The invalid report rows as they landed, with their ``bad_fields`` in name order."""
+    names = ", ".join(f"if({bad}, '{name}', NULL)" for name, bad in _faults(landed).items())
+    # A filter that spanned all fields would make Spark's constraint inference blow up.
+    bad_fields = computed_once(F.expr(f"concat_ws(',', {names})"))
+    return landed.withColumn("bad_fields", bad_fields).where("bad_fields != ''")
 
 
 def valid_reports(landed: DataFrame) -> DataFrame:
@@ -59,7 +57,8 @@ def valid_reports(landed: DataFrame) -> DataFrame:
         field.name: F.expr(f"try_cast({field.name} AS {field.dataType.simpleString()})")
         for field in _text_scalars(landed)
     }
-    return parse_columns(landed.where(f"NOT {_any_fault(landed)}").withColumns(casts), REPORT)
+    faultless = " AND ".join(f"NOT {bad}" for bad in _faults(landed).values())
+    return parse_columns(landed.where(faultless).withColumns(casts), REPORT)
 
 
 def _text_scalars(landed: DataFrame) -> list[StructField]:
@@ -74,7 +73,3 @@ def _faults(landed: DataFrame) -> dict[str, str]:
         + ("IS NOT TRUE)" if field.name == "date_start" else "IS FALSE)")
         for field in sorted(_text_scalars(landed), key=lambda field: field.name)
     }
-
-
-def _any_fault(landed: DataFrame) -> str:
-    return f"({' OR '.join(_faults(landed).values())})"
