@@ -1,5 +1,8 @@
 """Loading a long history gradually, a capped number of days per run."""
 
+from collections import defaultdict
+from dataclasses import dataclass
+from datetime import date
 from itertools import count, islice
 
 from pyspark.sql import DataFrame
@@ -9,8 +12,9 @@ from adloom.operators.incremental import LoadPolicy, invalid_rows_due, valid_row
 from adloom.operators.keyed import union_all
 from adloom.plans.facts import FactLoad
 from adloom.plans.journal import FINISHED
-from adloom.runtime import broadcast_if_small, listed, pinned, staging
+from adloom.runtime import listed, pinned, staging
 from adloom.sinks.facts import FactTable
+from adloom.sinks.table import Partition
 
 
 def backfill(
@@ -34,7 +38,8 @@ def backfill(
     facts.quarantine(invalid_rows_due(landed, outstanding))
     # Sorted by day, the backlog lets each run skip all but its own days' part of the files.
     in_order = facts.winners(valid_rows_due(landed, outstanding)).sortWithinPartitions("date_start")
-    with staging(in_order, "backlog") as backlog:
+    with staging(in_order, "backlog") as rows:
+        backlog = _Backlog(rows, facts.days_by_partition(rows))
         for _ in islice(count(), max_runs):
             if runs.isEmpty():
                 break
@@ -42,24 +47,41 @@ def backfill(
     return load.journal.entries().where(F.col("state") == FINISHED)
 
 
-def _advance(load: FactLoad, runs: DataFrame, backlog: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class _Backlog:
+    """The rows that all runs together will load, and their days in each partition."""
+
+    rows: DataFrame
+    days: dict[Partition, list[date]]
+
+    def covered_by(self, runs: DataFrame) -> tuple[DataFrame, list[Partition]]:
+        """The rows within the days of ``runs``, and their partitions."""
+        ranges = {run.client_id: (run.start_date, run.end_date) for run in listed(runs)}
+        clients = defaultdict(list)
+        for client, span in ranges.items():
+            clients[span].append(client)
+        day = F.col("date_start")
+        due = [day.between(*span) & F.col("client_id").isin(ids) for span, ids in clients.items()]
+        starts, ends = zip(*clients, strict=True)
+        nearby = self.rows.where(day.between(min(starts), max(ends)))
+        touched = [
+            (client, period)
+            for (client, period), days in self.days.items()
+            if client in ranges and any(ranges[client][0] <= d <= ranges[client][1] for d in days)
+        ]
+        return nearby.where(F.greatest(*due, F.lit(False))), touched
+
+
+def _advance(load: FactLoad, runs: DataFrame, backlog: _Backlog) -> DataFrame:
     """Do one run per tenant and save its cursor; return the next runs of those still behind."""
-    incoming = _covered(backlog, runs)
-    load.facts.merge(incoming)
+    incoming, touched = backlog.covered_by(runs)
+    load.facts.merge(incoming, touched)
     done = runs.withColumn("cursor_date", F.greatest("cursor_date", "end_date"))
     load.finish(_with_totals(done, incoming, load.facts.read()))
     behind = done.where(F.col("end_date") < load.policy.as_of)
     return pinned(with_days_due(behind.withColumn("run_no", F.col("run_no") + 1), load.policy))
 
 
-def _covered(backlog: DataFrame, runs: DataFrame) -> DataFrame:
-    ranges = runs.selectExpr("client_id AS run_client", "start_date", "end_date")
-    bounds = [day for row in listed(ranges) for day in (row.start_date, row.end_date)]
-    in_range = F.expr("client_id = run_client AND date_start BETWEEN start_date AND end_date")
-    nearby = backlog.where(F.col("date_start").between(min(bounds), max(bounds)))
-    return nearby.join(broadcast_if_small(ranges), in_range, "left_semi")
-
-
 def _with_totals(runs: DataFrame, incoming: DataFrame, stored: DataFrame) -> DataFrame:
     run = ("run_no", "start_date", "end_date", "cursor_date")
     parts = union_all(

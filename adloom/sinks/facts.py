@@ -1,14 +1,16 @@
 """The stored fact table, its optional child tables and its quarantine."""
 
 from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adloom.functions.dates import calendar_period
 from adloom.operators.keyed import join_on, latest_per_key
 from adloom.operators.normalize import SEPARATOR, child_rows
-from adloom.runtime import run_for_each, staged
+from adloom.runtime import listed, run_for_each, staged
 from adloom.schemas import DAY, INPUT_TABLES, INT, LONG, struct, texts
 from adloom.sinks.table import Partition, Table
 from adloom.sinks.warehouse import Warehouse
@@ -76,9 +78,15 @@ class FactTable:
         """The one row per key of ``incoming`` that a merge would prefer."""
         return latest_per_key(incoming, self.key, [c for c in NEWEST_FACT if c in incoming.columns])
 
-    def merge(self, incoming: DataFrame) -> list[Partition]:
+    def days_by_partition(self, incoming: DataFrame) -> dict[Partition, list[date]]:
+        """The partitions that ``incoming`` falls into, each with the days that it has there."""
+        partitions = self._with_period(incoming).groupBy("client_id", self._period)
+        days = listed(partitions.agg(F.collect_set("date_start")))
+        return {(client, period): its_days for client, period, its_days in days}
+
+    def merge(self, incoming: DataFrame, touched: list[Partition] | None = None) -> list[Partition]:
         """Upsert typed report rows that carry a ``client_id``; returns the partitions rewritten."""
-        touched = self._table.merge(self._with_period(incoming), self.key, NEWEST_FACT)
+        touched = self._table.merge(self._with_period(incoming), self.key, NEWEST_FACT, touched)
         run_for_each(
             self.warehouse.spark,
             lambda column: self._children[column].replace(self._entries(column, touched), touched),

@@ -155,6 +155,21 @@ def test_a_stopped_backfill_crosses_empty_stretches_and_equals_one_load(spark, w
     assert values(facts.read()) == values(at_once.facts.read())
 
 
+def test_clients_with_different_cursors_each_backfill_their_own_days(spark, warehouse, tenants):
+    facts = FactTable(warehouse).adopt(table(spark, "insights", [fact("2024-01-20", "9")]))
+    days = ["2023-12-28", "2024-01-12", "2024-01-25"]
+    rows = [report(n, day) for n, day in enumerate(days)]
+    rows += [report(n, day, account_id="2") for n, day in enumerate(days, start=3)]
+    landed = table(spark, "landed_insights", rows)
+    backfill(facts, tenants, landed, LoadPolicy(TODAY, max_days=20), max_runs=1)
+    assert values(facts.read(), "client_id", "record_id") == [
+        ("a", None),
+        ("a", 2),
+        ("b", 3),
+        ("b", 4),
+    ]
+
+
 @pytest.mark.parametrize("max_days", [None, 8])
 def test_a_backfill_refuses_a_cap_that_cannot_work(spark, warehouse, tenants, max_days):
     landed = table(spark, "landed_insights", [])
