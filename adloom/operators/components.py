@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.operators.keyed import join_on, with_group_values
-from adloom.runtime import staged
+from adloom.runtime import Staged
 
 
 def lowest_connected(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -19,10 +19,12 @@ def lowest_connected(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     ``edges`` has the ``scope`` columns, within which node ids hold, and the ids ``high`` and
     ``low`` with ``high > low``. The lowest node of a component gets no row of its own.
     """
-    edges = staged(edges.select(*scope, "high", "low").distinct(), "edges")
-    while not _are_stars(edges, scope):
-        edges = staged(_small_star(_large_star(edges, scope), scope), "edges")
-    return edges
+    current = Staged(edges.select(*scope, "high", "low").distinct(), "edges")
+    while not _are_stars(current.rows, scope):
+        earlier = current
+        current = Staged(_small_star(_large_star(earlier.rows, scope), scope), "edges")
+        earlier.release()
+    return current.rows
 
 
 def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -4,14 +4,15 @@ A query ``adloom.<package>.queries.<name>`` has its statement in ``<package>/sql
 statements read the input tables by name and share the terms defined in ``result_terms.sql``.
 """
 
+import inspect
 from collections.abc import Callable
-from importlib.resources import files
+from pathlib import Path
 
 
 def result_sql(query: Callable) -> str | None:
     """The complete statement for a query; ``None`` for an estimate or model, which has none."""
-    statement = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     if not statement.is_file():
         return None
-    terms = (files("adloom") / "result_terms.sql").read_text()
+    terms = Path(__file__).with_name("result_terms.sql").read_text()
     return f"{terms}SELECT * FROM (\n{statement.read_text()})"

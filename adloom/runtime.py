@@ -1,14 +1,15 @@
 """Helpers for running jobs on a cluster: shared scratch space and bounded collects."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from functools import partial
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache, partial
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,26 +17,14 @@ from pyspark.sql import functions as F
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PINNED_ROWS = 50_000
 MAX_LISTED_ROWS = 1_000_000
+MAX_BROADCAST_KEYS = 2_000_000
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def tune_for_partitioned_tables(spark: SparkSession) -> None:
-    """Set two settings that affect only speed, unless the session has chosen them itself.
-
-    Left alone, Spark lists files with one task per partition folder, and gives a small write
-    to a single task however many folders it must open.
-    """
-    wanted = {_LISTING_TASKS: spark.sparkContext.defaultParallelism, _SMALLEST_TASK: "8k"}
-    for name, value in wanted.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds ``path``, local or remote, and the path in its terms."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -57,49 +46,81 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path inside the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session in a single process may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="adloom-")
-        context.setCheckpointDir(shared)
+        shared = _temporary_folder()
     return f"{shared.rstrip('/')}/adloom_{label}_{uuid.uuid4().hex[:12]}"
 
 
-def staged(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+class Staged:
+    """A copy of some ``rows`` in a new folder inside the shared one.
 
     This cuts the lineage in a way that outlives any executor, and gives the planner true sizes.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+    def __init__(self, rows: DataFrame, label: str):
+        self._folder = scratch_folder(rows.sparkSession, label)
+        # The write refuses a path that exists, so from here on the folder is this object's own.
+        rows.write.parquet(self._folder)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._folder)
+        if scope := _scope.get():
+            scope.callback(self.release)
+
+    def release(self) -> None:
+        """Remove the copy."""
+        files, own_folder = hadoop_path(self.rows.sparkSession, self._folder)
+        files.delete(own_folder, True)
+
+
+def staged(rows: DataFrame, label: str) -> DataFrame:
+    """Stage ``rows`` until the enclosing ``scratch_scope`` ends, or for good if there is none."""
+    return Staged(rows, label).rows
 
 
 @contextmanager
 def staging(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Stage ``rows`` for the actions inside the block, then remove the folder made for them."""
-    path = scratch_folder(rows.sparkSession, label)
-    # The write refuses a path that exists, so from here on the folder is this call's own.
-    written = _written(rows, path)
+    """Stage ``rows`` for the actions inside the block."""
+    copy = Staged(rows, label)
     try:
-        yield written
+        yield copy.rows
     finally:
-        files, own_folder = hadoop_path(rows.sparkSession, path)
-        files.delete(own_folder, True)
+        copy.release()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release everything that is staged inside the block or decorated function when it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def pinned(rows: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
     """Evaluate a control table, such as the client list, once.
 
-    Up to ``max_rows`` it is held in memory; a larger one is staged instead.
+    It is counted on the executors. Up to ``max_rows`` it is then held in the session's JVM,
+    where reading it starts no job; a larger one is staged. No value passes through Python.
     """
-    head = rows.take(max_rows + 1)
-    if len(head) > max_rows:
-        return staged(rows, "control")
-    columns = {name: [row[name] for row in head] for name in rows.columns}
-    return rows.sparkSession.createDataFrame(pa.table(columns), rows.schema)
+    spark, table = rows.sparkSession, rows._jdf
+
+    def frame(java_rows) -> DataFrame:
+        return DataFrame(spark._jsparkSession.createDataFrame(java_rows, table.schema()), spark)
+
+    plan = table.queryExecution().optimizedPlan()
+    if plan.nodeName() == "LocalRelation" and plan.maxRows().get() <= max_rows:
+        return frame(table.collectAsList())
+    evaluated = table.javaRDD().cache()
+    try:
+        if evaluated.count() <= max_rows:
+            return frame(evaluated.collect())
+        return staged(frame(evaluated), "control")
+    finally:
+        evaluated.unpersist(False)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
@@ -111,6 +132,12 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> Data
     return F.broadcast(control) if control.isLocal() else control
 
 
+def staged_side(rows: DataFrame, label: str, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """As ``broadcast_if_small``, for a side of a few numbers a row that is too long to pin."""
+    side = staged(rows, label)
+    return F.broadcast(side) if side.count() <= max_rows else side
+
+
 def listed(rows: DataFrame, max_rows: int = MAX_LISTED_ROWS) -> list[Row]:
     """Collect names of things, such as clients or partitions; refuse more than ``max_rows``."""
     head = rows.take(max_rows + 1)
@@ -122,7 +149,8 @@ def listed(rows: DataFrame, max_rows: int = MAX_LISTED_ROWS) -> list[Row]:
 def run_all(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once, so that one's tail overlaps another's work."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = map(inheritable_thread_target(spark), actions)
+        started = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in started]
 
 
@@ -134,6 +162,6 @@ def run_for_each(
     return dict(zip(items, results, strict=True))
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+@cache
+def _temporary_folder() -> str:
+    return tempfile.mkdtemp(prefix="adloom-")

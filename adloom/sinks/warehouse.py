@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from adloom.functions.dates import GRAINS
 from adloom.functions.parsing import quote
-from adloom.runtime import hadoop_path, path_exists, scratch_folder, tune_for_partitioned_tables
+from adloom.runtime import hadoop_path, path_exists, scratch_folder
 from adloom.sinks.table import Table
 from adloom.vocabulary import require_known
 
@@ -30,7 +30,6 @@ class Warehouse:
         self.grain = grain
         files, folder = hadoop_path(spark, location)
         self.location = files.makeQualified(folder).toString()
-        tune_for_partitioned_tables(spark)
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quote(database)} LOCATION :location",
             args={"location": self.location},
