@@ -33,7 +33,8 @@ class Training:
     dimensions: int = 8
     epochs: int = 3
     min_steps: int = 4000
-    learning_rate: float = 0.2
+    embedding_rate: float = 1.5
+    output_rate: float = 0.01
     max_documents: int = 3000
     max_bytes: int = 16 << 20
     seed: int = 0
@@ -49,7 +50,7 @@ class QualityModel:
 
     @classmethod
     def fit(cls, texts: Sequence[str], labels: Sequence[int], training: Training) -> "QualityModel":
-        """Stochastic gradient descent on the log loss, at a rate that falls linearly to 0."""
+        """Stochastic gradient descent on the log loss, at rates that fall linearly to 0."""
         random = np.random.default_rng(training.seed)
         embeddings = np.zeros((1 << training.hash_bits, training.dimensions), np.float32)
         output = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2))
@@ -63,16 +64,16 @@ class QualityModel:
         typical = np.median([shares @ shares for _, shares in examples])
         passes = max(training.epochs, -(-training.min_steps // len(examples)))
         order = np.concatenate([random.permutation(len(examples)) for _ in range(passes)])
-        for rate, example in zip(np.linspace(training.learning_rate, 0, len(order)), order):
+        for pace, example in zip(np.linspace(1, 0, len(order)), order):
             buckets, shares = examples[example]
             used = embeddings.take(buckets, axis=0)
             hidden = shares @ used
             error = _softmax(hidden @ output + bias)
             error[labels[example]] -= 1
-            step = rate / max(typical, shares @ shares) * (output @ error)
+            step = pace * training.embedding_rate / max(typical, shares @ shares) * (output @ error)
             embeddings[buckets] = used - np.outer(shares, step.astype(np.float32))
-            output -= rate * np.outer(hidden, error) / max(1, hidden @ hidden)
-            bias -= rate * error
+            output -= pace * training.output_rate * np.outer(hidden, error)
+            bias -= pace * training.output_rate * error
         return cls(embeddings, output, bias)
 
     def score(self, text: Column) -> Column:
