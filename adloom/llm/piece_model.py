@@ -118,13 +118,13 @@ class PieceModel:
         return normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
 
     def _decoder(self, unknown: str) -> decoders.Decoder:
-        steps = [decoders.Replace(unknown, self.unknown_surface)]
-        steps += [decoders.Replace(f" {text}", "") for text in self._scores(CONTROL)]
+        steps = [decoders.Replace(f" {text}", "") for text in self._scores(CONTROL)]
+        steps += [decoders.Replace(unknown, self.unknown_surface)]
+        steps += [decoders.ByteFallback(), decoders.Fuse()]
         if self.dummy_prefix or self.squeeze_spaces:
-            steps.append(decoders.Replace(Regex(rf"\A{MARKER}"), ""))
-        return decoders.Sequence(
-            [decoders.ByteFallback(), decoders.Fuse(), *steps, decoders.Replace(MARKER, " ")]
-        )
+            leading = rf"\A{MARKER}" + ("+" if self.squeeze_spaces else "")
+            steps.append(decoders.Replace(Regex(leading), ""))
+        return decoders.Sequence([*steps, decoders.Replace(MARKER, " ")])
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | float | bytes]]:

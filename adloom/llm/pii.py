@@ -217,7 +217,7 @@ _YEAR = "(?:19|20)[0-9]{2}"
 KINDS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
     "email": (r"(?<![\w.%+-])[\w.%+-]+@(?:[\w-]+\.)+[^\W\d_]{2,}", _email),
     "access_key": (rf"(?<![\w-])(?:{_KEY_PREFIXES})[A-Za-z0-9][A-Za-z0-9_-]{{15,}}", _access_key),
-    "secret": (rf"""(?i:{_SECRET_WORDS})["']? ?(?:= ?["']?|: ?["'])(?P<value>[^\s"']{{8,}})""", _secret),
+    "secret": (rf"""(?i:{_SECRET_WORDS})["']? ?(?:= ?["']?|: ?["'])(?P<value>[^\s"']{{7,}}\w)""", _secret),
     "iban": (_ALONE.format("[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"), _iban),
     "card": (
         _ALONE.format("[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"),
