@@ -1,16 +1,18 @@
 """Running Python over a column in Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 16 << 20
 
 BatchFunction = Callable[[pa.Array], pa.Array]
+Built = TypeVar("Built")
 
 
 def text_or_empty(name: str) -> Column:
@@ -36,19 +38,38 @@ def byte_sizes(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).fill_null(0).to_numpy()
 
 
+def in_runs(function: BatchFunction, values: pa.Array, limit: int) -> pa.Array:
+    """``function(values)``, computed on ``bounded_runs`` of their bytes."""
+    runs = list(bounded_runs(byte_sizes(values), limit)) or [slice(0)]
+    return pa.concat_arrays([function(values[run]) for run in runs])
+
+
+def once_per_worker(build: Callable[[], Built]) -> Callable[[], Built]:
+    """``build``, with its result kept from one task of a Python worker to the next.
+
+    A worker holds on to a broadcast variable while its tasks use it, so an empty one is the shelf.
+    """
+    shelf = SparkSession.active().sparkContext.broadcast([])
+
+    def built() -> Built:
+        if not shelf.value:
+            shelf.value.append(build())
+        return shelf.value[0]
+
+    return built
+
+
 def batched(
-    values: Column, result_type: str, prepare: Callable[[], BatchFunction], limit: int = BATCH_BYTES
+    values: Column, result_type: str, function: BatchFunction, limit: int = BATCH_BYTES
 ) -> Column:
-    """Map a column by the function that ``prepare`` makes once in each task.
+    """Map a column by a function of Arrow arrays.
 
     The function sees ``limit`` bytes of values at a time, or one larger value, so a worker's
     memory does not depend on how many rows Spark puts into a batch.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = None
         for batch in batches:
-            function = function or prepare()
             for run in bounded_runs(byte_sizes(batch), limit):
                 yield function(batch[run])
 

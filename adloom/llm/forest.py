@@ -129,7 +129,7 @@ def near_duplicate_vectors(
     nodes = staged(copies.agg(F.min("id").alias("node"), F.count("*").alias("copies")), "vectors")
     forest = Forest.sized_for(nodes.count(), threshold, recall, leaf_size)
 
-    leaves = batched(F.col("vector"), "array<long>", lambda: forest.leaves, _ROUTED_BYTES)
+    leaves = batched(F.col("vector"), "array<long>", forest.leaves, _ROUTED_BYTES)
     with staging(nodes.withColumn("leaves", leaves), "forest") as routed:
         found = staged(_compare_in_leaves(routed, forest, threshold, 2 * leaf_size), "links")
 

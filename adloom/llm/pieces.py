@@ -1,5 +1,7 @@
 """SentencePiece encoding and decoding of columns, run by the ``tokenizers`` library."""
 
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -10,11 +12,18 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from adloom.llm.batches import BatchFunction, batched, text_or_empty
+from adloom.llm.batches import BatchFunction, batched, once_per_worker, text_or_empty
 from adloom.llm.piece_model import MARKER, PieceModel
-from adloom.llm.tokens import Words, encode_words, id_lists, in_small_calls, use_threads
+from adloom.llm.tokens import (
+    WORD_BATCH_BYTES,
+    Remembering,
+    Words,
+    encode_words,
+    id_lists,
+    in_small_calls,
+    use_threads,
+)
 
-_BATCH_BYTES = 8 << 20
 _VERIFIED = "struct<ids array<int>, parity boolean, round_trip boolean>"
 
 
@@ -26,40 +35,23 @@ class PieceCodec:
     """
 
     def __init__(self, model_path: str, threads: int = 2):
-        self._serialised, self._threads = Path(model_path).read_bytes(), threads
-        model = PieceModel.parse(self._serialised)
-        self._definition = model.rebuild().to_str()
-        self._prefix = " " if model.dummy_prefix else ""
-        self._by_word = (
-            model.dummy_prefix
-            and model.byte_fallback
-            and model.splits_at_words()
-            and not model.character_map
+        serialised = Path(model_path).read_bytes()
+        model = PieceModel.parse(serialised)
+        definition, prefix = model.rebuild().to_str(), " " if model.dummy_prefix else ""
+        lossless = model.byte_fallback and not model.character_map
+        by_word = lossless and model.dummy_prefix and model.splits_at_words()
+        self._backend = once_per_worker(
+            lambda: _Backend(serialised, definition, prefix, by_word, threads)
         )
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text; none for a null or empty one."""
-
-        def prepare() -> BatchFunction:
-            tokenizer = self._tokenizer()
-
-            def encode(texts: pa.Array) -> pa.Array:
-                units = self._units(texts.fill_null(""))
-                return units.assemble(self._encode_units(tokenizer, units.distinct))
-
-            return encode
-
-        return batched(text.cast("string"), "array<int>", prepare, _BATCH_BYTES)
+        return self._column(_Backend.encode, text.cast("string"), "array<int>")
 
     def decode(self, ids: Column) -> Column:
         """The text of a list of ids; empty for null. Null and control ids give nothing."""
-
-        def prepare() -> BatchFunction:
-            tokenizer = self._tokenizer()
-            return lambda lists: _decode(tokenizer, lists)
-
         known = F.coalesce(F.array_compact(ids.cast("array<int>")), F.array())
-        return batched(known, "string", prepare, _BATCH_BYTES)
+        return self._column(_Backend.decode, known, "string")
 
     def encode_verified(self, text: Column) -> Column:
         """A struct of a text's ``ids`` and two checks on them.
@@ -68,52 +60,11 @@ class PieceCodec:
         ``round_trip`` says that the ids decode to the text, which they cannot if the model
         normalises or lacks some of it, or if the text holds the marker itself.
         """
+        return self._column(_Backend.verify, text.cast("string"), _VERIFIED)
 
-        def prepare() -> BatchFunction:
-            tokenizer, native = self._tokenizer(), SentencePieceProcessor(model_proto=self._serialised)
-
-            def encode_natively(units: list[str]) -> pa.ListArray:
-                return id_lists(native.encode(units, num_threads=self._threads))
-
-            def verify(texts: pa.Array) -> pa.Array:
-                texts = texts.fill_null("")
-                units = self._units(texts)
-                own = self._encode_units(tokenizer, units.distinct)
-                differing = _differ(own, in_small_calls(encode_natively, units.distinct))
-                ids = units.assemble(own)
-                checks = [~units.hold_any(differing), pc.equal(_decode(tokenizer, ids), texts)]
-                return pa.StructArray.from_arrays([ids, *checks], ["ids", "parity", "round_trip"])
-
-            return verify
-
-        return batched(text.cast("string"), _VERIFIED, prepare, _BATCH_BYTES)
-
-    def _tokenizer(self) -> Tokenizer:
-        use_threads(self._threads)
-        return Tokenizer.from_str(self._definition)
-
-    def _units(self, texts: pa.Array) -> Words:
-        """The parts of texts that are encoded independently: words where that is exact.
-
-        It is for texts spaced singly, because the dummy prefix then gives each word its space.
-        """
-        whole = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
-        if not self._by_word:
-            return Words(whole)
-        irregular = pc.match_substring_regex(texts, f"^ | $|  |{MARKER}")
-        return Words(pc.if_else(irregular, whole, pc.split_pattern(texts, " ")))
-
-    def _encode_units(self, tokenizer: Tokenizer, units: pa.Array) -> pa.ListArray:
-        def encode(texts: list[str]) -> pa.ListArray:
-            prefixed = [text and self._prefix + text for text in texts]
-            encodings = tokenizer.encode_batch_fast(prefixed, add_special_tokens=False)
-            return id_lists([encoding.ids for encoding in encodings])
-
-        bare = pc.match_substring_regex(units, f"^[^ {MARKER}]+$").to_numpy(False) & self._by_word
-        whole = in_small_calls(encode, units.filter(~bare))
-        words = in_small_calls(lambda some: encode_words(encode, some), units.filter(bare))
-        places = np.where(bare, len(whole) + np.cumsum(bare), np.cumsum(~bare)) - 1
-        return pa.concat_arrays([whole, words]).take(places)
+    def _column(self, method: Callable, values: Column, result_type: str) -> Column:
+        backend = self._backend
+        return batched(values, result_type, lambda some: method(backend(), some), WORD_BATCH_BYTES)
 
 
 def encode_documents(docs: DataFrame, codec: PieceCodec, text_column: str = "text") -> DataFrame:
@@ -125,15 +76,67 @@ def encode_documents(docs: DataFrame, codec: PieceCodec, text_column: str = "tex
     return docs.withColumns({name: encoded[name] for name in ("ids", "parity", "round_trip")})
 
 
-def _decode(tokenizer: Tokenizer, lists: pa.ListArray) -> pa.Array:
-    def decode(some: list[np.ndarray]) -> pa.Array:
-        texts = tokenizer.decode_batch([ids.tolist() for ids in some], skip_special_tokens=False)
-        return pa.array(texts, pa.string())
+class _Backend:
+    """A worker's copies of the model in both libraries.
 
-    return in_small_calls(decode, lists)
+    With ``by_word``, a text that is spaced singly is encoded word by word. That is exact, because
+    no piece spans two words and the dummy prefix gives each word its space.
+    """
 
+    def __init__(self, serialised: bytes, definition: str, prefix: str, by_word: bool, threads: int):
+        use_threads(threads)
+        self._tokenizer, self._prefix, self._by_word = Tokenizer.from_str(definition), prefix, by_word
+        self._native = SentencePieceProcessor(model_proto=serialised, num_threads=threads)
+        self._ids = Remembering(self._encode_words)
+        self._checked_ids = Remembering(partial(self._checked, self._encode_words))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        parts = self._cut(texts.fill_null(""))
+        return parts.assemble(self._of_parts(parts.distinct, self._encode_whole, self._ids))
+
+    def verify(self, texts: pa.Array) -> pa.StructArray:
+        texts = texts.fill_null("")
+        parts, of_whole = self._cut(texts), partial(self._checked, self._encode_whole)
+        part_ids, differing = self._of_parts(parts.distinct, of_whole, self._checked_ids).flatten()
+        ids = parts.assemble(part_ids)
+        checks = [~parts.hold_any(differing.to_numpy(False)), pc.equal(self.decode(ids), texts)]
+        return pa.StructArray.from_arrays([ids, *checks], ["ids", "parity", "round_trip"])
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        def texts(some: list[np.ndarray]) -> pa.Array:
+            ids = [own.tolist() for own in some]
+            return pa.array(self._tokenizer.decode_batch(ids, skip_special_tokens=False), pa.string())
+
+        return in_small_calls(texts, lists)
+
+    def _cut(self, texts: pa.Array) -> Words:
+        whole = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
+        if not self._by_word:
+            return Words(whole)
+        irregular = pc.match_substring_regex(texts, f"^ | $|  |{MARKER}")
+        return Words(pc.if_else(irregular, whole, pc.split_pattern(texts, " ")))
 
-def _differ(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
-    if left.equals(right):
-        return np.zeros(len(left), bool)
-    return np.array([not a.equals(b) for a, b in zip(left, right)])
+    def _of_parts(self, parts: pa.Array, of_whole: BatchFunction, of_words: BatchFunction) -> pa.Array:
+        bare = pc.match_substring_regex(parts, f"^[^ {MARKER}]+$").to_numpy(False) & self._by_word
+        whole = of_whole(parts.filter(~bare))
+        places = np.where(bare, len(whole) + np.cumsum(bare), np.cumsum(~bare)) - 1
+        return pa.concat_arrays([whole, of_words(parts.filter(bare))]).take(places)
+
+    def _checked(self, encode: BatchFunction, parts: pa.Array) -> pa.StructArray:
+        own = encode(parts)
+        native = in_small_calls(lambda some: id_lists(self._native.encode(some)), parts)
+        differing = np.zeros(len(parts), bool)
+        if not own.equals(native):
+            differing = np.array([not a.equals(b) for a, b in zip(own, native)])
+        return pa.StructArray.from_arrays([own, differing], ["ids", "differing"])
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        return in_small_calls(self._encode, texts)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        return in_small_calls(partial(encode_words, self._encode), words)
+
+    def _encode(self, texts: list[str]) -> pa.ListArray:
+        prefixed = [text and self._prefix + text for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(prefixed, add_special_tokens=False)
+        return id_lists([encoding.ids for encoding in encodings])

@@ -77,7 +77,7 @@ def pseudonymise(
         return pa.array(changes, pa.struct({"text": pa.string(), "spans": pa.list_(span)}))
 
     text = F.col(text_column).cast("string")
-    change = batched(text, _RESULT, lambda: rewrite)
+    change = batched(text, _RESULT, rewrite)
     spans = {spans_column: F.coalesce(change["spans"], F.array())} if spans_column else {}
     return docs.withColumns({text_column: F.coalesce(change["text"], text), **spans})
 

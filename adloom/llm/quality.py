@@ -93,7 +93,7 @@ class QualityModel:
             logits = np.array([margin(text or "") for text in texts.to_pylist()]) + offset
             return pa.array((1 + np.tanh(logits / 2)) / 2)
 
-        return batched(text.cast("string"), "double", lambda: scores)
+        return batched(text.cast("string"), "double", scores)
 
 
 def train_classifier(

@@ -38,7 +38,7 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
         packed = b"".join(_fingerprint(text or b"", shingle_words) for text in texts.to_pylist())
         return pa.array(np.frombuffer(packed, "<i8"))
 
-    return batched(text.cast("binary"), "long", lambda: fingerprints)
+    return batched(text.cast("binary"), "long", fingerprints)
 
 
 def near_duplicate_classes(

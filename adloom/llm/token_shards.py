@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adloom.llm.batches import BATCH_BYTES, bounded_runs, byte_sizes, text_or_empty
+from adloom.llm.batches import BATCH_BYTES, bounded_runs, byte_sizes, once_per_worker, text_or_empty
 from adloom.llm.tokens import TextEncoder
 from adloom.llm.wavelet import WaveletMatrix, write_matrix
 from adloom.runtime import hadoop_path, path_exists, staging
@@ -46,13 +46,14 @@ def write_token_shards(
         raise FileExistsError(folder)
     shards = TokenShards(spark, folder)
     home, definition = shards.shard_folder, Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder = once_per_worker(lambda: TextEncoder(definition))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, offset = TextEncoder(definition), TaskContext.get().partitionId(), 0
+        task, offset = TaskContext.get().partitionId(), 0
         for batch in batches:
             for run in bounded_runs(byte_sizes(batch["text"]), shard_bytes):
                 name = f"{task:06d}-{offset:012d}-{uuid.uuid4().hex[:8]}.wm"
-                doc_ids, encoded = batch["id"][run], encoder.encode(batch["text"][run])
+                doc_ids, encoded = batch["id"][run], encoder().encode(batch["text"][run])
                 tokens = _write_shard(f"{home}/{name}", doc_ids, encoded, end_id)
                 yield pa.record_batch(
                     [pa.array([task], pa.int32()), [offset], [name], [len(doc_ids)], [tokens]],

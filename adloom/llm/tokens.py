@@ -11,8 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from adloom.llm.batches import BatchFunction, batched, bounded_runs, byte_sizes
+from adloom.llm.batches import BatchFunction, batched, in_runs, once_per_worker
 
+# Cut into words and encoded, a text takes about ten times its size.
+WORD_BATCH_BYTES = 4 << 20
+_REMEMBERED_BYTES = 64 << 20
 # The library needs about a hundred bytes for each byte that it is encoding.
 _CALL_BYTES = 1 << 18
 _WORDS_PER_LINE = 128
@@ -43,8 +46,30 @@ def id_lists(lists: Sequence[Sequence[int]]) -> pa.ListArray:
 
 def in_small_calls(function: Callable[[list], pa.Array], values: pa.Array) -> pa.Array:
     """Apply a function of Python lists to ``values``, a small part at a time."""
-    runs = list(bounded_runs(byte_sizes(values), _CALL_BYTES)) or [slice(0)]
-    return pa.concat_arrays([function(values[run].to_numpy(False).tolist()) for run in runs])
+    return in_runs(lambda some: function(some.to_numpy(False).tolist()), values, _CALL_BYTES)
+
+
+class Remembering:
+    """A function of distinct words that keeps its first results, up to a fixed size.
+
+    The words met first are mostly the common ones, so nothing is ever evicted.
+    """
+
+    def __init__(self, function: BatchFunction):
+        self._function = function
+        self._words: list[pa.Array] = []
+        self._results: list[pa.Array] = []
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        met_at = pc.index_in(pa.chunked_array(self._words, words.type), value_set=words)
+        known = met_at.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        results = self._function(words.take(new))
+        recalled = pa.chunked_array(self._results, results.type).filter(met_at.is_valid())
+        if len(new) and sum(part.nbytes for part in self._words + self._results) < _REMEMBERED_BYTES:
+            self._words.append(words.take(new))
+            self._results.append(results)
+        return pa.concat_arrays([*recalled.chunks, results]).take(np.append(known, new).argsort())
 
 
 class Words:
@@ -93,7 +118,7 @@ def encode_words(encode: Callable[[list[str]], pa.ListArray], words: list[str])
 class TextEncoder:
     """Encodes whole texts without special tokens, truncation or padding.
 
-    If the tokenizer splits at white space and drops it, a batch is encoded by its distinct words.
+    If the tokenizer splits at white space and drops it, only words not met before are encoded.
     """
 
     def __init__(self, definition: str):
@@ -102,6 +127,9 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._encode_words = Remembering(
+            lambda words: in_small_calls(lambda some: encode_words(self._encode, some), words)
+        )
         self._by_word = all(token.split() == [token] for token in added) and (
             self._encode([_PROBE]).flatten() == self._encode(_PROBE.split()).flatten()
         )
@@ -111,9 +139,11 @@ class TextEncoder:
         texts = texts.fill_null("")
         if not self._by_word:
             return in_small_calls(self._encode, texts)
+        return in_runs(self._encode_by_word, texts, WORD_BATCH_BYTES)
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         words = Words(pc.ascii_split_whitespace(texts))
-        ids = in_small_calls(lambda some: encode_words(self._encode, some), words.distinct)
-        return words.assemble(ids)
+        return words.assemble(self._encode_words(words.distinct))
 
     def _encode(self, texts: list[str]) -> pa.ListArray:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -123,9 +153,9 @@ class TextEncoder:
 def token_count(text: Column, tokenizer_path: str) -> Column:
     """The tokens in a whole text; 0 for null. The file is read here and travels with the tasks."""
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder = once_per_worker(lambda: TextEncoder(definition))
 
-    def prepare() -> BatchFunction:
-        encoder = TextEncoder(definition)
-        return lambda texts: pc.list_value_length(encoder.encode(texts)).cast(pa.int64())
+    def count(texts: pa.Array) -> pa.Array:
+        return pc.list_value_length(encoder().encode(texts)).cast(pa.int64())
 
-    return batched(text.cast("string"), "long", prepare)
+    return batched(text.cast("string"), "long", count, WORD_BATCH_BYTES)
