@@ -6,10 +6,14 @@ becomes null and never fails the job. The functions return SQL expressions, so t
 wide, nested record takes a single ``selectExpr``.
 """
 
+import hashlib
+import re
+from collections.abc import Collection, Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from adloom.schemas import DAY, DECIMAL, LONG, MOMENT, as_text
+from adloom.schemas import DAY, DECIMAL, LONG, MOMENT, TEXT, as_text
 
 _CALENDAR_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR = "(?:[01][0-9]|2[0-3])"
@@ -26,6 +30,28 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def plain_name(name: str, taken: Collection[str] = (), longest: int = 120) -> str:
+    """``name`` if it is a free lower-case identifier, else a likeness that a hash keeps distinct."""
+    if re.fullmatch("[a-z0-9][a-z0-9_]*", name) and len(name) <= longest and name not in taken:
+        return name
+    likeness = re.sub("[^a-z0-9_]", "_", name.lower())[: longest - 13]
+    return f"{likeness}_{hashlib.sha256(name.encode()).hexdigest()[:12]}"
+
+
+def text_literal(text: str) -> str:
+    """Any text as a SQL constant."""
+    return f"'{text}'" if re.fullmatch(r"[\w /.:+-]*", text) else f"string(X'{text.encode().hex()}')"
+
+
+def is_among(value: str, texts: Iterable[str], kind: DataType = TEXT) -> str:
+    """Whether ``value`` is one of the constants of type ``kind`` that ``texts`` spell."""
+    constants = map(text_literal, sorted(texts))
+    if kind != TEXT:
+        constants = (f"CAST({constant} AS {kind.simpleString()})" for constant in constants)
+    listing = ", ".join(constants)
+    return f"{value} IN ({listing})" if listing else "false"
+
+
 def well_formed(text: str, kind: DataType) -> str:
     """Whether the whole of ``text`` is a value of the scalar type ``kind``; null for null."""
     has_form = rf"{text} RLIKE r'\A{_FORMS[kind]}\z'"

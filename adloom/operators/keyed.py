@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.parsing import quote
+from adloom.runtime import staged_side
 
 
 def latest_per_key(
@@ -43,6 +44,11 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "i
     return joined.drop(*aliases.values())
 
 
+def matching_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows whose key is in ``batch``; a small batch does not shuffle them."""
+    return join_on(stored, staged_side(batch.select(*key).distinct(), "keys"), key, "left_semi")
+
+
 def with_group_values(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """Put aggregates of each group on its rows, without gathering the group in one task."""
     return join_on(rows, rows.groupBy(*key).agg(*aggregates), key)

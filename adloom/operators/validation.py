@@ -15,6 +15,8 @@ from adloom.functions.parsing import parse_columns, well_formed
 from adloom.schemas import LONG, MOMENT, REPORT, REPORT_SCALARS
 from adloom.vocabulary import DIMENSIONS, FACT_KEY, preset_dimensions
 
+IS_REJECTED = "bad_fields != ''"
+
 # The API serves these only as breakdowns and refuses them in a field list.
 _BREAKDOWN_ONLY = {"placement", *DIMENSIONS}
 
@@ -43,22 +45,34 @@ def malformed_count(typed: StructType) -> Column:
     return F.expr(" + ".join(f"int({well_formed(f.name, f.dataType)} IS FALSE)" for f in checked))
 
 
-def rejected_reports(landed: DataFrame) -> DataFrame:
-    """The invalid report rows as they landed, with their ``bad_fields`` in name order."""
+def judged_reports(landed: DataFrame) -> DataFrame:
+    """The report rows as they landed, with their ``bad_fields`` in name order; empty if valid."""
     names = ", ".join(f"if({bad}, '{name}', NULL)" for name, bad in _faults(landed).items())
     # A filter that spanned all fields would make Spark's constraint inference blow up.
-    bad_fields = computed_once(F.expr(f"concat_ws(',', {names})"))
-    return landed.withColumn("bad_fields", bad_fields).where("bad_fields != ''")
+    return landed.withColumn("bad_fields", computed_once(F.expr(f"concat_ws(',', {names})")))
+
+
+def rejected_reports(landed: DataFrame) -> DataFrame:
+    """The invalid ones of the ``judged_reports``."""
+    return judged_reports(landed).where(IS_REJECTED)
+
+
+def accepted_reports(judged: DataFrame) -> DataFrame:
+    """The valid ones of some ``judged_reports``, typed."""
+    return _typed(judged.where(f"NOT {IS_REJECTED}").drop("bad_fields"))
 
 
 def valid_reports(landed: DataFrame) -> DataFrame:
     """The valid report rows, typed. Columns that are not report fields pass through."""
+    return _typed(landed.where(" AND ".join(f"NOT {bad}" for bad in _faults(landed).values())))
+
+
+def _typed(valid: DataFrame) -> DataFrame:
     casts = {
         field.name: F.expr(f"try_cast({field.name} AS {field.dataType.simpleString()})")
-        for field in _text_scalars(landed)
+        for field in _text_scalars(valid)
     }
-    faultless = " AND ".join(f"NOT {bad}" for bad in _faults(landed).values())
-    return parse_columns(landed.where(faultless).withColumns(casts), REPORT)
+    return parse_columns(valid.withColumns(casts), REPORT)
 
 
 def _text_scalars(landed: DataFrame) -> list[StructField]:

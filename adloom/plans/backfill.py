@@ -1,22 +1,20 @@
 """Loading a long history gradually, a capped number of days per run."""
 
-from collections import defaultdict
-from dataclasses import dataclass
-from datetime import date
 from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.operators.incremental import LoadPolicy, invalid_rows_due, valid_rows_due, with_days_due
+from adloom.operators.incremental import LoadPolicy, rows_due, with_days_due
 from adloom.operators.keyed import union_all
+from adloom.operators.validation import IS_REJECTED, accepted_reports
 from adloom.plans.facts import FactLoad
 from adloom.plans.journal import FINISHED
-from adloom.runtime import listed, pinned, staging
+from adloom.runtime import broadcast_if_small, listed, pinned, scratch_scope, staged, staging
 from adloom.sinks.facts import FactTable
-from adloom.sinks.table import Partition
 
 
+@scratch_scope()
 def backfill(
     facts: FactTable,
     tenants: DataFrame,
@@ -28,73 +26,55 @@ def backfill(
 
     All tenants advance together, each from its saved cursor, so a stopped backfill goes on
     where it was. The landed rows are validated once for all runs. Returns the journal's finished
-    runs, with the keys that each loaded and the rows and spend stored after it.
+    runs, with the keys that each loaded and the rows and spend stored after it. These totals are
+    kept per partition, and a run counts again only the partitions that it rewrote.
     """
     if policy.max_days is None:
         raise ValueError("a backfill needs a cap: set max_days")
     load = FactLoad(facts, policy)
     runs = load.begin(tenants).drop("state")
-    outstanding = runs.withColumn("end_date", F.lit(policy.as_of))
-    facts.quarantine(invalid_rows_due(landed, outstanding))
-    # Sorted by day, the backlog lets each run skip all but its own days' part of the files.
-    in_order = facts.winners(valid_rows_due(landed, outstanding)).sortWithinPartitions("date_start")
-    with staging(in_order, "backlog") as rows:
-        backlog = _Backlog(rows, facts.days_by_partition(rows))
-        for _ in islice(count(), max_runs):
-            if runs.isEmpty():
-                break
-            runs = _advance(load, runs, backlog)
-    return load.journal.entries().where(F.col("state") == FINISHED)
-
+    with staging(rows_due(landed, runs.withColumn("end_date", F.lit(policy.as_of))), "due") as due:
+        facts.quarantine(due.where(IS_REJECTED))
+        # Sorted by day, the backlog lets each run skip all but its own days' part of the files.
+        in_order = facts.winners(accepted_reports(due)).sortWithinPartitions("date_start")
+        backlog = staged(in_order, "backlog")
 
-@dataclass(frozen=True)
-class _Backlog:
-    """The rows that all runs together will load, and their days in each partition."""
+    totals = pinned(_partition_totals(facts))
+    for _ in islice(count(), max_runs):
+        if runs.isEmpty():
+            break
+        incoming = _covered_by(runs, backlog)
+        touched = facts.merge(incoming)
+        if not touched.isEmpty():
+            unchanged = totals.join(broadcast_if_small(touched), facts.partition_by, "left_anti")
+            totals = pinned(unchanged.unionByName(_partition_totals(facts, touched)))
+        done = runs.withColumn("cursor_date", F.greatest("cursor_date", "end_date"))
+        load.finish(_with_totals(done, incoming, totals))
+        behind = done.where(F.col("end_date") < policy.as_of)
+        runs = pinned(with_days_due(behind.withColumn("run_no", F.col("run_no") + 1), policy))
+    return load.journal.entries().where(F.col("state") == FINISHED)
 
-    rows: DataFrame
-    days: dict[Partition, list[date]]
 
-    def covered_by(self, runs: DataFrame) -> tuple[DataFrame, list[Partition]]:
-        """The rows within the days of ``runs``, and their partitions."""
-        ranges = {run.client_id: (run.start_date, run.end_date) for run in listed(runs)}
-        clients = defaultdict(list)
-        for client, span in ranges.items():
-            clients[span].append(client)
-        day = F.col("date_start")
-        due = [day.between(*span) & F.col("client_id").isin(ids) for span, ids in clients.items()]
-        starts, ends = zip(*clients, strict=True)
-        nearby = self.rows.where(day.between(min(starts), max(ends)))
-        touched = [
-            (client, period)
-            for (client, period), days in self.days.items()
-            if client in ranges and any(ranges[client][0] <= d <= ranges[client][1] for d in days)
-        ]
-        return nearby.where(F.greatest(*due, F.lit(False))), touched
+def _covered_by(runs: DataFrame, backlog: DataFrame) -> DataFrame:
+    ranges = runs.select("client_id", "start_date", "end_date")
+    starts, ends = zip(*listed(ranges.selectExpr("least(start_date, end_date)", "end_date")))
+    nearby = backlog.where(F.col("date_start").between(min(starts), max(ends)))
+    ranged = nearby.join(broadcast_if_small(ranges), "client_id")
+    return ranged.where("date_start BETWEEN start_date AND end_date").select(*backlog.columns)
 
 
-def _advance(load: FactLoad, runs: DataFrame, backlog: _Backlog) -> DataFrame:
-    """Do one run per tenant and save its cursor; return the next runs of those still behind."""
-    incoming, touched = backlog.covered_by(runs)
-    load.facts.merge(incoming, touched)
-    done = runs.withColumn("cursor_date", F.greatest("cursor_date", "end_date"))
-    load.finish(_with_totals(done, incoming, load.facts.read()))
-    behind = done.where(F.col("end_date") < load.policy.as_of)
-    return pinned(with_days_due(behind.withColumn("run_no", F.col("run_no") + 1), load.policy))
+def _partition_totals(facts: FactTable, partitions: DataFrame | None = None) -> DataFrame:
+    stored = facts.read(partitions).groupBy(*facts.partition_by)
+    return stored.agg(F.expr("count(*) AS stored"), F.expr("sum(spend) AS spend"))
 
 
-def _with_totals(runs: DataFrame, incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    run = ("run_no", "start_date", "end_date", "cursor_date")
-    parts = union_all(
-        [
-            runs.select("client_id", *run),
-            incoming.selectExpr("client_id", "true AS loaded"),
-            stored.selectExpr("client_id", "true AS stored", "spend"),
-        ]
-    )
-    totals = parts.groupBy("client_id").agg(
+def _with_totals(runs: DataFrame, incoming: DataFrame, totals: DataFrame) -> DataFrame:
+    run = ("run_no", "start_date", "end_date", "cursor_date", "seen_record_id")
+    loaded = incoming.selectExpr("client_id", "true AS loaded")
+    clients = union_all([runs.select("client_id", *run), loaded, totals]).groupBy("client_id")
+    return clients.agg(
         *(F.expr(f"max({name}) AS {name}") for name in run),
         F.expr("count(loaded) AS keys_loaded"),
-        F.expr("count(stored) AS rows_after"),
+        F.expr("coalesce(sum(stored), 0) AS rows_after"),
         F.expr("coalesce(sum(spend), 0) AS spend_after"),
-    )
-    return totals.where("run_no IS NOT NULL")
+    ).where("run_no IS NOT NULL")

@@ -43,15 +43,19 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(located) or ()]
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path inside the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
     Only a session in a single process may leave the setting out; it gets a temporary folder.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_process(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = _temporary_folder()
     return f"{shared.rstrip('/')}/adloom_{label}_{uuid.uuid4().hex[:12]}"
@@ -106,21 +110,7 @@ def pinned(rows: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
     It is counted on the executors. Up to ``max_rows`` it is then held in the session's JVM,
     where reading it starts no job; a larger one is staged. No value passes through Python.
     """
-    spark, table = rows.sparkSession, rows._jdf
-
-    def frame(java_rows) -> DataFrame:
-        return DataFrame(spark._jsparkSession.createDataFrame(java_rows, table.schema()), spark)
-
-    plan = table.queryExecution().optimizedPlan()
-    if plan.nodeName() == "LocalRelation" and plan.maxRows().get() <= max_rows:
-        return frame(table.collectAsList())
-    evaluated = table.javaRDD().cache()
-    try:
-        if evaluated.count() <= max_rows:
-            return frame(evaluated.collect())
-        return staged(frame(evaluated), "control")
-    finally:
-        evaluated.unpersist(False)
+    return _pin(rows, max_rows)[0]
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
@@ -128,8 +118,8 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> Data
 
     It is broadcast if it has at most ``max_rows``, and otherwise joined like any other table.
     """
-    control = pinned(rows, max_rows)
-    return F.broadcast(control) if control.isLocal() else control
+    control, small = _pin(rows, max_rows)
+    return F.broadcast(control) if small else control
 
 
 def staged_side(rows: DataFrame, label: str, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
@@ -162,6 +152,28 @@ def run_for_each(
     return dict(zip(items, results, strict=True))
 
 
+def _pin(rows: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
+    """The rows evaluated once, and whether they are few enough to be held."""
+    # Java's rows keep dates in the Julian calendar, which lacks some days, so they go as numbers.
+    spark, dates = rows.sparkSession, [name for name, kind in rows.dtypes if kind == "date"]
+    table = rows.withColumns({name: F.unix_date(name) for name in dates})._jdf
+
+    def restored(java_rows) -> DataFrame:
+        frame = DataFrame(spark._jsparkSession.createDataFrame(java_rows, table.schema()), spark)
+        return frame.withColumns({name: F.date_from_unix_date(name) for name in dates})
+
+    plan = table.queryExecution().optimizedPlan()
+    if plan.nodeName() == "LocalRelation" and plan.maxRows().get() <= max_rows:
+        return restored(table.collectAsList()), True
+    evaluated = table.javaRDD().cache()
+    try:
+        if evaluated.count() <= max_rows:
+            return restored(evaluated.collect()), True
+        return staged(restored(evaluated), "control"), False
+    finally:
+        evaluated.unpersist(False)
+
+
 @cache
 def _temporary_folder() -> str:
     return tempfile.mkdtemp(prefix="adloom-")

@@ -2,27 +2,35 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
     TimestampNTZType,
+    VariantType,
 )
 
 from adloom.vocabulary import ACTION_BREAKDOWNS, ACTION_LISTS, ATTRIBUTION_WINDOWS, HIERARCHY_IDS
 
 TEXT = StringType()
+FLAG = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 DECIMAL = DecimalType(18, 6)
 TOTAL = DecimalType(28, 6)
+WIDE_TOTAL = DecimalType(31, 6)
 DAY = DateType()
 # Moments are UTC wall-clock values, so that no result depends on the session's time zone.
 MOMENT = TimestampNTZType()
+# Holds a field that nobody declared: text, an object or a list, as each record has it.
+ANY_SHAPE = VariantType()
+OPEN_OBJECT = MapType(TEXT, ANY_SHAPE)
 
 
 def struct(*parts: StructType, **fields: DataType) -> StructType:
@@ -173,6 +181,12 @@ INPUT_TABLES = {
         page_no=INT,
         body=TEXT,
     ),
+    "landing_rejects": struct(LANDING_STAMP, texts("table_name", "bad_fields", "text")),
+    "api_responses": struct(
+        struct(record_id=LONG, request_id=LONG, account_id=TEXT, load_seq=LONG),
+        texts("edge", "object_id", "report_level"),
+        struct(since_date=DAY, until_date=DAY, page_no=INT, body=TEXT),
+    ),
     "ad_events": struct(
         struct(event_id=LONG, ts=MOMENT, received_at=MOMENT, account_id=TEXT),
         _IDS,

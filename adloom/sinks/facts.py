@@ -1,7 +1,6 @@
 """The stored fact table, its optional child tables and its quarantine."""
 
-from collections.abc import Collection, Sequence
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +9,10 @@ from pyspark.sql.types import StructType
 from adloom.functions.dates import calendar_period
 from adloom.operators.keyed import join_on, latest_per_key
 from adloom.operators.normalize import SEPARATOR, child_rows
-from adloom.runtime import listed, run_for_each, staged
-from adloom.schemas import DAY, INPUT_TABLES, INT, LONG, struct, texts
-from adloom.sinks.table import Partition, Table
+from adloom.operators.validation import IS_REJECTED, accepted_reports
+from adloom.runtime import run_all, run_for_each, staged
+from adloom.schemas import ANY_SHAPE, DAY, INPUT_TABLES, INT, LONG, struct, texts
+from adloom.sinks.table import Table
 from adloom.sinks.warehouse import Warehouse
 from adloom.vocabulary import FACT_KEY
 
@@ -22,17 +22,26 @@ FACT_TABLE = "insights"
 # rows have no record_id and so give way to a landed row of the same run.
 NEWEST_FACT = ("load_seq", "record_id", "record_pos")
 
+_RUNS_PER_PARTITION = 32
+
 
 def quarantine(warehouse: Warehouse, name: str, rejects: DataFrame) -> None:
-    """Add landed rows to the table ``name``, once each however often they land or are loaded."""
+    """Add landed rows to the table ``name``, once each however often they land or are loaded.
+
+    They are filed by run, so only the rejects of nearby runs are searched for repeats.
+    """
     key = [column for column in ("client_id", *NEWEST_FACT) if column in rejects.columns]
-    warehouse.table(name, rejects.schema).append_new(rejects.distinct(), key)
+    filed = rejects.withColumn("run_group", F.expr(f"load_seq DIV {_RUNS_PER_PARTITION}"))
+    table = warehouse.table(name, filed.schema, ["run_group"], widen=True)
+    table.append_new(filed.dropDuplicates([*key, "run_group"]), key)
 
 
 class FactTable:
     """Report rows, one per client, fact key and ``dimensions``, partitioned by client and period.
 
     For each of ``child_lists`` a flat table of its entries is kept in step with the facts.
+    ``further_fields`` are report fields beyond the declared ones. Each adds a column that holds
+    text, objects or lists as they come, and that stays when later loads don't name it.
     """
 
     def __init__(
@@ -41,20 +50,25 @@ class FactTable:
         name: str = FACT_TABLE,
         dimensions: Sequence[str] = (),
         child_lists: Sequence[str] = (),
+        further_fields: Sequence[str] = (),
     ):
         self.warehouse = warehouse
         self.name = name
         self.key = ["client_id", *FACT_KEY, *dimensions]
         self._period = f"report_{warehouse.grain}"
+        self.partition_by = ["client_id", self._period]
         own = struct(record_id=LONG, record_pos=INT, **{self._period: DAY})
-        schema = struct(INPUT_TABLES["insights"], texts(*dimensions), own)
-        self._table = self._open(name, schema)
+        declared = struct(INPUT_TABLES["insights"], texts(*dimensions), own)
+        self._table = self._open(name, declared)
+        if further_fields:
+            further = dict.fromkeys(further_fields, ANY_SHAPE)
+            self._table = self._open(name, struct(declared, **further), widen=True)
         self._children = {
             column: self._open(name + SEPARATOR + column, self._entries(column).schema)
             for column in child_lists
         }
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: DataFrame | None = None) -> DataFrame:
         """The stored facts, or only those of the given partitions."""
         return self._table.read(partitions)
 
@@ -78,19 +92,25 @@ class FactTable:
         """The one row per key of ``incoming`` that a merge would prefer."""
         return latest_per_key(incoming, self.key, [c for c in NEWEST_FACT if c in incoming.columns])
 
-    def days_by_partition(self, incoming: DataFrame) -> dict[Partition, list[date]]:
-        """The partitions that ``incoming`` falls into, each with the days that it has there."""
-        partitions = self._with_period(incoming).groupBy("client_id", self._period)
-        days = listed(partitions.agg(F.collect_set("date_start")))
-        return {(client, period): its_days for client, period, its_days in days}
+    def merge(self, incoming: DataFrame) -> DataFrame:
+        """Upsert typed report rows that carry a ``client_id``. They are read several times.
 
-    def merge(self, incoming: DataFrame, touched: list[Partition] | None = None) -> list[Partition]:
-        """Upsert typed report rows that carry a ``client_id``; returns the partitions rewritten."""
-        touched = self._table.merge(self._with_period(incoming), self.key, NEWEST_FACT, touched)
+        Returns the partitions rewritten, each with the ``first`` and ``last`` day that came in.
+        """
+        touched = self._table.merge(self._with_period(incoming), self.key, NEWEST_FACT)
         run_for_each(
             self.warehouse.spark,
             lambda column: self._children[column].replace(self._entries(column, touched), touched),
-            self._children if touched else (),
+            self._children,
+        )
+        return touched
+
+    def load(self, judged: DataFrame) -> DataFrame:
+        """``merge`` the accepted ones of staged ``judged_reports``, and ``quarantine`` the rest."""
+        touched, _ = run_all(
+            self.warehouse.spark,
+            lambda: self.merge(accepted_reports(judged)),
+            lambda: self.quarantine(judged.where(IS_REJECTED)),
         )
         return touched
 
@@ -121,14 +141,18 @@ class FactTable:
         return join_on(before, side("new", self.read(self.merge(incoming))), self.key)
 
     def quarantine(self, rejects: DataFrame) -> None:
-        """Keep rejected rows, with their text and reasons, in ``<name>_rejects``."""
-        quarantine(self.warehouse, f"{self.name}_rejects", rejects)
+        """Keep rejected rows, with their text and reasons, in ``<name>_rejects``.
+
+        Records of pages have their ids as text, and go to ``<name>_record_rejects``.
+        """
+        kind = "record_rejects" if "record_pos" in rejects.columns else "rejects"
+        quarantine(self.warehouse, f"{self.name}_{kind}", rejects)
 
-    def _open(self, name: str, schema: StructType) -> Table:
-        return self.warehouse.table(name, schema, ["client_id", self._period], ["date_start"])
+    def _open(self, name: str, schema: StructType, widen: bool = False) -> Table:
+        return self.warehouse.table(name, schema, self.partition_by, ["date_start"], widen)
 
     def _with_period(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._period, calendar_period("date_start", self.warehouse.grain))
 
-    def _entries(self, column: str, partitions: Collection[Partition] | None = None) -> DataFrame:
+    def _entries(self, column: str, partitions: DataFrame | None = None) -> DataFrame:
         return child_rows(self.read(partitions), [*self.key, "load_seq", self._period], column)

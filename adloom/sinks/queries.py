@@ -9,9 +9,9 @@ from adloom.functions.parsing import parse_columns
 from adloom.operators.accounts import route_to_tenants
 from adloom.operators.keyed import union_all
 from adloom.operators.normalize import normalize
-from adloom.operators.snapshots import current_rows
+from adloom.operators.snapshots import current_rows, newest_runs
 from adloom.operators.validation import valid_reports
-from adloom.runtime import run_all
+from adloom.runtime import broadcast_if_small, run_all, staging
 from adloom.schemas import ENTITIES
 from adloom.sinks.evolving import EvolvingTable
 from adloom.sinks.facts import FACT_TABLE, FactTable
@@ -24,14 +24,13 @@ from adloom.vocabulary import FACT_KEY
 
 
 def sink_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace each client's stored campaigns with its account's newest snapshot."""
-    campaigns = current_rows(read_table(spark, data_dir, "campaigns"))
-    table = replace_by_tenant(
-        Warehouse.scratch(spark, "replace"),
-        "campaigns",
-        parse_columns(campaigns, ENTITIES["campaigns"]),
-        read_tenants(spark, data_dir),
-    )
+    """Store each client's previous campaigns, then replace them with the newest snapshot."""
+    warehouse, tenants = Warehouse.scratch(spark, "replace"), read_tenants(spark, data_dir)
+    landed = read_table(spark, data_dir, "campaigns")
+    newest = broadcast_if_small(newest_runs(landed))
+    for so_far in (landed.join(newest, newest.columns, "left_anti"), landed):
+        campaigns = parse_columns(current_rows(so_far), ENTITIES["campaigns"])
+        table = replace_by_tenant(warehouse, "campaigns", campaigns, tenants)
     return table.read().select(
         "client_id", "id", "load_seq", "name", "effective_status", "daily_budget"
     )
@@ -64,14 +63,16 @@ def sink_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all landed report rows into a copy of the stored facts; return the change feed."""
     facts = FactTable(Warehouse.scratch(spark, "merge"))
     facts.adopt(read_table(spark, data_dir, "insights"))
-    changes = facts.merge_with_changes(_incoming(spark, data_dir), ["impressions", "spend"])
-    return as_doubles(changes)
+    with staging(_incoming(spark, data_dir), "incoming") as incoming:
+        return as_doubles(facts.merge_with_changes(incoming, ["impressions", "spend"]))
 
 
 def merge_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``actions`` child table after all landed report rows are merged into its parent."""
     facts = FactTable(Warehouse.scratch(spark, "children"), child_lists=["actions"])
-    facts.adopt(read_table(spark, data_dir, "insights")).merge(_incoming(spark, data_dir))
+    facts.adopt(read_table(spark, data_dir, "insights"))
+    with staging(_incoming(spark, data_dir), "incoming") as incoming:
+        facts.merge(incoming)
     entries = facts.read_children("actions")
     return as_doubles(
         entries.select(*facts.key, "pos", "load_seq", "action_type", "action_target_id", "value")

@@ -4,24 +4,23 @@ Every change is an append or a dynamic partition overwrite, so a load reads and
 partitions that it touches. Spark publishes a write's files when all its tasks have succeeded,
 which makes lost executors harmless, and every operation but a plain append can be repeated.
 Parquet has no transactions, so a table must have one writer at a time.
+
+A set of partitions is a DataFrame with one row of the partition columns for each.
 """
 
-from collections import defaultdict
-from collections.abc import Collection, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adloom.functions.parsing import quote
-from adloom.operators.keyed import join_on, latest_per_key, union_all
-from adloom.runtime import listed, matching_paths
+from adloom.functions.parsing import is_among, quote
+from adloom.operators.keyed import join_on, latest_per_key, matching_rows, union_all
+from adloom.runtime import broadcast_if_small, matching_paths, pinned
 from adloom.schemas import TEXT
 
-# The values of a table's partition columns, in their order.
-Partition = tuple
+# Up to here a filter names the partitions; a larger set is selected by a range and a join.
+MAX_NAMED_PARTITIONS = 2_000
 
 
 class Table:
@@ -43,82 +42,102 @@ class Table:
         self.path = path
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
-        self.schema = spark.table(name).schema
+        self.schema: StructType = spark.table(name).schema
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: DataFrame | None = None) -> DataFrame:
         """The table's rows, or only those of the given partitions."""
         return self._within(self.spark.table(self.name), partitions)
 
+    def read_for_rewrite(self, partitions: DataFrame) -> DataFrame:
+        """The rows of ``partitions``, and those that a killed write left stranded for them.
+
+        Stranded rows may repeat or predate stored ones, so keep the newest version of each key.
+        """
+        return union_all([self.read(partitions), *self._stranded(partitions)])
+
     def is_new(self) -> bool:
         """Whether nothing was ever written, as told without reading any data."""
         if self.partition_by:
             return self.spark.sql(f"SHOW PARTITIONS {self.name}").isEmpty()
         return not self.read().inputFiles()
 
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that ``rows`` fall into."""
-        return [tuple(row) for row in listed(rows.select(*self.partition_by).distinct())]
+    def partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The partitions that ``rows`` fall into.
 
-    def add_columns(self, columns: StructType) -> None:
-        """Widen the table. No file is rewritten: stored rows read as null in the new columns."""
-        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns.toDDL()})")
-        self.schema = self.spark.table(self.name).schema
+        In a sorted table each comes with the ``first`` and ``last`` value that the rows have
+        there in the leading sort column.
+        """
+        if not self.sort_by:
+            return pinned(rows.select(*self.partition_by).distinct())
+        span = F.min(self.sort_by[0]).alias("first"), F.max(self.sort_by[0]).alias("last")
+        return pinned(rows.groupBy(*self.partition_by).agg(*span))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
         self._insert(rows, overwrite=False)
 
     def append_new(
-        self, rows: DataFrame, key: Sequence[str], touched: Collection[Partition] | None = None
+        self, rows: DataFrame, key: Sequence[str], newest_by: Sequence[str] = ()
     ) -> None:
-        """Add the rows whose key is not stored yet; ``rows`` must have each key once.
+        """Add the rows whose key is not stored yet, or only in lower versions by ``newest_by``.
 
-        Given the partitions that ``rows`` fall into, only those are searched for the keys.
+        ``rows`` must have each key once, and are read several times. Only their partitions are
+        searched, and while their keys are few the stored side is not shuffled.
         """
         if not self.is_new():
-            rows = join_on(rows, self.read(touched).select(*key), key, "left_anti")
+            stored = self.read(self.partitions_of(rows) if self.partition_by else None)
+            rows = _unbeaten(rows, matching_rows(stored, rows, key), key, newest_by, ">=")
         self.append(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, or all of an unpartitioned table."""
         self._insert(rows, overwrite=True)
 
-    def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+    def replace(self, rows: DataFrame, partitions: DataFrame) -> None:
         """Make ``partitions`` hold exactly ``rows``: those that get no row are emptied."""
-        vacated = []
-        if not self.is_new():
-            held = self.read(partitions).select(*self.partition_by).distinct()
-            vacated = self.partitions_of(held.subtract(rows.select(*self.partition_by).distinct()))
+        if self.is_new():
+            self.overwrite(rows)
+            return
+        held = self.read(partitions).select(*self.partition_by).distinct()
+        vacated = pinned(held.subtract(rows.select(*self.partition_by).distinct()))
         self.overwrite(rows)
+        if vacated.isEmpty():
+            return
         spec = ", ".join(f"{name} = ?" for name in self.partition_by)
         nothing = ", ".join("NULL" for name in self.schema.names if name not in self.partition_by)
-        for partition in vacated:
+        for partition in vacated.selectExpr(*self._partition_texts()).toLocalIterator():
             self.spark.sql(
                 f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {nothing} WHERE false",
-                args=[None if value == "" else str(value) for value in partition],
+                args=[value or None for value in partition],
             )
 
-    def merge(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        newest_by: Sequence[str],
-        touched: list[Partition] | None = None,
-    ) -> list[Partition]:
+    def merge(self, rows: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
         """Upsert: per key the highest row by ``newest_by``, stored or incoming, stays whole.
 
-        The key must determine the partition. Since the order is kept in the rows themselves,
-        merges can be repeated or reordered without changing the outcome. Returns the partitions
-        that were rewritten. A caller who knows those of ``rows`` saves a pass by giving them.
+        The key must determine the partition, and hold the leading sort column if there is one.
+        Since the order is kept in the rows themselves, merges can be repeated or reordered
+        without changing the outcome. ``rows`` are read several times. Returns their
+        ``partitions_of``, which are those rewritten.
+
+        Each side meets only the keys and versions of the other. Stored rows outside the span of
+        the incoming ones meet nothing, and go straight to the new files.
         """
-        if touched is None:
-            touched = self.partitions_of(rows)
-        if touched:
-            contenders = [self.read(touched), *self._stranded(touched), self._aligned(rows)]
-            self.overwrite(latest_per_key(union_all(contenders), key, newest_by))
+        touched = self.partitions_of(rows)
+        if touched.isEmpty():
+            return touched
+        stranded = self._stranded(touched)
+        incoming = union_all([self._aligned(rows), *stranded])
+        contested, untouched = self.read(touched), []
+        if self.sort_by and not stranded:
+            spanned = contested.join(broadcast_if_small(touched), self.partition_by)
+            inside = F.col(self.sort_by[0]).between(F.col("first"), F.col("last"))
+            contested, untouched = spanned.where(inside), [spanned.where(~inside)]
+        staying = _unbeaten(contested, incoming, key, newest_by, ">=")
+        arriving = _unbeaten(latest_per_key(incoming, key, newest_by), contested, key, newest_by, ">")
+        self.overwrite(union_all([*untouched, staying, arriving]))
         return touched
 
-    def _stranded(self, partitions: Collection[Partition]) -> list[DataFrame]:
+    def _stranded(self, partitions: DataFrame) -> list[DataFrame]:
         """What writes that were killed while publishing have left in Spark's staging folders.
 
         Spark removes a partition before it moves the new one in, so these can be the only copy
@@ -132,12 +151,33 @@ class Table:
                 found.append(self._within(reader.parquet(*leftovers), partitions))
         return found
 
-    def _within(self, rows: DataFrame, partitions: Collection[Partition] | None) -> DataFrame:
-        if partitions is not None:
-            rows = rows.where(self._in_partitions(partitions))
+    def _within(self, rows: DataFrame, partitions: DataFrame | None) -> DataFrame:
         # Spark files an empty partition value under null.
         text_keys = [name for name in self.partition_by if self.schema[name].dataType == TEXT]
-        return rows.fillna("", text_keys) if text_keys else rows
+        if partitions is None:
+            return rows.fillna("", text_keys) if text_keys else rows
+        named = partitions.selectExpr(*self._partition_texts()).take(MAX_NAMED_PARTITIONS + 1)
+        if len(named) <= MAX_NAMED_PARTITIONS:
+            return self._within(rows.where(self._naming(named)), None)
+        for name in set(self.partition_by) - set(text_keys):
+            bounds = partitions.selectExpr(f"string(min({name}))", f"string(max({name}))").first()
+            rows = rows.where(F.col(name).between(*bounds))
+        wanted = broadcast_if_small(partitions.select(*self.partition_by))
+        return self._within(rows, None).join(wanted, self.partition_by, "left_semi").to(self.schema)
+
+    def _naming(self, partitions: Sequence[Sequence[str]]) -> str:
+        """A filter for exactly these partitions, whose first part a metastore can evaluate."""
+        conditions = []
+        for name, values in zip(self.partition_by, map(set, zip(*partitions))):
+            among = is_among(name, values, self.schema[name].dataType)
+            conditions.append(f"({among} OR {name} IS NULL)" if "" in values else among)
+        if len(self.partition_by) > 1:
+            label = f"concat_ws('/', {', '.join(self._partition_texts())})"
+            conditions.append(is_among(label, map("/".join, partitions)))
+        return " AND ".join(conditions) or "false"
+
+    def _partition_texts(self) -> list[str]:
+        return [f"coalesce(string({name}), '')" for name in self.partition_by]
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
@@ -159,18 +199,12 @@ class Table:
         # A stream writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)
 
-    def _in_partitions(self, partitions: Collection[Partition]) -> Column:
-        """A filter for exactly these partitions, whose first part a metastore can evaluate."""
-        values = defaultdict(set)
-        for partition in partitions:
-            for name, value in zip(self.partition_by, partition, strict=True):
-                values[name].add(value)
-        conditions = []
-        for name in self.partition_by:
-            among = F.col(name).isin(sorted(values[name]))
-            conditions.append(among | F.isnull(name) if "" in values[name] else among)
-        if len(self.partition_by) > 1:
-            parts = ", ".join(f"coalesce(string({name}), '')" for name in self.partition_by)
-            labels = ["/".join(map(str, partition)) for partition in partitions]
-            conditions.append(F.expr(f"concat_ws('/', {parts})").isin(labels))
-        return reduce(and_, conditions)
+
+def _unbeaten(
+    rows: DataFrame, rivals: DataFrame, key: Sequence[str], newest_by: Sequence[str], beats: str
+) -> DataFrame:
+    """The ``rows`` for whose key no rival has a version that ``beats`` theirs, by > or >=."""
+    version = f"struct({', '.join(newest_by) or 0})"
+    versions = rivals.selectExpr(*(f"{name} AS _rival_{name}" for name in key), f"{version} _rival")
+    same_key = " AND ".join(f"{name} <=> _rival_{name}" for name in key)
+    return rows.join(versions, F.expr(f"{same_key} AND _rival {beats} {version}"), "left_anti")

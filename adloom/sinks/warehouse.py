@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adloom.functions.dates import GRAINS
 from adloom.functions.parsing import quote
-from adloom.runtime import hadoop_path, path_exists, scratch_folder
+from adloom.runtime import hadoop_path, listed, path_exists, scratch_folder
+from adloom.schemas import pick
 from adloom.sinks.table import Table
 from adloom.vocabulary import require_known
 
@@ -56,8 +58,9 @@ class Warehouse:
         schema: StructType,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        widen: bool = False,
     ) -> Table:
-        """Open a table, creating it if need be.
+        """Open a table, creating it if need be. With ``widen`` it gains the columns that it lacks.
 
         Files that an earlier session left in its folder are registered again, so a warehouse
         also outlives a catalog that is only kept in memory.
@@ -71,19 +74,42 @@ class Warehouse:
             has_partitions = self._has_partitions(path, ["*" for _ in partition_by])
             if has_partitions and not self._has_partitions(path, partition_by):
                 raise ValueError(f"{qualified} is not partitioned by {', '.join(partition_by)}")
-            self._register(name, schema, path, partition_by)
+            self._register(name, self._with_gained_columns(name, schema), path, partition_by)
             if has_partitions:
                 self.spark.catalog.recoverPartitions(qualified)
         table = Table(self.spark, qualified, path, partition_by, sort_by)
-        if lacking := [column for column in schema.names if column not in table.schema.names]:
+        lacking = [column for column in schema.names if column not in table.schema.names]
+        if not lacking:
+            return table
+        if not widen or set(lacking) & set(partition_by):
             raise ValueError(f"{qualified} has no column {', '.join(lacking)}")
-        return table
+        self._gain_columns(name, pick(schema, *lacking))
+        return Table(self.spark, qualified, path, partition_by, sort_by)
 
     def attach(self, name: str, schema: StructType, path: str) -> None:
         """Register Parquet files that lie elsewhere as a table, without copying them."""
         files, folder = hadoop_path(self.spark, path)
         self._register(name, schema, files.makeQualified(folder).toString(), ())
 
+    def _gain_columns(self, name: str, columns: StructType) -> None:
+        """Widen a table. No file is rewritten: stored rows read as null in the new columns.
+
+        They are also noted in the warehouse, or a session with an empty catalog would open the
+        table without them and lose their values in its next rewrite.
+        """
+        columns = columns.toNullable()
+        note = self.spark.range(1, numPartitions=1).select(F.lit(columns.json()))
+        note.write.mode("append").text(f"{self.location}/_columns/{name}")
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({columns.toDDL()})")
+
+    def _with_gained_columns(self, name: str, schema: StructType) -> StructType:
+        fields, notes = {field.name: field for field in schema}, f"{self.location}/_columns/{name}"
+        if path_exists(self.spark, notes):
+            for note in listed(self.spark.read.text(notes)):
+                for field in StructType.fromJson(json.loads(note.value)):
+                    fields.setdefault(field.name, field)
+        return StructType(list(fields.values()))
+
     def _require_own(self, qualified: str, path: str) -> None:
         """Refuse a namesake: an overwrite would hit its files, and perhaps all its partitions."""
         description = self.spark.sql(f"DESCRIBE EXTENDED {qualified} AS JSON").first()[0]
