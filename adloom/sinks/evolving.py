@@ -1,94 +1,56 @@
-"""A table that grows a column for every new field in the records appended to it."""
+"""A table that shows a column for every field in the records appended to it."""
 
-import hashlib
-import re
 from collections.abc import Iterable
-from itertools import pairwise
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import MapType, StructType
 
-from adloom.runtime import listed, staging
-from adloom.schemas import TEXT
+from adloom.functions.parsing import plain_name, text_literal
+from adloom.schemas import TEXT, struct
 from adloom.sinks.warehouse import Warehouse
 
-# Far more than a report has. Beyond it, field names are carrying data and columns cannot hold it.
-MAX_FIELDS = 5_000
-
 
 class EvolvingTable:
-    """Open records, one text column per field, beside the fixed columns ``stamp``.
+    """Open records beside the fixed columns ``stamp``, among which is ``load_seq``.
 
-    Appended rows have the ``stamp`` columns, among them ``load_seq``, and the map ``record``.
-    Field names are case-sensitive and may hold any character, which column names may not, so
-    each column has its field's exact name, percent-encoded, as its comment.
+    A record is stored as the map ``record`` and spread into columns when it is read. So a new
+    field changes neither a file nor the catalog, and there may be any number of fields.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, stamp: StructType):
         self._stamp = stamp.names
-        self._table = warehouse.table(name, stamp)
+        self._table = warehouse.table(name, struct(stamp, record=MapType(TEXT, TEXT)))
+
+    def append(self, records: DataFrame) -> None:
+        """Add rows of the ``stamp`` columns and ``record``, whatever fields they have."""
+        self._table.append(records)
 
-    @property
-    def columns(self) -> dict[str, str]:
-        """The column of each known field."""
-        schema = self._table.schema
-        return {unquote(f.metadata["comment"]): f.name for f in schema if f.name not in self._stamp}
+    def column_of(self, field: str) -> str:
+        """The column that shows a field. Field names are case-sensitive and hold any character."""
+        return plain_name(field, self._stamp)
 
-    def read(self) -> DataFrame:
-        """All rows. Those written before a field appeared have null in its column."""
-        return self._table.read()
+    def read(self, fields: Iterable[str] | None = None) -> DataFrame:
+        """All rows with a text column per chosen field, by default per field that has a value.
 
-    def append(self, records: DataFrame) -> None:
-        """Add records in the order of their runs, widening the table whenever a run needs it."""
-        with staging(records, "open_records") as records:
-            fields = records.selectExpr("load_seq", "explode(map_keys(record)) AS name")
-            debuts = listed(fields.groupBy("name").agg(F.min("load_seq").alias("run")), MAX_FIELDS)
-            known = self.columns
-            widenings = sorted({row.run for row in debuts if row.name not in known})
-            for first_run, next_run in pairwise([None, *widenings[1:], None]):
-                self._widen(row.name for row in debuts if next_run is None or row.run < next_run)
-                self._append_runs(records, first_run, next_run)
+        Rows written before a field appeared have null in its column.
+        """
+        if fields is None:
+            fields = sorted(row.field_name for row in self.profile().toLocalIterator())
+        columns = (f"record[{text_literal(field)}] AS `{self.column_of(field)}`" for field in fields)
+        return self._table.read().selectExpr(*self._stamp, *columns)
 
     def profile(self) -> DataFrame:
         """Per field with a value: its filled and null rows, and the first and last run with it."""
-        usage = F.array(
-            *(
-                F.struct(
-                    F.lit(field),
-                    F.expr(f"count(`{column}`)"),
-                    F.expr(f"count(*) - count(`{column}`)"),
-                    F.expr(f"min(nvl2(`{column}`, load_seq, NULL))"),
-                    F.expr(f"max(nvl2(`{column}`, load_seq, NULL))"),
-                )
-                for field, column in self.columns.items()
+        rows = self._table.read()
+        filled = "array_distinct(map_keys(map_filter(record, (name, text) -> text IS NOT NULL)))"
+        return (
+            rows.selectExpr("load_seq", f"explode({filled}) AS field_name")
+            .groupBy("field_name")
+            .agg(
+                F.expr("count(*) AS filled_rows"),
+                F.expr(f"{rows.count()} - count(*) AS null_rows"),
+                F.expr("min(load_seq) AS first_load_seq"),
+                F.expr("max(load_seq) AS last_load_seq"),
             )
-        ).cast(
-            """ARRAY<STRUCT<field_name STRING, filled_rows BIGINT, null_rows BIGINT,
-                            first_load_seq BIGINT, last_load_seq BIGINT>>"""
         )
-        totals = self.read().agg(usage.alias("usage"))
-        return totals.select(F.inline("usage")).where("filled_rows > 0")
-
-    def _append_runs(self, records: DataFrame, first_run: int | None, next_run: int | None) -> None:
-        if first_run is not None:
-            records = records.where(F.col("load_seq") >= first_run)
-        if next_run is not None:
-            records = records.where(F.col("load_seq") < next_run)
-        values = (F.col("record")[field].alias(column) for field, column in self.columns.items())
-        self._table.append(records.select(*self._stamp, *values))
-
-    def _widen(self, fields: Iterable[str]) -> None:
-        new = [
-            StructField(self._column_for(field), TEXT, metadata={"comment": quote(field)})
-            for field in sorted(set(fields) - set(self.columns))
-        ]
-        if new:
-            self._table.add_columns(StructType(new))
-
-    def _column_for(self, field: str) -> str:
-        plain = re.sub("[^a-z0-9_]", "_", field.lower())
-        if field and plain == field and field not in self._stamp:
-            return field
-        return f"{plain}_{hashlib.sha256(field.encode()).hexdigest()[:8]}"
