@@ -16,6 +16,7 @@ from adloom.vocabulary import FACT_KEY
 
 _FACT = ("account_id", *FACT_KEY)
 _CAMPAIGN_DAY = ("account_id", "campaign_id", "date_start")
+_NEWEST = ("load_seq", "record_id")
 _ALERT = struct(
     account_id=TEXT,
     campaign_id=LONG,
@@ -60,12 +61,12 @@ class BudgetAlerts(StreamJob):
         campaign = ["account_id", "campaign_id"]
         with_budget = join_on(batch, self._budgets, campaign, "left_semi")
         with staging(with_budget.distinct(), "watched") as watched:
-            touched = self._spend.partitions_of(watched)
-            steps = _known_spend_by_row(self._spend.read(touched), watched)
+            stored = self._spend.read_for_rewrite(self._spend.partitions_of(watched))
+            steps = _known_spend_by_row(latest_per_key(stored, _FACT, _NEWEST), watched)
             over = join_on(steps, self._budgets, campaign).where("known_spend > budget")
-            first = latest_per_key(over, _CAMPAIGN_DAY, ["-record_id"])
-            self._alerts.append_new(first, _CAMPAIGN_DAY, {(period,) for _, period in touched})
-            self._spend.merge(watched, _FACT, ["load_seq", "record_id"], touched)
+            with staging(latest_per_key(over, _CAMPAIGN_DAY, ["-record_id"]), "alerts") as first:
+                self._alerts.append_new(first, _CAMPAIGN_DAY)
+            self._spend.merge(watched, _FACT, _NEWEST)
 
     def read(self) -> DataFrame:
         return self._alerts.read().select(*_ALERT.names)

@@ -1,14 +1,12 @@
 """Streams of the delivery log, with repeated events and events that are weeks late."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.events import IN_JOURNEY, IS_CLICK, IS_CONVERSION, IS_IMPRESSION, JOURNEY
-from adloom.operators.keyed import join_on, union_all
+from adloom.operators.keyed import join_on, latest_per_key, union_all
 from adloom.reports.attribution import LONGEST_WINDOW_DAYS, last_touches
-from adloom.runtime import run_all, staging
+from adloom.runtime import run_all, staged_side, staging
 from adloom.schemas import DAY, INPUT_TABLES, INT, LONG, MOMENT, TEXT, TOTAL, pick, struct
 from adloom.sinks.warehouse import Warehouse
 from adloom.streaming.job import StreamJob
@@ -29,14 +27,16 @@ _CREDIT = struct(
     touch_ad_id=LONG,
     window_days=INT,
 )
+_BEST_CREDIT = ("touch_type = 'click'", "touch_ts", "touch_event_id")
 
 
 class HourlyDelivery(StreamJob):
     """Delivery, conversions and spend per campaign and hour, counting every event once.
 
     Counted events are logged under the day they happened. A repeat has the same day, so only the
-    batch's own days are searched for it. Log entries and totals carry the batch that wrote them,
-    which keeps a repeated batch from adding its events again.
+    batch's own days are searched for it, and the batch's ids go to the log instead of the log
+    being shuffled. Log entries and totals carry the batch that wrote them, which keeps a repeated
+    batch from adding its events again.
     """
 
     name = "hourly_delivery"
@@ -65,7 +65,7 @@ class HourlyDelivery(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = self._counted.partitions_of(batch)
         stamped = batch.distinct().withColumn("batch_id", F.lit(batch_id))
-        self._counted.append_new(stamped, ["event_id"], days)
+        self._counted.append_new(stamped, ["event_id"])
 
         key, from_this_batch = [*_HOUR.names, "day"], f"batch_id = {batch_id}"
         values = [f"{value} AS {name}" for name, value in _HOURLY_TOTALS.items()]
@@ -75,7 +75,8 @@ class HourlyDelivery(StreamJob):
             f"coalesce(sum({name}) FILTER (WHERE {from_this_batch}), sum({name}), 0) AS {name}"
             for name in _HOURLY_TOTALS
         ]
-        hours = union_all([self._totals.read(days), additions]).groupBy(*key)
+        stored = latest_per_key(self._totals.read_for_rewrite(days), key, ["batch_id"])
+        hours = union_all([stored, additions]).groupBy(*key)
         self._totals.overwrite(hours.agg(*map(F.expr, sums), F.lit(batch_id).alias("batch_id")))
 
     def read(self) -> DataFrame:
@@ -86,8 +87,12 @@ class LiveAttribution(StreamJob):
     """One row per conversion with its winning impression, revised when a better one arrives late.
 
     A batch is attributed together with the logged events of the same journeys that lie within
-    reach of it. A credit only ever improves, from none to a view to a click and to later ones,
-    so merging by that order is right for any order and any repetition of batches.
+    reach of it. Impressions and conversions are logged apart, as each needs only the other kind,
+    and the batch's journeys go to the log instead of the log being shuffled.
+
+    A credit only ever improves, from none to a view to a click and to later ones. So only
+    improvements are appended, to ``<name>_revisions``, and the view ``<name>`` shows the best.
+    That is right for any order and repetition of batches, and no stop can damage a stored row.
     """
 
     name = "attributed_conversions"
@@ -96,17 +101,23 @@ class LiveAttribution(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        event = struct(pick(_EVENTS, *self.columns), day=DAY)
-        self._log = warehouse.table(f"{self.name}_events", event, ["day"])
+        event = struct(pick(_EVENTS, *self.columns), kind=TEXT, day=DAY)
+        self._log = warehouse.table(f"{self.name}_events", event, ["kind", "day"])
         credit = struct(_CREDIT, touch_ts=MOMENT, day=DAY)
-        self._credits = warehouse.table(self.name, credit, ["day"])
+        self._revisions = warehouse.table(f"{self.name}_revisions", credit, ["day"])
+        best = f"max_by(struct({', '.join(_CREDIT.names)}), struct({', '.join(_BEST_CREDIT)}))"
+        warehouse.spark.sql(
+            f"CREATE OR REPLACE VIEW {warehouse.qualified(self.name)} AS SELECT best.* "
+            f"FROM (SELECT {best} AS best FROM {self._revisions.name} GROUP BY event_id)"
+        )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         relevant = rows.where(f"{IS_CONVERSION} OR ({IS_IMPRESSION} AND {IN_JOURNEY})")
-        return relevant.withColumn("day", F.to_date("ts")).select(*self._log.schema.names)
+        kind = f"if({IS_IMPRESSION}, 'shown', 'converted') AS kind"
+        return relevant.selectExpr(*self.columns, kind, "to_date(ts) AS day")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        related = self._logged_within_reach(batch.where(IN_JOURNEY))
+        related = self.logged_within_reach(batch.where(IN_JOURNEY))
         with staging(batch.unionByName(related), "journeys") as journeys:
             run_all(
                 self.warehouse.spark,
@@ -115,16 +126,19 @@ class LiveAttribution(StreamJob):
             )
 
     def read(self) -> DataFrame:
-        return self._credits.read().select(*_CREDIT.names)
+        return self.warehouse.spark.table(self.warehouse.qualified(self.name))
 
-    def _logged_within_reach(self, arrived: DataFrame) -> DataFrame:
+    def logged_within_reach(self, arrived: DataFrame) -> DataFrame:
         """Logged impressions that an arrived conversion may credit, and the other way about."""
-        reach = range(-LONGEST_WINDOW_DAYS, LONGEST_WINDOW_DAYS + 1)
-        days = {(day + timedelta(n),) for (day,) in self._log.partitions_of(arrived) for n in reach}
+        steps = f"explode(sequence(0, {LONGEST_WINDOW_DAYS})) AS days"
+        reach = arrived.select("kind", "day").distinct().selectExpr("*", steps).selectExpr(
+            "if(kind = 'shown', 'converted', 'shown') AS kind",
+            "date_add(day, if(kind = 'shown', days, -days)) AS day",
+        )
         spans = arrived.groupBy(*JOURNEY).agg(
             *(
-                F.expr(f"{end}(ts) FILTER (WHERE {condition}) AS {end}_{kind}")
-                for kind, condition in {"shown": IS_IMPRESSION, "converted": IS_CONVERSION}.items()
+                F.expr(f"{end}(ts) FILTER (WHERE kind = '{kind}') AS {end}_{kind}")
+                for kind in ("shown", "converted")
                 for end in ("min", "max")
             )
         )
@@ -132,8 +146,9 @@ class LiveAttribution(StreamJob):
         within_reach = f"""if({IS_IMPRESSION},
                               ts BETWEEN min_converted - {window} AND max_converted,
                               ts BETWEEN min_shown AND max_shown + {window})"""
-        logged = join_on(self._log.read(days), spans, JOURNEY)
-        return logged.where(within_reach).select(*arrived.columns)
+        logged = self._log.read(self._log.partitions_of(reach))
+        related = join_on(logged, staged_side(spans, "journey_spans"), JOURNEY)
+        return related.where(within_reach).select(*arrived.columns)
 
     def _revise(self, events: DataFrame) -> None:
         conversions = events.where(IS_CONVERSION).select("event_id", "event_type", "day")
@@ -148,9 +163,6 @@ class LiveAttribution(StreamJob):
             "touch.ts AS touch_ts",
             "to_date(ts) AS day",
         )
-        self._credits.merge(
-            union_all([credited, conversions]),
-            key=["event_id"],
-            newest_by=["touch_type = 'click'", "touch_ts", "touch_event_id"],
-            touched=self._credits.partitions_of(conversions),
-        )
+        best = latest_per_key(union_all([credited, conversions]), ["event_id"], _BEST_CREDIT)
+        with staging(best, "credits") as credits:
+            self._revisions.append_new(credits, ["event_id"], _BEST_CREDIT)

@@ -7,7 +7,7 @@ from adloom.functions.text import first_answer
 from adloom.operators.accounts import route_to_tenants
 from adloom.operators.keyed import latest_per_key
 from adloom.operators.snapshots import OBJECT_KEY, newest_runs, snapshot_rows
-from adloom.runtime import pinned
+from adloom.runtime import pinned, staging
 from adloom.schemas import ENTITIES, LANDING_STAMP, LONG, TEXT, pick, struct
 from adloom.sinks.warehouse import Warehouse
 from adloom.streaming.job import StreamJob
@@ -34,7 +34,8 @@ class CurrentSnapshots(StreamJob):
         runs = pinned(newest_runs(batch))
         self._runs.append(runs.hint("rebalance"))
         accounts = self._objects.partitions_of(runs)
-        rows = self._objects.read(accounts).unionByName(parse_columns(batch, ENTITIES[self.source]))
+        arrived = parse_columns(batch, ENTITIES[self.source])
+        rows = self._objects.read_for_rewrite(accounts).unionByName(arrived)
         self._objects.replace(snapshot_rows(rows, newest_runs(self._runs.read())), accounts)
 
     def read(self) -> DataFrame:
@@ -63,9 +64,9 @@ class NewLeads(StreamJob):
         return leads.withColumn("email", first_answer("email")).select("account_id", *self._fields)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        feeds = self._feed.partitions_of(route_to_tenants(batch, self._tenants))
         first = route_to_tenants(latest_per_key(batch, OBJECT_KEY, ["-record_id"]), self._tenants)
-        self._feed.append_new(first, ["client_id", "id"], feeds)
+        with staging(first, "leads") as leads:
+            self._feed.append_new(leads, ["client_id", "id"])
 
     def read(self) -> DataFrame:
         return self._feed.read().select("client_id", *self._fields)
