@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adloom.operators.accounts import route_to_tenants
 from adloom.operators.keyed import join_on, latest_per_key, union_all
 from adloom.operators.validation import rejected_reports, valid_reports
-from adloom.runtime import run_all, run_for_each, staging
+from adloom.runtime import run_all, run_for_each, staged, staging
 from adloom.schemas import REPORT, as_text, texts
 from adloom.sinks.facts import NEWEST_FACT, FactTable, quarantine
 from adloom.sinks.warehouse import Warehouse
@@ -61,8 +61,9 @@ def stacked_breakdowns(tables: dict[str, FactTable]) -> DataFrame:
 def newest_breakdown_rows(tenants: DataFrame, attempts: DataFrame, *measures: str) -> DataFrame:
     """The keys and ``measures`` that loading ``attempts`` into an empty warehouse would store."""
     scalars = texts(*(name for name in _RECORD.names if name not in ACTION_LISTS))
-    pages = pages_of_complete_requests(kept_pages(decode_attempts(attempts, scalars)))
-    accepted = _with_dimension_slots(valid_reports(_tenant_records(pages, tenants)))
+    pages = staged(kept_pages(decode_attempts(attempts, scalars)), "pages")
+    records = _tenant_records(pages_of_complete_requests(pages), tenants)
+    accepted = _with_dimension_slots(valid_reports(records))
     key = ["client_id", "preset", *FACT_KEY, *DIMENSION_SLOTS]
     return latest_per_key(accepted.select(*key, *NEWEST_FACT, *measures), key, NEWEST_FACT)
 
@@ -93,7 +94,7 @@ def _unusable_attempts(decoded: DataFrame, complete: DataFrame) -> DataFrame:
         .when(~F.col("preset").isin(*PRESETS), "unknown_preset")
     )
     unusable = checked.withColumn("reason", reason).where("reason IS NOT NULL")
-    return unusable.drop("records", "has_next", "good", "complete")
+    return unusable.drop("records", "has_next", "good", "error_code", "complete")
 
 
 def _with_dimension_slots(rows: DataFrame) -> DataFrame:

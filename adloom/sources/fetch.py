@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adloom.functions.parsing import is_among
 from adloom.operators.keyed import join_on
 from adloom.runtime import broadcast_if_small, staged
 from adloom.schemas import INT, LONG, TEXT, struct
@@ -49,14 +50,20 @@ def saved_requests(attempts: DataFrame) -> DataFrame:
 
 
 def saved_responses(attempts: DataFrame) -> Fetcher:
-    """A fetcher that answers a report request with the attempts saved for what it asks about.
+    """A fetcher that answers each report request with the attempts saved for it.
 
-    There are only so many accounts, presets and days, so the bodies are picked without a shuffle.
+    The requests' accounts and range of days become filters of the scan, so the bodies of other
+    accounts and days are not read.
     """
 
     def fetcher(requests: DataFrame) -> DataFrame:
-        subjects = broadcast_if_small(requests.select(*_SUBJECT).distinct())
-        return join_on(attempts, subjects, _SUBJECT, "left_semi")
+        asked = broadcast_if_small(requests.select("request_id", *_SUBJECT))
+        accounts, first, last = asked.selectExpr(
+            "collect_set(account_id)", "string(min(report_day))", "string(max(report_day))"
+        ).first()
+        nearby = attempts.where(is_among("account_id", accounts))
+        nearby = nearby.where(F.col("report_day").between(F.lit(first), F.lit(last)))
+        return join_on(nearby, asked, asked.columns, "left_semi")
 
     return fetcher
 

@@ -4,12 +4,13 @@ A table of attempts has one row per response: ``request_id``, ``page_no``, ``bod
 ``record_id`` that is higher for a later attempt at the same page. Other columns pass through.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from adloom.functions.columns import computed_once
 from adloom.operators.keyed import join_on, latest_per_key
+from adloom.runtime import broadcast_if_small
 from adloom.schemas import TEXT, struct, texts
 
 PAGE_KEY = ("request_id", "page_no")
@@ -30,29 +31,42 @@ _IS_COMPLETE = """coalesce(
 
 
 def decode_attempts(attempts: DataFrame, record: DataType) -> DataFrame:
-    """Add ``records``, ``has_next``, and whether the body is ``good``.
+    """Add ``records``, ``has_next``, whether the body is ``good``, and an error's ``error_code``.
 
     A good body is a whole JSON object whose ``data`` is a list of objects. Spark's reader stops
     at the end of the first value and would accept debris after it, so the body is read as the
-    first entry of a list that must end with a marker.
+    first entry of a list whose second must be a marker. The marker is the body's own hash,
+    which the body cannot hold.
     """
-    page = struct(data=ArrayType(record), paging=TEXT, _end=BooleanType())
-    envelope = struct(entries=ArrayType(page), fault=TEXT)
-    wrapped = F.concat(F.lit('{"entries":['), "body", F.lit(',{"_end":true}]}'))
-    parsed = computed_once(F.from_json(wrapped, envelope, _STRICT_JSON))
-    body, marker = "get(_json.entries, 0)", "get(_json.entries, 1)"
+    envelope = struct(entries=ArrayType(struct(data=ArrayType(record), paging=TEXT, error=TEXT)))
+    wrapped = F.expr("""concat('{"entries":[', body, ',{"paging":"', xxhash64(body), '"}]}')""")
+    parsed = computed_once(F.from_json(wrapped, struct(envelope, fault=TEXT), _STRICT_JSON))
+    body = "get(_json.entries, 0)"
+    whole = "get(_json.entries, 1).paging = string(xxhash64(body))"
     return attempts.withColumn("_json", parsed).selectExpr(
         *attempts.columns,
         f"{body}.data AS records",
         f"from_json({body}.paging, 'next STRING').next IS NOT NULL AS has_next",
-        f"""(_json.fault IS NULL AND {marker}._end
+        f"""(_json.fault IS NULL AND {whole}
              AND forall({body}.data, entry -> entry IS NOT NULL)) IS TRUE AS good""",
+        f"if({whole}, from_json({body}.error, 'code DOUBLE').code, NULL) AS error_code",
     )
 
 
+def attempts_at_pages_with(attempts: DataFrame, wanted: Column) -> DataFrame:
+    """The ``wanted`` attempts, and any others at the same pages, which might supersede them.
+
+    Those others are looked for without reading a body, and there are hardly ever any.
+    """
+    own, others = attempts.where(wanted), attempts.where(~wanted)
+    shared = others.select(*PAGE_KEY).intersect(own.select(*PAGE_KEY))
+    return own.unionByName(join_on(others, broadcast_if_small(shared), PAGE_KEY, "left_semi"))
+
+
 def kept_pages(decoded: DataFrame) -> DataFrame:
     """The last good attempt at each page. A failed retry never hides an earlier success."""
-    return latest_per_key(decoded.where("good").drop("good", "body"), PAGE_KEY, ["record_id"])
+    good = decoded.where("good").drop("good", "error_code", "body")
+    return latest_per_key(good, PAGE_KEY, ["record_id"])
 
 
 def complete_requests(pages: DataFrame) -> DataFrame:

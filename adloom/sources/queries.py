@@ -16,7 +16,7 @@ from adloom.schemas import ENTITIES, LANDING_STAMP, LONG, texts
 from adloom.sinks.files import write_table
 from adloom.sources.fetch import Fetcher, fetch_pages, saved_requests, saved_responses
 from adloom.sources.landing import land_records, land_reports, read_records, read_reports
-from adloom.sources.pages import PAGE_KEY, read_page_records
+from adloom.sources.pages import PAGE_KEY, attempts_at_pages_with, read_page_records
 from adloom.sources.tables import DEFAULT_AS_OF, read_table
 from adloom.vocabulary import HIERARCHY_IDS
 
@@ -131,9 +131,10 @@ def select_fields(
 ) -> DataFrame:
     """A preset's records cut down to the chosen fields. Only the preset can add dimensions."""
     columns = report_fields(fields, preset)
-    attempts = read_table(spark, data_dir, "report_pages")
-    records = read_page_records(attempts.drop("account_id", "report_day"), texts(*columns))
-    return records.where(F.col("preset") == preset).select(*PAGE_KEY, "pos", *columns)
+    attempts = read_table(spark, data_dir, "report_pages").drop("account_id", "report_day")
+    of_preset = F.col("preset") == preset
+    records = read_page_records(attempts_at_pages_with(attempts, of_preset), texts(*columns))
+    return records.where(of_preset).select(*PAGE_KEY, "pos", *columns)
 
 
 def _exported(spark: SparkSession, data_dir: str, entity: str) -> tuple[DataFrame, str]:
