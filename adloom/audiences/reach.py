@@ -8,6 +8,7 @@ from adloom.functions.events import (
     EVENT_DAY,
     IN_JOURNEY,
     IS_CLICK,
+    IS_CONVERSION,
     IS_IMPRESSION,
     JOURNEY,
     distinct_events,
@@ -15,6 +16,7 @@ from adloom.functions.events import (
 from adloom.functions.numbers import ratio, sums_or_zero
 from adloom.operators.keyed import join_on, union_all
 from adloom.operators.timelines import Timelines
+from adloom.runtime import staged
 
 
 def known_impressions(events: DataFrame) -> DataFrame:
@@ -89,27 +91,27 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
     No timeline needs sorting: a person got through if one of their signups lies between their
     first click and their last purchase.
     """
-    placed = events.where(IN_JOURNEY).withColumn("moment", F.struct("ts", "event_id"))
-    reached = known_impressions(events).select(*JOURNEY).distinct()
-    clickers = (
-        placed.where("event_type IN ('click', 'purchase')")
-        .groupBy(*JOURNEY)
+    moment = "struct(ts, event_id)"
+    # One pass gives a row for each person's other events, and one for each of their signups.
+    folded = (
+        events.where(f"({IS_IMPRESSION} OR {IS_CONVERSION}) AND {IN_JOURNEY}")
+        .groupBy(*JOURNEY, F.expr(f"if(event_type = 'signup', {moment}, NULL) AS signup"))
         .agg(
-            F.expr(f"min(moment) FILTER (WHERE {IS_CLICK}) AS first_click"),
-            F.expr("max(moment) FILTER (WHERE event_type = 'purchase') AS last_purchase"),
+            F.expr(f"any({IS_IMPRESSION}) AS reached"),
+            F.expr(f"min({moment}) FILTER (WHERE {IS_CLICK}) AS first_click"),
+            F.expr(f"max({moment}) FILTER (WHERE event_type = 'purchase') AS last_purchase"),
         )
-        .where("first_click IS NOT NULL")
     )
-    signups = placed.where("event_type = 'signup'").select(*JOURNEY, "moment")
+    people = staged(folded, "funnel")
+    signups = people.where("signup IS NOT NULL").select(*JOURNEY, "signup")
     signed_up = (
-        join_on(signups, clickers, JOURNEY)
-        .where("moment > first_click")
+        join_on(signups, people.where("first_click IS NOT NULL").drop("signup"), JOURNEY)
+        .where("signup > first_click")
         .groupBy(*JOURNEY)
-        .agg(F.expr("any(moment < last_purchase) AS purchased"))
+        .agg(F.expr("any(signup < last_purchase) AS purchased"))
     )
     stages = [
-        reached.selectExpr(*CAMPAIGN, "true AS reached"),
-        clickers.selectExpr(*CAMPAIGN, "true AS clicked"),
+        people.selectExpr(*CAMPAIGN, "reached", "first_click IS NOT NULL AS clicked"),
         signed_up.selectExpr(*CAMPAIGN, "true AS signed_up", "purchased"),
     ]
     steps = ("reached", "clicked", "signed_up", "purchased")

@@ -15,7 +15,7 @@ from adloom.functions.text import url_tag
 from adloom.operators.accounts import route_to_tenants
 from adloom.operators.keyed import join_on, union_all
 from adloom.operators.snapshots import current_objects
-from adloom.runtime import broadcast_if_small
+from adloom.runtime import broadcast_if_small, staged
 from adloom.schemas import MOMENT
 from adloom.vocabulary import ATTRIBUTION_WINDOWS
 
@@ -32,7 +32,8 @@ def campaign_scorecard(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
         F.expr("count(DISTINCT date_start) AS days"),
         *sums(*_DELIVERY),
     )
-    clients = named.groupBy("client_id").agg(F.expr("sum(spend) AS client_spend"))
+    totals = staged(totals, "campaign_totals")
+    clients = totals.groupBy("client_id").agg(F.expr("sum(spend) AS client_spend"))
     description = ["name", "objective", "effective_status"]
     described = join_on(
         join_on(totals, broadcast_if_small(clients), ["client_id"]),

@@ -10,6 +10,7 @@ from adloom.runtime import broadcast_if_small, pinned, staged
 
 MAX_UNSLICED_ROWS = 10_000
 _MAX_ROWS_PER_SLICE = 5_000_000
+_SAMPLED_ROWS_AT_LIMIT = 100
 
 # Per column, the aggregate function that folds it.
 Folds = Mapping[str, Callable[[str], Column]]
@@ -18,15 +19,19 @@ Folds = Mapping[str, Callable[[str], Column]]
 class Timelines:
     """The ordered histories of a table's keys, such as each person's events.
 
-    A window by key sends a robot's whole history to one task. So the rows per key are counted
-    first, and long histories are cut by a range shuffle into consecutive slices of equal size,
-    however their rows bunch in time. Each slice is scanned on its own, and what precedes it is
-    carried in from one summary row per earlier slice. All other keys pay for a single window.
+    A window by key sends a robot's whole history to one task. So long histories are cut by a
+    range shuffle into consecutive slices of equal size, however their rows bunch in time. Each
+    slice is scanned on its own, and what precedes it is carried in from one summary row per
+    earlier slice. All other keys pay for a single window. Both ways give the same values, so an
+    estimate from a hundredth of the rows is enough to tell which histories are long.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         self._key = list(key)
-        self._long = pinned(rows.groupBy(*key).count().where(F.col("count") > MAX_UNSLICED_ROWS))
+        share = min(1.0, _SAMPLED_ROWS_AT_LIMIT / MAX_UNSLICED_ROWS)
+        sampled = rows.select(*key).sample(share, seed=0).groupBy(*key)
+        sizes = sampled.agg((F.count("*") / share).cast("long").alias("count"))
+        self._long = pinned(sizes.where(F.col("count") > MAX_UNSLICED_ROWS))
 
     def with_preceding(
         self,

@@ -32,7 +32,11 @@ from adloom.vocabulary import (
 # The presets whose dimensions the events carry themselves.
 EVENT_PRESETS = tuple(name for name in PRESETS if HOUR_DIMENSION not in PRESETS[name])
 
-_COUNTED = ("person_id", f"{IS_IMPRESSION} AS is_impression", f"{IS_CLICK} AS is_click", "amount")
+_COUNTED = (
+    f"if({IS_IMPRESSION}, 1, 0) AS impressions",
+    f"if({IS_CLICK}, 1, 0) AS clicks",
+    "amount AS spend",
+)
 
 
 def delivery_report(
@@ -61,7 +65,7 @@ def delivery_report(
         }
     )
     key = ["account_id", *ids, "date_start", *dimensions]
-    report = _measures(distinct_events(placed, *key, *_COUNTED), key)
+    report = _measures(_per_person(placed, *key), key)
     if HOUR_DIMENSION in dimensions:
         report = report.withColumn(HOUR_DIMENSION, hour_label(HOUR_DIMENSION))
     return report.selectExpr(
@@ -73,9 +77,9 @@ def delivery_report(
 
 def delivery_by_levels(events: DataFrame, levels: Sequence[str] = tuple(LEVELS)) -> DataFrame:
     """Daily counts and spend at several levels from one pass; ids below a level are null."""
-    narrow = distinct_events(events, "account_id", *HIERARCHY_IDS, EVENT_DAY, *_COUNTED)
+    people = _per_person(events, "account_id", *HIERARCHY_IDS, EVENT_DAY)
     key = ["report_level", "account_id", *HIERARCHY_IDS, "date_start"]
-    return _measures(once_per_level(narrow, levels), key)
+    return _measures(_summed_by_person(once_per_level(people, levels), key), key)
 
 
 def delivery_by_presets(
@@ -86,9 +90,10 @@ def delivery_by_presets(
     splits = {name: PRESETS[name] for name in presets}
     dimensions = [name for names in splits.values() for name in names]
     owner = ["account_id", *level_ids(level)]
-    narrow = distinct_events(events, *owner, EVENT_DAY, *dimensions, *_COUNTED)
-    repeated = _once_per_variant(narrow, "preset", splits, DIMENSION_SLOTS, "string(NULL)")
-    return _measures(repeated, ["preset", *owner, "date_start", *DIMENSION_SLOTS])
+    people = _per_person(events, *owner, EVENT_DAY, *dimensions)
+    repeated = _once_per_variant(people, "preset", splits, DIMENSION_SLOTS, "string(NULL)")
+    key = ["preset", *owner, "date_start", *DIMENSION_SLOTS]
+    return _measures(_summed_by_person(repeated, key), key)
 
 
 def once_per_level(rows: DataFrame, levels: Sequence[str] = tuple(LEVELS)) -> DataFrame:
@@ -122,12 +127,17 @@ def _once_per_variant(
     return rows.selectExpr(*kept, f"inline(array({', '.join(map(variant, variants))}))")
 
 
-def _measures(events: DataFrame, key: Sequence[str]) -> DataFrame:
-    people = events.groupBy(*key, "person_id").agg(
-        F.expr("count_if(is_impression) AS impressions"),
-        F.expr("count_if(is_click) AS clicks"),
-        F.expr("sum(amount) AS spend"),
-    )
+def _per_person(events: DataFrame, *key: str) -> DataFrame:
+    """One row per person and value of the expressions ``key``, counting each event once."""
+    narrow = distinct_events(events, *key, "person_id", *_COUNTED)
+    return _summed_by_person(narrow, events.selectExpr(*key).columns)
+
+
+def _summed_by_person(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*key, "person_id").agg(*sums("impressions", "clicks", "spend"))
+
+
+def _measures(people: DataFrame, key: Sequence[str]) -> DataFrame:
     return people.groupBy(*key).agg(
         *sums("impressions", "clicks"),
         F.expr("count(person_id) FILTER (WHERE impressions > 0) AS reach"),

@@ -3,14 +3,26 @@
 The model is that of Anderl et al., "Mapping the customer journey" (2016), of first order.
 """
 
+import sys
+from collections.abc import Callable
+from itertools import cycle
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.events import IS_CONVERSION, IS_IMPRESSION, PERSON, distinct_events
+from adloom.operators.keyed import with_group_values
 from adloom.operators.timelines import Timelines
+from adloom.runtime import staged
+
+# The solver then travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_CHANNELS_PER_TASK = 500
+_REMEMBERED_DIRECTIONS = 30
 _EFFECT = "account_id STRING, channel STRING, paths BIGINT, p_convert DOUBLE, p_without DOUBLE"
 
 
@@ -35,44 +47,86 @@ def path_steps(events: DataFrame) -> DataFrame:
 def removal_effects(events: DataFrame) -> DataFrame:
     """Per account and channel: its paths, and the chance of converting with and without it.
 
-    Spark reduces the events to one count per account and pair of channels. Only that small
-    matrix, whose size depends on the platform's placements and not on the traffic, is solved.
+    Spark reduces the events to one count per account and pair of channels that follow each
+    other. A task solves for one block of channels on those counts alone, so its memory grows
+    with the pairs that occur and not with the square of the channels.
     """
-
-    # As a local function it travels with the task, so executors need not have this package.
-    def solve(counts: pd.DataFrame) -> pd.DataFrame:
-        channels = pd.Index(counts["channel"].dropna().unique())
-        # Null is not among the channels, and so takes the last row (start) or column (converted).
-        flows = np.zeros((len(channels) + 1, len(channels) + 1))
-        sources, targets = (channels.get_indexer(counts[end]) for end in ("source", "channel"))
-        flows[sources, targets] = counts["steps"]
-        # Every step into a channel is followed by one out of it, if only to being lost.
-        steps_out = np.append(flows[:, :-1].sum(axis=0), flows[-1].sum())
-        chances = flows / steps_out[:, None]
-        converts_next = chances[:, -1].copy()
-        chances[:, -1] = 0
-        visits = np.linalg.inv(np.eye(len(chances)) - chances)
-        converts = visits @ converts_next
-        enters = visits[-1, :-1] / visits.diagonal()[:-1]
-        without = converts[-1] - enters * converts[:-1]
-        return pd.DataFrame(
-            {
-                "account_id": counts["account_id"].iloc[0],
-                "channel": channels,
-                "paths": counts.groupby("channel")["paths"].sum()[channels].to_numpy(),
-                "p_convert": converts[-1],
-                "p_without": np.where(without > 1e-12 * converts[-1], without, 0.0),
-            }
-        )
-
     # Each step is tallied twice in one pass: under its source, and under its person.
     twice = "stack(2, source, NULL, NULL, person_id) AS (source, person)"
-    tallies = (
+    tallies = staged(
         path_steps(events)
         .selectExpr("account_id", "channel", twice)
         .groupBy("account_id", "channel", "source", "person")
         .count()
         .groupBy("account_id", "channel", "source")
-        .agg(F.expr("sum(if(person IS NULL, count, 0)) AS steps"), F.expr("count(person) AS paths"))
+        .agg(F.expr("sum(if(person IS NULL, count, 0)) AS steps"), F.expr("count(person) AS paths")),
+        "transitions",
+    )
+    blocks = F.expr(f"ceil(count(DISTINCT channel) / {_CHANNELS_PER_TASK}) AS blocks")
+    dealt = with_group_values(tallies, ["account_id"], blocks).selectExpr(
+        "*", "explode(sequence(0, blocks - 1)) AS block"
     )
-    return tallies.groupBy("account_id").applyInPandas(solve, _EFFECT)
+    return dealt.groupBy("account_id", "block").applyInPandas(_solve_block, _EFFECT)
+
+
+def _solve_block(counts: pd.DataFrame) -> pd.DataFrame:
+    """The effects of every ``blocks``-th channel.
+
+    Let A hold each channel's steps out on its diagonal, less the steps between channels, and let
+    y be row c of its inverse. Then 1 / y[c] paths are expected to enter channel c, and from
+    there the chance of converting is y times the channels' conversions.
+    """
+    channels = pd.Index(counts["channel"].dropna().unique()).sort_values()
+    # Null is not among the channels and gets -1: the start as a source, converting as a target.
+    sources, targets = (channels.get_indexer(counts[end]) for end in ("source", "channel"))
+    steps, size = counts["steps"].to_numpy(float), len(channels)
+    all_paths = steps[sources < 0].sum()
+    conversions = np.bincount(sources[targets < 0] + 1, steps[targets < 0], size + 1)[1:]
+    # Every step into a channel is followed by one out of it, if only to being lost. Steps from
+    # a channel to itself change no outcome, and cancel out of A.
+    entering = (targets >= 0) & (sources != targets)
+    scale = np.bincount(targets[entering], steps[entering], size) ** -0.5
+    between = entering & (sources >= 0)
+    sources, targets = sources[between], targets[between]
+    flows = steps[between] * scale[sources] * scale[targets]
+
+    def scaled_transpose(vector: np.ndarray) -> np.ndarray:
+        return vector - np.bincount(targets, flows * vector[sources], size)
+
+    def conversions_through(channel: int) -> float:
+        row = scale * _solve(scaled_transpose, np.eye(1, size, channel)[0]) * scale[channel]
+        return row @ conversions / row[channel]
+
+    own = np.arange(counts["block"].iloc[0], size, counts["blocks"].iloc[0])
+    without = conversions.sum() - np.array([conversions_through(channel) for channel in own])
+    return pd.DataFrame(
+        {
+            "account_id": counts["account_id"].iloc[0],
+            "channel": channels[own],
+            "paths": counts.groupby("channel")["paths"].sum()[channels[own]].to_numpy(),
+            "p_convert": conversions.sum() / all_paths,
+            "p_without": np.where(without > 1e-11 * conversions.sum(), without, 0) / all_paths,
+        }
+    )
+
+
+def _solve(multiply: Callable[[np.ndarray], np.ndarray], unit: np.ndarray) -> np.ndarray:
+    """Solve for a right side of length 1 by the generalised conjugate residual method.
+
+    See Eisenstat, Elman and Schultz (1983). It converges however few directions it remembers,
+    because as many steps leave a channel as enter it, which makes the matrix positive definite.
+    """
+    solution, residual = np.zeros_like(unit), unit.copy()
+    directions, images = np.zeros((2, min(len(unit), _REMEMBERED_DIRECTIONS), len(unit)))
+    for slot in cycle(range(len(directions))):
+        if np.linalg.norm(residual) < 1e-14:
+            return solution
+        directions[slot] = images[slot] = 0
+        image = multiply(residual)
+        overlap = images @ image
+        image -= overlap @ images
+        length = np.linalg.norm(image)
+        directions[slot], images[slot] = (residual - overlap @ directions) / length, image / length
+        step = residual @ images[slot]
+        solution += step * directions[slot]
+        residual -= step * images[slot]
