@@ -3,6 +3,9 @@
 What it lands are the input tables of the loads. Records land only from complete requests: half a
 listing would pass for a snapshot and make the other half's objects vanish. Breakdown reports land
 as raw pages, failures included, and are sifted when they are loaded.
+
+All other answers are also kept whole in ``api_responses``. Fields beyond the declared ones, and
+reports of another level or period length, are loaded from there.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,41 +15,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from adloom.functions.parsing import well_formed
 from adloom.operators.accounts import route_to_tenants
 from adloom.operators.incremental import LoadPolicy, report_windows
-from adloom.operators.keyed import join_on, union_all, with_group_values
+from adloom.operators.keyed import join_on, labelled_union, union_all, with_group_values
 from adloom.runtime import path_exists, run_for_each, staged
-from adloom.schemas import AD_LOOKUP_FIELDS, ENTITIES, INPUT_TABLES, REPORT, as_landed, texts
+from adloom.schemas import AD_LOOKUP_FIELDS, ENTITIES, INPUT_TABLES, LONG, REPORT, as_landed, texts
 from adloom.sources.fetch import Fetcher
-from adloom.sources.lookups import look_up
+from adloom.sources.lookups import in_batches, live_lookups
 from adloom.sources.pages import read_page_records, request_completeness
 from adloom.sources.requests import (
+    LOOKUP_EDGE,
     REPORT_EDGE,
     ListingSpec,
     ReportSpec,
     listing_requests,
     report_requests,
+    with_arguments,
 )
 from adloom.sources.tables import read_table, table_path
+from adloom.vocabulary import require_known
 
+_REJECT = ("account_id", "load_seq", "bad_fields", "text")
 _LANDING_ORDER = ("request_id", "page_no", "record_id", "pos", "account_id", "id")
 
 
 @dataclass(frozen=True)
 class ExtractSpec:
-    """What to fetch: by default all five kinds of object, and the plain report per ad and day."""
+    """What to fetch: by default all five kinds of object, and the plain report per ad and day.
+
+    ``lookups`` names further fields to look up for the listed objects of each kind.
+    """
 
     listings: Mapping[str, ListingSpec] = field(
         default_factory=lambda: dict.fromkeys(ENTITIES, ListingSpec())
     )
     reports: Sequence[ReportSpec] = (ReportSpec(),)
-    look_up_ads: bool = False
+    lookups: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if ("leads" in self.listings or self.look_up_ads) and "ads" not in self.listings:
-            raise ValueError("leads and lookups go by ad, so ads must be listed too")
-        if len({report.preset for report in self.reports}) < len(self.reports):
-            raise ValueError("reports with the same preset would land in the same table")
+        if "leads" in self.listings and "ads" not in self.listings:
+            raise ValueError("leads go by ad, so ads must be listed too")
+        require_known("listed kind of object", self.lookups, self.listings)
+        if len({(report.preset, report.level) for report in self.reports}) < len(self.reports):
+            raise ValueError("reports with the same preset and level would land in the same table")
+        if any(report.preset and report.level != "ad" for report in self.reports):
+            raise ValueError("the tables of breakdown reports hold the ad level only")
         if not self.listings and not self.reports:
             raise ValueError("nothing to extract")
 
@@ -66,13 +80,22 @@ def extract(
     pages and records.
     """
     spec = spec or ExtractSpec()
+    if policy.step_days != 1 and any(report.preset for report in spec.reports):
+        raise ValueError("the tables of breakdown reports hold single days only")
     attempts, outcomes = _fetch_all(runs, fetcher, policy, load_seq, spec)
     landed = {name: _snapshot(attempts, outcomes, name) for name in spec.listings}
     landed["landed_insights"] = _report_rows(attempts, outcomes)
+    rejects = {name: rows.select(*_REJECT) for name, rows in landed.items()}
+    landed = {name: rows.where("bad_fields IS NULL") for name, rows in landed.items()}
+    landed["landing_rejects"] = labelled_union(rejects, "table_name").where("bad_fields IS NOT NULL")
     landed["report_pages"] = attempts.where("preset IS NOT NULL")
-    if spec.look_up_ads:
-        answers = look_up(landed["ads"].where("id IS NOT NULL"), AD_LOOKUP_FIELDS, fetcher)
-        landed["ad_lookups"] = answers.withColumn("ad_id", F.col("id").cast("bigint"))
+    landed["api_responses"] = with_arguments(attempts.where("preset IS NULL"))
+    for entity, fields in spec.lookups.items():
+        answers = live_lookups(fields, fetcher)(in_batches(landed[entity].where("id IS NOT NULL")))
+        landed["api_responses"] = union_all([landed["api_responses"], _as_pages(answers, load_seq)])
+        if entity == "ads":
+            declared = (f"string(record['{name}']) AS {name}" for name in AD_LOOKUP_FIELDS)
+            landed["ad_lookups"] = answers.selectExpr("*", "bigint(id) AS ad_id", *declared)
     run_for_each(runs.sparkSession, lambda name: _land(landed[name], landing_dir, name), landed)
 
     totals = outcomes.groupBy("account_id", "edge").agg(
@@ -112,8 +135,16 @@ def _fetch(requests: DataFrame, fetcher: Fetcher) -> tuple[DataFrame, DataFrame]
 
 
 def _records(attempts: DataFrame, typed: StructType) -> DataFrame:
-    """The records of ``attempts`` in their landed form. A field of an unexpected shape is null."""
-    shaped = {
+    """The records of ``attempts`` in their landed form. A field of an unexpected shape is null.
+
+    A malformed id must not pass for an absent one. A record with any has them in ``bad_fields``,
+    and its ``text`` as it came.
+    """
+    ids = [f.name for f in as_landed(typed) if f.dataType == LONG]
+    faults = ", ".join(f"if({well_formed(name, LONG)} IS FALSE, '{name}', NULL)" for name in ids)
+    bad_fields = F.expr(f"nullif(concat_ws(',', {faults or 'NULL'}), '')")
+    text = F.when(bad_fields.isNotNull(), F.to_json(F.struct(*typed.names)))
+    shaped = {"bad_fields": bad_fields, "text": text} | {
         f.name: F.from_json(f.name, f.dataType)
         if isinstance(f.dataType, ArrayType | StructType)
         else F.col(f.name).try_cast(f.dataType)
@@ -135,8 +166,10 @@ def _snapshot(attempts: DataFrame, outcomes: DataFrame, entity: str) -> DataFram
 
 
 def _report_rows(attempts: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Each account's rows up to its first failed window; later ones would move the cursor past."""
-    plain = outcomes.where(f"edge = '{REPORT_EDGE}' AND preset IS NULL")
+    """Each account's daily ad rows up to its first failed day; later ones would move the cursor."""
+    plain = with_arguments(outcomes).where(
+        f"edge = '{REPORT_EDGE}' AND preset IS NULL AND report_level = 'ad' AND since_date = until_date"
+    )
     failed_on = F.expr("min(report_day) FILTER (WHERE NOT complete) AS failed_on")
     unbroken = with_group_values(plain, ["account_id"], failed_on).where(
         "failed_on IS NULL OR report_day < failed_on"
@@ -146,6 +179,19 @@ def _report_rows(attempts: DataFrame, outcomes: DataFrame) -> DataFrame:
     return _records(pages, REPORT).withColumn("loaded_at", now)
 
 
+def _as_pages(answers: DataFrame, load_seq: int) -> DataFrame:
+    """Each answered object as the one-page response to a lookup of its own."""
+    return answers.where("record IS NOT NULL").selectExpr(
+        f"xxhash64(account_id, id, {load_seq:d}L) AS request_id",
+        "account_id",
+        f"{load_seq:d}L AS load_seq",
+        f"'{LOOKUP_EDGE}' AS edge",
+        "id AS object_id",
+        "1 AS page_no",
+        "to_json(struct(array(record) AS data)) AS body",
+    )
+
+
 def _land(rows: DataFrame, landing_dir: str, name: str) -> None:
     """Append to a landed table, numbering the rows in their order and above all earlier ones."""
     spark, path, schema = rows.sparkSession, table_path(landing_dir, name), INPUT_TABLES[name]

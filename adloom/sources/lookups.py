@@ -1,17 +1,73 @@
-"""Asking the API about single objects: accounts, and further fields of ads."""
+"""Asking the API about objects by their ids: accounts one by one, and all others in batches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
-from adloom.operators.keyed import latest_per_key
-from adloom.schemas import INT, struct, texts
+from adloom.operators.keyed import join_on, latest_per_key
+from adloom.schemas import INT, OPEN_OBJECT, TEXT, struct, texts
 from adloom.sources.fetch import Fetcher
-from adloom.sources.requests import lookup_requests
+from adloom.sources.requests import LOOKUP_EDGE, batch_requests, lookup_requests
+from adloom.sources.responses import replay
 
 # The error code of an answer that is neither the object nor one of the API's errors.
 UNREADABLE = -1
+BATCH_SIZE = 50
+
+# Maps batches, each an ``account_id`` and a list of ``ids``, to one row per object that is
+# answered: its ``account_id``, its ``id`` and its fields as the open object ``record``.
+BatchFetcher = Callable[[DataFrame], DataFrame]
+
+
+def in_batches(objects: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """Each distinct ``id``, as text, in one list ``ids`` of at most ``size`` of its account.
+
+    Every task cuts up its own share of the ids, so a large account is not gathered in one.
+    """
+    ids = objects.selectExpr("account_id", "string(id) AS id").distinct()
+    number = F.expr(f"monotonically_increasing_id() DIV {size:d}")
+    numbered = ids.sortWithinPartitions("account_id", "id").withColumn("batch", number)
+    batches = numbered.groupBy("account_id", "batch").agg(F.expr("sort_array(collect_list(id)) ids"))
+    return batches.drop("batch")
+
+
+def saved_lookups(responses: DataFrame) -> BatchFetcher:
+    """Answers each object with the newest record among its lookups in ``api_responses``."""
+
+    def fetch(batches: DataFrame) -> DataFrame:
+        key = ["account_id", "id"]
+        saved = replay(responses.where(F.col("edge") == LOOKUP_EDGE), OPEN_OBJECT).records()
+        asked = batches.selectExpr("account_id", "explode(ids) AS id")
+        answers = join_on(saved.withColumnRenamed("object_id", "id"), asked, key, "left_semi")
+        return latest_per_key(answers, key, ["load_seq", "record_id", "record_pos"])
+
+    return fetch
+
+
+def live_lookups(fields: Sequence[str], fetcher: Fetcher) -> BatchFetcher:
+    """Asks the API for ``fields``, one request a batch.
+
+    An object without an answer comes back too, with a null ``record`` and an ``error_code``.
+    """
+
+    def fetch(batches: DataFrame) -> DataFrame:
+        last = latest_per_key(fetcher(batch_requests(batches, fields)), ["request_id"], ["record_id"])
+        asked = last.select(
+            "account_id",
+            F.from_json("body", MapType(TEXT, OPEN_OBJECT)).alias("by_id"),
+            F.from_json("body", struct(error=struct(code=INT)))["error"]["code"].alias("code"),
+            F.expr("split(get_json_object(params, '$.ids'), ',') AS ids"),
+        ).selectExpr("*", "explode(ids) AS id")
+        return asked.selectExpr(
+            "account_id",
+            "id",
+            "by_id[id] AS record",
+            f"if(by_id[id] IS NULL, coalesce(code, {UNREADABLE}), NULL) AS error_code",
+        )
+
+    return fetch
 
 
 def look_up(objects: DataFrame, fields: Sequence[str], fetcher: Fetcher) -> DataFrame:
