@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.numbers import DERIVED_MEASURES
+from adloom.functions.parsing import parse
 from adloom.operators.keyed import join_on, latest_per_key
-from adloom.vocabulary import FACT_KEY
+from adloom.runtime import broadcast_if_small
+from adloom.schemas import DAY
+from adloom.vocabulary import FACT_KEY, HIERARCHY_IDS
 
 _CLIENT_FACT = ("client_id", *FACT_KEY)
 
@@ -84,3 +87,22 @@ def restatement_by_age(reports: DataFrame) -> DataFrame:
             F.expr(f"sum(abs({change})) AS abs_spend_change"),
         )
     )
+
+
+def withdrawn_facts(facts: DataFrame, landed: DataFrame, tenants: DataFrame) -> DataFrame:
+    """The tenants' facts that the newest run of their day no longer lists, with that run.
+
+    A merge never deletes, so such facts go on counting. A row that is invalid but for its day
+    still vouches for its fact, and a day without landed rows withdraws nothing.
+    """
+    day = ["account_id", "date_start"]
+    listed = landed.selectExpr(
+        "account_id", *HIERARCHY_IDS, "load_seq", f"{parse('date_start', DAY)} AS date_start"
+    )
+    runs = broadcast_if_small(listed.groupBy(*day).agg(F.max("load_seq").alias("newest_load_seq")))
+    vouched = listed.join(runs, day).where("load_seq = newest_load_seq")
+    owners = broadcast_if_small(tenants.select("client_id", "account_id"))
+    reported_again = facts.drop("account_id").join(owners, "client_id").join(runs, day)
+    key = ["account_id", *FACT_KEY]
+    gone = join_on(reported_again.where("newest_load_seq > load_seq"), vouched, key, "left_anti")
+    return gone.select(*_CLIENT_FACT, "load_seq", "newest_load_seq", "impressions", "clicks", "spend")

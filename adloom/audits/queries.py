@@ -3,17 +3,22 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adloom.audits import destination, links, measures, traffic
+from adloom.audits import destination, exports, links, measures, traffic
 from adloom.functions.numbers import as_doubles
 from adloom.operators.accounts import route_to_tenants
+from adloom.operators.incremental import LoadPolicy
 from adloom.operators.keyed import union_all
 from adloom.operators.validation import valid_reports
 from adloom.plans.breakdowns import newest_breakdown_rows
-from adloom.plans.entities import current_entities, sync_entities
+from adloom.plans.entities import current_entities, only_identities, sync_entities
+from adloom.plans.export import Destinations, loaded_tables
+from adloom.plans.nightly import SyncOptions, sync
 from adloom.plans.views import publish_metric_views
 from adloom.schemas import ENTITIES, INPUT_TABLES
-from adloom.sinks.facts import FACT_TABLE
+from adloom.sinks.facts import FACT_TABLE, FactTable
+from adloom.sinks.jdbc import Database
 from adloom.sinks.warehouse import Warehouse
 from adloom.sources.pages import request_completeness
 from adloom.sources.tables import DEFAULT_AS_OF, read_table, read_tables, read_tenants, table_path
@@ -30,12 +35,13 @@ _COUNT_NAMES = {
 def sync_audit(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Per client: its current objects, its loaded days, and how far behind today it is."""
     warehouse = _destination(spark, data_dir)
-    destination.take_inventory(spark, warehouse.database)
+    inventory = destination.take_inventory(spark, warehouse.database)
     tenants = read_tenants(spark, data_dir)
-    current = current_entities(read_tables(spark, data_dir, *ENTITIES))
+    current = current_entities(only_identities(read_tables(spark, data_dir, *ENTITIES)))
+    facts = destination.client_rows(spark, warehouse.database, FACT_TABLE)
     return destination.sync_overview(
         {_COUNT_NAMES[name]: route_to_tenants(rows, tenants) for name, rows in current.items()},
-        destination.client_rows(spark, warehouse.database, FACT_TABLE),
+        facts.where(F.lit(FACT_TABLE in inventory.tables)),
         read_table(spark, data_dir, "tenants"),
         as_of,
     )
@@ -61,6 +67,24 @@ def audit_freshness(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS
     return coverage.select("client_id", "fecha_max", "days_behind", "state")
 
 
+def export_audit(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Export the stored facts, load the days due, and show how far each client's database lags."""
+    facts = FactTable(Warehouse.scratch(spark, "export_audit"))
+    facts.adopt(read_table(spark, data_dir, "insights"))
+    database = Database.of_session(spark)
+    destinations = Destinations(read_tenants(spark, data_dir), lambda name: database)
+    destinations.export(loaded_tables(facts.warehouse))
+    sync(facts.warehouse, data_dir, LoadPolicy(as_of), SyncOptions(entities=False)).raise_on_error()
+    clients = read_table(spark, data_dir, "tenants")
+    return exports.export_lag(destinations, facts.read(), clients, as_of)
+
+
+def withdrawn_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored facts that a newer report of their day no longer holds."""
+    facts, landed = read_tables(spark, data_dir, "insights", "landed_insights").values()
+    return as_doubles(measures.withdrawn_facts(facts, landed, read_tenants(spark, data_dir)))
+
+
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days missing inside each client's history, and whether they need a backfill."""
     return destination.coverage_gaps(read_table(spark, data_dir, "insights"))

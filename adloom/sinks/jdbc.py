@@ -1,18 +1,25 @@
-"""Exporting flat tables to the relational database that BI tools read."""
+"""The relational database that BI tools read."""
 
 import logging
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.runtime import run_for_each, scratch_folder
+from adloom.runtime import is_single_process, run_for_each, scratch_folder, staging
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.adloom.jdbc.url"
 _LOAD_ATTEMPTS = 3
+# Some databases can neither group by nor index their type for unbounded text.
+_KEY_TYPES = {"client_id": "VARCHAR(1024)", "_key": "VARCHAR(32)"}
+# The SQL states by which Derby and PostgreSQL say that there is no such database.
+_NO_SUCH_DATABASE = ("XJ004", "3D000")
 
 
 class ExportMismatch(RuntimeError):
@@ -24,7 +31,7 @@ class Database:
     """A JDBC destination. ``options`` are Spark's JDBC options, such as the login."""
 
     url: str = field(repr=False)
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False, compare=False)
     connections_per_table: int = 8
     batch_size: int = 10_000
 
@@ -36,18 +43,61 @@ class Database:
         """
         if url := spark.conf.get(URL_SETTING, None):
             return cls(url)
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_single_process(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
         folder = urlsplit(scratch_folder(spark, "database")).path
         return cls(f"jdbc:derby:{folder};create=true", connections_per_table=2)
 
     def replace_tables(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
-        """Create each table anew and load its rows, which all carry a ``client_id``."""
+        """Create each table anew and load its rows."""
         run_for_each(spark, lambda name: self._replace(name, tables[name]), tables)
 
-    def query(self, spark: SparkSession, sql: str) -> DataFrame:
-        """The result of a query that the database runs. Column names are quoted, as ``"spend"``."""
-        return spark.read.format("jdbc").options(url=self.url, query=sql, **self.options).load()
+    def execute(self, spark: SparkSession, statements: Iterable[str]) -> None:
+        """Run ``statements`` in the database, as one transaction."""
+        with self._connected(spark) as connection:
+            command = connection.createStatement()
+            for statement in statements:
+                command.executeUpdate(statement)
+            connection.commit()
+
+    def catalog(self, spark: SparkSession, only: str | None = None) -> dict[str, dict[str, str]]:
+        """Per schema, whether each name is a ``table`` or ``view``; empty without a database."""
+        schemas = defaultdict(dict)
+        try:
+            with self._connected(spark) as connection:
+                about = connection.getMetaData()
+                pattern = only.upper() if only and about.storesUpperCaseIdentifiers() else only
+                entries = about.getTables(None, pattern, "%", None)
+                while entries.next():
+                    schema, name, kind = (str(entries.getString(n)).lower() for n in (2, 3, 4))
+                    if kind in ("table", "view"):
+                        schemas[schema][name] = kind
+                names = about.getSchemas(None, pattern)
+                while names.next():
+                    schemas.setdefault(names.getString(1).lower(), {})
+        except Py4JJavaError as error:
+            if error.java_exception.getSQLState() not in _NO_SUCH_DATABASE:
+                raise
+        return dict(schemas)
+
+    def query(self, spark: SparkSession, sql: str, split_by_hash: str | None = None) -> DataFrame:
+        """The result of a query that the database runs. Column names are quoted, as ``"spend"``.
+
+        Given a result column of 64-bit hashes, several tasks each fetch a range of it.
+        """
+        source = {"query": sql}
+        if split_by_hash:
+            ranges = {"lowerBound": 1 - 2**62, "upperBound": 2**62 - 1}
+            source = {"dbtable": f"({sql}) result", "partitionColumn": split_by_hash, **ranges}
+        settings = {"numPartitions": self.connections_per_table, "fetchsize": self.batch_size}
+        return spark.read.format("jdbc").options(url=self.url, **settings | source | self.options).load()
+
+    def rounded(self, value: str, places: int) -> str:
+        """SQL for a decimal ``value`` with halves rounded away from zero."""
+        if self.url.startswith("jdbc:derby:"):
+            # It has no ROUND, and its casts cut the fraction off.
+            return f"CAST({value} + SIGN({value}) * 0.{'0' * places}5 AS DECIMAL(31, {places}))"
+        return f"ROUND({value}, {places})"
 
     def control_totals(self, spark: SparkSession, name: str, amount: str) -> DataFrame:
         """Per client, a table's rows, its sum of ``amount`` and its highest ``ad_id``.
@@ -63,22 +113,37 @@ class Database:
                 FROM {name} GROUP BY "client_id", LENGTH("client_id")""",
         )
 
+    @contextmanager
+    def _connected(self, spark: SparkSession) -> Iterator:
+        login = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            login.setProperty(name, value)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, login)
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+        finally:
+            connection.rollback()
+            connection.close()
+
     def _replace(self, name: str, rows: DataFrame) -> None:
-        """Load a table and count it: a task retried after its commit inserts its rows twice."""
-        sent = rows.count()
-        for _ in range(_LOAD_ATTEMPTS):
-            self._load(name, rows)
-            stored = self.query(rows.sparkSession, f'SELECT COUNT(*) AS "n" FROM {name}').first().n
-            if stored == sent:
-                return
-            log.warning("%s holds %d rows instead of %d", name, stored, sent)
+        """Load a table and count it: a task retried after its commit inserts its rows twice.
+
+        The rows are prepared once by the whole cluster, and only the inserts are held to the
+        few connections.
+        """
+        with staging(rows, "export") as prepared:
+            sent = prepared.count()
+            for _ in range(_LOAD_ATTEMPTS):
+                self._load(name, prepared)
+                count = f'SELECT COUNT(*) AS "n" FROM {name}'
+                if (stored := self.query(rows.sparkSession, count).first().n) == sent:
+                    return
+                log.warning("%s holds %d rows instead of %d", name, stored, sent)
         raise ExportMismatch(f"{name} holds {stored} rows instead of {sent}")
 
     def _load(self, name: str, rows: DataFrame) -> None:
-        settings = {
-            "numPartitions": str(self.connections_per_table),
-            "batchsize": str(self.batch_size),
-            # Some databases cannot group by their type for unbounded text.
-            "createTableColumnTypes": "client_id VARCHAR(1024)",
-        }
+        settings = {"numPartitions": str(self.connections_per_table), "batchsize": str(self.batch_size)}
+        if keys := [f"{key} {kind}" for key, kind in _KEY_TYPES.items() if key in rows.columns]:
+            settings["createTableColumnTypes"] = ", ".join(keys)
         rows.write.jdbc(self.url, name, "overwrite", {**settings, **self.options})
