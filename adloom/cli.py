@@ -3,38 +3,42 @@
 import inspect
 import logging
 import os
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.audits.destination import client_rows, fact_coverage, table_row_counts
+from adloom.audits.exports import export_lag
 from adloom.catalog import ready_made_queries
 from adloom.functions.dates import GRAINS
 from adloom.operators.incremental import LoadPolicy
+from adloom.plans.api_objects import sync_open_objects
+from adloom.plans.api_reports import repair_gaps, sync_levels, sync_report_fields
 from adloom.plans.backfill import backfill
 from adloom.plans.breakdowns import sync_breakdowns
-from adloom.plans.export import export_clients, loaded_tables
+from adloom.plans.export import Destinations, loaded_tables
 from adloom.plans.extract import ExtractSpec, extract
 from adloom.plans.facts import FactLoad
 from adloom.plans.nightly import SyncOptions, sync
 from adloom.runtime import path_exists
+from adloom.schemas import AD_LOOKUP_FIELDS, REPORT
 from adloom.sinks.facts import FACT_TABLE, FactTable
 from adloom.sinks.jdbc import Database
 from adloom.sinks.warehouse import Warehouse
 from adloom.sources.api import AdsApi
 from adloom.sources.fetch import Fetcher, page_by_page
-from adloom.sources.lookups import accessible_accounts
+from adloom.sources.lookups import accessible_accounts, saved_lookups
 from adloom.sources.requests import ReportSpec
 from adloom.sources.tables import read_table, read_tenants, table_path
 from adloom.streaming.alerts import BudgetAlerts
 from adloom.streaming.events import HourlyDelivery, LiveAttribution
 from adloom.streaming.objects import CurrentSnapshots, NewLeads
 from adloom.streaming.reports import CampaignTotals, FactUpserts
-from adloom.vocabulary import PRESETS
+from adloom.vocabulary import LEVELS, PRESETS
 
-_SHOWN_ROWS = 1000
 _BACKFILL_DAYS = 30
 
 _STREAMS = {
@@ -74,10 +78,12 @@ def _extract(args: Namespace) -> int:
     """Fetch listings and the report days due from the API into the data folder."""
     policy = _policy(args)
     runs = FactLoad(FactTable(_warehouse(args)), policy).plan(_tenants(args))
-    reports = [ReportSpec(preset=preset) for preset in [None, *args.preset]]
-    spec = ExtractSpec(reports=reports, look_up_ads=args.look_up_ads)
+    fields = [*REPORT.names, *args.field]
+    reports = [ReportSpec(fields, level) for level in dict.fromkeys(["ad", *args.level])]
+    reports += [ReportSpec(preset=preset) for preset in args.preset]
+    spec = ExtractSpec(reports=reports, lookups={"ads": AD_LOOKUP_FIELDS} if args.look_up_ads else {})
     totals = extract(runs, _fetcher(args), policy, args.data_dir, args.load_seq, spec)
-    _show(totals, "client_id", "edge")
+    _report(args, "requests", totals, "client_id", "edge")
     return 0 if totals.where("complete_requests < requests").isEmpty() else 1
 
 
@@ -104,7 +110,7 @@ def _backfill(args: Namespace) -> None:
     landed = read_table(_session(), args.data_dir, "landed_insights")
     policy = _policy(args, default_max_days=_BACKFILL_DAYS)
     runs = backfill(FactTable(_warehouse(args)), _tenants(args), landed, policy, args.max_runs)
-    _show(runs, "client_id", "run_no")
+    _report(args, "runs", runs, "client_id", "run_no")
 
 
 def _breakdowns(args: Namespace) -> None:
@@ -113,6 +119,29 @@ def _breakdowns(args: Namespace) -> None:
     sync_breakdowns(_warehouse(args), _tenants(args), pages)
 
 
+def _fields(args: Namespace) -> None:
+    """Merge the days due from the saved API answers, with further report fields."""
+    sync_report_fields(_warehouse(args), _tenants(args), _responses(args), _policy(args), args.field)
+
+
+def _levels(args: Namespace) -> None:
+    """Merge the saved API answers into one table per report level and period length."""
+    sync_levels(_warehouse(args), _tenants(args), _responses(args))
+
+
+def _objects(args: Namespace) -> None:
+    """Load the objects of the saved API answers, with all their fields, into flat tables."""
+    responses = _responses(args)
+    lookups = saved_lookups(responses)
+    sync_open_objects(_warehouse(args), _tenants(args), responses, lookups, strict=args.strict)
+
+
+def _repair(args: Namespace) -> None:
+    """Fill the days missing inside the stored history from the saved API answers."""
+    days = repair_gaps(FactTable(_warehouse(args)), _tenants(args), _responses(args), args.as_of)
+    _report(args, "days", days, "client_id", "date_start")
+
+
 def _stream(args: Namespace) -> None:
     """Keep a table current from the files that land in its source table's folder."""
     job = _STREAMS[args.job](args)
@@ -126,23 +155,22 @@ def _audit(args: Namespace) -> None:
         # Opening the tables enters them in a catalog that does not know them yet.
         loaded_tables(_warehouse(args))
     clients = read_table(spark, args.data_dir, "tenants")
-    _show(table_row_counts(spark, args.database, clients), "client_id", "table_name")
+    _report(args, "tables", table_row_counts(spark, args.database, clients), "client_id", "table_name")
     facts = client_rows(spark, args.database, FACT_TABLE)
-    _show(fact_coverage(facts, clients, args.as_of), "client_id")
+    _report(args, "coverage", fact_coverage(facts, clients, args.as_of), "client_id")
 
 
 def _export(args: Namespace) -> None:
-    """Copy each client's tables to its own relational database."""
-    login = {
-        option: value
-        for option in ("user", "password")
-        if (value := os.environ.get(f"ADLOOM_JDBC_{option.upper()}"))
-    }
-    export_clients(
-        _warehouse(args),
-        _tenants(args),
-        lambda destination: Database(args.jdbc_url.replace("{destination}", destination), login),
-    )
+    """Bring each client's schema in a relational database up to date."""
+    print(_destinations(args).export(loaded_tables(_warehouse(args))), "objects and facts sent")
+
+
+def _audit_export(args: Namespace) -> None:
+    """Show what each client's relational schema holds, and how far it lags behind the warehouse."""
+    destinations, clients = _destinations(args), read_table(_session(), args.data_dir, "tenants")
+    _report(args, "objects", destinations.contents(), "client_id", "object_name")
+    lag = export_lag(destinations, FactTable(_warehouse(args)).read(), clients, args.as_of)
+    _report(args, "lag", lag, "client_id")
 
 
 def _query(args: Namespace) -> None:
@@ -182,19 +210,35 @@ def _policy(args: Namespace, default_max_days: int | None = None) -> LoadPolicy:
     return LoadPolicy(args.as_of, args.lookback_days, args.history_days, max_days=max_days)
 
 
-def _show(rows: DataFrame, *order: str) -> None:
-    rows.orderBy(*order).show(_SHOWN_ROWS, truncate=False)
+def _responses(args: Namespace) -> DataFrame:
+    return read_table(_session(), args.data_dir, "api_responses")
 
 
-def _per_destination(url: str) -> str:
-    if "{destination}" not in url:
-        raise ArgumentTypeError("must contain {destination}, to keep clients apart")
-    return url
+def _destinations(args: Namespace) -> Destinations:
+    login = {
+        option: value
+        for option in ("user", "password")
+        if (value := os.environ.get(f"ADLOOM_JDBC_{option.upper()}"))
+    }
+    return Destinations(
+        _tenants(args),
+        lambda destination: Database(args.jdbc_url.replace("{destination}", destination), login),
+    )
+
+
+def _report(args: Namespace, name: str, rows: DataFrame, *order: str) -> None:
+    """Hand out a whole report: as the table ``name`` under ``--output``, or else line by line."""
+    if args.output:
+        rows.write.parquet(table_path(args.output, name))
+        return
+    for line in chain([rows.columns], rows.orderBy(*order).toLocalIterator()):
+        print("|", " | ".join("" if value is None else str(value) for value in line), "|")
 
 
 def _shared_options() -> dict[str, ArgumentParser]:
-    groups = ("data", "warehouse", "today", "load", "api")
-    data, warehouse, today, load, api = parsers = [ArgumentParser(add_help=False) for _ in groups]
+    groups = ("data", "warehouse", "today", "load", "api", "fields", "jdbc", "report")
+    parsers = [ArgumentParser(add_help=False) for _ in groups]
+    data, warehouse, today, load, api, fields, jdbc, report = parsers
     data.add_argument("data_dir", help="folder of the input tables")
     warehouse.add_argument("warehouse", help="folder of the warehouse")
     warehouse.add_argument("--database", default="ads", help="its name in the catalog")
@@ -206,6 +250,9 @@ def _shared_options() -> dict[str, ArgumentParser]:
     api.add_argument("--api-url", required=True, help="the API's address, with its version")
     api.add_argument("--concurrency", type=int, default=8, help="requests under way at a time")
     api.add_argument("--pause", type=float, default=0, help="seconds to wait before each request")
+    fields.add_argument("--field", action="append", default=[], help="a further report field")
+    jdbc.add_argument("--jdbc-url", required=True, help="may hold each client's {destination}")
+    report.add_argument("--output", help="folder for the report as Parquet; else it is printed")
     return dict(zip(groups, parsers, strict=True))
 
 
@@ -214,7 +261,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *groups: str) -> ArgumentParser:
-        name, parents = run.__name__.lstrip("_"), [shared[group] for group in groups]
+        name = run.__name__.lstrip("_").replace("_", "-")
+        parents = [shared[group] for group in groups]
         sub = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         return sub
@@ -222,7 +270,8 @@ def _parser() -> ArgumentParser:
     sub = command(_accounts, "data", "api")
     sub.add_argument("--output", help="new folder; by default the data folder's ad_accounts")
 
-    sub = command(_extract, "data", "warehouse", "today", "load", "api")
+    sub = command(_extract, "data", "warehouse", "today", "load", "api", "fields", "report")
+    sub.add_argument("--level", action="append", choices=LEVELS, default=[], help="beside ad")
     sub.add_argument("--load-seq", type=int, required=True, help="higher than any earlier run's")
     sub.add_argument("--preset", action="append", choices=PRESETS, default=[])
     sub.add_argument("--look-up-ads", action="store_true", help="also fetch further ad fields")
@@ -236,19 +285,24 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--skip-views", action="store_true")
     sub.add_argument("--client", help="load only this client")
 
-    sub = command(_backfill, "data", "warehouse", "today", "load")
+    sub = command(_backfill, "data", "warehouse", "today", "load", "report")
     sub.add_argument("--max-runs", type=int, help="stop after this many runs")
 
     command(_breakdowns, "data", "warehouse")
+    command(_fields, "data", "warehouse", "today", "load", "fields")
+    command(_levels, "data", "warehouse")
+    command(_repair, "data", "warehouse", "today", "report")
+
+    sub = command(_objects, "data", "warehouse")
+    sub.add_argument("--strict", action="store_true", help="fail if an object has no lookup")
 
     sub = command(_stream, "data", "warehouse")
     sub.add_argument("job", choices=_STREAMS)
     sub.add_argument("--interval", help="such as '5 minutes'; without it, stop once caught up")
 
-    command(_audit, "data", "warehouse", "today")
-
-    sub = command(_export, "data", "warehouse")
-    sub.add_argument("--jdbc-url", required=True, type=_per_destination)
+    command(_audit, "data", "warehouse", "today", "report")
+    command(_export, "data", "warehouse", "jdbc")
+    command(_audit_export, "data", "warehouse", "today", "jdbc", "report")
 
     sub = command(_query)
     sub.add_argument("name", choices=ready_made_queries(), metavar="name")

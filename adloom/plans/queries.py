@@ -11,20 +11,26 @@ from adloom.functions.columns import list_length
 from adloom.functions.numbers import as_doubles, sums
 from adloom.operators.incremental import LoadPolicy, valid_rows_due
 from adloom.operators.keyed import labelled_union
+from adloom.plans.api_objects import sync_open_objects
+from adloom.plans.api_reports import repair_gaps, stacked_levels, sync_levels, sync_report_fields
 from adloom.plans.backfill import backfill
 from adloom.plans.breakdowns import stacked_breakdowns, sync_breakdowns
 from adloom.plans.entities import sync_entities
+from adloom.plans.export import Destinations, loaded_tables
 from adloom.plans.facts import FactLoad
 from adloom.plans.nightly import SyncOptions, sync
 from adloom.plans.views import publish_metric_views
 from adloom.runtime import pinned
-from adloom.schemas import ENTITIES, INPUT_TABLES
+from adloom.schemas import ENTITIES, INPUT_TABLES, REPORT
 from adloom.sinks.facts import FACT_TABLE, FactTable
+from adloom.sinks.jdbc import Database
 from adloom.sinks.warehouse import Warehouse
+from adloom.sources.lookups import saved_lookups
 from adloom.sources.tables import DEFAULT_AS_OF, read_table, read_tables, read_tenants, table_path
 from adloom.vocabulary import DIMENSION_SLOTS, FACT_KEY, HEADLINE_MEASURES
 
 _PARENT_IDS = {"ad_sets": "campaign_id", "ads": "adset_id", "leads": "ad_id"}
+_FURTHER_FIELDS = ("ad_name", "inline_link_clicks", "quality_ranking", "video_play_actions")
 
 
 def sync_job(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -154,5 +160,67 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(for_every_client(totals, clients, "view_name"))
 
 
+def report_fields_sync(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Load the days due from saved answers with four further fields, and return the table."""
+    warehouse, scalars = _stored_facts(spark, data_dir, "fields").warehouse, _FURTHER_FIELDS[:-1]
+    facts = sync_report_fields(
+        warehouse,
+        read_tenants(spark, data_dir),
+        read_table(spark, data_dir, "api_responses"),
+        LoadPolicy(as_of),
+        [*REPORT.names, *_FURTHER_FIELDS],
+    )
+    plays = """transform(try_cast(video_play_actions AS ARRAY<VARIANT>),
+                         play -> try_variant_get(play, '$.value', 'string'))"""
+    return as_doubles(facts.read()).selectExpr(
+        *facts.key,
+        *("load_seq", "impressions", "spend"),
+        *(f"string({name}) AS {name}" for name in scalars),
+        f"array_join({plays}, ',') AS video_play_values",
+    )
+
+
+def level_period_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all saved reports into a table per level and period length, and return their rows."""
+    tables = sync_levels(
+        Warehouse.scratch(spark, "levels"),
+        read_tenants(spark, data_dir),
+        read_table(spark, data_dir, "api_responses"),
+    )
+    key = ("client_id", "report_level", "period_days", *FACT_KEY)
+    return as_doubles(stacked_levels(tables).select(*key, "date_stop", "load_seq", *HEADLINE_MEASURES))
+
+
+def gap_repair(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Fill the days missing inside each client's history, and tell what became of each."""
+    facts, tenants = _stored_facts(spark, data_dir, "gaps"), read_tenants(spark, data_dir)
+    return as_doubles(repair_gaps(facts, tenants, read_table(spark, data_dir, "api_responses"), as_of))
+
+
+def entity_fields_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load objects with whatever fields the API gave into flat tables, and list every value."""
+    warehouse, tenants = Warehouse.scratch(spark, "objects"), read_tenants(spark, data_dir)
+    responses = read_table(spark, data_dir, "api_responses")
+    return sync_open_objects(warehouse, tenants, responses, saved_lookups(responses)).read_leaves()
+
+
+def client_export(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Export to a schema per client before and after the fact load, and count what each holds."""
+    warehouse, tenants = _stored_facts(spark, data_dir, "export").warehouse, read_tenants(spark, data_dir)
+    database = Database.of_session(spark)
+    destinations, held = Destinations(tenants, lambda destination: database), []
+    for half in (SyncOptions(facts=False), SyncOptions(entities=False)):
+        sync(warehouse, data_dir, LoadPolicy(as_of), half).raise_on_error()
+        destinations.export(loaded_tables(warehouse))
+        held.append(pinned(destinations.contents()))
+    key = ["client_id", "object_name"]
+    before = held[0].selectExpr(*key, "row_count AS rows_before")
+    return as_doubles(held[1].join(before, key).join(tenants, "client_id")).selectExpr(
+        *key, "destination", "kind", "rows_before", "row_count AS rows_after", "value_sum"
+    )
+
+
 def _stored_facts(spark: SparkSession, data_dir: str, label: str) -> FactTable:
     return FactTable(Warehouse.scratch(spark, label)).adopt(read_table(spark, data_dir, "insights"))

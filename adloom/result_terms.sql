@@ -90,11 +90,57 @@ page_records AS (
            unnest(json_extract(body, '$.data[*]')) AS record
     FROM kept_pages
 ),
--- Report rows as text, from both ways in which they land.
+api_attempts AS MATERIALIZED (
+    SELECT DISTINCT
+           {account_id: account_id, edge: edge, load_seq: load_seq,
+            object_id: if(edge IN ('leads', 'lookup'), object_id, NULL),
+            report_level: if(edge = 'insights', report_level, NULL),
+            since_date: if(edge = 'insights', since_date, NULL),
+            until_date: if(edge = 'insights', until_date, NULL)} AS call,
+           request_id, page_no, record_id, if(json_valid(body), body, NULL) AS page,
+           (json_type(page, '$.data') = 'ARRAY' AND len(list_filter(
+               json_type(page, '$.data[*]'), lambda kind: kind <> 'OBJECT')) = 0) IS TRUE AS good,
+           NOT good AND (TRY_CAST((page -> '$.error.code')::VARCHAR AS DOUBLE) IN (
+               1, 2, 4, 17, 32, 341, 613, 80000, 80001, 80002, 80003, 80004, 80005, 80006, 80014,
+               800008, 800009)) IS TRUE AS passing
+    FROM api_responses
+),
+arrived_pages AS MATERIALIZED (
+    SELECT * FROM api_attempts
+    WINDOW earlier AS (PARTITION BY call, request_id, page_no ORDER BY record_id
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    QUALIFY good AND page_no >= 1 AND count(*) OVER earlier < 3
+        AND bool_and(passing) OVER earlier IS NOT FALSE
+),
+reached_pages AS MATERIALIZED (
+    SELECT *, (page ->> '$.paging.next') IS NULL AS is_last FROM arrived_pages
+    WINDOW earlier AS (PARTITION BY call, request_id ORDER BY page_no
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    QUALIFY count(*) OVER earlier = page_no - 1
+        AND bool_or((page ->> '$.paging.next') IS NULL) OVER earlier IS NOT TRUE
+),
+api_calls AS MATERIALIZED (
+    SELECT call, count(DISTINCT request_id) = count_if(is_last) AS succeeded
+    FROM (SELECT call, request_id, false AS is_last FROM api_attempts
+          UNION ALL SELECT call, request_id, is_last FROM reached_pages)
+    GROUP BY call
+),
+latest_daily_calls AS (
+    SELECT *, call.account_id, call.since_date AS day FROM api_calls
+    WHERE call.report_level = 'ad' AND call.since_date = call.until_date
+    QUALIFY call.load_seq = max(call.load_seq) OVER (PARTITION BY call.account_id, call.since_date)
+),
+api_records AS (
+    SELECT call, call.account_id, call.load_seq, record_id,
+           unnest(range(json_array_length(page, '$.data')::BIGINT))::INT AS pos,
+           unnest(json_extract(page, '$.data[*]')) AS record
+    FROM reached_pages JOIN api_calls USING (call) WHERE succeeded
+),
+-- Report rows as text, from all ways in which they land.
 report_texts AS (
     SELECT DISTINCT 'landed' AS origin, * FROM landed_insights
     UNION ALL BY NAME
-    SELECT 'page' AS origin, record_id, account_id, load_seq, preset, pos, record,
+    SELECT origin, call, record_id, account_id, load_seq, preset, pos, record,
            TRY_CAST(record ->> 'campaign_id' AS BIGINT) AS campaign_id,
            TRY_CAST(record ->> 'adset_id' AS BIGINT) AS adset_id,
            TRY_CAST(record ->> 'ad_id' AS BIGINT) AS ad_id,
@@ -103,7 +149,9 @@ report_texts AS (
                "clicks": "TEXT", "unique_clicks": "TEXT", "frequency": "TEXT", "ctr": "TEXT",
                "unique_ctr": "TEXT", "cpc": "TEXT", "cpm": "TEXT", "cpp": "TEXT",
                "spend": "TEXT"}'))
-    FROM page_records SEMI JOIN complete_requests USING (request_id)
+    FROM (SELECT 'page' AS origin, * FROM page_records SEMI JOIN complete_requests USING (request_id)
+          UNION ALL BY NAME
+          SELECT 'api' AS origin, * FROM api_records WHERE call.edge = 'insights')
     WHERE list_bool_and([
         id ~ '-?\d{1,18}' FOR id IN record ->> ['campaign_id', 'adset_id', 'ad_id']
     ]) IS NOT FALSE
@@ -113,9 +161,9 @@ report_values AS (
            TRY_CAST(regexp_extract(COLUMNS('^date_'), '^\d{4}-\d\d-\d\d$') AS DATE),
            TRY_CAST(regexp_extract(COLUMNS('^(reach|impressions|.*clicks)$'), '^-?\d{1,18}$')
                AS BIGINT),
-           TRY_CAST(regexp_extract(COLUMNS('^(frequency|.*ctr|cp.|spend)$'),
+           TRY_CAST(regexp_extract(COLUMNS('^(frequency|(unique_)?ctr|cp.|spend)$'),
                '^-?\d{1,12}(\.\d{1,6})?$') AS DECIMAL(18, 6))
-    FROM (SELECT * EXCLUDE (action_values, cost_per_action_type, website_ctr) FROM report_texts) t
+    FROM report_texts t
 ),
 typed_reports AS (
     SELECT *, concat_ws(',',
@@ -137,6 +185,11 @@ typed_reports AS (
 valid_rows AS (
     SELECT * FROM typed_reports WHERE origin = 'landed' AND bad_fields = ''
 ),
+accepted_records AS (
+    SELECT *, raw.call, raw.pos, raw.record FROM typed_reports
+    WHERE origin = 'api' AND bad_fields = ''
+      AND date_start BETWEEN (raw.call).since_date AND (raw.call).until_date
+),
 newest_rows AS (
     SELECT *, count(*) OVER (PARTITION BY account_id, campaign_id, adset_id, ad_id, date_start)
                AS versions
@@ -184,12 +237,20 @@ starts AS (
 -- The stored and the landed versions of each client's facts. A nightly load takes those due.
 fact_versions AS (
     SELECT client_id, campaign_id, adset_id, ad_id, date_start, load_seq, NULL::BIGINT AS record_id,
-           reach, impressions, clicks, spend, true AS due,
+           reach, impressions, clicks, spend,
+           [unique_clicks, frequency, ctr, unique_ctr, cpc, cpm, cpp] AS other_measures,
+           [[e.value::VARCHAR FOR e IN list] FOR list IN
+               [actions, action_values, cost_per_action_type, website_ctr]] AS list_values,
+           true AS due,
            [[a.action_type, a.action_target_id, a.value::VARCHAR] FOR a IN actions] AS actions
     FROM insights
     UNION ALL
     SELECT client_id, campaign_id, adset_id, ad_id, date_start, load_seq, record_id,
-           reach, impressions, clicks, spend, date_start BETWEEN start_date AND DATE '2024-01-30',
+           reach, impressions, clicks, spend,
+           [unique_clicks, frequency, ctr, unique_ctr, cpc, cpm, cpp],
+           [[e.value FOR e IN list] FOR list IN
+               [raw.actions, raw.action_values, raw.cost_per_action_type, raw.website_ctr]],
+           date_start BETWEEN start_date AND DATE '2024-01-30',
            [[a.action_type, a.action_target_id, a.value] FOR a IN raw.actions]
     FROM valid_rows JOIN resolved USING (account_id) JOIN starts USING (client_id)
 ),
