@@ -150,6 +150,49 @@ class _Maker:
             "body": self.pick(broken) if self.chance(0.2) else body,
         }
 
+    def shapeless(self, depth: int = 0):
+        shape = self.pick(["leaf", "leaf", "object", "list"]) if depth < 3 else "leaf"
+        if shape == "object":
+            return {self.pick(["a", "a", "A b", "a__a"]): self.shapeless(depth + 2) for _ in "12"}
+        if shape == "list":
+            return [self.shapeless(depth + 1) for _ in range(self.pick(range(3)))]
+        return self.pick([None, '{"a":"text"}', *_WORDS])
+
+    def answered_record(self, edge: str, day: date) -> dict:
+        if edge != "insights":
+            return {"id": self.pick(["1", "01", "2", "", None]), self.pick("aab"): self.shapeless()}
+        record = self.record(REPORT, True) | {"date_start": str(day + timedelta(self.chance(0.1)))}
+        record |= {name: self.pick(["1", "2", None] * 5 + ["12x"]) for name in FACT_KEY[:3]}
+        plays = self.value("plays", REPORT["actions"].dataType, True, 0.2)
+        return record | {"ad_name": self.pick([None, *_WORDS]), "video_play_actions": plays}
+
+    def call(self) -> list[dict]:
+        edge = self.pick(["ads", "campaigns", "lookup", "leads", *["insights"] * 6])
+        day = self.pick([*_DAYS[:9], *(date(2023, 12, n) for n in range(1, 7))])
+        call = {
+            "account_id": self.pick([*_ACCOUNTS, "4"]),
+            "load_seq": self.pick([1, 2, 5]),
+            "edge": edge,
+            "object_id": self.pick(["1", "01", "2", None]),
+            "report_level": self.pick(["ad"] * 6 + ["campaign", "Ad", None]),
+            "since_date": day,
+            "until_date": self.pick([day] * 6 + [day + timedelta(6), None]),
+        }
+        faults = ['{"error":{"code":17}}'] * 9 + ['{"error":{"code":"17"}}', '{"data":[', None]
+        rows, pages = [], self.pick([1, 1, 2, 3])
+        for page_no in range(self.pick([0, 1, 1]), pages + self.pick([1, 1, 2])):
+            records = [self.answered_record(edge, day) for _ in range(self.pick(range(5)))]
+            good = json.dumps({"data": records, "paging": {"next": "more"} if page_no < pages else {}})
+            bodies = [self.pick(faults) for _ in range(self.pick([0] * 30 + [1, 1, 2, 2, 3]))]
+            rows += [call | {"page_no": page_no, "body": body} for body in (*bodies, good)]
+        request_id = self.pick(range(9))
+        return [row | {"request_id": request_id} for row in rows if not self.chance(0.02)]
+
+    def responses(self) -> list[dict]:
+        rows = [row for _ in range(150) for row in self.call()]
+        numbered = [row | {"record_id": number} for number, row in enumerate(rows)]
+        return numbered + [row for row in numbered if self.chance(0.1)]
+
     def event(self) -> dict:
         days = self.pick([0, 0, 1, 7, 28, 29, 56, 68, 68, 75, 76, 83])
         ts = datetime(2023, 11, 5, self.pick([5, 5, 5, 6])) + timedelta(
@@ -188,4 +231,5 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "landed_insights": make.landed(reports),
         "report_pages": make.landed([make.page() for _ in range(160)]),
         "ad_events": make.landed([make.event() for _ in range(900)], "event_id"),
+        "api_responses": make.responses(),
     }

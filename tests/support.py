@@ -47,7 +47,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection in which a data folder's tables are views."""
     connection = duckdb.connect()
     for name in INPUT_TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        if os.path.exists(path := f"{data_dir}/{name}.parquet"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{path}'")
     return connection
 
 
@@ -62,6 +63,19 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def stored(warehouse: Warehouse, name: str, *columns: str) -> list[tuple]:
+    """The ``values`` of a warehouse's table or view."""
+    return values(warehouse.spark.table(warehouse.qualified(name)), *columns)
+
+
+def strand(table_folder: Path) -> None:
+    """Leave a table as a kill inside a commit does: its partitions only in a staging folder."""
+    staging = table_folder / ".spark-staging-1"
+    staging.mkdir()
+    for partition in list(table_folder.glob("*=*")):
+        partition.rename(staging / partition.name)
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Both hold the same rows in any order; doubles may differ in their last digits."""
     actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))

@@ -35,11 +35,23 @@ def test_a_warehouse_is_loaded_audited_and_exported_per_client(spark, folder, tm
     assert "|a|ads|1|" in shown
     assert "|b|2024-01-02|2024-01-02|1|1|28|behind|" in shown
 
-    assert run("export", f"--jdbc-url=jdbc:derby:{tmp_path}/{{destination}};create=true") == 0
+    url = f"--jdbc-url=jdbc:derby:{tmp_path}/{{destination}};create=true"
+    assert run("export", url) == 0
     first, second = (Database(f"jdbc:derby:{tmp_path}/fb_{client}") for client in "ab")
-    assert values(first.query(spark, 'SELECT "spend" FROM v_resumen_diario')) == [(1,), (2,)]
-    assert values(first.query(spark, 'SELECT "value" FROM insights__actions')) == [(3,)]
-    assert values(second.query(spark, 'SELECT "client_id" FROM insights')) == [("b",)]
+    assert values(first.query(spark, 'SELECT "spend" FROM client_a.v_resumen_diario')) == [(1,), (2,)]
+    assert values(first.query(spark, 'SELECT "value" FROM client_a.insights__actions')) == [(3,)]
+    assert values(second.query(spark, 'SELECT "client_id" FROM client_b.insights')) == [("b",)]
+
+    assert main(["audit-export", folder, f"{tmp_path}/warehouse", today, url, "--database=lag"]) == 0
+    assert capsys.readouterr().out.count("in_sync") == 2
+
+
+def test_a_long_report_comes_out_whole(spark, tmp_path, capsys):
+    folder = write_folder(tmp_path, tenants=[{"client_id": f"client {n}"} for n in range(1200)])
+    audit = ["audit", folder, f"{folder}/absent", "--database=absent"]
+    assert main(audit) == main([*audit, f"--output={folder}/out"]) == 0
+    assert capsys.readouterr().out.count("empty") == 1200
+    assert spark.read.parquet(f"{folder}/out/coverage.parquet").count() == 1200
 
 
 def test_a_stream_takes_up_what_has_landed_since_it_last_ran(spark, tmp_path):

@@ -4,7 +4,7 @@ import pytest
 
 from adloom.audits.destination import client_rows, fact_coverage, table_row_counts, take_inventory
 from adloom.dashboards.metrics import VIEWS
-from adloom.operators.incremental import LoadPolicy
+from adloom.operators.incremental import LoadPolicy, rows_due
 from adloom.plans.backfill import backfill
 from adloom.plans.breakdowns import REJECTS_TABLE, SET_ASIDE_TABLE, sync_breakdowns
 from adloom.plans.facts import FactLoad
@@ -15,9 +15,9 @@ from adloom.schemas import ENTITIES, texts
 from adloom.sinks.facts import FactTable
 from adloom.sinks.warehouse import Warehouse
 from adloom.sources.requests import ListingSpec
-from adloom.sources.tables import read_tenants
+from adloom.sources.tables import read_table, read_tenants
 from tests.builders import CLIENTS, TODAY, attempt, body, fact, listed_object, report
-from tests.support import assert_same_rows, reopened, table, values, write_folder
+from tests.support import assert_same_rows, final_plan, reopened, stored, table, values, write_folder
 
 POLICY = LoadPolicy(TODAY)
 ENTITIES_ONLY, FACTS_ONLY = SyncOptions(facts=False), SyncOptions(entities=False)
@@ -28,10 +28,6 @@ def tenants(spark, tmp_path_factory):
     return read_tenants(spark, write_folder(tmp_path_factory.mktemp("clients"), **CLIENTS))
 
 
-def stored(warehouse, name, *columns):
-    return values(warehouse.spark.table(warehouse.qualified(name)), *columns)
-
-
 def test_a_snapshot_replaces_the_stored_one_of_the_clients_in_the_run(warehouse, tmp_path):
     ads = [listed_object(1, 10), listed_object(2, 11), listed_object(3, 20, account_id="2")]
     leads = [listed_object(1, 100, ad_id=10)]
@@ -128,6 +124,54 @@ def test_a_restart_keeps_the_start_days_of_the_stopped_run(
     ]
 
 
+def test_a_load_restarted_days_later_reaches_the_new_day(spark, warehouse, tenants, tmp_path):
+    rows = [report(n, f"2024-01-{day:02d}") for n, day in enumerate([2, 20, 29, 30])]
+    stopped = FactLoad(FactTable(warehouse), LoadPolicy(TODAY - timedelta(5)))
+    stopped.begin(tenants)
+    stopped.facts.merge(table(spark, "insights", [fact("2024-01-20")]))
+
+    folder = write_folder(tmp_path, **CLIENTS, landed_insights=rows)
+    assert sync(warehouse, folder, POLICY, FACTS_ONLY).status == "ok"
+    assert stored(warehouse, "insights", "day(date_start)") == [(2,), (20,), (29,), (30,)]
+    assert values(stopped.journal.latest(), "state", "end_date") == [(FINISHED, TODAY)] * 2
+
+
+@pytest.mark.parametrize("days", [999_999, 2**31 - 1, -9_999_999])
+def test_an_absurd_history_setting_holds_up_no_client(warehouse, tmp_path, days):
+    tenants = [CLIENTS["tenants"][0] | {"initial_load_days": days}, CLIENTS["tenants"][1]]
+    rows = [report(1, "2020-12-29"), report(2, "2020-12-30"), report(3, "2024-01-29", account_id="2")]
+    folder = write_folder(tmp_path, **CLIENTS | {"tenants": tenants}, landed_insights=rows)
+    sync(warehouse, folder, POLICY, FACTS_ONLY).raise_on_error()
+    assert stored(warehouse, "insights", "record_id") == [(2,), (3,)][days < 0 :]
+
+
+def test_each_client_bounds_the_scan_by_its_own_days_and_rows_seen(spark, folders, settings):
+    settings({"spark.sql.maxMetadataStringLength": "10000"})
+    runs = spark.sql(
+        """SELECT *, DATE '2024-01-30' AS end_date, 77L AS seen_record_id
+           FROM VALUES ('a', '1', DATE '2024-01-22'), ('b', '2', DATE '2020-12-30')
+           AS runs(client_id, account_id, start_date)"""
+    )
+    plan = final_plan(rows_due(read_table(spark, folders["odd"], "landed_insights"), runs))
+    for account, day in [(1, "2024-01-22"), (2, "2020-12-30")]:
+        bounds = f"Or(GreaterThanOrEqual(date_start,{day}),GreaterThan(record_id,77))"
+        assert f"And(EqualTo(account_id,{account}),{bounds})" in plan
+    assert plan.count("FileScan") == 1
+
+
+def test_a_load_reads_each_landed_row_once(spark, warehouse, tenants):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    landed = table(spark, "landed_insights", [report(1, "2024-01-29"), report(2, None)])
+    FactLoad(FactTable(warehouse), POLICY).run(tenants, landed.mapInArrow(counting, landed.schema))
+    assert reads.value == 2
+
+
 def test_a_failed_write_moves_no_cursor_and_harms_no_fact(spark, warehouse, tenants):
     load = FactLoad(
         FactTable(warehouse).adopt(table(spark, "insights", [fact("2024-01-10")])), POLICY

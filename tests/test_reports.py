@@ -11,6 +11,7 @@ from adloom.reports.actions import action_report
 from adloom.reports.attribution import last_touches, linear_credits
 from adloom.reports.delivery import delivery_by_levels, delivery_report
 from adloom.vocabulary import HOUR_DIMENSION
+from adloom.reports.markov import removal_effects
 from tests.builders import event
 from tests.support import assert_same_rows, duck, table, values
 
@@ -107,6 +108,15 @@ def test_removal_effects_equal_solving_the_chain_without_each_channel(spark, fol
     assert_same_rows(queries.markov_attribution(spark, folders[tables]).collect(), expected)
 
 
+def test_an_account_with_thousands_of_channels_is_solved(spark):
+    # Each of 3,000 people sees a channel of their own and then a shared one; every third converts.
+    rows = [event(3 * n, "view", person_id=n, platform_position=f"own {n}") for n in range(3000)]
+    rows += [event(3 * n + 1, "view", person_id=n, platform_position="shared") for n in range(3000)]
+    rows += [event(3 * n + 2, "signup", person_id=n) for n in range(0, 3000, 3)]
+    effects = removal_effects(table(spark, "ad_events", rows)).select("paths", "p_convert", "p_without")
+    assert_same_rows(effects.collect(), [(3000, 1 / 3, 0.0), *[(1, 1 / 3, 2999 / 9000)] * 3000])
+
+
 @pytest.mark.parametrize("tables", ["ordinary", "odd"])
 def test_cost_percentiles_are_amounts_close_to_their_rank(spark, folders, tables):
     groups = duck(folders[tables]).execute(

@@ -2,15 +2,20 @@ from types import SimpleNamespace
 
 import pytest
 
+from adloom.operators.components import lowest_connected
 from adloom.runtime import (
     broadcast_if_small,
     listed,
+    matching_paths,
     path_exists,
     pinned,
     run_all,
     scratch_folder,
+    scratch_scope,
+    staged,
     staging,
 )
+from adloom.sinks.queries import sink_replace
 from tests.support import final_plan
 
 
@@ -56,3 +61,36 @@ def test_a_list_is_refused_rather_than_cut_short(spark):
 def test_a_failure_among_parallel_actions_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_all(spark, spark.range(1).count, lambda: 1 / 0)
+
+
+def test_a_scope_releases_what_its_threads_staged(spark):
+    with scratch_scope():
+        (file,) = run_all(spark, lambda: staged(spark.range(1), "inner").inputFiles()[0])
+        assert path_exists(spark, file)
+    assert not path_exists(spark, file)
+
+
+@pytest.mark.parametrize("max_rows", [2, 9])
+def test_a_pinned_table_is_evaluated_once_at_any_size(spark, max_rows):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    assert pinned(spark.range(5).mapInArrow(counting, "id long"), max_rows).count() == reads.value == 5
+
+
+def test_finding_components_leaves_only_its_last_pass(spark):
+    passes = scratch_folder(spark, "edges").rpartition("_")[0] + "_*"
+    before = matching_paths(spark, passes)
+    lowest_connected(spark.range(20).selectExpr("id + 1 AS high", "id AS low"), [])
+    assert len(matching_paths(spark, passes)) == len(before) + 1
+
+
+def test_a_load_leaves_the_session_as_it_was(spark, folders):
+    session = spark.newSession()
+    before = session.conf.getAll, spark.sparkContext.getCheckpointDir()
+    sink_replace(session, folders["odd"])
+    assert (session.conf.getAll, spark.sparkContext.getCheckpointDir()) == before

@@ -1,26 +1,31 @@
 """The paths that only hot keys take, and the plan properties that large inputs depend on."""
 
 import re
+from functools import partial
 
 import pytest
 
 from adloom.audiences import queries as audiences
 from adloom.audiences.overlap import audience_overlap
 from adloom.audiences.reach import ad_fatigue
+from adloom.audits import queries as audits
 from adloom.dashboards import queries as dashboards
 from adloom.functions.numbers import as_doubles
 from adloom.models.outcomes import labelled_clicks
 from adloom.operators import queries as operators
 from adloom.operators import timelines
-from adloom.operators.keyed import join_on, latest_per_key
+from adloom.operators.keyed import join_on, latest_per_key, matching_rows
 from adloom.reports import queries as reports
 from adloom.reports.attribution import last_touches, linear_credits
 from adloom.reports.markov import path_steps
 from adloom.result_sql import result_sql
 from adloom.sinks.facts import FactTable
+from adloom.sinks.table import Table
+from adloom.sources import queries as sources
 from adloom.sources.tables import read_table
+from adloom.streaming.events import LiveAttribution
 from adloom.streaming.queries import stream_budget_alerts
-from tests.builders import event, fact
+from tests.builders import TODAY, event, fact
 from tests.support import assert_matches_sql, assert_same_rows, final_plan, table, values
 
 SMALL_CLUSTER = {
@@ -94,8 +99,8 @@ def test_a_hot_partition_is_written_by_several_tasks(skewed, settings, warehouse
     rows = skewed.where("key < 20")
     stored = warehouse.table("t", rows.schema, ["key"])
     stored.overwrite(rows)
-    assert len(stored.read([(0,)]).inputFiles()) > 1
-    assert len(stored.read([(1,)]).inputFiles()) == 1
+    assert len(stored.read(rows.where("key = 0").select("key").limit(1)).inputFiles()) > 1
+    assert len(stored.read(rows.where("key = 1").select("key")).inputFiles()) == 1
 
 
 def test_versions_of_a_key_collapse_before_the_shuffle(skewed):
@@ -115,6 +120,34 @@ def test_a_merge_reads_exactly_the_partitions_it_touches(spark, warehouse):
     assert len(facts.read(touched).inputFiles()) == 2
 
 
+def test_a_merge_joins_only_the_stored_days_that_can_change(spark, warehouse, monkeypatch):
+    rows = [fact(f"2024-01-{day:02d}") for day in range(1, 29)]
+    facts, written = FactTable(warehouse).adopt(table(spark, "insights", rows)), []
+    monkeypatch.setattr(Table, "overwrite", lambda self, merged: written.append(merged))
+    facts.merge(table(spark, "insights", rows[-2:]))
+    untouched, contested, _ = re.split(r"
+   [:+]- ", final_plan(written[0]))[1:]
+    assert "FileScan" in untouched
+    assert not re.search("Anti|Aggregate|hashpartitioning", untouched)
+    assert "LeftAnti" in contested
+    assert "Aggregate" not in contested
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_log(spark, warehouse, settings):
+    settings(SMALL_CLUSTER)
+    job = LiveAttribution(warehouse)
+    job.apply(job.prepare(table(spark, "ad_events", [event(n, "view", -n) for n in range(40)])), 0)
+    batch = job.prepare(table(spark, "ad_events", [event(99, "signup")]))
+    related = job.logged_within_reach(batch)
+    assert related.count() == 29
+    for stored_side in (related, matching_rows(related, batch, ["event_id"])):
+        assert "hashpartitioning" not in final_plan(stored_side)
+
+
+def test_page_bodies_are_decoded_once_for_the_reconciliation(spark, folders):
+    assert "from_json" not in final_plan(audits.breakdown_reconciliation(spark, folders["ordinary"]))
+
+
 @pytest.mark.parametrize(
     ("query", "pushed", "unread"),
     [
@@ -122,6 +155,10 @@ def test_a_merge_reads_exactly_the_partitions_it_touches(spark, warehouse):
         (operators.lookback_filter, "GreaterThanOrEqual(date_start", "actions"),
         (operators.leads_for_ads, "IsNotNull(id)", "field_data"),
         (reports.attribute_conversions, "In(event_type", "region"),
+        (audits.sync_audit, "IsNotNull(id)", "field_data"),
+        (sources.select_fields, "EqualTo(preset,ads_insights_age_and_gender)", "report_day"),
+        (partial(sources.fetch_partitioned, since=TODAY), "GreaterThanOrEqual(report_day,2024-01-30)", "actions"),
+        (sources.fetch_partitioned, "In(account_id", "actions"),
     ],
 )
 def test_filters_and_columns_reach_the_scan(spark, folders, settings, query, pushed, unread):

@@ -14,7 +14,7 @@ from adloom.sinks.tenants import replace_by_tenant, replace_unowned
 from adloom.sinks.warehouse import Warehouse
 from adloom.vocabulary import FACT_KEY
 from tests.builders import fact, report
-from tests.support import reopened, table, values
+from tests.support import reopened, strand, table, values
 
 
 def incoming(spark, *rows):
@@ -25,7 +25,8 @@ def test_replacing_empties_only_the_named_partitions(spark, warehouse):
     clients = ["0042", "", "o'ña/x=1", "kept"]
     stored = warehouse.table("t", struct(n=LONG, client_id=TEXT), ["client_id"])
     stored.overwrite(spark.sql("SELECT 1L n, explode(array(?, ?, ?, ?)) client_id", args=clients))
-    stored.replace(spark.sql("SELECT 2L n, '0042' client_id"), [(name,) for name in clients[:3]])
+    named = spark.sql("SELECT explode(array(?, ?, ?)) client_id", args=clients[:3])
+    stored.replace(spark.sql("SELECT 2L n, '0042' client_id"), named)
     again = reopened(warehouse).table("t", stored.schema, ["client_id"])
     assert values(stored.read()) == values(again.read()) == [(1, "kept"), (2, "0042")]
 
@@ -85,10 +86,7 @@ def test_a_merge_survives_tasks_that_fail_midway(spark, warehouse):
 def test_a_merge_killed_while_swapping_a_partition_loses_no_row(spark, tmp_path):
     killed = Warehouse(spark, "killed", str(tmp_path))
     FactTable(killed).adopt(table(spark, "insights", [fact("2024-01-05"), fact("2024-01-06")]))
-    # The state that such a kill leaves: the partition exists only in the staging folder.
-    staging = tmp_path / "insights" / ".spark-staging-1"
-    staging.mkdir()
-    (tmp_path / "insights" / "client_id=a").rename(staging / "client_id=a")
+    strand(tmp_path / "insights")
 
     facts = FactTable(reopened(killed))
     for record_id in (1, 2):
@@ -129,13 +127,29 @@ def test_new_fields_become_columns_that_are_null_in_older_rows(spark, warehouse)
     for batch in (first, later, first):
         records = EvolvingTable(warehouse, "records", struct(load_seq=LONG))
         records.append(batch)
-    assert values(records.read(), "spend", records.columns["Spend"], "rank") == [
+    assert values(records.read(), "spend", records.column_of("Spend"), "rank") == [
         ("1", None, None),
         ("1", None, None),
         ("2", "x", ""),
     ]
 
 
+def test_thousands_of_fields_are_stored_and_profiled(spark, warehouse):
+    records = EvolvingTable(warehouse, "records", struct(load_seq=LONG))
+    records.append(spark.range(6000).selectExpr("id AS load_seq", "map('f' || id, 'x') AS record"))
+    assert values(records.profile(), "count(*)", "max(filled_rows)", "min(null_rows)") == [(6000, 1, 5999)]
+    assert values(records.read(["f5999"]).dropna()) == [(5999, "x")]
+
+
+def test_too_many_partitions_to_name_are_selected_by_a_join(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("adloom.sinks.table.MAX_NAMED_PARTITIONS", 1)
+    rows = [fact(day, client_id=client) for client in ("", "b") for day in ("2023-12-01", "2024-01-01")]
+    facts = FactTable(warehouse).adopt(table(spark, "insights", rows))
+    newer = [row | {"spend": Decimal(2), "load_seq": 2} for row in (rows[0], rows[3])]
+    assert values(facts.read(facts.merge(table(spark, "insights", newer))), "spend") == [(2,), (2,)]
+    assert values(facts.read(), "spend") == [(1,), (1,), (2,), (2,)]
+
+
 def test_an_export_survives_the_database_and_replaces_the_one_before(spark):
     entries = [{"action_type": ' ñ"\n😀 ', "value": Decimal("-0.000001")}, None, {"action_type": ""}]
     rows = [fact("2024-01-05", "999999999999.999999", ad_id=2**63 - 1, actions=entries)]

@@ -9,14 +9,15 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 
 from adloom.operators.incremental import LoadPolicy
+from adloom.plans.api_reports import sync_report_fields
 from adloom.plans.breakdowns import sync_breakdowns
 from adloom.plans.extract import ExtractSpec, extract
 from adloom.plans.facts import FactLoad
 from adloom.plans.nightly import sync
-from adloom.schemas import texts
+from adloom.schemas import AD_LOOKUP_FIELDS, texts
 from adloom.sinks.facts import FactTable
 from adloom.sources.api import AdsApi, http_send
-from adloom.sources.fetch import fetch_pages, page_by_page, saved_requests
+from adloom.sources.fetch import fetch_pages, page_by_page, saved_requests, saved_responses
 from adloom.sources.landing import land_reports, read_reports
 from adloom.sources.lookups import UNREADABLE, accessible_accounts
 from adloom.sources.pages import (
@@ -52,6 +53,7 @@ def test_a_body_is_good_exactly_if_a_strict_parser_says_so(spark, record):
     whole = '{"data":[{"a":"1","b":[{"c":null}]},{}],"paging":{"next":"x"}}'
     cuts = range(len(whole) + 1)
     bodies = [None, "null", f"[{whole}]", whole * 2, whole.replace('"', "'"), '{"data":[null]}']
+    bodies += ['{"data":[],"_end":"x"}', '{"data":[]},{"_end":true}', '{"data":[]},{"paging":"1"}']
     bodies += [whole[:cut] for cut in cuts] + [whole[:cut] + whole[cut + 1 :] for cut in cuts]
     bodies += [whole[:cut] + debris + whole[cut:] for cut in cuts for debris in ' ,]}"1']
     attempts = table(spark, "report_pages", [attempt(n, text) for n, text in enumerate(bodies)])
@@ -93,6 +95,12 @@ def test_pages_are_followed_to_the_end_and_only_for_the_chosen_requests(spark):
     assert read_page_records(attempts, texts("id")).count() == 221
 
 
+def test_one_saved_request_gives_its_own_pages_only(spark):
+    saved = table(spark, "report_pages", [attempt(n, body(), request_id=n // 2) for n in range(6)])
+    answered = saved_responses(saved)(saved_requests(saved).where("request_id = 1"))
+    assert values(answered, "record_id") == [(2,), (3,)]
+
+
 def scripted(*responses):
     """An API that gives these responses in turn, then the last for ever; and its calls and naps."""
     calls, naps = [], []
@@ -161,8 +169,9 @@ def answer(method, url, token, timeout):
         return json.dumps({"report_run_id": f"run/{day}/{'breakdowns' in query}"})
     if path.startswith("run/"):
         _, day, split, *page = path.split("/")
-        row = {"ad_id": "10", "date_start": day, "spend": "2.5"}
-        slices = [row | {"country": "US"}, row | {"country": "DE"}] if split == "True" else [row]
+        row = {"ad_id": "10", "date_start": day, "spend": "2.5", "ad_name": "Ten"}
+        plain = [row, row | {"ad_id": "12x"}]
+        slices = [row | {"country": "US"}, row | {"country": "DE"}] if split == "True" else plain
         return body(*slices) if page else '{"async_status": "Job Completed"}'
     return {
         "act_1/ads": body({"id": "10", "targeting": {"age_min": 18}}, next=f"{BASE}/more"),
@@ -170,8 +179,7 @@ def answer(method, url, token, timeout):
         "10/leads": body({"id": "100", "ad_id": "10"}),
         "act_2/ads": body({"id": "20"}, next=f"{BASE}/broken"),
         "broken": error(190),
-        "10": '{"id": "10", "preview_link": "https://preview.example/10"}',
-        "11": "<html>",
+        "": '{"10": {"id": "10", "preview_link": "https://preview.example/10"}}',
         "act_1": '{"id": "act_1", "timezone_name": "Asia/Kolkata"}',
         "act_2": '{"id": "act_2"}',
         "act_9": error(200),
@@ -194,8 +202,8 @@ def test_what_is_extracted_can_be_loaded(spark, warehouse, fetcher, tmp_path):
     folder, policy = str(tmp_path), LoadPolicy(TODAY, lookback_days=2, history_days=0)
     tenants = read_tenants(spark, folder)
     runs = FactLoad(FactTable(warehouse), policy).plan(tenants)
-    reports = [ReportSpec(), ReportSpec(preset="ads_insights_country")]
-    spec = ExtractSpec(reports=reports, look_up_ads=True)
+    reports = [ReportSpec(), ReportSpec(level="campaign"), ReportSpec(preset="ads_insights_country")]
+    spec = ExtractSpec(reports=reports, lookups={"ads": AD_LOOKUP_FIELDS})
     for load_seq in (1, 2):
         totals = extract(runs, fetcher, policy, folder, load_seq, spec)
 
@@ -228,3 +236,10 @@ def test_what_is_extracted_can_be_loaded(spark, warehouse, fetcher, tmp_path):
     ]
     tables = sync_breakdowns(warehouse, tenants, read_table(spark, folder, "report_pages"))
     assert tables["ads_insights_country"].read().count() == 12
+
+    assert read_table(spark, folder, "landed_insights").count() == 8
+    rejects = read_table(spark, folder, "landing_rejects")
+    assert values(rejects, "table_name", "bad_fields") == [("landed_insights", "ad_id")] * 8
+    saved = read_table(spark, folder, "api_responses")
+    widened = sync_report_fields(warehouse, tenants, saved, policy, ["ad_name"]).read()
+    assert values(widened, "client_id", "string(ad_name)") == [*[("a", "Ten")] * 3, ("b", None)]

@@ -1,5 +1,7 @@
 """Batch boundaries, repeated batches and restarts must not change what a stream stores."""
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +16,7 @@ from adloom.streaming.events import HourlyDelivery, LiveAttribution
 from adloom.streaming.objects import CurrentSnapshots, NewLeads
 from adloom.streaming.reports import CampaignTotals, FactUpserts
 from tests.builders import event, listed_object, report
-from tests.support import arrow_table, assert_same_rows, reopened, values
+from tests.support import arrow_table, assert_same_rows, reopened, strand, table, values
 
 DAY = "2024-01-05"
 
@@ -109,6 +111,34 @@ def test_a_late_click_takes_the_credit_from_a_view(deliver):
     ]
 
 
+def test_sentinel_timestamps_do_not_stop_the_attribution(deliver):
+    ends = [datetime(1, 1, 1), datetime(9999, 12, 31)]
+    rows = [event(n, "click" if n % 2 else "signup", ts=ends[n > 2]) for n in (1, 2, 3, 4)]
+    assert values(deliver(LiveAttribution, *rows), "event_id", "touch_event_id") == [(2, 1), (4, 3)]
+
+
+@pytest.mark.parametrize(
+    ("make_job", "rows"),
+    [
+        (HourlyDelivery, [event(1, "view"), event(2, "view", campaign_id=2)]),
+        (CurrentSnapshots, [listed_object(1, 10), listed_object(2, 11)]),
+    ],
+)
+def test_a_stop_inside_a_commit_loses_no_stored_row(spark, tmp_path, make_job, rows):
+    warehouse = Warehouse(spark, f"stopped_{make_job.source}", str(tmp_path))
+    job = make_job(warehouse)
+    batches = [job.prepare(table(spark, job.source, [row])) for row in rows]
+    for batch_id, batch in enumerate(batches):
+        job.apply(batch, batch_id)
+    whole = values(job.read())
+    strand(tmp_path / job.name)
+
+    restarted = make_job(reopened(warehouse))
+    restarted.apply(batches[1], 1)
+    assert values(restarted.read()) == whole
+    assert len(whole) == 2
+
+
 def test_an_alert_names_the_crossing_row_and_is_never_withdrawn_or_repeated(spark, deliver):
     def job(warehouse):
         return BudgetAlerts(
