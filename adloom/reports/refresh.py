@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.events import EVENT_DAY, IS_CLICK, IS_IMPRESSION, distinct_events
 from adloom.operators.keyed import join_on
+from adloom.runtime import staging
 from adloom.schemas import DAY, INT, LONG, TEXT, TOTAL, struct
 from adloom.sinks.warehouse import Warehouse
 from adloom.vocabulary import FACT_KEY, HIERARCHY_IDS
@@ -40,8 +41,8 @@ class StoredDailyReport:
         """Report the days from the look-back before ``cursor`` on again, and merge them by key."""
         since = cursor - timedelta(days=lookback_days)
         recent = events.where(f"ts >= TIMESTAMP_NTZ '{since}'")
-        touched = self._table.partitions_of(recent.selectExpr(EVENT_DAY))
-        self._table.merge(self._report(recent, load_no), _KEY, ["load_no"], touched)
+        with staging(self._report(recent, load_no), "recent_days") as report:
+            self._table.merge(report, _KEY, ["load_no"])
 
     def with_missed_events(self, events: DataFrame) -> DataFrame:
         """The stored rows, with how many of their ``events`` came too late for the look-back."""

@@ -125,8 +125,7 @@ def test_a_merge_joins_only_the_stored_days_that_can_change(spark, warehouse, mo
     facts, written = FactTable(warehouse).adopt(table(spark, "insights", rows)), []
     monkeypatch.setattr(Table, "overwrite", lambda self, merged: written.append(merged))
     facts.merge(table(spark, "insights", rows[-2:]))
-    untouched, contested, _ = re.split(r"
-   [:+]- ", final_plan(written[0]))[1:]
+    untouched, contested, _ = re.split(r"\n   [:+]- ", final_plan(written[0]))[1:]
     assert "FileScan" in untouched
     assert not re.search("Anti|Aggregate|hashpartitioning", untouched)
     assert "LeftAnti" in contested
