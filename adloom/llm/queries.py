@@ -8,7 +8,7 @@ from adloom.llm.forest import near_duplicate_vectors
 from adloom.llm.packing import pack_documents
 from adloom.llm.pieces import PieceCodec, encode_documents
 from adloom.llm.pii import configured_key, pseudonymise
-from adloom.llm.quality import train_classifier
+from adloom.llm.quality import QualityModel, train_classifier
 from adloom.llm.sharding import even_shards, shard_of, write_shards
 from adloom.llm.simhash import near_duplicate_classes
 from adloom.llm.token_shards import write_token_shards
@@ -32,11 +32,16 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
 
+def trained_classifier(spark: SparkSession, data_dir: str) -> QualityModel:
+    """A classifier fitted on the folder's labelled documents, less those held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out())
+    return train_classifier(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being good, by a model that has not seen the held-out labels."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    model = train_classifier(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out()))
-    score = model.score(F.col("text"))
+    score = trained_classifier(spark, data_dir).score(F.col("text"))
     scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
     return scored.selectExpr("*", "int(score >= 0.5) AS predicted")
 
