@@ -9,20 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adloom.llm.packing import pack_documents
 from adloom.llm.pii import configured_key, pseudonymise
-from adloom.llm.quality import keep_good, train_classifier
-from adloom.llm.queries import WORD_TOKENIZER, held_out, read_corpus_table
+from adloom.llm.quality import keep_good
+from adloom.llm.queries import WORD_TOKENIZER, read_corpus_table, trained_classifier
 from adloom.llm.simhash import drop_near_duplicates
 from adloom.llm.tokens import tokenizer_file
 from adloom.runtime import staged
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the folder's labels, rejects.
+    """Drop the documents that a classifier, trained on the folder's labelled ones, rejects.
 
     A null text is judged as an empty one, and repeated rows alike. Without labels all stay.
     """
-    labels = read_corpus_table(spark, sf_dir, "labels").where(~held_out())
-    return keep_good(docs, train_classifier(docs, labels))
+    return keep_good(docs, trained_classifier(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
