@@ -55,7 +55,8 @@ class Template:
 
         def turn(piece: Column) -> Column:
             inside = F.substr(piece, F.lit(len(self.start) + 1))
-            sound = piece.startswith(self.start) & inside.contains("\n") & ~inside.rlike(any_control)
+            opened = piece.startswith(self.start) & inside.contains("\n")
+            sound = opened & ~inside.rlike(any_control)
             role = self.unescape(F.substring_index(inside, "\n", 1))
             text = self.unescape(F.substr(piece, F.instr(piece, "\n") + 1))
             return F.when(sound, F.struct(role.alias("role"), text.alias("text")))

@@ -114,7 +114,9 @@ class PieceModel:
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
         if self.squeeze_spaces:
             edges = rf"[ {MARKER}]+\z" + ("" if self.dummy_prefix else r"|\A ")
-            steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Replace(Regex(edges), "")]
+            steps += [
+                normalizers.Replace(Regex(" {2,}"), " "), normalizers.Replace(Regex(edges), "")
+            ]
         return normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
 
     def _decoder(self, unknown: str) -> decoders.Decoder:

@@ -83,9 +83,12 @@ class _Backend:
     no piece spans two words and the dummy prefix gives each word its space.
     """
 
-    def __init__(self, serialised: bytes, definition: str, prefix: str, by_word: bool, threads: int):
+    def __init__(
+        self, serialised: bytes, definition: str, prefix: str, by_word: bool, threads: int
+    ):
         use_threads(threads)
-        self._tokenizer, self._prefix, self._by_word = Tokenizer.from_str(definition), prefix, by_word
+        self._prefix, self._by_word = prefix, by_word
+        self._tokenizer = Tokenizer.from_str(definition)
         self._native = SentencePieceProcessor(model_proto=serialised, num_threads=threads)
         self._ids = Remembering(self._encode_words)
         self._checked_ids = Remembering(partial(self._checked, self._encode_words))
@@ -105,7 +108,9 @@ class _Backend:
     def decode(self, lists: pa.ListArray) -> pa.Array:
         def texts(some: list[np.ndarray]) -> pa.Array:
             ids = [own.tolist() for own in some]
-            return pa.array(self._tokenizer.decode_batch(ids, skip_special_tokens=False), pa.string())
+            return pa.array(
+                self._tokenizer.decode_batch(ids, skip_special_tokens=False), pa.string()
+            )
 
         return in_small_calls(texts, lists)
 
@@ -116,7 +121,9 @@ class _Backend:
         irregular = pc.match_substring_regex(texts, f"^ | $|  |{MARKER}")
         return Words(pc.if_else(irregular, whole, pc.split_pattern(texts, " ")))
 
-    def _of_parts(self, parts: pa.Array, of_whole: BatchFunction, of_words: BatchFunction) -> pa.Array:
+    def _of_parts(
+        self, parts: pa.Array, of_whole: BatchFunction, of_words: BatchFunction
+    ) -> pa.Array:
         bare = pc.match_substring_regex(parts, f"^[^ {MARKER}]+$").to_numpy(False) & self._by_word
         whole = of_whole(parts.filter(~bare))
         places = np.where(bare, len(whole) + np.cumsum(bare), np.cumsum(~bare)) - 1

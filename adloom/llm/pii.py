@@ -41,7 +41,9 @@ def configured_key(spark: SparkSession) -> bytes:
     """The key in the session's settings, or with a warning a public one for trial runs."""
     if key := spark.conf.get(KEY_SETTING, None):
         return key.encode()
-    logging.getLogger(__name__).warning("%s is not set: anyone can undo the pseudonyms", KEY_SETTING)
+    logging.getLogger(__name__).warning(
+        "%s is not set: anyone can undo the pseudonyms", KEY_SETTING
+    )
     return _TRIAL_KEY
 
 
@@ -196,7 +198,7 @@ def _date(text: str, cipher: Feistel) -> str | None:
         day = date(**fields)
     except ValueError:
         return None
-    # With slashes, a date that starts with its day is told by that being over 12, so it must stay so.
+    # With slashes, a leading day is told from a month by being over 12, so it must stay so.
     lowest_day = 13 if mark == "/" and next(iter(fields)) == "day" else 1
     while True:
         day = date.fromordinal(*cipher.permute_fields([day.toordinal()], [_DAYS], "date"))
@@ -217,10 +219,14 @@ _YEAR = "(?:19|20)[0-9]{2}"
 KINDS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
     "email": (r"(?<![\w.%+-])[\w.%+-]+@(?:[\w-]+\.)+[^\W\d_]{2,}", _email),
     "access_key": (rf"(?<![\w-])(?:{_KEY_PREFIXES})[A-Za-z0-9][A-Za-z0-9_-]{{15,}}", _access_key),
-    "secret": (rf"""(?i:{_SECRET_WORDS})["']? ?(?:= ?["']?|: ?["'])(?P<value>[^\s"']{{7,}}\w)""", _secret),
+    "secret": (
+        rf"""(?i:{_SECRET_WORDS})["']? ?(?:= ?["']?|: ?["'])(?P<value>[^\s"']{{7,}}\w)""", _secret
+    ),
     "iban": (_ALONE.format("[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"), _iban),
     "card": (
-        _ALONE.format("[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"),
+        _ALONE.format(
+            "[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
+        ),
         _card,
     ),
     "ssn": (_ALONE.format("[0-9]{3}-[0-9]{2}-[0-9]{4}"), _social_security),

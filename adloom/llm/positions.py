@@ -14,7 +14,9 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def with_positions(rows: DataFrame, name: str, group: str, draw: Column, *ties: Column) -> DataFrame:
+def with_positions(
+    rows: DataFrame, name: str, group: str, draw: Column, *ties: Column
+) -> DataFrame:
     """Number each ``group``'s rows from 0 without gaps, in the order of the 64-bit hash ``draw``.
 
     The leading bits of the draw cut a group into lanes. Tasks number lanes, and a count of the

@@ -98,6 +98,8 @@ def write_shards(
 def _winner(key: Column, children: Column) -> Column:
     def drawn(child: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(key, child["name"]), 12) + 0.5) / 2**52
-        return F.struct((-F.log(uniform) / child["weight"]).alias("draw"), child["node"].alias("node"))
+        return F.struct(
+            (-F.log(uniform) / child["weight"]).alias("draw"), child["node"].alias("node")
+        )
 
     return F.array_min(F.transform(children, drawn))["node"]

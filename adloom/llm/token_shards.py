@@ -103,7 +103,9 @@ class TokenShards:
                 "ids": pa.Array.from_buffers(pa.binary(), len(shard.doc_ids), buffers),
             }
 
-        return self._each(self.manifest(), read, "doc_id long, start long, n_tokens long, ids binary")
+        return self._each(
+            self.manifest(), read, "doc_id long, start long, n_tokens long, ids binary"
+        )
 
     def counts(self, tokens: Sequence[int]) -> DataFrame:
         """The ``count`` of each ``token``, from two ranks in each plane of each shard."""

@@ -22,7 +22,18 @@ ODD_TEXTS = [
 
 # Names that the operators use for their own columns.
 CLASHING = [
-    *("id", "node", "root", "fingerprint", "component_id", "stays", "rows", "term", "terms", "known"),
+    *(
+        "id",
+        "node",
+        "root",
+        "fingerprint",
+        "component_id",
+        "stays",
+        "rows",
+        "term",
+        "terms",
+        "known",
+    ),
     *("vector", "copies", "leaves", "tokens", "piece", "bucket", "lane", "before", "position"),
     *("score", "size", "start", "part", "rendered", "number", "a.b"),
 ]

@@ -16,7 +16,11 @@ def conversations(spark, rows):
 
 
 def test_text_is_escaped_only_as_far_as_the_parser_needs(spark):
-    rows = [(1, 2, "assistant", "é <|im_end|> & <b>"), (1, 1, "user", "a < b && c"), (2, 0, "user", "&60;")]
+    rows = [
+        (1, 2, "assistant", "é <|im_end|> & <b>"),
+        (1, 1, "user", "a < b && c"),
+        (2, 0, "user", "&60;"),
+    ]
     formatted = format_conversations(conversations(spark, rows))
     assert_native(formatted)
     first = "<|im_start|>user\na < b && c<|im_end|>\n<|im_start|>assistant\n"
@@ -52,13 +56,17 @@ def test_hostile_turns_come_back_exactly_and_forge_nothing(spark, template):
 
 def test_ungrammatical_text_does_not_parse(spark):
     whole = "<|im_start|>user\nhi<|im_end|>\n"
-    texts = [whole[1:], whole[:-1], whole + "x", whole.replace("\nhi", ""), "<|im_start|>" + whole, None]
+    texts = [
+        whole[1:], whole[:-1], whole + "x", whole.replace("\nhi", ""), "<|im_start|>" + whole, None
+    ]
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
     assert values(rows.select(Template().parse(F.col("text")))) == [(None,)] * len(texts)
 
 
 def test_nulls_ties_and_repeated_rows_have_a_fixed_place(spark):
-    rows = [(None, None, "c", "last"), (None, 1, "b", None), (None, 1, None, "x"), (None, 1, "b", None)]
+    rows = [
+        (None, None, "c", "last"), (None, 1, "b", None), (None, 1, None, "x"), (None, 1, "b", None)
+    ]
     formatted = format_conversations(conversations(spark, rows))
     assert values(formatted.select("conv_id", Template().parse(F.col("formatted")))) == [
         (None, [("", "x"), ("b", ""), ("b", ""), ("c", "last")])

@@ -44,14 +44,17 @@ def test_pairs_at_the_threshold_meet_as_often_as_asked_at_any_size(size):
     random, forest = np.random.default_rng(2), Forest.sized_for(size, 0.9, 0.99, 512)
     first = unit(random.normal(size=(600, 64)))
     leaves = [
-        forest.leaves(pa.array(side.tolist())).to_pylist() for side in (first, turned(random, first, 0.9))
+        forest.leaves(pa.array(side.tolist())).to_pylist()
+        for side in (first, turned(random, first, 0.9))
     ]
     assert np.mean([bool(set(a) & set(b)) for a, b in zip(*leaves, strict=True)]) >= 0.975
 
 
 def test_odd_vectors_link_with_nothing_and_extreme_ones_as_usual(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
-    rows = [*enumerate(unusable * 2), (None, [1.0, 1.0]), (20, [1e300, 1e300]), (21, [1e-300, 1e-300])]
+    rows = [
+        *enumerate(unusable * 2), (None, [1.0, 1.0]), (20, [1e300, 1e300]), (21, [1e-300, 1e-300])
+    ]
     rows += [(22, [1.0, 1.0, 0.0]), (23, [-1.0, -1.0]), (23, [-1.0, -1.0])]
     assert values(near_duplicate_vectors(embeddings(spark, rows))) == [
         (None, 0, None, True),

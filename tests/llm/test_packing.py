@@ -19,13 +19,18 @@ def padded_size(histogram, limits):
     return sum(count * min(n for n in limits if n >= size) for size, count in histogram.items())
 
 
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 10**12), min_size=1, max_size=9), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 60), st.integers(1, 10**12), min_size=1, max_size=9),
+    st.integers(1, 5),
+)
 def test_no_other_boundaries_need_less_padding(histogram, buckets):
     shorter, longest = sorted(histogram)[:-1], max(histogram)
     choices = (choice for n in range(buckets) for choice in combinations(shorter, n))
     limits = optimal_boundaries(histogram, buckets)
     assert len(limits) <= buckets
-    assert padded_size(histogram, limits) == min(padded_size(histogram, (*c, longest)) for c in choices)
+    assert padded_size(histogram, limits) == min(
+        padded_size(histogram, (*c, longest)) for c in choices
+    )
 
 
 def test_every_token_gets_one_place_and_batches_are_full_within_the_budget(spark):
@@ -43,7 +48,9 @@ def test_every_token_gets_one_place_and_batches_are_full_within_the_budget(spark
     )
     limits, batches = sorted({row.padded_length for row in placed}), defaultdict(list)
     for row in placed:
-        assert row.padded_length == limits[row.bucket] == min(n for n in limits if n >= row.n_tokens)
+        assert row.padded_length == limits[row.bucket] == min(
+            n for n in limits if n >= row.n_tokens
+        )
         batches[row.batch_id, row.padded_length].append(row.slot)
     assert sorted(batch for batch, _ in batches) == list(range(len(batches)))
     for (batch, limit), slots in batches.items():
@@ -56,7 +63,9 @@ def test_every_token_gets_one_place_and_batches_are_full_within_the_budget(spark
 def test_documents_are_as_long_as_their_tokens_and_an_end_token(spark):
     texts, path = [*ODD_TEXTS, prose(1, 20_000)], tokenizer_file(WORD_TOKENIZER)
     encodings = Tokenizer.from_file(path).encode_batch([text or "" for text in texts])
-    totals = pack_documents(documents(spark, enumerate(texts)), path).groupBy("doc_id").sum("n_tokens")
+    totals = pack_documents(
+        documents(spark, enumerate(texts)), path
+    ).groupBy("doc_id").sum("n_tokens")
     assert values(totals) == [(n, len(encoding) + 1) for n, encoding in enumerate(encodings)]
 
 

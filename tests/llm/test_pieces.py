@@ -42,28 +42,39 @@ def made_up_model(algorithm, byte_fallback=1, dummy_prefix=1, squeeze=0, rule=No
     pieces += [(f"<0x{n:02X}>", 0.0, piece_model.BYTE) for n in range(256 * byte_fallback)]
     normal = ["ab", "▁a", "bc", "▁ab", "abc", "ca", "▁b", *"▁abc<>s0x41"]
     pieces += [(text, -3 - 1.1**n, piece_model.NORMAL) for n, text in enumerate(normal)]
-    normalizer = SentencePieceNormalizer(rule_name=rule).serialized_normalizer_spec() if rule else b""
+    spec = SentencePieceNormalizer(rule_name=rule).serialized_normalizer_spec() if rule else b""
     return b"".join(
         [
-            *(field(1, field(1, text.encode()) + field(2, s) + field(3, k)) for text, s, k in pieces),
+            *(
+                field(1, field(1, text.encode()) + field(2, s) + field(3, k))
+                for text, s, k in pieces
+            ),
             field(2, field(3, algorithm) + field(35, byte_fallback)),
-            field(3, normalizer + field(3, dummy_prefix) + field(4, squeeze) + field(5, 1)),
+            field(3, spec + field(3, dummy_prefix) + field(4, squeeze) + field(5, 1)),
         ]
     )
 
 
 def assert_same_as_the_native_library(spark, path, texts):
     native, codec = SentencePieceProcessor(model_file=path), PieceCodec(path)
-    encoded = encode_documents(documents(spark, enumerate(texts)).selectExpr("*", "0 AS ids"), codec)
-    both = encoded.withColumns({"plain": codec.encode(F.col("text")), "back": codec.decode(F.col("ids"))})
+    encoded = encode_documents(
+        documents(spark, enumerate(texts)).selectExpr("*", "0 AS ids"), codec
+    )
+    both = encoded.withColumns(
+        {"plain": codec.encode(F.col("text")), "back": codec.decode(F.col("ids"))}
+    )
     rows = values(both, "doc_id", "ids", "plain", "parity", "back", "round_trip")
     for (_, *found), text in zip(rows, texts, strict=True):
         ids = native.encode(text or "")
-        assert found == [ids, ids, True, native.decode(ids), native.decode(ids) == (text or "")], text
+        assert found == [
+            ids, ids, True, native.decode(ids), native.decode(ids) == (text or "")
+        ], text
 
 
 def test_a_real_model_encodes_and_decodes_whole_texts_as_the_native_library_does(spark):
-    assert_same_as_the_native_library(spark, tokenizer_file(PIECE_MODEL), [*TEXTS, prose(1, 60_000)])
+    assert_same_as_the_native_library(
+        spark, tokenizer_file(PIECE_MODEL), [*TEXTS, prose(1, 60_000)]
+    )
 
 
 @pytest.mark.parametrize(
@@ -95,7 +106,9 @@ def test_null_and_control_ids_decode_to_nothing_and_an_empty_table_stays_empty(s
     assert encode_documents(documents(spark, []), codec).collect() == []
 
 
-@pytest.mark.parametrize("serialised", [b"{}", made_up_model(piece_model.BPE)[:-1], made_up_model(3)])
+@pytest.mark.parametrize(
+    "serialised", [b"{}", made_up_model(piece_model.BPE)[:-1], made_up_model(3)]
+)
 def test_damaged_and_unsupported_models_are_refused(serialised):
     with pytest.raises(ValueError, match="model"):
         PieceModel.parse(serialised)

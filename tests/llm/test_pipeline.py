@@ -50,7 +50,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     hidden = results["pii"].where("doc_id = -1").first().text
     assert len(hidden) == len(planted[-1])
     assert not any(value in hidden for value in CONTACT.split(" or "))
-    assert values(results["packing"].where("piece = 0"), "doc_id") == values(results["pii"], "doc_id")
+    assert values(
+        results["packing"].where("piece = 0"), "doc_id"
+    ) == values(results["pii"], "doc_id")
 
 
 def test_an_empty_table_passes_through_all_stages(spark):
@@ -60,7 +62,9 @@ def test_an_empty_table_passes_through_all_stages(spark):
 def test_the_ready_made_queries_cover_every_document(spark, corpus):
     chosen = [queries.piece_ids, queries.sharded_documents, queries.stored_token_ids]
     chosen += [queries.simhash_classes, queries.pseudonymised_documents, queries.packed_batches]
-    results = run_for_each(spark, lambda query: query(spark, data_folder("sf0.01")).collect(), chosen)
+    results = run_for_each(
+        spark, lambda query: query(spark, data_folder("sf0.01")).collect(), chosen
+    )
     assert all({row.doc_id for row in rows} == set(corpus) for rows in results.values())
     assert all(row.parity and row.round_trip for row in results[queries.piece_ids])
     for row in results[queries.sharded_documents]:

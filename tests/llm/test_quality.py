@@ -22,14 +22,20 @@ def labels(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, prose(n) if n % 3 else junk(n)) for n in range(90)] + [(90, None), (None, "x")]
-    marks = [(n, int(n % 3 > 0)) for n in range(90)] + [(90, 1), (None, 0), (1, None), (2, 7), (500, 0)]
+    marks = [(n, int(n % 3 > 0)) for n in range(90)] + [
+        (90, 1), (None, 0), (1, None), (2, 7), (500, 0)
+    ]
     return train_classifier(documents(spark, rows * 2), labels(spark, marks * 2), QUICK)
 
 
 def test_held_out_labels_are_predicted(spark):
     folder = data_folder("sf0.1")
-    scored = quality_scores(spark, folder).join(read_corpus_table(spark, folder, "labels"), "doc_id")
-    recalls = scored.where("held_out").groupBy("quality").agg(F.expr("avg(int(predicted = quality))"))
+    scored = quality_scores(spark, folder).join(
+        read_corpus_table(spark, folder, "labels"), "doc_id"
+    )
+    recalls = scored.where("held_out").groupBy("quality").agg(
+        F.expr("avg(int(predicted = quality))")
+    )
     (_, of_bad), (_, of_good) = values(recalls)
     assert of_bad > 0.95
     assert of_good > 0.99

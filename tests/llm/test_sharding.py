@@ -14,25 +14,35 @@ SHARDS = even_shards(24)
 
 def moves(spark, shards):
     """How many keys go from each of the even shards to each of ``shards``."""
-    places = (shard_of(F.col("id"), tree).alias(name) for name, tree in (("a", SHARDS), ("b", shards)))
+    places = (
+        shard_of(F.col("id"), tree).alias(name) for name, tree in (("a", SHARDS), ("b", shards))
+    )
     return {(a, b): count for a, b, count in spark.range(KEYS).groupBy(*places).count().collect()}
 
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
     sizes = Counter()
-    for (_, shard), count in moves(spark, [replace(s, weight=s.number % 3) for s in SHARDS]).items():
+    for (_, shard), count in moves(
+        spark, [replace(s, weight=s.number % 3) for s in SHARDS]
+    ).items():
         sizes[shard] += count
-    assert [sizes[n] for n in range(24)] == pytest.approx([n % 3 * KEYS / 24 for n in range(24)], rel=0.1)
+    assert [sizes[n] for n in range(24)] == pytest.approx(
+        [n % 3 * KEYS / 24 for n in range(24)], rel=0.1
+    )
 
 
 def test_a_shard_in_a_new_region_takes_its_share_and_nothing_else_moves(spark):
-    moved = {pair: count for pair, count in moves(spark, even_shards(25)).items() if pair[0] != pair[1]}
+    moved = {
+        pair: count for pair, count in moves(spark, even_shards(25)).items() if pair[0] != pair[1]
+    }
     assert {after for _, after in moved} == {24}
     assert sum(moved.values()) == pytest.approx(KEYS / 25, rel=0.1)
 
 
 def test_rows_move_only_into_the_subtrees_that_gained_weight(spark):
-    heavier = [replace(shard, weight=5) if shard.number == 9 else shard for shard in reversed(SHARDS)]
+    heavier = [
+        replace(shard, weight=5) if shard.number == 9 else shard for shard in reversed(SHARDS)
+    ]
     moved = [pair for pair in moves(spark, heavier) if pair[0] != pair[1]]
     assert moved
     for before, after in moved:
@@ -67,7 +77,9 @@ def test_an_empty_table_is_stored_empty(spark, tmp_path):
     assert write_shards(documents(spark, []), f"{tmp_path}/out", SHARDS).collect() == []
 
 
-@pytest.mark.parametrize("shards", [[], SHARDS * 2, [Shard(0, "r", "k", 0)], [*SHARDS, Shard(30, "r", "k", -1)]])
+@pytest.mark.parametrize(
+    "shards", [[], SHARDS * 2, [Shard(0, "r", "k", 0)], [*SHARDS, Shard(30, "r", "k", -1)]]
+)
 def test_impossible_trees_are_refused(spark, shards):
     with pytest.raises(ValueError, match="must"):
         shard_of(F.col("id"), shards)

@@ -18,7 +18,10 @@ def plain_simhash(text):
 
 
 def plain_links(prints, distance):
-    return [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= distance]
+    return [
+        (a, b)
+        for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= distance
+    ]
 
 
 def test_fingerprints_and_classes_equal_brute_force(spark):
@@ -48,7 +51,9 @@ def test_the_trie_join_loses_no_link_however_far_spark_walks(spark, distance, ta
     nodes = spark.createDataFrame(signed, "node long, fingerprint long").coalesce(2)
 
     edges = values(hamming_edges(nodes, distance, task_rows))
-    assert smallest_reachable(prints, edges) == smallest_reachable(prints, plain_links(prints, distance))
+    assert smallest_reachable(prints, edges) == smallest_reachable(
+        prints, plain_links(prints, distance)
+    )
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):

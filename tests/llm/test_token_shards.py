@@ -24,7 +24,8 @@ def stored(ids):
 
 
 @pytest.mark.parametrize(
-    ("size", "alphabet"), [(1, 1), (9, 2), (BLOCK_BITS, 256), (2 * BLOCK_BITS + 5, 49_408), (700, 2**20)]
+    ("size", "alphabet"),
+    [(1, 1), (9, 2), (BLOCK_BITS, 256), (2 * BLOCK_BITS + 5, 49_408), (700, 2**20)],
 )
 def test_the_matrix_answers_as_the_plain_array_does(size, alphabet):
     random = np.random.default_rng(size)
@@ -108,5 +109,7 @@ def test_files_of_failed_tasks_are_not_read(spark, tmp_path, monkeypatch):
 
 
 def test_an_empty_table_has_no_shards(spark, tmp_path):
-    shards = write_token_shards(documents(spark, []), f"{tmp_path}/ids", tokenizer_file(WORD_TOKENIZER), 2)
+    shards = write_token_shards(
+        documents(spark, []), f"{tmp_path}/ids", tokenizer_file(WORD_TOKENIZER), 2
+    )
     assert shards.documents().collect() == []
