@@ -105,4 +105,6 @@ def withdrawn_facts(facts: DataFrame, landed: DataFrame, tenants: DataFrame) ->
     reported_again = facts.drop("account_id").join(owners, "client_id").join(runs, day)
     key = ["account_id", *FACT_KEY]
     gone = join_on(reported_again.where("newest_load_seq > load_seq"), vouched, key, "left_anti")
-    return gone.select(*_CLIENT_FACT, "load_seq", "newest_load_seq", "impressions", "clicks", "spend")
+    return gone.select(
+        *_CLIENT_FACT, "load_seq", "newest_load_seq", "impressions", "clicks", "spend"
+    )

@@ -81,7 +81,9 @@ def _extract(args: Namespace) -> int:
     fields = [*REPORT.names, *args.field]
     reports = [ReportSpec(fields, level) for level in dict.fromkeys(["ad", *args.level])]
     reports += [ReportSpec(preset=preset) for preset in args.preset]
-    spec = ExtractSpec(reports=reports, lookups={"ads": AD_LOOKUP_FIELDS} if args.look_up_ads else {})
+    spec = ExtractSpec(
+        reports=reports, lookups={"ads": AD_LOOKUP_FIELDS} if args.look_up_ads else {}
+    )
     totals = extract(runs, _fetcher(args), policy, args.data_dir, args.load_seq, spec)
     _report(args, "requests", totals, "client_id", "edge")
     return 0 if totals.where("complete_requests < requests").isEmpty() else 1
@@ -121,7 +123,9 @@ def _breakdowns(args: Namespace) -> None:
 
 def _fields(args: Namespace) -> None:
     """Merge the days due from the saved API answers, with further report fields."""
-    sync_report_fields(_warehouse(args), _tenants(args), _responses(args), _policy(args), args.field)
+    sync_report_fields(
+        _warehouse(args), _tenants(args), _responses(args), _policy(args), args.field
+    )
 
 
 def _levels(args: Namespace) -> None:
@@ -155,7 +159,9 @@ def _audit(args: Namespace) -> None:
         # Opening the tables enters them in a catalog that does not know them yet.
         loaded_tables(_warehouse(args))
     clients = read_table(spark, args.data_dir, "tenants")
-    _report(args, "tables", table_row_counts(spark, args.database, clients), "client_id", "table_name")
+    _report(
+        args, "tables", table_row_counts(spark, args.database, clients), "client_id", "table_name"
+    )
     facts = client_rows(spark, args.database, FACT_TABLE)
     _report(args, "coverage", fact_coverage(facts, clients, args.as_of), "client_id")
 

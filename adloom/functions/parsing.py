@@ -31,7 +31,7 @@ def quote(name: str) -> str:
 
 
 def plain_name(name: str, taken: Collection[str] = (), longest: int = 120) -> str:
-    """``name`` if it is a free lower-case identifier, else a likeness that a hash keeps distinct."""
+    """``name`` if it is a free lower-case identifier, else a likeness with a hash of it."""
     if re.fullmatch("[a-z0-9][a-z0-9_]*", name) and len(name) <= longest and name not in taken:
         return name
     likeness = re.sub("[^a-z0-9_]", "_", name.lower())[: longest - 13]
@@ -40,7 +40,8 @@ def plain_name(name: str, taken: Collection[str] = (), longest: int = 120) -> st
 
 def text_literal(text: str) -> str:
     """Any text as a SQL constant."""
-    return f"'{text}'" if re.fullmatch(r"[\w /.:+-]*", text) else f"string(X'{text.encode().hex()}')"
+    is_plain = re.fullmatch(r"[\w /.:+-]*", text)
+    return f"'{text}'" if is_plain else f"string(X'{text.encode().hex()}')"
 
 
 def is_among(value: str, texts: Iterable[str], kind: DataType = TEXT) -> str:

@@ -37,7 +37,9 @@ def sync_open_objects(
     each non-null field of an answer replaces the object's whole, but for its id. With ``strict``
     an object without an answer raises ``LookupsIncomplete`` before anything is written.
     """
-    own = responses.join(broadcast_if_small(tenants.select("account_id")), "account_id", "left_semi")
+    own = responses.join(
+        broadcast_if_small(tenants.select("account_id")), "account_id", "left_semi"
+    )
     listings = replay(own.where(F.col("edge").isin(list(entities))), OPEN_OBJECT)
     succeeded = listings.calls.where("succeeded").groupBy("account_id", "edge")
     newest = broadcast_if_small(succeeded.agg(F.max("load_seq").alias("load_seq")))

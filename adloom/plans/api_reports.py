@@ -87,11 +87,17 @@ def sync_levels(
     Each table's journal gets the tenants' cursors once its rows are written.
     """
     reports, known = replay_reports(responses), F.col("report_level").isin(*LEVELS)
-    reason = F.when(known & F.col("succeeded"), None).when(known, "failed").otherwise("no_such_level")
-    set_aside(warehouse, tenants, reports.calls.withColumn("reason", reason).dropna(subset="reason"))
+    reason = F.when(
+        known & F.col("succeeded"), None
+    ).when(known, "failed").otherwise("no_such_level")
+    set_aside(
+        warehouse, tenants, reports.calls.withColumn("reason", reason).dropna(subset="reason")
+    )
 
     ids = {
-        name: F.when(F.col("report_level").isin(*(k for k in LEVELS if name in LEVELS[k])), F.col(name))
+        name: F.when(
+            F.col("report_level").isin(*(k for k in LEVELS if name in LEVELS[k])), F.col(name)
+        )
         for name in HIERARCHY_IDS
     }
     days = F.expr("datediff(until_date, since_date) + 1")
@@ -106,13 +112,17 @@ def sync_levels(
         Journal(warehouse, name).advance_cursors(facts.load(own.drop("period_days")))
         return facts
 
-    kinds = {("ad", 1), *map(tuple, listed(judged.select("report_level", "period_days").distinct()))}
+    kinds = {
+        ("ad", 1), *map(tuple, listed(judged.select("report_level", "period_days").distinct()))
+    }
     tables = run_for_each(warehouse.spark, load, sorted(kinds))
     publish_metric_views(warehouse)
     return tables
 
 
-def repair_gaps(facts: FactTable, tenants: DataFrame, responses: DataFrame, as_of: date) -> DataFrame:
+def repair_gaps(
+    facts: FactTable, tenants: DataFrame, responses: DataFrame, as_of: date
+) -> DataFrame:
     """Load the days missing inside each tenant's history, as far back as the API serves them.
 
     Stored rows and cursors stay as they are, and each day stands alone. Returns per client and
@@ -124,16 +134,22 @@ def repair_gaps(facts: FactTable, tenants: DataFrame, responses: DataFrame, as_o
     last = F.least("gap_end", today)
     gaps = coverage_gaps(facts.read()).where(first <= last).join(tenants, "client_id")
     missing = pinned(
-        gaps.select("client_id", "account_id", F.explode(F.sequence(first, last)).alias("since_date"))
+        gaps.select(
+            "client_id", "account_id", F.explode(F.sequence(first, last)).alias("since_date")
+        )
     )
     reports = replay_reports(latest_daily_reports(responses, missing))
-    set_aside(facts.warehouse, tenants, reports.failed_calls().withColumn("reason", F.lit("failed")))
+    set_aside(
+        facts.warehouse, tenants, reports.failed_calls().withColumn("reason", F.lit("failed"))
+    )
     due = judged_records(reports).join(broadcast_if_small(missing), _DAY_ASKED)
     touched = facts.load(staged(due, "gap_records"))
 
     held = facts.read(touched).groupBy("client_id", "date_start")
     totals = held.agg(F.expr("count(*) AS row_count"), *sums("impressions", "spend"))
-    answers = missing.join(reports.calls, _DAY_ASKED, "left").withColumnRenamed("since_date", "date_start")
+    answers = missing.join(
+        reports.calls, _DAY_ASKED, "left"
+    ).withColumnRenamed("since_date", "date_start")
     return answers.join(totals, ["client_id", "date_start"], "left").selectExpr(
         "client_id",
         "date_start",

@@ -87,7 +87,9 @@ def extract(
     landed["landed_insights"] = _report_rows(attempts, outcomes)
     rejects = {name: rows.select(*_REJECT) for name, rows in landed.items()}
     landed = {name: rows.where("bad_fields IS NULL") for name, rows in landed.items()}
-    landed["landing_rejects"] = labelled_union(rejects, "table_name").where("bad_fields IS NOT NULL")
+    landed["landing_rejects"] = labelled_union(rejects, "table_name").where(
+        "bad_fields IS NOT NULL"
+    )
     landed["report_pages"] = attempts.where("preset IS NOT NULL")
     landed["api_responses"] = with_arguments(attempts.where("preset IS NULL"))
     for entity, fields in spec.lookups.items():
@@ -168,7 +170,8 @@ def _snapshot(attempts: DataFrame, outcomes: DataFrame, entity: str) -> DataFram
 def _report_rows(attempts: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each account's daily ad rows up to its first failed day; later ones would move the cursor."""
     plain = with_arguments(outcomes).where(
-        f"edge = '{REPORT_EDGE}' AND preset IS NULL AND report_level = 'ad' AND since_date = until_date"
+        f"edge = '{REPORT_EDGE}' AND preset IS NULL "
+        "AND report_level = 'ad' AND since_date = until_date"
     )
     failed_on = F.expr("min(report_day) FILTER (WHERE NOT complete) AS failed_on")
     unbroken = with_group_values(plain, ["account_id"], failed_on).where(

@@ -190,13 +190,17 @@ def level_period_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "api_responses"),
     )
     key = ("client_id", "report_level", "period_days", *FACT_KEY)
-    return as_doubles(stacked_levels(tables).select(*key, "date_stop", "load_seq", *HEADLINE_MEASURES))
+    return as_doubles(
+        stacked_levels(tables).select(*key, "date_stop", "load_seq", *HEADLINE_MEASURES)
+    )
 
 
 def gap_repair(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Fill the days missing inside each client's history, and tell what became of each."""
     facts, tenants = _stored_facts(spark, data_dir, "gaps"), read_tenants(spark, data_dir)
-    return as_doubles(repair_gaps(facts, tenants, read_table(spark, data_dir, "api_responses"), as_of))
+    return as_doubles(
+        repair_gaps(facts, tenants, read_table(spark, data_dir, "api_responses"), as_of)
+    )
 
 
 def entity_fields_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +212,9 @@ def entity_fields_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_export(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Export to a schema per client before and after the fact load, and count what each holds."""
-    warehouse, tenants = _stored_facts(spark, data_dir, "export").warehouse, read_tenants(spark, data_dir)
+    warehouse, tenants = _stored_facts(
+        spark, data_dir, "export"
+    ).warehouse, read_tenants(spark, data_dir)
     database = Database.of_session(spark)
     destinations, held = Destinations(tenants, lambda destination: database), []
     for half in (SyncOptions(facts=False), SyncOptions(entities=False)):

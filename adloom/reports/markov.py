@@ -59,7 +59,9 @@ def removal_effects(events: DataFrame) -> DataFrame:
         .groupBy("account_id", "channel", "source", "person")
         .count()
         .groupBy("account_id", "channel", "source")
-        .agg(F.expr("sum(if(person IS NULL, count, 0)) AS steps"), F.expr("count(person) AS paths")),
+        .agg(
+            F.expr("sum(if(person IS NULL, count, 0)) AS steps"), F.expr("count(person) AS paths")
+        ),
         "transitions",
     )
     blocks = F.expr(f"ceil(count(DISTINCT channel) / {_CHANNELS_PER_TASK}) AS blocks")

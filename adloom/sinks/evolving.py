@@ -37,7 +37,9 @@ class EvolvingTable:
         """
         if fields is None:
             fields = sorted(row.field_name for row in self.profile().toLocalIterator())
-        columns = (f"record[{text_literal(field)}] AS `{self.column_of(field)}`" for field in fields)
+        columns = (
+            f"record[{text_literal(field)}] AS `{self.column_of(field)}`" for field in fields
+        )
         return self._table.read().selectExpr(*self._stamp, *columns)
 
     def profile(self) -> DataFrame:

@@ -31,7 +31,8 @@ _CHILDREN = f"""inline(CASE
             concat(path, '{SEPARATOR}', field.key) AS path, list_path, positions,
             field.value AS node, text)),
         transform(try_cast(node AS ARRAY<VARIANT>), (element, place) -> struct(
-            path, path AS list_path, concat_ws(',', nullif(positions, ''), string(place)) AS positions,
+            path, path AS list_path,
+            concat_ws(',', nullif(positions, ''), string(place)) AS positions,
             element AS node, text)),
         filter(array(struct(path, list_path, positions, node, string(node) AS text)),
                leaf -> leaf.text IS NOT NULL))
@@ -85,7 +86,10 @@ class FlatTables:
             spread = own.join(owners, "account_id").selectExpr(
                 "client_id",
                 *(f"{name[1:]} AS {name}" for name in _ROW.names),
-                *(f"cells[{text_literal(path)}] AS `{name}`" for path, name in layout[part].items()),
+                *(
+                    f"cells[{text_literal(path)}] AS `{name}`"
+                    for path, name in layout[part].items()
+                ),
             )
             self._open(part, layout[part]).replace(spread, owners)
 
@@ -96,7 +100,9 @@ class FlatTables:
         layout = self._layout()
 
         def stacked(part: tuple[str, str | None]) -> DataFrame:
-            cells = ", ".join(f"{text_literal(path)}, `{name}`" for path, name in layout[part].items())
+            cells = ", ".join(
+                f"{text_literal(path)}, `{name}`" for path, name in layout[part].items()
+            )
             return self._open(part, layout[part]).read().selectExpr(
                 "client_id",
                 f"{text_literal(part[0])} AS entity",

@@ -90,7 +90,9 @@ class Database:
             ranges = {"lowerBound": 1 - 2**62, "upperBound": 2**62 - 1}
             source = {"dbtable": f"({sql}) result", "partitionColumn": split_by_hash, **ranges}
         settings = {"numPartitions": self.connections_per_table, "fetchsize": self.batch_size}
-        return spark.read.format("jdbc").options(url=self.url, **settings | source | self.options).load()
+        return spark.read.format("jdbc").options(
+            url=self.url, **settings | source | self.options
+        ).load()
 
     def rounded(self, value: str, places: int) -> str:
         """SQL for a decimal ``value`` with halves rounded away from zero."""
@@ -143,7 +145,9 @@ class Database:
         raise ExportMismatch(f"{name} holds {stored} rows instead of {sent}")
 
     def _load(self, name: str, rows: DataFrame) -> None:
-        settings = {"numPartitions": str(self.connections_per_table), "batchsize": str(self.batch_size)}
+        settings = {
+            "numPartitions": str(self.connections_per_table), "batchsize": str(self.batch_size)
+        }
         if keys := [f"{key} {kind}" for key, kind in _KEY_TYPES.items() if key in rows.columns]:
             settings["createTableColumnTypes"] = ", ".join(keys)
         rows.write.jdbc(self.url, name, "overwrite", {**settings, **self.options})

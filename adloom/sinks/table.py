@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adloom.functions.parsing import is_among, quote
-from adloom.operators.keyed import join_on, latest_per_key, matching_rows, union_all
+from adloom.operators.keyed import latest_per_key, matching_rows, union_all
 from adloom.runtime import broadcast_if_small, matching_paths, pinned
 from adloom.schemas import TEXT
 
@@ -133,7 +133,9 @@ class Table:
             inside = F.col(self.sort_by[0]).between(F.col("first"), F.col("last"))
             contested, untouched = spanned.where(inside), [spanned.where(~inside)]
         staying = _unbeaten(contested, incoming, key, newest_by, ">=")
-        arriving = _unbeaten(latest_per_key(incoming, key, newest_by), contested, key, newest_by, ">")
+        arriving = _unbeaten(
+            latest_per_key(incoming, key, newest_by), contested, key, newest_by, ">"
+        )
         self.overwrite(union_all([*untouched, staying, arriving]))
         return touched
 

@@ -29,7 +29,9 @@ def in_batches(objects: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     ids = objects.selectExpr("account_id", "string(id) AS id").distinct()
     number = F.expr(f"monotonically_increasing_id() DIV {size:d}")
     numbered = ids.sortWithinPartitions("account_id", "id").withColumn("batch", number)
-    batches = numbered.groupBy("account_id", "batch").agg(F.expr("sort_array(collect_list(id)) ids"))
+    batches = numbered.groupBy("account_id", "batch").agg(
+        F.expr("sort_array(collect_list(id)) ids")
+    )
     return batches.drop("batch")
 
 
@@ -53,7 +55,9 @@ def live_lookups(fields: Sequence[str], fetcher: Fetcher) -> BatchFetcher:
     """
 
     def fetch(batches: DataFrame) -> DataFrame:
-        last = latest_per_key(fetcher(batch_requests(batches, fields)), ["request_id"], ["record_id"])
+        last = latest_per_key(
+            fetcher(batch_requests(batches, fields)), ["request_id"], ["record_id"]
+        )
         asked = last.select(
             "account_id",
             F.from_json("body", MapType(TEXT, OPEN_OBJECT)).alias("by_id"),

@@ -49,12 +49,15 @@ class Replay:
 def replay(responses: DataFrame, record: DataType) -> Replay:
     """Follow every saved call. Bodies are parsed once, and only their verdicts are shuffled."""
     meant = {name: F.when(F.col("edge").isin(*on), F.col(name)) for name, on in _ARGUMENTS.items()}
-    attempts = staged(decode_attempts(responses.withColumns(meant), record).drop("body"), "attempts")
+    attempts = staged(
+        decode_attempts(responses.withColumns(meant), record).drop("body"), "attempts"
+    )
 
     request, page = [*CALL, "request_id"], [*CALL, "request_id", "page_no"]
     number = F.dense_rank().over(Window.partitionBy(*page).orderBy("record_id"))
     transient = f"error_code IN ({', '.join(map(str, sorted(TRANSIENT_CODES)))})"
-    final = f"min(struct(record_id, good, has_next)) FILTER (WHERE good OR ({transient}) IS NOT TRUE)"
+    not_retried = f"good OR ({transient}) IS NOT TRUE"
+    final = f"min(struct(record_id, good, has_next)) FILTER (WHERE {not_retried})"
     arrived = "final.good AND page_no >= 1"
     of_request = f"OVER (PARTITION BY {', '.join(request)})"
     pages = staged(
@@ -62,14 +65,20 @@ def replay(responses: DataFrame, record: DataType) -> Replay:
         .where(F.col("number") <= AdsApi.attempts)
         .groupBy(*page)
         .agg(F.expr(f"{final} AS final"))
-        .selectExpr("*", f"min(if({arrived} AND NOT final.has_next, page_no, NULL)) {of_request} last")
+        .selectExpr(
+            "*", f"min(if({arrived} AND NOT final.has_next, page_no, NULL)) {of_request} last"
+        )
         .selectExpr("*", f"{arrived} AND page_no <= last AS read")
-        .selectExpr(*CALL, "final.record_id", "read", f"count_if(read) {of_request} <=> last finished"),
+        .selectExpr(
+            *CALL, "final.record_id", "read", f"count_if(read) {of_request} <=> last finished"
+        ),
         "page_verdicts",
     )
     calls = staged(pages.groupBy(*CALL).agg(F.every("finished").alias("succeeded")), "calls")
     counted = join_on(pages.where("read"), calls.where("NOT succeeded"), CALL, "left_anti")
-    kept = attempts.join(staged_side(counted.select("record_id"), "pages"), "record_id", "left_semi")
+    kept = attempts.join(
+        staged_side(counted.select("record_id"), "pages"), "record_id", "left_semi"
+    )
     return Replay(calls, kept.select(*CALL, "record_id", "records"))
 
 
@@ -94,6 +103,9 @@ def judged_records(reports: Replay) -> DataFrame:
     """The ``judged_reports`` of a replay. A day outside its call's period is a fault too."""
     # Lists are decoded only now, so that an odd list costs its record nothing else.
     lists = {name: F.from_json(name, as_text(REPORT[name].dataType)) for name in ACTION_LISTS}
-    outside = "bad_fields = '' AND try_cast(date_start AS DATE) NOT BETWEEN since_date AND until_date"
+    day = "try_cast(date_start AS DATE)"
+    outside = f"bad_fields = '' AND {day} NOT BETWEEN since_date AND until_date"
     judged = judged_reports(reports.records().withColumns(lists)).drop("edge", "object_id")
-    return judged.withColumn("bad_fields", F.expr(f"if(({outside}) IS FALSE, bad_fields, 'period')"))
+    return judged.withColumn(
+        "bad_fields", F.expr(f"if(({outside}) IS FALSE, bad_fields, 'period')")
+    )

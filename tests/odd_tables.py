@@ -182,7 +182,9 @@ class _Maker:
         rows, pages = [], self.pick([1, 1, 2, 3])
         for page_no in range(self.pick([0, 1, 1]), pages + self.pick([1, 1, 2])):
             records = [self.answered_record(edge, day) for _ in range(self.pick(range(5)))]
-            good = json.dumps({"data": records, "paging": {"next": "more"} if page_no < pages else {}})
+            good = json.dumps(
+                {"data": records, "paging": {"next": "more"} if page_no < pages else {}}
+            )
             bodies = [self.pick(faults) for _ in range(self.pick([0] * 30 + [1, 1, 2, 2, 3]))]
             rows += [call | {"page_no": page_no, "body": body} for body in (*bodies, good)]
         request_id = self.pick(range(9))

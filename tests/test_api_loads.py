@@ -37,7 +37,9 @@ def responses(spark, *answers):
 
 
 def record(day=30, spend="1", **fields):
-    return {"campaign_id": "1", "ad_id": "1", "date_start": f"2024-01-{day}", "spend": spend} | fields
+    return {
+        "campaign_id": "1", "ad_id": "1", "date_start": f"2024-01-{day}", "spend": spend
+    } | fields
 
 
 def test_a_call_succeeds_only_as_far_as_a_client_would_get(spark):
@@ -50,7 +52,9 @@ def test_a_call_succeeds_only_as_far_as_a_client_would_get(spark):
         5: [(1, more), (3, one)],
     }
     rows = [answer(text, day, page_no=page) for day, pages in calls.items() for page, text in pages]
-    replayed = replay(responses(spark, *rows, answer(one, 6), answer(None, 6, request_id=2)), texts("id"))
+    replayed = replay(
+        responses(spark, *rows, answer(one, 6), answer(None, 6, request_id=2)), texts("id")
+    )
     assert values(replayed.failed_calls(), "day(since_date)") == [(2,), (3,), (5,), (6,)]
     assert values(replayed.records(), "day(since_date)", "id") == [(1, "a"), (4, "a"), (4, "b")]
 
@@ -65,7 +69,9 @@ def test_further_fields_outlive_sessions_and_loads_that_lack_them(spark, warehou
     sync_report_fields(warehouse, tenants, saved, LoadPolicy(TODAY), ["spend", "note", "plays"])
     assert stored(warehouse, "insights_record_rejects", "bad_fields") == [("ad_id",), ("period",)]
     assert stored(warehouse, SET_ASIDE_TABLE, "client_id", "reason") == [("b", "failed")]
-    assert values(Journal(warehouse, "insights").latest(), "client_id", "cursor_date") == [("a", TODAY)]
+    assert values(
+        Journal(warehouse, "insights").latest(), "client_id", "cursor_date"
+    ) == [("a", TODAY)]
 
     facts = FactTable(reopened(warehouse))
     facts.merge(table(spark, "insights", [fact("2024-01-28")]))
@@ -75,7 +81,9 @@ def test_further_fields_outlive_sessions_and_loads_that_lack_them(spark, warehou
     ]
 
 
-def test_reports_of_other_levels_and_lengths_leave_the_daily_summary_alone(spark, warehouse, tenants):
+def test_reports_of_other_levels_and_lengths_leave_the_daily_summary_alone(
+    spark, warehouse, tenants
+):
     saved = responses(
         spark,
         answer(body(record(20, "1")), 20),
@@ -88,12 +96,16 @@ def test_reports_of_other_levels_and_lengths_leave_the_daily_summary_alone(spark
     assert stored(warehouse, "v_resumen_diario", "spend") == [(1,)]
     assert stored(warehouse, "insights_ad_7d", "ad_id", "spend") == [(1, 7)]
     assert stored(warehouse, "insights_campaign_1d", "ad_id", "spend") == [(None, 3)]
-    assert stored(warehouse, "insights_ad_7d_journal", "client_id", "day(cursor_date)") == [("a", 20)]
+    assert stored(
+        warehouse, "insights_ad_7d_journal", "client_id", "day(cursor_date)"
+    ) == [("a", 20)]
     assert stored(warehouse, SET_ASIDE_TABLE, "reason") == [("no_such_level",)]
 
 
 def test_each_missing_day_is_repaired_on_its_own_and_stored_days_stay(spark, warehouse, tenants):
-    facts = FactTable(warehouse).adopt(table(spark, "insights", [fact("2024-01-10"), fact("2024-01-15")]))
+    facts = FactTable(warehouse).adopt(
+        table(spark, "insights", [fact("2024-01-10"), fact("2024-01-15")])
+    )
     saved = responses(
         spark,
         answer(body(record(10, "99")), 10),
@@ -109,11 +121,15 @@ def test_each_missing_day_is_repaired_on_its_own_and_stored_days_stay(spark, war
 
 
 def test_lookups_go_in_bounded_batches_of_one_account(spark):
-    batches = in_batches(spark.range(999).selectExpr("string(id % 2) AS account_id", "id DIV 3 AS id"))
+    batches = in_batches(
+        spark.range(999).selectExpr("string(id % 2) AS account_id", "id DIV 3 AS id")
+    )
     assert values(batches, "max(size(ids))", "sum(size(ids))") == [(50, 666)]
 
 
-def test_open_objects_become_flat_tables_that_only_whole_listings_replace(spark, warehouse, tenants):
+def test_open_objects_become_flat_tables_that_only_whole_listings_replace(
+    spark, warehouse, tenants
+):
     def load(target, *answers, strict=False):
         saved = responses(spark, *answers)
         return sync_open_objects(target, tenants, saved, saved_lookups(saved), strict=strict)
@@ -137,7 +153,10 @@ def test_open_objects_become_flat_tables_that_only_whole_listings_replace(spark,
     assert stored(warehouse, "api_ads__spec__tags", "_id", "_positions", "k") == [("1", "1", "v")]
     assert stored(warehouse, REJECTS_TABLE, "record") == [('{"name":"nameless"}',)]
 
-    later = [answer(body({"id": "3", "Rare": "x"}), edge="ads"), answer(REFUSED, edge="ads", account_id="2")]
+    later = [
+        answer(body({"id": "3", "Rare": "x"}), edge="ads"),
+        answer(REFUSED, edge="ads", account_id="2"),
+    ]
     assert values(load(reopened(warehouse), *later).read_leaves(), "client_id", "id", "path") == [
         ("a", "3", "Rare"),
         ("a", "3", "id"),

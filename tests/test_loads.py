@@ -17,7 +17,15 @@ from adloom.sinks.warehouse import Warehouse
 from adloom.sources.requests import ListingSpec
 from adloom.sources.tables import read_table, read_tenants
 from tests.builders import CLIENTS, TODAY, attempt, body, fact, listed_object, report
-from tests.support import assert_same_rows, final_plan, reopened, stored, table, values, write_folder
+from tests.support import (
+    assert_same_rows,
+    final_plan,
+    reopened,
+    stored,
+    table,
+    values,
+    write_folder,
+)
 
 POLICY = LoadPolicy(TODAY)
 ENTITIES_ONLY, FACTS_ONLY = SyncOptions(facts=False), SyncOptions(entities=False)
@@ -139,7 +147,9 @@ def test_a_load_restarted_days_later_reaches_the_new_day(spark, warehouse, tenan
 @pytest.mark.parametrize("days", [999_999, 2**31 - 1, -9_999_999])
 def test_an_absurd_history_setting_holds_up_no_client(warehouse, tmp_path, days):
     tenants = [CLIENTS["tenants"][0] | {"initial_load_days": days}, CLIENTS["tenants"][1]]
-    rows = [report(1, "2020-12-29"), report(2, "2020-12-30"), report(3, "2024-01-29", account_id="2")]
+    rows = [
+        report(1, "2020-12-29"), report(2, "2020-12-30"), report(3, "2024-01-29", account_id="2")
+    ]
     folder = write_folder(tmp_path, **CLIENTS | {"tenants": tenants}, landed_insights=rows)
     sync(warehouse, folder, POLICY, FACTS_ONLY).raise_on_error()
     assert stored(warehouse, "insights", "record_id") == [(2,), (3,)][days < 0 :]

@@ -113,7 +113,9 @@ def test_an_account_with_thousands_of_channels_is_solved(spark):
     rows = [event(3 * n, "view", person_id=n, platform_position=f"own {n}") for n in range(3000)]
     rows += [event(3 * n + 1, "view", person_id=n, platform_position="shared") for n in range(3000)]
     rows += [event(3 * n + 2, "signup", person_id=n) for n in range(0, 3000, 3)]
-    effects = removal_effects(table(spark, "ad_events", rows)).select("paths", "p_convert", "p_without")
+    effects = removal_effects(table(spark, "ad_events", rows)).select(
+        "paths", "p_convert", "p_without"
+    )
     assert_same_rows(effects.collect(), [(3000, 1 / 3, 0.0), *[(1, 1 / 3, 2999 / 9000)] * 3000])
 
 

@@ -144,7 +144,9 @@ def test_a_small_batch_does_not_shuffle_the_stored_log(spark, warehouse, setting
 
 
 def test_page_bodies_are_decoded_once_for_the_reconciliation(spark, folders):
-    assert "from_json" not in final_plan(audits.breakdown_reconciliation(spark, folders["ordinary"]))
+    assert "from_json" not in final_plan(
+        audits.breakdown_reconciliation(spark, folders["ordinary"])
+    )
 
 
 @pytest.mark.parametrize(
@@ -156,7 +158,11 @@ def test_page_bodies_are_decoded_once_for_the_reconciliation(spark, folders):
         (reports.attribute_conversions, "In(event_type", "region"),
         (audits.sync_audit, "IsNotNull(id)", "field_data"),
         (sources.select_fields, "EqualTo(preset,ads_insights_age_and_gender)", "report_day"),
-        (partial(sources.fetch_partitioned, since=TODAY), "GreaterThanOrEqual(report_day,2024-01-30)", "actions"),
+        (
+            partial(sources.fetch_partitioned, since=TODAY),
+            "GreaterThanOrEqual(report_day,2024-01-30)",
+            "actions",
+        ),
         (sources.fetch_partitioned, "In(account_id", "actions"),
     ],
 )

@@ -137,13 +137,17 @@ def test_new_fields_become_columns_that_are_null_in_older_rows(spark, warehouse)
 def test_thousands_of_fields_are_stored_and_profiled(spark, warehouse):
     records = EvolvingTable(warehouse, "records", struct(load_seq=LONG))
     records.append(spark.range(6000).selectExpr("id AS load_seq", "map('f' || id, 'x') AS record"))
-    assert values(records.profile(), "count(*)", "max(filled_rows)", "min(null_rows)") == [(6000, 1, 5999)]
+    assert values(
+        records.profile(), "count(*)", "max(filled_rows)", "min(null_rows)"
+    ) == [(6000, 1, 5999)]
     assert values(records.read(["f5999"]).dropna()) == [(5999, "x")]
 
 
 def test_too_many_partitions_to_name_are_selected_by_a_join(spark, warehouse, monkeypatch):
     monkeypatch.setattr("adloom.sinks.table.MAX_NAMED_PARTITIONS", 1)
-    rows = [fact(day, client_id=client) for client in ("", "b") for day in ("2023-12-01", "2024-01-01")]
+    rows = [
+        fact(day, client_id=client) for client in ("", "b") for day in ("2023-12-01", "2024-01-01")
+    ]
     facts = FactTable(warehouse).adopt(table(spark, "insights", rows))
     newer = [row | {"spend": Decimal(2), "load_seq": 2} for row in (rows[0], rows[3])]
     assert values(facts.read(facts.merge(table(spark, "insights", newer))), "spend") == [(2,), (2,)]

@@ -202,7 +202,9 @@ def test_what_is_extracted_can_be_loaded(spark, warehouse, fetcher, tmp_path):
     folder, policy = str(tmp_path), LoadPolicy(TODAY, lookback_days=2, history_days=0)
     tenants = read_tenants(spark, folder)
     runs = FactLoad(FactTable(warehouse), policy).plan(tenants)
-    reports = [ReportSpec(), ReportSpec(level="campaign"), ReportSpec(preset="ads_insights_country")]
+    reports = [
+        ReportSpec(), ReportSpec(level="campaign"), ReportSpec(preset="ads_insights_country")
+    ]
     spec = ExtractSpec(reports=reports, lookups={"ads": AD_LOOKUP_FIELDS})
     for load_seq in (1, 2):
         totals = extract(runs, fetcher, policy, folder, load_seq, spec)
