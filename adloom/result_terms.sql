@@ -153,7 +153,7 @@ report_texts AS (
           UNION ALL BY NAME
           SELECT 'api' AS origin, * FROM api_records WHERE call.edge = 'insights')
     WHERE list_bool_and([
-        id ~ '-?\d{1,18}' FOR id IN record ->> ['campaign_id', 'adset_id', 'ad_id']
+        regexp_full_match(id, '-?\d{1,18}') FOR id IN record ->> ['campaign_id', 'adset_id', 'ad_id']
     ]) IS NOT FALSE
 ),
 report_values AS (
