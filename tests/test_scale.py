@@ -125,9 +125,10 @@ def test_a_merge_joins_only_the_stored_days_that_can_change(spark, warehouse, mo
     facts, written = FactTable(warehouse).adopt(table(spark, "insights", rows)), []
     monkeypatch.setattr(Table, "overwrite", lambda self, merged: written.append(merged))
     facts.merge(table(spark, "insights", rows[-2:]))
-    untouched, contested, _ = re.split(r"\n   [:+]- ", final_plan(written[0]))[1:]
+    branches = written[0]._jdf.queryExecution().sparkPlan().children()
+    untouched, contested = (branches.apply(number).toString() for number in (0, 1))
     assert "FileScan" in untouched
-    assert not re.search("Anti|Aggregate|hashpartitioning", untouched)
+    assert not re.search("Anti|Aggregate|SortMerge|Shuffled", untouched)
     assert "LeftAnti" in contested
     assert "Aggregate" not in contested
 
@@ -159,8 +160,8 @@ def test_page_bodies_are_decoded_once_for_the_reconciliation(spark, folders):
         (audits.sync_audit, "IsNotNull(id)", "field_data"),
         (sources.select_fields, "EqualTo(preset,ads_insights_age_and_gender)", "report_day"),
         (
-            partial(sources.fetch_partitioned, since=TODAY),
-            "GreaterThanOrEqual(report_day,2024-01-30)",
+            partial(sources.fetch_partitioned, since=TODAY.replace(day=20)),
+            "GreaterThanOrEqual(report_day,2024-01-20)",
             "actions",
         ),
         (sources.fetch_partitioned, "In(account_id", "actions"),
