@@ -3,6 +3,10 @@
 See Liu et al., "An investigation of practical approximate nearest neighbor algorithms" (2004)
 and Dasgupta and Sinha, "Randomized partition trees for exact nearest neighbor search" (2013).
 The trees follow from a seed, so nothing is fitted or broadcast and any task can retrace a path.
+
+A crowd of near copies stays together in every tree. Its core, the vectors within half the
+threshold's angle of one of them, all link by the triangle inequality. They are counted instead of
+compared, so the work for such a crowd grows with its size and not with the square of that.
 """
 
 import math
@@ -11,18 +15,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.llm.batches import batched
 from adloom.llm.unions import Unions, with_component_ids
-from adloom.operators.keyed import join_on
+from adloom.operators.keyed import join_on, with_group_values
 from adloom.runtime import broadcast_if_small, staged, staging
 
 _PLANES_PER_LEVEL = 16
 _MIN_DEPTH = 4
 _MIN_TREES = 8
+_MAX_CORES = 1024
 _ROUTED_BYTES = 1 << 20
+_LEAF = ["length", "leaf"]
 # Vectors and planes are rounded to multiples of 1 / _GRID for routing. Their products then add
 # up without rounding, so every task finds the same path whatever the order of summation.
 _GRID = 2.0**16
@@ -131,7 +137,10 @@ def near_duplicate_vectors(
 
     leaves = batched(F.col("vector"), "array<long>", forest.leaves, _ROUTED_BYTES)
     with staging(nodes.withColumn("leaves", leaves), "forest") as routed:
-        found = staged(_compare_in_leaves(routed, forest, threshold, 2 * leaf_size), "links")
+        core = _core(_members(routed), threshold, 2 * leaf_size)
+        with staging(routed.withColumn("core", core), "cores") as cored:
+            compared = _compare_in_leaves(_members(cored), forest, threshold, 2 * leaf_size)
+            found = staged(compared.unionByName(_links_in_cores(cored)), "links")
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = with_component_ids(nodes, found).join(links, "node", "left")
@@ -145,17 +154,60 @@ def near_duplicate_vectors(
     )
 
 
+def _members(routed: DataFrame) -> DataFrame:
+    return routed.selectExpr("*", "size(vector) length", "explode(leaves) leaf").drop("leaves")
+
+
+def _core(members: DataFrame, threshold: float, crowd_size: int) -> Column:
+    """The number of a vector's core, or -1. Cores lie around a member of each fullest leaf.
+
+    The choice only affects speed: what lies in no common core is compared.
+    """
+    crowds = members.groupBy(*_LEAF).agg(
+        F.expr("count(*) AS size"), F.expr("min_by(node, xxhash64(node)) AS node")
+    )
+    fullest = crowds.where(F.col("size") > crowd_size).orderBy(F.desc("size")).take(_MAX_CORES)
+    if not (chosen := list(dict.fromkeys(crowd["node"] for crowd in fullest))):
+        return F.lit(-1)
+    found = members.where(F.col("node").isin(chosen)).select("node", "vector").distinct().collect()
+    centres = [row["vector"] for row in sorted(found, key=lambda row: chosen.index(row["node"]))]
+    # The margin keeps rounding from letting in a pair that is just below the threshold.
+    half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
+
+    def cores(vectors: pa.ListArray) -> pa.Array:
+        numbers, lengths = np.full(len(vectors), -1), pc.list_value_length(vectors).to_numpy()
+        for length in set(map(len, centres)).intersection(lengths.tolist()):
+            rows = np.flatnonzero(lengths == length)
+            own = np.flatnonzero([len(centre) == length for centre in centres])
+            axes = _unit_rows(pa.array(centres).take(own))
+            inside = _unit_rows(vectors.take(rows)) @ axes.T >= half_angle
+            numbers[rows] = np.where(inside.any(axis=1), own[inside.argmax(axis=1)], -1)
+        return pa.array(numbers, pa.int32())
+
+    return batched(F.col("vector"), "int", cores, _ROUTED_BYTES)
+
+
+def _links_in_cores(cored: DataFrame) -> DataFrame:
+    inside = cored.where("core >= 0").select("node", "copies", "core")
+    totals = F.sum("copies").alias("total"), F.min("node").alias("root")
+    counted = with_group_values(inside, ["core"], *totals)
+    return counted.selectExpr("node", "total - copies AS links", "root")
+
+
 def _compare_in_leaves(
-    routed: DataFrame, forest: Forest, threshold: float, block_size: int
+    members: DataFrame, forest: Forest, threshold: float, block_size: int
 ) -> DataFrame:
     """Per tile and linked ``node``: the ``links`` first found there, and its set's ``root``."""
 
     def compare(tile: pa.Table) -> pa.Table:
         leaf, low, high = (tile[name][0].as_py() for name in ("leaf", "low", "high"))
-        ids, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+        ids, copies, blocks, cores = (
+            tile[name].to_numpy() for name in ("node", "copies", "block", "core")
+        )
         units = _unit_rows(tile["vector"].combine_chunks())
         lows, highs = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        close = units[lows] @ units[highs].T >= threshold
+        uncounted = (cores[lows, None] != cores[highs]) | (cores[highs] < 0)
+        close = (units[lows] @ units[highs].T >= threshold) & uncounted
         left, right = np.nonzero(np.triu(close, 1) if low == high else close)
         left, right = forest.first_met_in(leaf, units, lows[left], highs[right])
 
@@ -166,21 +218,42 @@ def _compare_in_leaves(
         unions.join(left, right)
         return pa.table({"node": ids, "links": links, "root": ids[unions.roots]}).filter(links > 0)
 
-    leaf = ["length", "leaf"]
-    members = routed.selectExpr(
-        "node", "copies", "vector", "size(vector) AS length", "explode(leaves) AS leaf"
+    # Ranges fill the tasks evenly, where hashing would drop several large tiles into one.
+    tile = [*_LEAF, "low", "high"]
+    tiles = _tiled(members, block_size).repartitionByRange(*tile).groupBy(*tile)
+    return tiles.applyInArrow(compare, "node long, links long, root long")
+
+
+def _tiled(members: DataFrame, block_size: int) -> DataFrame:
+    """Each member once per tile, the pair of blocks ``low`` and ``high``, that it is compared in.
+
+    A crowded leaf is cut into blocks, each core and the rest apart. A block meets all others but
+    those of its own core. Any other leaf is one block.
+    """
+    leaf = Window.partitionBy(*_LEAF)
+    parts = members.groupBy(*_LEAF, "core").count()
+    parts = parts.withColumn("blocks", F.ceil(F.col("count") / block_size)).select(
+        *_LEAF,
+        "core",
+        "blocks",
+        F.sum("blocks").over(leaf.orderBy("core")).alias("end"),
+        F.sum("blocks").over(leaf).alias("all_blocks"),
+        F.expr("if(core < 0, 0, blocks) AS spared"),
+        (F.sum("count").over(leaf) > block_size).alias("crowded"),
     )
-    sizes = members.groupBy(*leaf).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    tiled = (
-        members.join(broadcast_if_small(sizes.where("blocks > 1")), leaf, "left")
-        .fillna({"blocks": 1})
-        .selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-        .drop("blocks", "other")
+    return (
+        members.join(broadcast_if_small(parts.where("crowded")), [*_LEAF, "core"], "left")
+        .fillna({"blocks": 1, "end": 1, "all_blocks": 1, "spared": 0})
+        .where("spared < all_blocks")
+        .selectExpr("*", "explode(sequence(end, end + all_blocks - spared - 1)) AS onwards")
+        .selectExpr("*", "end - 1 - pmod(xxhash64(node), blocks) AS block")
+        .selectExpr(
+            *members.columns,
+            "block",
+            "least(block, onwards % all_blocks) AS low",
+            "greatest(block, onwards % all_blocks) AS high",
+        )
     )
-    tiles = tiled.groupBy(*leaf, "low", "high")
-    return tiles.applyInArrow(compare, "node long, links long, root long")
 
 
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:

@@ -29,6 +29,7 @@ def test_links_and_classes_equal_brute_force_also_in_a_crowd_that_needs_tiles(sp
     random = np.random.default_rng(1)
     centres = unit(random.normal(size=(60, 32)))
     crowd = turned(random, centres[[0] * 130], random.uniform(0.93, 0.999, (130, 1)))
+    crowd = np.vstack([crowd, turned(random, centres[[0] * 200 + [2] * 90], 0.997)])
     chain = turned(random, centres, 0.95)
     matrix = np.vstack([centres, crowd, chain, turned(random, chain, 0.93), centres[[1] * 9]])
     matrix = np.vstack([matrix, turned(random, centres, 0.8999)])
@@ -39,6 +40,13 @@ def test_links_and_classes_equal_brute_force_also_in_a_crowd_that_needs_tiles(sp
     assert values(found) == [(n, close[n].sum(), classes[n], classes[n] == n) for n in classes]
 
 
+def test_a_huge_crowd_of_near_copies_is_counted_without_pairing_it(spark):
+    # Comparing the crowd pair by pair would take five thousand million cosines in every tree.
+    crowd = spark.range(100_000).selectExpr("id AS vec_id", "array(1e6, double(id)) AS embedding")
+    found = near_duplicate_vectors(crowd).select("n_links", "component_id").distinct()
+    assert values(found) == [(99_999, 0)]
+
+
 @pytest.mark.parametrize("size", [1_000, 1_000_000, 1_000_000_000])
 def test_pairs_at_the_threshold_meet_as_often_as_asked_at_any_size(size):
     random, forest = np.random.default_rng(2), Forest.sized_for(size, 0.9, 0.99, 512)
