@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 16 << 20
+# Cut into words or encoded, a text takes about ten times its size.
+BATCH_BYTES = 4 << 20
 
 BatchFunction = Callable[[pa.Array], pa.Array]
 Built = TypeVar("Built")
@@ -72,5 +73,6 @@ def batched(
         for batch in batches:
             for run in bounded_runs(byte_sizes(batch), limit):
                 yield function(batch[run])
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(values)

@@ -14,15 +14,7 @@ from tokenizers import Tokenizer
 
 from adloom.llm.batches import BatchFunction, batched, once_per_worker, text_or_empty
 from adloom.llm.piece_model import MARKER, PieceModel
-from adloom.llm.tokens import (
-    WORD_BATCH_BYTES,
-    Remembering,
-    Words,
-    encode_words,
-    id_lists,
-    in_small_calls,
-    use_threads,
-)
+from adloom.llm.tokens import WordMemory, Words, encode_words, id_lists, in_small_calls, use_threads
 
 _VERIFIED = "struct<ids array<int>, parity boolean, round_trip boolean>"
 
@@ -64,7 +56,7 @@ class PieceCodec:
 
     def _column(self, method: Callable, values: Column, result_type: str) -> Column:
         backend = self._backend
-        return batched(values, result_type, lambda some: method(backend(), some), WORD_BATCH_BYTES)
+        return batched(values, result_type, lambda some: method(backend(), some))
 
 
 def encode_documents(docs: DataFrame, codec: PieceCodec, text_column: str = "text") -> DataFrame:
@@ -90,17 +82,18 @@ class _Backend:
         self._prefix, self._by_word = prefix, by_word
         self._tokenizer = Tokenizer.from_str(definition)
         self._native = SentencePieceProcessor(model_proto=serialised, num_threads=threads)
-        self._ids = Remembering(self._encode_words)
-        self._checked_ids = Remembering(partial(self._checked, self._encode_words))
+        self._ids, self._checked_ids = WordMemory(), WordMemory()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         parts = self._cut(texts.fill_null(""))
-        return parts.assemble(self._of_parts(parts.distinct, self._encode_whole, self._ids))
+        of_words = partial(self._ids.apply, self._encode_words)
+        return parts.assemble(self._of_parts(parts.distinct, self._encode_whole, of_words))
 
     def verify(self, texts: pa.Array) -> pa.StructArray:
         texts = texts.fill_null("")
         parts, of_whole = self._cut(texts), partial(self._checked, self._encode_whole)
-        part_ids, differing = self._of_parts(parts.distinct, of_whole, self._checked_ids).flatten()
+        of_words = partial(self._checked_ids.apply, partial(self._checked, self._encode_words))
+        part_ids, differing = self._of_parts(parts.distinct, of_whole, of_words).flatten()
         ids = parts.assemble(part_ids)
         checks = [~parts.hold_any(differing.to_numpy(False)), pc.equal(self.decode(ids), texts)]
         return pa.StructArray.from_arrays([ids, *checks], ["ids", "parity", "round_trip"])

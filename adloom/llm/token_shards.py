@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adloom.llm.batches import BATCH_BYTES, bounded_runs, byte_sizes, once_per_worker, text_or_empty
+from adloom.llm.batches import bounded_runs, byte_sizes, once_per_worker, text_or_empty
 from adloom.llm.tokens import TextEncoder
 from adloom.llm.wavelet import WaveletMatrix, write_matrix
 from adloom.runtime import hadoop_path, path_exists, staging
@@ -30,7 +30,7 @@ def write_token_shards(
     folder: str,
     tokenizer_path: str,
     end_id: int,
-    shard_bytes: int = BATCH_BYTES,
+    shard_bytes: int = 16 << 20,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> "TokenShards":

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -11,11 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from adloom.llm.batches import BatchFunction, batched, in_runs, once_per_worker
+from adloom.llm.batches import BATCH_BYTES, BatchFunction, batched, in_runs, once_per_worker
 
-# Cut into words and encoded, a text takes about ten times its size.
-WORD_BATCH_BYTES = 4 << 20
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 48 << 20
 # The library needs about a hundred bytes for each byte that it is encoding.
 _CALL_BYTES = 1 << 18
 _WORDS_PER_LINE = 128
@@ -49,22 +48,22 @@ def in_small_calls(function: Callable[[list], pa.Array], values: pa.Array) -> pa
     return in_runs(lambda some: function(some.to_numpy(False).tolist()), values, _CALL_BYTES)
 
 
-class Remembering:
-    """A function of distinct words that keeps its first results, up to a fixed size.
+class WordMemory:
+    """The first results of one function of distinct words, up to a fixed size.
 
     The words met first are mostly the common ones, so nothing is ever evicted.
     """
 
-    def __init__(self, function: BatchFunction):
-        self._function = function
+    def __init__(self):
         self._words: list[pa.Array] = []
         self._results: list[pa.Array] = []
 
-    def __call__(self, words: pa.Array) -> pa.Array:
+    def apply(self, function: BatchFunction, words: pa.Array) -> pa.Array:
+        """``function(words)``, computed only for the words that are not remembered."""
         met_at = pc.index_in(pa.chunked_array(self._words, words.type), value_set=words)
         known = met_at.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), known)
-        results = self._function(words.take(new))
+        results = function(words.take(new))
         recalled = pa.chunked_array(self._results, results.type).filter(met_at.is_valid())
         if len(new) and sum(
             part.nbytes for part in self._words + self._results
@@ -129,9 +128,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._encode_words = Remembering(
-            lambda words: in_small_calls(lambda some: encode_words(self._encode, some), words)
-        )
+        self._memory = WordMemory()
         self._by_word = all(token.split() == [token] for token in added) and (
             self._encode([_PROBE]).flatten() == self._encode(_PROBE.split()).flatten()
         )
@@ -141,11 +138,14 @@ class TextEncoder:
         texts = texts.fill_null("")
         if not self._by_word:
             return in_small_calls(self._encode, texts)
-        return in_runs(self._encode_by_word, texts, WORD_BATCH_BYTES)
+        return in_runs(self._encode_by_word, texts, BATCH_BYTES)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         words = Words(pc.ascii_split_whitespace(texts))
-        return words.assemble(self._encode_words(words.distinct))
+        return words.assemble(self._memory.apply(self._encode_words, words.distinct))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        return in_small_calls(partial(encode_words, self._encode), words)
 
     def _encode(self, texts: list[str]) -> pa.ListArray:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -160,4 +160,4 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
     def count(texts: pa.Array) -> pa.Array:
         return pc.list_value_length(encoder().encode(texts)).cast(pa.int64())
 
-    return batched(text.cast("string"), "long", count, WORD_BATCH_BYTES)
+    return batched(text.cast("string"), "long", count)
