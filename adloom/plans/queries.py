@@ -20,7 +20,7 @@ from adloom.plans.export import Destinations, loaded_tables
 from adloom.plans.facts import FactLoad
 from adloom.plans.nightly import SyncOptions, sync
 from adloom.plans.views import publish_metric_views
-from adloom.runtime import pinned
+from adloom.runtime import pinned, staging
 from adloom.schemas import ENTITIES, INPUT_TABLES, REPORT
 from adloom.sinks.facts import FACT_TABLE, FactTable
 from adloom.sinks.jdbc import Database
@@ -86,7 +86,8 @@ def sync_resume(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF)
     load = restart()
     runs = load.begin(tenants)
     first_half = pinned(runs.orderBy("client_id").limit(runs.count() // 2))
-    load.facts.merge(valid_rows_due(landed, first_half))
+    with staging(valid_rows_due(landed, first_half), "first_half") as rows:
+        load.facts.merge(rows)
 
     load = restart()
     load.write(load.begin(tenants), landed)

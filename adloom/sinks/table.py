@@ -126,16 +126,14 @@ class Table:
         if touched.isEmpty():
             return touched
         stranded = self._stranded(touched)
-        incoming = union_all([self._aligned(rows), *stranded])
+        incoming = latest_per_key(union_all([self._aligned(rows), *stranded]), key, newest_by)
         contested, untouched = self.read(touched), []
         if self.sort_by and not stranded:
             spanned = contested.join(broadcast_if_small(touched), self.partition_by)
             inside = F.col(self.sort_by[0]).between(F.col("first"), F.col("last"))
             contested, untouched = spanned.where(inside), [spanned.where(~inside)]
         staying = _unbeaten(contested, incoming, key, newest_by, ">=")
-        arriving = _unbeaten(
-            latest_per_key(incoming, key, newest_by), contested, key, newest_by, ">"
-        )
+        arriving = _unbeaten(incoming, contested, key, newest_by, ">")
         self.overwrite(union_all([*untouched, staying, arriving]))
         return touched
 

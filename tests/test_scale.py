@@ -129,8 +129,9 @@ def test_a_merge_joins_only_the_stored_days_that_can_change(spark, warehouse, mo
     untouched, contested = (branches.apply(number).toString() for number in (0, 1))
     assert "FileScan" in untouched
     assert not re.search("Anti|Aggregate|SortMerge|Shuffled", untouched)
-    assert "LeftAnti" in contested
-    assert "Aggregate" not in contested
+    above_stored_rows = contested.split("FileScan")[0]
+    assert "LeftAnti" in above_stored_rows
+    assert "Aggregate" not in above_stored_rows
 
 
 def test_a_small_batch_does_not_shuffle_the_stored_log(spark, warehouse, settings):
