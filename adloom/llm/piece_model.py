@@ -58,6 +58,18 @@ class PieceModel:
         """Whether no piece reaches from one word into the next."""
         return not any(MARKER in text.lstrip(MARKER) for text, _, _ in self.pieces)
 
+    def surfaces(self) -> list[bytes]:
+        """The bytes that each id stands for in a text, with the markers still in place."""
+        special = {UNKNOWN: self.unknown_surface.encode(), CONTROL: b""}
+        return [
+            bytes.fromhex(text[3:5]) if kind == BYTE else special.get(kind, text.encode())
+            for text, _, kind in self.pieces
+        ]
+
+    def leading_markers(self) -> str:
+        """A pattern for the markers at the start of a decoded text that stand for no space."""
+        return rf"\A{MARKER}" + ("*" if self.squeeze_spaces else f"{{0,{self.dummy_prefix:d}}}")
+
     def rebuild(self) -> Tokenizer:
         """A tokenizer with the same ids, for texts that already start with the dummy prefix.
 
@@ -123,9 +135,7 @@ class PieceModel:
         steps = [decoders.Replace(f" {text}", "") for text in self._scores(CONTROL)]
         steps += [decoders.Replace(unknown, self.unknown_surface)]
         steps += [decoders.ByteFallback(), decoders.Fuse()]
-        if self.dummy_prefix or self.squeeze_spaces:
-            leading = rf"\A{MARKER}" + ("+" if self.squeeze_spaces else "")
-            steps.append(decoders.Replace(Regex(leading), ""))
+        steps += [decoders.Replace(Regex(self.leading_markers()), "")]
         return decoders.Sequence([*steps, decoders.Replace(MARKER, " ")])
 
 

@@ -29,19 +29,15 @@ class PieceCodec:
     def __init__(self, model_path: str, threads: int = 2):
         serialised = Path(model_path).read_bytes()
         model = PieceModel.parse(serialised)
-        definition, prefix = model.rebuild().to_str(), " " if model.dummy_prefix else ""
-        lossless = model.byte_fallback and not model.character_map
-        by_word = lossless and model.dummy_prefix and model.splits_at_words()
-        self._backend = once_per_worker(
-            lambda: _Backend(serialised, definition, prefix, by_word, threads)
-        )
+        definition = model.rebuild().to_str()
+        self._backend = once_per_worker(lambda: _Backend(model, serialised, definition, threads))
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text; none for a null or empty one."""
         return self._column(_Backend.encode, text.cast("string"), "array<int>")
 
     def decode(self, ids: Column) -> Column:
-        """The text of a list of ids; empty for null. Null and control ids give nothing."""
+        """The text of a list of ids; empty for null. Null, unknown and control ids give nothing."""
         known = F.coalesce(F.array_compact(ids.cast("array<int>")), F.array())
         return self._column(_Backend.decode, known, "string")
 
@@ -75,11 +71,12 @@ class _Backend:
     no piece spans two words and the dummy prefix gives each word its space.
     """
 
-    def __init__(
-        self, serialised: bytes, definition: str, prefix: str, by_word: bool, threads: int
-    ):
+    def __init__(self, model: PieceModel, serialised: bytes, definition: str, threads: int):
         use_threads(threads)
-        self._prefix, self._by_word = prefix, by_word
+        lossless = model.byte_fallback and not model.character_map
+        self._by_word = lossless and model.dummy_prefix and model.splits_at_words()
+        self._prefix, self._leading = " " if model.dummy_prefix else "", model.leading_markers()
+        self._surfaces = pa.array(model.surfaces(), pa.binary())
         self._tokenizer = Tokenizer.from_str(definition)
         self._native = SentencePieceProcessor(model_proto=serialised, num_threads=threads)
         self._ids, self._checked_ids = WordMemory(), WordMemory()
@@ -99,13 +96,22 @@ class _Backend:
         return pa.StructArray.from_arrays([ids, *checks], ["ids", "parity", "round_trip"])
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
-        def texts(some: list[np.ndarray]) -> pa.Array:
-            ids = [own.tolist() for own in some]
-            return pa.array(
-                self._tokenizer.decode_batch(ids, skip_special_tokens=False), pa.string()
-            )
+        """Join the pieces' bytes, which is many times faster than the library's decoder.
 
-        return in_small_calls(texts, lists)
+        That takes over where ids are unknown or their bytes are not valid UTF-8.
+        """
+        offsets = pc.subtract(lists.offsets, lists.offsets[0])
+        try:
+            pieces = pa.ListArray.from_arrays(offsets, self._surfaces.take(lists.flatten()))
+            marked = pc.binary_join(pieces, pa.scalar(b"")).cast(pa.string())
+        except (pa.ArrowIndexError, pa.ArrowInvalid):
+            return in_small_calls(self._decode, lists)
+        trimmed = pc.replace_substring_regex(marked, self._leading, "")
+        return pc.replace_substring(trimmed, MARKER, " ")
+
+    def _decode(self, lists: list[np.ndarray]) -> pa.Array:
+        ids = [own[own >= 0].tolist() for own in lists]
+        return pa.array(self._tokenizer.decode_batch(ids, skip_special_tokens=False), pa.string())
 
     def _cut(self, texts: pa.Array) -> Words:
         whole = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)

@@ -103,6 +103,8 @@ def test_null_and_control_ids_decode_to_nothing_and_an_empty_table_stays_empty(s
     codec = PieceCodec(tokenizer_file(PIECE_MODEL))
     lists = spark.sql("SELECT explode(array(NULL, array(1, 264, NULL, 2))) AS ids")
     assert values(lists.select(codec.decode(F.col("ids")))) == [("",), ("a",)]
+    stray_byte_and_ids = F.lit([264, 3 + 0xC3, -1, 99_999])
+    assert values(spark.range(1).select(codec.decode(stray_byte_and_ids))) == [("a\ufffd",)]
     assert encode_documents(documents(spark, []), codec).collect() == []
 
 
