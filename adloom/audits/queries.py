@@ -12,7 +12,7 @@ from adloom.operators.incremental import LoadPolicy
 from adloom.operators.keyed import union_all
 from adloom.operators.validation import valid_reports
 from adloom.plans.breakdowns import newest_breakdown_rows
-from adloom.plans.entities import current_entities, only_identities, sync_entities
+from adloom.plans.entities import current_ids, sync_entities
 from adloom.plans.export import Destinations, loaded_tables
 from adloom.plans.nightly import SyncOptions, sync
 from adloom.plans.views import publish_metric_views
@@ -37,10 +37,11 @@ def sync_audit(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF)
     warehouse = _destination(spark, data_dir)
     inventory = destination.take_inventory(spark, warehouse.database)
     tenants = read_tenants(spark, data_dir)
-    current = current_entities(only_identities(read_tables(spark, data_dir, *ENTITIES)))
+    current = current_ids(read_tables(spark, data_dir, *ENTITIES))
     facts = destination.client_rows(spark, warehouse.database, FACT_TABLE)
     return destination.sync_overview(
-        {_COUNT_NAMES[name]: route_to_tenants(rows, tenants) for name, rows in current.items()},
+        route_to_tenants(current, tenants),
+        _COUNT_NAMES,
         facts.where(F.lit(FACT_TABLE in inventory.tables)),
         read_table(spark, data_dir, "tenants"),
         as_of,

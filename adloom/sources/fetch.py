@@ -24,7 +24,23 @@ Fetcher = Callable[[DataFrame], DataFrame]
 # Given a request's row and the previous page's ``paging.next`` (None at first), returns a body.
 FetchPage = Callable[[Mapping, str | None], str | None]
 
-_SUBJECT = ("account_id", "preset", "report_day")
+_REQUEST = ("request_id", "account_id", "preset", "report_day")
+
+
+def for_accounts_and_days(
+    rows: DataFrame,
+    accounts: Collection[str] | None = None,
+    since: date | None = None,
+    until: date | None = None,
+) -> DataFrame:
+    """The requests or attempts about these accounts and days, by filters that reach a scan."""
+    if accounts is not None:
+        rows = rows.where(is_among("account_id", accounts))
+    if since is not None:
+        rows = rows.where(F.col("report_day") >= since)
+    if until is not None:
+        rows = rows.where(F.col("report_day") <= until)
+    return rows
 
 
 def fetch_pages(
@@ -35,35 +51,20 @@ def fetch_pages(
     until: date | None = None,
 ) -> DataFrame:
     """The attempts of the requests for these accounts and days. No other request is made."""
-    if accounts is not None:
-        requests = requests.where(F.col("account_id").isin(list(accounts)))
-    if since is not None:
-        requests = requests.where(F.col("report_day") >= since)
-    if until is not None:
-        requests = requests.where(F.col("report_day") <= until)
-    return fetcher(requests)
+    return fetcher(for_accounts_and_days(requests, accounts, since, until))
 
 
 def saved_requests(attempts: DataFrame) -> DataFrame:
     """The report requests that earlier extractions made."""
-    return attempts.select("request_id", *_SUBJECT).distinct()
+    return attempts.select(*_REQUEST).distinct()
 
 
 def saved_responses(attempts: DataFrame) -> Fetcher:
-    """A fetcher that answers each report request with the attempts saved for it.
-
-    The requests' accounts and range of days become filters of the scan, so the bodies of other
-    accounts and days are not read.
-    """
+    """A fetcher that answers each report request with the attempts saved for it."""
 
     def fetcher(requests: DataFrame) -> DataFrame:
-        asked = broadcast_if_small(requests.select("request_id", *_SUBJECT))
-        accounts, first, last = asked.selectExpr(
-            "collect_set(account_id)", "string(min(report_day))", "string(max(report_day))"
-        ).first()
-        nearby = attempts.where(is_among("account_id", accounts))
-        nearby = nearby.where(F.col("report_day").between(F.lit(first), F.lit(last)))
-        return join_on(nearby, asked, asked.columns, "left_semi")
+        asked = broadcast_if_small(requests.select(*_REQUEST))
+        return join_on(attempts, asked, _REQUEST, "left_semi")
 
     return fetcher
 

@@ -14,7 +14,13 @@ from adloom.operators.validation import malformed_count, report_fields
 from adloom.runtime import scratch_folder
 from adloom.schemas import ENTITIES, LANDING_STAMP, LONG, texts
 from adloom.sinks.files import write_table
-from adloom.sources.fetch import Fetcher, fetch_pages, saved_requests, saved_responses
+from adloom.sources.fetch import (
+    Fetcher,
+    fetch_pages,
+    for_accounts_and_days,
+    saved_requests,
+    saved_responses,
+)
 from adloom.sources.landing import land_records, land_reports, read_records, read_reports
 from adloom.sources.pages import PAGE_KEY, attempts_at_pages_with, read_page_records
 from adloom.sources.tables import DEFAULT_AS_OF, read_table
@@ -116,7 +122,7 @@ def fetch_partitioned(
 ) -> DataFrame:
     """The records of all pages of the chosen report requests, by default from saved responses."""
     saved = read_table(spark, data_dir, "report_pages")
-    fetcher = fetcher or saved_responses(saved)
+    fetcher = fetcher or saved_responses(for_accounts_and_days(saved, accounts, since, until))
     attempts = fetch_pages(saved_requests(saved), fetcher, accounts, since, until)
     return read_page_records(attempts, texts(*_BASIC_FIELDS)).select(
         *PAGE_KEY, "pos", "account_id", "preset", "report_day", *_BASIC_FIELDS

@@ -145,6 +145,12 @@ def test_a_small_batch_does_not_shuffle_the_stored_log(spark, warehouse, setting
         assert "hashpartitioning" not in final_plan(stored_side)
 
 
+def test_only_the_chosen_accounts_bodies_are_read(spark, folders, settings):
+    settings({"spark.sql.maxMetadataStringLength": "10000"})
+    records = sources.fetch_partitioned(spark, folders["odd"], accounts=["1"])
+    assert "EqualTo(account_id,1)" in final_plan(records)
+
+
 def test_page_bodies_are_decoded_once_for_the_reconciliation(spark, folders):
     assert "from_json" not in final_plan(
         audits.breakdown_reconciliation(spark, folders["ordinary"])
@@ -165,7 +171,6 @@ def test_page_bodies_are_decoded_once_for_the_reconciliation(spark, folders):
             "GreaterThanOrEqual(report_day,2024-01-20)",
             "actions",
         ),
-        (sources.fetch_partitioned, "In(account_id", "actions"),
     ],
 )
 def test_filters_and_columns_reach_the_scan(spark, folders, settings, query, pushed, unread):
