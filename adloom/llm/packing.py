@@ -118,9 +118,9 @@ def _one_more_bucket(
         return cost[cut] - length * below[cut]
 
     def hidden(first: int, middle: int, last: int) -> bool:
-        return (cost[last] - cost[first]) * (below[middle] - below[first]) <= (
-            cost[middle] - cost[first]
-        ) * (below[last] - below[first])
+        last_takes_over = (cost[last] - cost[first]) * (below[middle] - below[first])
+        middle_takes_over = (cost[middle] - cost[first]) * (below[last] - below[first])
+        return last_takes_over <= middle_takes_over
 
     envelope, better, cuts = deque(), [0], [0]
     for cut, length in enumerate(lengths):

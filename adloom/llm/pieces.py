@@ -67,8 +67,8 @@ def encode_documents(docs: DataFrame, codec: PieceCodec, text_column: str = "tex
 class _Backend:
     """A worker's copies of the model in both libraries.
 
-    With ``by_word``, a text that is spaced singly is encoded word by word. That is exact, because
-    no piece spans two words and the dummy prefix gives each word its space.
+    A text that is spaced singly is encoded word by word, if the model makes that exact: no piece
+    spans two words, and the dummy prefix gives each word its space.
     """
 
     def __init__(self, model: PieceModel, serialised: bytes, definition: str, threads: int):

@@ -117,9 +117,8 @@ def train_classifier(
     marks = marks.where("label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
     sizes = texts.groupBy("id").agg(F.max(F.octet_length("text")).alias("size"))
     fitting = sizes.where(F.col("size") <= training.max_bytes).join(marks, "id")
-    drawn = fitting.orderBy(
-        F.xxhash64("id", F.lit(training.seed)), "id"
-    ).take(training.max_documents)
+    shuffled = fitting.orderBy(F.xxhash64("id", F.lit(training.seed)), "id")
+    drawn = shuffled.take(training.max_documents)
     totals = accumulate(row["size"] for row in drawn)
     chosen = [row for row, total in zip(drawn, totals) if total <= training.max_bytes]
 

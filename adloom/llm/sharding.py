@@ -74,6 +74,7 @@ def assign_shards(
     side by side. Other columns pass through, but for ``shard`` and ``slot``, which are replaced.
     """
     shard = shard_of(F.col(id_column) if key is None else key, shards)
+    # It is never null. Showing Spark so spares a filter that would make all the draws again.
     placed = rows.drop("shard", "slot").withColumn("shard", F.coalesce(shard, F.lit(-1)))
     return with_positions(placed, "slot", "shard", F.xxhash64(id_column), F.col(id_column))
 
@@ -98,8 +99,7 @@ def write_shards(
 def _winner(key: Column, children: Column) -> Column:
     def drawn(child: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(key, child["name"]), 12) + 0.5) / 2**52
-        return F.struct(
-            (-F.log(uniform) / child["weight"]).alias("draw"), child["node"].alias("node")
-        )
+        draw = -F.log(uniform) / child["weight"]
+        return F.struct(draw.alias("draw"), child["node"].alias("node"))
 
     return F.array_min(F.transform(children, drawn))["node"]

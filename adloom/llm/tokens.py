@@ -65,9 +65,8 @@ class WordMemory:
         new = np.delete(np.arange(len(words)), known)
         results = function(words.take(new))
         recalled = pa.chunked_array(self._results, results.type).filter(met_at.is_valid())
-        if len(new) and sum(
-            part.nbytes for part in self._words + self._results
-        ) < _REMEMBERED_BYTES:
+        held = sum(part.nbytes for part in self._words + self._results)
+        if len(new) and held < _REMEMBERED_BYTES:
             self._words.append(words.take(new))
             self._results.append(results)
         return pa.concat_arrays([*recalled.chunks, results]).take(np.append(known, new).argsort())

@@ -63,9 +63,8 @@ def test_every_token_gets_one_place_and_batches_are_full_within_the_budget(spark
 def test_documents_are_as_long_as_their_tokens_and_an_end_token(spark):
     texts, path = [*ODD_TEXTS, prose(1, 20_000)], tokenizer_file(WORD_TOKENIZER)
     encodings = Tokenizer.from_file(path).encode_batch([text or "" for text in texts])
-    totals = pack_documents(
-        documents(spark, enumerate(texts)), path
-    ).groupBy("doc_id").sum("n_tokens")
+    placed = pack_documents(documents(spark, enumerate(texts)), path)
+    totals = placed.groupBy("doc_id").sum("n_tokens")
     assert values(totals) == [(n, len(encoding) + 1) for n, encoding in enumerate(encodings)]
 
 

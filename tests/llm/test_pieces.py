@@ -66,9 +66,8 @@ def assert_same_as_the_native_library(spark, path, texts):
     rows = values(both, "doc_id", "ids", "plain", "parity", "back", "round_trip")
     for (_, *found), text in zip(rows, texts, strict=True):
         ids = native.encode(text or "")
-        assert found == [
-            ids, ids, True, native.decode(ids), native.decode(ids) == (text or "")
-        ], text
+        decoded = native.decode(ids)
+        assert found == [ids, ids, True, decoded, decoded == (text or "")], text
 
 
 def test_a_real_model_encodes_and_decodes_whole_texts_as_the_native_library_does(spark):

@@ -50,9 +50,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     hidden = results["pii"].where("doc_id = -1").first().text
     assert len(hidden) == len(planted[-1])
     assert not any(value in hidden for value in CONTACT.split(" or "))
-    assert values(
-        results["packing"].where("piece = 0"), "doc_id"
-    ) == values(results["pii"], "doc_id")
+    packed = results["packing"].where("piece = 0")
+    assert values(packed, "doc_id") == values(results["pii"], "doc_id")
 
 
 def test_an_empty_table_passes_through_all_stages(spark):

@@ -21,10 +21,8 @@ def moves(spark, shards):
 
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
-    sizes = Counter()
-    for (_, shard), count in moves(
-        spark, [replace(s, weight=s.number % 3) for s in SHARDS]
-    ).items():
+    sizes, weighted = Counter(), [replace(shard, weight=shard.number % 3) for shard in SHARDS]
+    for (_, shard), count in moves(spark, weighted).items():
         sizes[shard] += count
     assert [sizes[n] for n in range(24)] == pytest.approx(
         [n % 3 * KEYS / 24 for n in range(24)], rel=0.1
