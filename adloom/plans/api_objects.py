@@ -65,12 +65,11 @@ def sync_open_objects(
     )
     owners = pinned(route_to_tenants(newest.selectExpr("account_id", "edge AS entity"), tenants))
     nameless = records.where("id IS NULL").drop("id").withColumn("record", F.to_json("record"))
-    failed = listings.failed_calls().withColumn("reason", F.lit("failed"))
     tables = FlatTables(warehouse, TABLE_PREFIX)
     run_all(
         warehouse.spark,
         lambda: tables.replace(leaves(fields), owners),
         lambda: quarantine(warehouse, REJECTS_TABLE, route_to_tenants(nameless, tenants)),
-        lambda: set_aside(warehouse, tenants, failed),
+        lambda: set_aside(warehouse, tenants, listings.failed_calls()),
     )
     return tables

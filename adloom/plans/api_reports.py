@@ -9,7 +9,7 @@ import re
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.audits.destination import coverage_gaps
@@ -17,7 +17,7 @@ from adloom.functions.numbers import sums
 from adloom.operators.accounts import route_to_tenants
 from adloom.operators.incremental import LoadPolicy, report_windows
 from adloom.operators.keyed import union_all
-from adloom.operators.validation import report_fields
+from adloom.operators.validation import IS_REJECTED, report_fields
 from adloom.plans.facts import FactLoad
 from adloom.plans.journal import Journal
 from adloom.plans.views import publish_metric_views
@@ -35,9 +35,11 @@ SET_ASIDE_TABLE = "calls_set_aside"
 _DAY_ASKED = ["account_id", "since_date"]
 
 
-def set_aside(warehouse: Warehouse, tenants: DataFrame, calls: DataFrame) -> None:
+def set_aside(
+    warehouse: Warehouse, tenants: DataFrame, calls: DataFrame, reason: Column | str = "failed"
+) -> None:
     """List each tenant's ``calls`` with their ``reason``, once however often they are met."""
-    routed = pinned(route_to_tenants(calls.select(*CALL, "reason"), tenants))
+    routed = pinned(route_to_tenants(calls.select(*CALL, F.lit(reason).alias("reason")), tenants))
     warehouse.table(SET_ASIDE_TABLE, routed.schema).append_new(routed, ["client_id", *CALL])
 
 
@@ -66,7 +68,7 @@ def sync_report_fields(
     days = pinned(windows.select("client_id", *_DAY_ASKED))
     reports = replay_reports(latest_daily_reports(responses, days), further)
 
-    set_aside(warehouse, tenants, reports.failed_calls().withColumn("reason", F.lit("failed")))
+    set_aside(warehouse, tenants, reports.failed_calls())
     held_back = pinned(days.join(reports.failed_calls(), _DAY_ASKED).select("client_id").distinct())
     for tenant in listed(held_back):
         log.warning("%s: a report call failed, so nothing was loaded", tenant.client_id)
@@ -87,19 +89,10 @@ def sync_levels(
     Each table's journal gets the tenants' cursors once its rows are written.
     """
     reports, known = replay_reports(responses), F.col("report_level").isin(*LEVELS)
-    reason = F.when(
-        known & F.col("succeeded"), None
-    ).when(known, "failed").otherwise("no_such_level")
-    set_aside(
-        warehouse, tenants, reports.calls.withColumn("reason", reason).dropna(subset="reason")
-    )
+    unused = reports.calls.where(~(known & F.col("succeeded")).eqNullSafe(True))
+    set_aside(warehouse, tenants, unused, F.when(known, "failed").otherwise("no_such_level"))
 
-    ids = {
-        name: F.when(
-            F.col("report_level").isin(*(k for k in LEVELS if name in LEVELS[k])), F.col(name)
-        )
-        for name in HIERARCHY_IDS
-    }
+    ids = {name: _unless_below_level(name) for name in HIERARCHY_IDS}
     days = F.expr("datediff(until_date, since_date) + 1")
     records = route_to_tenants(judged_records(reports).where(known), tenants)
     shaped = records.withColumns({**ids, "period_days": F.greatest(days, F.lit(1))})
@@ -112,10 +105,8 @@ def sync_levels(
         Journal(warehouse, name).advance_cursors(facts.load(own.drop("period_days")))
         return facts
 
-    kinds = {
-        ("ad", 1), *map(tuple, listed(judged.select("report_level", "period_days").distinct()))
-    }
-    tables = run_for_each(warehouse.spark, load, sorted(kinds))
+    kinds = map(tuple, listed(judged.select("report_level", "period_days").distinct()))
+    tables = run_for_each(warehouse.spark, load, sorted({("ad", 1), *kinds}))
     publish_metric_views(warehouse)
     return tables
 
@@ -133,23 +124,17 @@ def repair_gaps(
     first = F.greatest("gap_start", F.add_months(today, -RETENTION_MONTHS))
     last = F.least("gap_end", today)
     gaps = coverage_gaps(facts.read()).where(first <= last).join(tenants, "client_id")
-    missing = pinned(
-        gaps.select(
-            "client_id", "account_id", F.explode(F.sequence(first, last)).alias("since_date")
-        )
-    )
+    day = F.explode(F.sequence(first, last)).alias("since_date")
+    missing = pinned(gaps.select("client_id", "account_id", day))
     reports = replay_reports(latest_daily_reports(responses, missing))
-    set_aside(
-        facts.warehouse, tenants, reports.failed_calls().withColumn("reason", F.lit("failed"))
-    )
+    set_aside(facts.warehouse, tenants, reports.failed_calls())
     due = judged_records(reports).join(broadcast_if_small(missing), _DAY_ASKED)
     touched = facts.load(staged(due, "gap_records"))
 
     held = facts.read(touched).groupBy("client_id", "date_start")
     totals = held.agg(F.expr("count(*) AS row_count"), *sums("impressions", "spend"))
-    answers = missing.join(
-        reports.calls, _DAY_ASKED, "left"
-    ).withColumnRenamed("since_date", "date_start")
+    answers = missing.join(reports.calls, _DAY_ASKED, "left")
+    answers = answers.withColumnRenamed("since_date", "date_start")
     return answers.join(totals, ["client_id", "date_start"], "left").selectExpr(
         "client_id",
         "date_start",
@@ -169,3 +154,9 @@ def stacked_levels(tables: dict[tuple[str, int], FactTable]) -> DataFrame:
         facts.read().withColumns({"report_level": F.lit(level), "period_days": F.lit(days)})
         for (level, days), facts in tables.items()
     )
+
+
+def _unless_below_level(name: str) -> Column:
+    """A hierarchy id where the report's level has it. A reject keeps it in any case."""
+    levels = [level for level, ids in LEVELS.items() if name in ids]
+    return F.when(F.col("report_level").isin(levels) | F.expr(IS_REJECTED), F.col(name))

@@ -213,10 +213,8 @@ def entity_fields_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_export(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Export to a schema per client before and after the fact load, and count what each holds."""
-    warehouse, tenants = _stored_facts(
-        spark, data_dir, "export"
-    ).warehouse, read_tenants(spark, data_dir)
-    database = Database.of_session(spark)
+    warehouse = _stored_facts(spark, data_dir, "export").warehouse
+    tenants, database = read_tenants(spark, data_dir), Database.of_session(spark)
     destinations, held = Destinations(tenants, lambda destination: database), []
     for half in (SyncOptions(facts=False), SyncOptions(entities=False)):
         sync(warehouse, data_dir, LoadPolicy(as_of), half).raise_on_error()

@@ -90,9 +90,7 @@ class Database:
             ranges = {"lowerBound": 1 - 2**62, "upperBound": 2**62 - 1}
             source = {"dbtable": f"({sql}) result", "partitionColumn": split_by_hash, **ranges}
         settings = {"numPartitions": self.connections_per_table, "fetchsize": self.batch_size}
-        return spark.read.format("jdbc").options(
-            url=self.url, **settings | source | self.options
-        ).load()
+        return spark.read.load(format="jdbc", url=self.url, **settings | source | self.options)
 
     def rounded(self, value: str, places: int) -> str:
         """SQL for a decimal ``value`` with halves rounded away from zero."""

@@ -47,38 +47,15 @@ class Replay:
 
 
 def replay(responses: DataFrame, record: DataType) -> Replay:
-    """Follow every saved call. Bodies are parsed once, and only their verdicts are shuffled."""
+    """Follow every saved call. Bodies are parsed once, and their records are not shuffled."""
     meant = {name: F.when(F.col("edge").isin(*on), F.col(name)) for name, on in _ARGUMENTS.items()}
-    attempts = staged(
-        decode_attempts(responses.withColumns(meant), record).drop("body"), "attempts"
-    )
-
-    request, page = [*CALL, "request_id"], [*CALL, "request_id", "page_no"]
-    number = F.dense_rank().over(Window.partitionBy(*page).orderBy("record_id"))
-    transient = f"error_code IN ({', '.join(map(str, sorted(TRANSIENT_CODES)))})"
-    not_retried = f"good OR ({transient}) IS NOT TRUE"
-    final = f"min(struct(record_id, good, has_next)) FILTER (WHERE {not_retried})"
-    arrived = "final.good AND page_no >= 1"
-    of_request = f"OVER (PARTITION BY {', '.join(request)})"
-    pages = staged(
-        attempts.withColumn("number", number)
-        .where(F.col("number") <= AdsApi.attempts)
-        .groupBy(*page)
-        .agg(F.expr(f"{final} AS final"))
-        .selectExpr(
-            "*", f"min(if({arrived} AND NOT final.has_next, page_no, NULL)) {of_request} last"
-        )
-        .selectExpr("*", f"{arrived} AND page_no <= last AS read")
-        .selectExpr(
-            *CALL, "final.record_id", "read", f"count_if(read) {of_request} <=> last finished"
-        ),
-        "page_verdicts",
-    )
+    decoded = decode_attempts(responses.withColumns(meant), record)
+    attempts = staged(decoded.drop("body"), "attempts")
+    pages = staged(_followed_pages(attempts), "followed_pages")
     calls = staged(pages.groupBy(*CALL).agg(F.every("finished").alias("succeeded")), "calls")
     counted = join_on(pages.where("read"), calls.where("NOT succeeded"), CALL, "left_anti")
-    kept = attempts.join(
-        staged_side(counted.select("record_id"), "pages"), "record_id", "left_semi"
-    )
+    ids = staged_side(counted.select("record_id"), "counted_pages")
+    kept = attempts.join(ids, "record_id", "left_semi")
     return Replay(calls, kept.select(*CALL, "record_id", "records"))
 
 
@@ -109,3 +86,25 @@ def judged_records(reports: Replay) -> DataFrame:
     return judged.withColumn(
         "bad_fields", F.expr(f"if(({outside}) IS FALSE, bad_fields, 'period')")
     )
+
+
+def _followed_pages(attempts: DataFrame) -> DataFrame:
+    """Per page its final attempt, whether that is ``read``, and if its request ``finished``."""
+    request = [*CALL, "request_id"]
+    number = F.dense_rank().over(Window.partitionBy(*request, "page_no").orderBy("record_id"))
+    transient = f"error_code IN ({', '.join(map(str, sorted(TRANSIENT_CODES)))})"
+    not_retried = f"good OR ({transient}) IS NOT TRUE"
+    pages = (
+        attempts.withColumn("number", number)
+        .where(F.col("number") <= AdsApi.attempts)
+        .groupBy(*request, "page_no")
+        .agg(F.expr(f"min(struct(record_id, good, has_next)) FILTER (WHERE {not_retried}) final"))
+    )
+    arrived, of_request = "final.good AND page_no >= 1", f"OVER (PARTITION BY {', '.join(request)})"
+    last = f"min(if({arrived} AND NOT final.has_next, page_no, NULL)) {of_request}"
+    finished = f"count_if(read) {of_request} <=> last"
+    return (
+        pages.withColumn("last", F.expr(last))
+        .withColumn("read", F.expr(f"{arrived} AND page_no <= last"))
+        .selectExpr(*CALL, "final.record_id", "read", f"{finished} AS finished")
+    )

@@ -69,9 +69,8 @@ def test_further_fields_outlive_sessions_and_loads_that_lack_them(spark, warehou
     sync_report_fields(warehouse, tenants, saved, LoadPolicy(TODAY), ["spend", "note", "plays"])
     assert stored(warehouse, "insights_record_rejects", "bad_fields") == [("ad_id",), ("period",)]
     assert stored(warehouse, SET_ASIDE_TABLE, "client_id", "reason") == [("b", "failed")]
-    assert values(
-        Journal(warehouse, "insights").latest(), "client_id", "cursor_date"
-    ) == [("a", TODAY)]
+    runs = Journal(warehouse, "insights").latest()
+    assert values(runs, "client_id", "cursor_date") == [("a", TODAY)]
 
     facts = FactTable(reopened(warehouse))
     facts.merge(table(spark, "insights", [fact("2024-01-28")]))
@@ -96,9 +95,8 @@ def test_reports_of_other_levels_and_lengths_leave_the_daily_summary_alone(
     assert stored(warehouse, "v_resumen_diario", "spend") == [(1,)]
     assert stored(warehouse, "insights_ad_7d", "ad_id", "spend") == [(1, 7)]
     assert stored(warehouse, "insights_campaign_1d", "ad_id", "spend") == [(None, 3)]
-    assert stored(
-        warehouse, "insights_ad_7d_journal", "client_id", "day(cursor_date)"
-    ) == [("a", 20)]
+    cursors = stored(warehouse, "insights_ad_7d_journal", "client_id", "day(cursor_date)")
+    assert cursors == [("a", 20)]
     assert stored(warehouse, SET_ASIDE_TABLE, "reason") == [("no_such_level",)]
 
 

@@ -38,15 +38,12 @@ def test_a_warehouse_is_loaded_audited_and_exported_per_client(spark, folder, tm
     url = f"--jdbc-url=jdbc:derby:{tmp_path}/{{destination}};create=true"
     assert run("export", url) == 0
     first, second = (Database(f"jdbc:derby:{tmp_path}/fb_{client}") for client in "ab")
-    assert values(
-        first.query(spark, 'SELECT "spend" FROM client_a.v_resumen_diario')
-    ) == [(1,), (2,)]
+    days = first.query(spark, 'SELECT "spend" FROM client_a.v_resumen_diario')
+    assert values(days) == [(1,), (2,)]
     assert values(first.query(spark, 'SELECT "value" FROM client_a.insights__actions')) == [(3,)]
     assert values(second.query(spark, 'SELECT "client_id" FROM client_b.insights')) == [("b",)]
 
-    assert main(
-        ["audit-export", folder, f"{tmp_path}/warehouse", today, url, "--database=lag"]
-    ) == 0
+    assert run("audit-export", today, url, "--database=lag") == 0
     assert capsys.readouterr().out.count("in_sync") == 2
 
 

@@ -79,9 +79,8 @@ def test_a_pinned_table_is_evaluated_once_at_any_size(spark, max_rows):
             reads.add(len(batch))
             yield batch
 
-    assert pinned(
-        spark.range(5).mapInArrow(counting, "id long"), max_rows
-    ).count() == reads.value == 5
+    rows = spark.range(5).mapInArrow(counting, "id long")
+    assert pinned(rows, max_rows).count() == reads.value == 5
 
 
 def test_finding_components_leaves_only_its_last_pass(spark):

@@ -137,9 +137,8 @@ def test_new_fields_become_columns_that_are_null_in_older_rows(spark, warehouse)
 def test_thousands_of_fields_are_stored_and_profiled(spark, warehouse):
     records = EvolvingTable(warehouse, "records", struct(load_seq=LONG))
     records.append(spark.range(6000).selectExpr("id AS load_seq", "map('f' || id, 'x') AS record"))
-    assert values(
-        records.profile(), "count(*)", "max(filled_rows)", "min(null_rows)"
-    ) == [(6000, 1, 5999)]
+    profile = values(records.profile(), "count(*)", "max(filled_rows)", "min(null_rows)")
+    assert profile == [(6000, 1, 5999)]
     assert values(records.read(["f5999"]).dropna()) == [(5999, "x")]
 
 
