@@ -38,20 +38,22 @@ def fit_lexicon(
 def fingerprints(
     docs: DataFrame,
     lexicon: DataFrame,
-    subsets: int = 16,
-    share: float = 0.125,
+    draws: int = 6,
+    shares: Sequence[float] = (1 / 4, 1 / 8, 1 / 16, 1 / 32, 1 / 64, 1 / 128),
     min_terms: int = 3,
     key: Sequence[str] = ("doc_id",),
     text_column: str = "text",
 ) -> DataFrame:
     """The ``key`` columns and ``fingerprint``: signatures of 16 hex digits, joined by colons.
 
-    The first signature covers the whole lexicon and each other one a random ``share`` of it. A
-    subset in which the document has fewer than ``min_terms`` would match strangers, and gives
-    ``-``. If the whole lexicon gives too few, as for null and empty texts, the first signature
-    covers all the document's terms instead. Texts with the same set of terms have the same
-    fingerprint, and give one row if their keys are equal too; null keys are equal. Other columns
-    are ignored.
+    The first signature covers the whole lexicon. The others cover ``draws`` random subsets of
+    each of the ``shares`` of it: large ones suit short documents, and small ones let a long
+    document survive its many edits. A subset in which the document has fewer than ``min_terms``
+    would match strangers, and gives ``-``. If the whole lexicon gives too few, as for null and
+    empty texts, the first signature covers all the document's terms instead.
+
+    Texts with the same set of terms have the same fingerprint, and give one row if their keys
+    are equal too; null keys are equal. Other columns are ignored.
     """
     inner_key = [f"key_{position}" for position in range(len(key))]
     termed = docs.select(
@@ -73,15 +75,20 @@ def fingerprints(
     def signature(terms: Column) -> Column:
         return F.when(F.size(terms) >= min_terms, _hex(F.xxhash64(terms)))
 
-    def subset(number: Column) -> Column:
-        limit = min(round((share - 0.5) * 2**64), 2**63 - 1)
-        return F.filter("terms", lambda term: F.xxhash64(term, number) < limit)
+    def subset(terms: Column, draw: Column, share: Column) -> Column:
+        return F.filter(terms, lambda term: F.xxhash64(term, draw) < (share - 0.5) * 2.0**64)
 
-    whole = F.coalesce(signature(F.col("terms")), _hex(F.col("all_terms")))
-    randomised = F.transform(
-        F.transform(F.lit(list(range(subsets))).cast("array<int>"), subset),
-        lambda terms: F.coalesce(signature(terms), F.lit(NO_SIGNATURE)),
+    def signatures_within(largest: Column, draw: Column) -> Column:
+        subsets = F.transform(F.lit(list(shares)), lambda share: subset(largest, draw, share))
+        return F.transform(subsets, lambda terms: F.coalesce(signature(terms), F.lit(NO_SIGNATURE)))
+
+    # A draw's subsets are nested, so only its largest is filtered from all the terms.
+    largest_subsets = F.transform(
+        F.lit(list(range(draws))).cast("array<int>"),
+        lambda draw: subset(F.col("terms"), draw, F.lit(max(shares))),
     )
+    randomised = F.flatten(F.transform(largest_subsets, signatures_within))
+    whole = F.coalesce(signature(F.col("terms")), _hex(F.col("all_terms")))
     return kept.select(
         *(F.col(inner).alias(name) for name, inner in zip(key, inner_key)),
         F.concat_ws(":", whole, randomised).alias("fingerprint"),

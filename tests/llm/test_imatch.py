@@ -50,6 +50,14 @@ def test_random_subsets_survive_an_edit_that_the_whole_lexicon_does_not(spark, p
     assert 0.3 < edited < 1
 
 
+def test_a_long_document_survives_many_edits(spark):
+    words = [f"w{n}" for n in range(3000)]
+    rows = [(0, " ".join(words)), (1, " ".join(words)), (2, " ".join(words[60:]))]
+    docs = documents(spark, [*rows, *((n, "other") for n in range(3, 30))])
+    found = dict(fingerprints(docs, fit_lexicon(docs)).collect())
+    assert spark.range(1).select(likeness(F.lit(found[0]), F.lit(found[2]))).first()[0] > 0.1
+
+
 def test_repeated_rows_give_one_and_null_ids_are_kept(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (1, "b"), (None, None), (None, "")])
     assert values(fingerprints(docs, fit_lexicon(docs)), "doc_id") == [(None,), (1,), (1,)]
