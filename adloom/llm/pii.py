@@ -4,6 +4,9 @@ A candidate that passes its kind's validation, such as a check digit or the cale
 under a key among the valid values of its format. Equal values get equal pseudonyms and different
 values different ones, in every document and run, without any table being built or shuffled. The
 holder of the key can undo it, so this is pseudonymisation and not anonymisation.
+
+Values also stay linked across spellings. The exception is a date whose spelling suits only some
+days, such as ``3 March 1985`` or ``29/02/2024``: it is permuted among those days alone.
 """
 
 import logging
@@ -11,6 +14,7 @@ import re
 import unicodedata
 from collections.abc import Callable, Collection
 from datetime import date
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +31,11 @@ _RESULT = "struct<text string, spans array<struct<kind string, start int, length
 _DIGITS = "0123456789"
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _CHARACTERS_AT_ONCE = 128
+_MONTHS = (
+    *("January", "February", "March", "April", "May", "June"),
+    *("July", "August", "September", "October", "November", "December"),
+)
+_SHORT_MONTHS = tuple(month[:3] for month in _MONTHS)
 
 # A number stands alone if no letter, digit or further group of a longer number touches it.
 _ALONE = r"(?<!\w)(?<![0-9][./-])(?:{})(?!\w|[./-][0-9])"
@@ -34,7 +43,7 @@ _ALONE = r"(?<!\w)(?<![0-9][./-])(?:{})(?!\w|[./-][0-9])"
 _SECRET_WORDS = "token|password|passwd|secret|api[_-]?key|access[_-]?key"
 _KEY_PREFIXES = "AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-"
 # Every kind holds one of these, which spares most texts and lines the full search.
-_HINT = f"[0-9@]|(?i:{_SECRET_WORDS})|{_KEY_PREFIXES}"
+_HINT = f"[0-9@]|(?i:{_SECRET_WORDS}|:[:a-f]|-[a-f][a-f]-)|{_KEY_PREFIXES}"
 
 
 def configured_key(spark: SparkSession) -> bytes:
@@ -185,25 +194,57 @@ def _ip_address(text: str, cipher: Feistel) -> str | None:
     return ".".join(map(str, cipher.permute_fields(list(map(int, octets)), same_width, "ip")))
 
 
+def _hex_class(character: str) -> str:
+    """The hexadecimal digits that may stand for one; any other character stands for itself."""
+    return next((kin for kin in (_DIGITS, "abcdef", "ABCDEF") if character in kin), character)
+
+
+def _mac_address(text: str, cipher: Feistel) -> str:
+    return _scramble(text, cipher, "mac", _hex_class)
+
+
+def _ipv6_address(text: str, cipher: Feistel) -> str | None:
+    try:
+        IPv6Address(text)
+    except ValueError:
+        return None
+    # Leading zeros stay and none arise, so that an address is linked across its abbreviations.
+    scope, groups = text[:4], text[4:]
+    choices = list(groups)
+    for digits in re.finditer("[^0:][^:]*", groups):
+        first, *further = map(_hex_class, digits[0])
+        choices[digits.start() : digits.end()] = [first.lstrip("0"), *further]
+    return scope + "".join(cipher.permute_fields(groups, choices, "ipv6"))
+
+
+def _date_order(first: str, mark: str) -> tuple[str, str, str]:
+    """What the fields of a date mean, by its first field and the mark after that."""
+    if first.isalpha() or (mark == "/" and int(first) <= 12):
+        return "month", "day", "year"
+    return ("year", "month", "day") if len(first) == 4 else ("day", "month", "year")
+
+
+def _spelled_like(field: str, number: int) -> str:
+    if field.isdigit():
+        return str(number).zfill(len(field))
+    return (_SHORT_MONTHS if len(field) == 3 else _MONTHS)[number - 1]
+
+
 def _date(text: str, cipher: Feistel) -> str | None:
-    mark = re.search("[./-]", text)[0]
-    first, second, third = map(int, text.split(mark))
-    if text[4] == mark:
-        fields = {"year": first, "month": second, "day": third}
-    elif mark == "/" and first <= 12:
-        fields = {"month": first, "day": second, "year": third}
-    else:
-        fields = {"day": first, "month": second, "year": third}
+    parts = re.split(r"(\W+)", text)
+    fields, order = parts[::2], _date_order(*parts[:2])
+    numbers = (int(f) if f.isdigit() else _SHORT_MONTHS.index(f[:3]) + 1 for f in fields)
     try:
-        day = date(**fields)
+        day = date(**dict(zip(order, numbers, strict=True)))
     except ValueError:
         return None
-    # With slashes, a leading day is told from a month by being over 12, so it must stay so.
-    lowest_day = 13 if mark == "/" and next(iter(fields)) == "day" else 1
+    # Days are passed by until one fills the same widths and would be read in the same order.
     while True:
         day = date.fromordinal(*cipher.permute_fields([day.toordinal()], [_DAYS], "date"))
-        if day.day >= lowest_day:
-            return mark.join(f"{getattr(day, name):02d}" for name in fields)
+        parts[::2] = (_spelled_like(old, getattr(day, name)) for old, name in zip(fields, order))
+        fits = all(len(new) == len(old) for new, old in zip(parts[::2], fields))
+        if fits and _date_order(*parts[:2]) == order:
+            return "".join(parts)
 
 
 def _phone(text: str, cipher: Feistel) -> str | None:
@@ -214,6 +255,8 @@ def _phone(text: str, cipher: Feistel) -> str | None:
 
 
 _YEAR = "(?:19|20)[0-9]{2}"
+_MONTH = f"(?:{'|'.join(_MONTHS + _SHORT_MONTHS)})"
+_HEX = "[0-9A-Fa-f]"
 
 # Each kind's pattern, whose named group, if any, is the value; and its validating replacement.
 KINDS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
@@ -222,6 +265,16 @@ KINDS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
     "secret": (
         rf"""(?i:{_SECRET_WORDS})["']? ?(?:= ?["']?|: ?["'])(?P<value>[^\s"']{{7,}}\w)""", _secret
     ),
+    # Only global, unique local and link-local addresses: others are too like code, as in x[1::2].
+    "ipv6": (
+        rf"(?<![\w:])(?:[23]{_HEX}|[fF][c-eC-E]){_HEX}{{2}}(?:::?{_HEX}{{1,4}}){{1,7}}"
+        r"(?!\w|[.:]\w)",
+        _ipv6_address,
+    ),
+    "mac": (
+        rf"(?<![\w:-]){_HEX}{{2}}([:-])(?:{_HEX}{{2}}\1){{4}}{_HEX}{{2}}(?!\w|[:-]\w)",
+        _mac_address,
+    ),
     "iban": (_ALONE.format("[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"), _iban),
     "card": (
         _ALONE.format(
@@ -232,13 +285,15 @@ KINDS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
     "ssn": (_ALONE.format("[0-9]{3}-[0-9]{2}-[0-9]{4}"), _social_security),
     "ip": (r"(?<!\w)(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9])", _ip_address),
     "date": (
-        rf"(?<!\w)(?:{_YEAR}([./-])[0-9]{{2}}\1[0-9]{{2}}|[0-9]{{2}}([./-])[0-9]{{2}}\2{_YEAR})"
-        r"(?![0-9])",
+        rf"(?<!\w)(?<![0-9]\.)(?:{_YEAR}([./-])[0-9]{{2}}\1[0-9]{{2}}"
+        rf"|[0-9]{{1,2}}([./-])[0-9]{{1,2}}\2{_YEAR}"
+        rf"|[0-9]{{1,2}}([ -]){_MONTH}\3{_YEAR}"
+        rf"|{_MONTH}\.? [0-9]{{1,2}},? {_YEAR})(?![0-9])",
         _date,
     ),
     "phone": (
         _ALONE.format(
-            r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
+            r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?[0-9]{3}[ .-]|(?:[0-9]{3}[.-]){2})[0-9]{4}"
             r"|\+[0-9]{8,15}|\+[0-9]{1,3}(?:[ -][0-9]{1,8}){1,5}"
         ),
         _phone,
