@@ -11,6 +11,10 @@ from adloom.llm.positions import with_positions
 from adloom.llm.tokens import token_count
 from adloom.runtime import staged
 
+MAX_LENGTH = 4096
+BUCKETS = 16
+TOKEN_BUDGET = 65_536
+
 
 def pack_documents(
     docs: DataFrame,
@@ -27,9 +31,9 @@ def pack(
     docs: DataFrame,
     length: Column,
     id_column: str = "doc_id",
-    max_length: int = 4096,
-    buckets: int = 16,
-    token_budget: int = 65_536,
+    max_length: int = MAX_LENGTH,
+    buckets: int = BUCKETS,
+    token_budget: int = TOKEN_BUDGET,
     seed: int = 0,
 ) -> DataFrame:
     """Place every token of every document in a batch; one row per sequence.
@@ -44,41 +48,57 @@ def pack(
     A null or negative length counts as 0, and such a document takes one all-padding slot. Rows
     with a null or repeated id are placed like any other. Other columns are ignored.
     """
-    if not (1 <= max_length <= token_budget and buckets >= 1):
-        raise ValueError("need at least one bucket, and 1 <= max_length <= token_budget")
+    _require_room(max_length, buckets, token_budget)
     tokens = F.greatest(length.cast("long"), F.lit(0))
     lengths = staged(docs.select(F.col(id_column).alias("id"), tokens.alias("tokens")), "lengths")
     starts = f"sequence(0L, greatest(tokens - 1, 0), {max_length})"
     sequences = lengths.selectExpr("*", f"posexplode({starts}) AS (piece, token_start)").selectExpr(
         "id", "piece", "token_start", f"int(least(tokens - token_start, {max_length})) AS n_tokens"
     )
+    return _dealt(sequences, buckets, token_budget, seed).withColumnRenamed("id", id_column)
 
-    # The histogram covers all sequences, yet has at most max_length rows.
-    histogram = dict(sequences.groupBy(F.greatest("n_tokens", F.lit(1))).count().collect())
-    limits = optimal_boundaries(histogram, buckets) or [max_length]
-    capacities = [token_budget // limit for limit in limits]
-    sizes = [
-        sum(count for size, count in histogram.items() if lower < size <= upper)
-        for lower, upper in zip([0, *limits], limits)
-    ]
-    batches = (-(-size // capacity) for size, capacity in zip(sizes, capacities))
-    first_batches = list(accumulate(batches, initial=0))
 
-    bucket = F.size(F.filter(F.lit(limits), lambda limit: limit < F.col("n_tokens")))
-    draw = F.xxhash64(F.lit(seed), "id", "piece", "n_tokens")
-    numbered = with_positions(sequences.withColumn("bucket", bucket), "position", "bucket", draw)
-    limit, capacity, first_batch = (
-        F.lit(values)[F.col("bucket")] for values in (limits, capacities, first_batches)
+def padded_batches(
+    docs: DataFrame,
+    ids: Column,
+    pad_id: int,
+    id_column: str = "doc_id",
+    max_length: int = MAX_LENGTH,
+    buckets: int = BUCKETS,
+    token_budget: int = TOKEN_BUDGET,
+    seed: int = 0,
+) -> DataFrame:
+    """The batches that ``pack`` plans, filled with the documents' token ``ids``; one row each.
+
+    ``input_ids`` has a row of ``padded_length`` ids for each slot, filled up with ``pad_id``.
+    ``sequences`` has each slot's document id, ``piece`` and ``n_tokens``, from which the attention
+    mask follows. The budget bounds a row, however long a document is.
+
+    A null list of ids counts as empty. Rows with a null or repeated id keep their own tokens. An
+    empty table gives no batches, and other columns are ignored.
+    """
+    _require_room(max_length, buckets, token_budget)
+    known = F.coalesce(ids.cast("array<int>"), F.array())
+    encoded = docs.select(F.col(id_column).alias("id"), known.alias("ids"))
+    starts = f"sequence(0, greatest(size(ids) - 1, 0), {max_length})"
+    pieces = f"transform({starts}, start -> slice(ids, start + 1, {max_length}))"
+    cut = encoded.selectExpr("id", f"posexplode({pieces}) AS (piece, tokens)")
+    sequences = staged(cut.withColumn("n_tokens", F.size("tokens")), "sequences")
+
+    origin = F.struct(F.col("id").alias(id_column), "piece", "n_tokens")
+    slot = F.struct("slot", "tokens", origin.alias("origin"))
+    batches = (
+        _dealt(sequences, buckets, token_budget, seed, F.xxhash64("tokens"))
+        .groupBy("batch_id", "bucket", "padded_length")
+        .agg(F.sort_array(F.collect_list(slot)).alias("slots"))
     )
-    return numbered.select(
-        F.col("id").alias(id_column),
-        "piece",
-        "token_start",
-        "n_tokens",
+    padding = f"array_repeat({pad_id:d}, padded_length - size(tokens))"
+    return batches.selectExpr(
+        "batch_id",
         "bucket",
-        limit.alias("padded_length"),
-        (first_batch + F.call_function("div", F.col("position"), capacity)).alias("batch_id"),
-        (F.col("position") % capacity).cast("int").alias("slot"),
+        "padded_length",
+        "slots.origin AS sequences",
+        f"transform(slots.tokens, tokens -> concat(tokens, {padding})) AS input_ids",
     )
 
 
@@ -105,6 +125,45 @@ def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     return boundaries[::-1]
 
 
+def _require_room(max_length: int, buckets: int, token_budget: int) -> None:
+    if not (1 <= max_length <= token_budget and buckets >= 1):
+        raise ValueError("need at least one bucket, and 1 <= max_length <= token_budget")
+
+
+def _dealt(
+    sequences: DataFrame, buckets: int, token_budget: int, seed: int, *ties: Column
+) -> DataFrame:
+    """The sequences with their ``bucket``, ``padded_length``, ``batch_id`` and ``slot``.
+
+    ``ties`` order the sequences of a repeated id, so that a repeated task deals them alike.
+    """
+    # The histogram covers all sequences, yet has at most max_length rows.
+    histogram = dict(sequences.groupBy(F.greatest("n_tokens", F.lit(1))).count().collect())
+    limits = optimal_boundaries(histogram, buckets) or [token_budget]
+    capacities = [token_budget // limit for limit in limits]
+    sizes = [
+        sum(count for size, count in histogram.items() if lower < size <= upper)
+        for lower, upper in zip([0, *limits], limits)
+    ]
+    batches = (-(-size // capacity) for size, capacity in zip(sizes, capacities))
+    first_batches = list(accumulate(batches, initial=0))
+
+    bucket = F.size(F.filter(F.lit(limits), lambda limit: limit < F.col("n_tokens")))
+    draw = F.xxhash64(F.lit(seed), "id", "piece", "n_tokens")
+    bucketed = sequences.withColumn("bucket", bucket)
+    numbered = with_positions(bucketed, "position", "bucket", draw, *ties)
+    limit, capacity, first_batch = (
+        F.lit(values)[F.col("bucket")] for values in (limits, capacities, first_batches)
+    )
+    return numbered.select(
+        *sequences.columns,
+        "bucket",
+        limit.alias("padded_length"),
+        (first_batch + F.call_function("div", F.col("position"), capacity)).alias("batch_id"),
+        (F.col("position") % capacity).cast("int").alias("slot"),
+    )
+
+
 def _one_more_bucket(
     lengths: list[int], below: list[int], cost: list[int]
 ) -> tuple[list[int], list[int]]:

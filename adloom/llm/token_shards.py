@@ -8,7 +8,6 @@ failed or repeated task leaves at most a file that nobody reads.
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adloom.llm.batches import bounded_runs, byte_sizes, once_per_worker, text_or_empty
-from adloom.llm.tokens import TextEncoder
+from adloom.llm.batches import bounded_runs, byte_sizes, text_or_empty
+from adloom.llm.tokens import worker_encoder
 from adloom.llm.wavelet import WaveletMatrix, write_matrix
 from adloom.runtime import hadoop_path, path_exists, staging
 
@@ -45,8 +44,7 @@ def write_token_shards(
     if path_exists(spark, folder):
         raise FileExistsError(folder)
     shards = TokenShards(spark, folder)
-    home, definition = shards.shard_folder, Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = once_per_worker(lambda: TextEncoder(definition))
+    home, encoder = shards.shard_folder, worker_encoder(tokenizer_path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, offset = TaskContext.get().partitionId(), 0

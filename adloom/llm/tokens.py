@@ -151,10 +151,21 @@ class TextEncoder:
         return id_lists([encoding.ids for encoding in encodings])
 
 
-def token_count(text: Column, tokenizer_path: str) -> Column:
-    """The tokens in a whole text; 0 for null. The file is read here and travels with the tasks."""
+def worker_encoder(tokenizer_path: str) -> Callable[[], TextEncoder]:
+    """Gives each worker its own encoder. The file is read here and travels with the tasks."""
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = once_per_worker(lambda: TextEncoder(definition))
+    return once_per_worker(lambda: TextEncoder(definition))
+
+
+def token_ids(text: Column, tokenizer_path: str) -> Column:
+    """The ids of a whole text; none for null."""
+    encoder = worker_encoder(tokenizer_path)
+    return batched(text.cast("string"), "array<int>", lambda texts: encoder().encode(texts))
+
+
+def token_count(text: Column, tokenizer_path: str) -> Column:
+    """The tokens in a whole text; 0 for null."""
+    encoder = worker_encoder(tokenizer_path)
 
     def count(texts: pa.Array) -> pa.Array:
         return pc.list_value_length(encoder().encode(texts)).cast(pa.int64())

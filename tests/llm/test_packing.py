@@ -8,9 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from adloom.llm.packing import optimal_boundaries, pack, pack_documents
+from adloom.llm.packing import optimal_boundaries, pack, pack_documents, padded_batches
 from adloom.llm.queries import WORD_TOKENIZER
-from adloom.llm.tokens import tokenizer_file
+from adloom.llm.tokens import token_ids, tokenizer_file
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import values
 
@@ -68,8 +68,37 @@ def test_documents_are_as_long_as_their_tokens_and_an_end_token(spark):
     assert values(totals) == [(n, len(encoding) + 1) for n, encoding in enumerate(encodings)]
 
 
+def test_filled_batches_follow_the_plan_and_hold_every_token_once(spark):
+    rows = [*enumerate([*ODD_TEXTS, *(prose(n, 8 * n) for n in range(30)), prose(1, 20_000)])]
+    rows += [(None, "red"), (None, "blue"), (3, "two")]
+    docs, path = documents(spark, rows), tokenizer_file(WORD_TOKENIZER)
+    ids, options = token_ids(F.col("text"), path), {"max_length": 64, "token_budget": 256}
+    batches = padded_batches(docs, ids, pad_id=-1, **options).collect()
+
+    places, contents = Counter(), Counter()
+    for batch in batches:
+        for slot, (origin, padded) in enumerate(zip(batch.sequences, batch.input_ids, strict=True)):
+            assert padded[origin.n_tokens :] == [-1] * (batch.padded_length - origin.n_tokens)
+            places[origin.doc_id, origin.piece, batch.batch_id, slot] += 1
+            contents[origin.doc_id, origin.piece, tuple(padded[: origin.n_tokens])] += 1
+    plan = pack(docs, F.size(ids), **options)
+    assert places == Counter(values(plan, "doc_id", "piece", "batch_id", "slot"))
+    encodings = Tokenizer.from_file(path).encode_batch([text or "" for _, text in rows])
+    assert contents == Counter(
+        (doc_id, start // 64, tuple(own[start : start + 64]))
+        for (doc_id, _), own in zip(rows, (encoding.ids for encoding in encodings))
+        for start in range(0, len(own) or 1, 64)
+    )
+
+
+def test_a_null_list_of_ids_is_one_slot_of_padding(spark):
+    batch = padded_batches(documents(spark, [(1, "x")]), F.lit(None), pad_id=0).first()
+    assert (batch.sequences, batch.input_ids) == ([(1, 0, 0)], [[0]])
+
+
 def test_an_empty_table_has_no_batches(spark):
     assert pack(documents(spark, []), F.length("text")).collect() == []
+    assert padded_batches(documents(spark, []), F.array(F.lit(5)), pad_id=0).collect() == []
 
 
 def test_a_budget_below_one_sequence_is_refused(spark):
