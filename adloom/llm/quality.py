@@ -7,11 +7,12 @@ and then scores any number of documents in one pass, without a shuffle.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from io import BytesIO
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.llm.batches import batched, text_or_empty
@@ -76,6 +77,17 @@ class QualityModel:
             bias -= pace * training.output_rate * error
         return cls(embeddings, output, bias)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """The model that ``save`` wrote to ``folder``."""
+        stored = spark.read.parquet(folder).first()
+        return cls(**{name: np.load(BytesIO(data)) for name, data in stored.asDict().items()})
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the weights to the new ``folder``, so that later jobs can score without labels."""
+        stored = {name: [_serialised(weights)] for name, weights in vars(self).items()}
+        spark.createDataFrame(pa.table(stored)).write.parquet(folder)
+
     def score(self, text: Column) -> Column:
         """The probability of label 1 for a whole text. Null scores as the empty text does."""
         # The output layer is linear, so it can be applied before averaging instead of after.
@@ -172,6 +184,11 @@ def _shares(text: str, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
     return buckets, (counts / len(features)).astype(np.float32)
 
 
+def _serialised(weights: np.ndarray) -> bytes:
+    np.save(buffer := BytesIO(), weights)
+    return buffer.getvalue()
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     weights = np.exp(logits - logits.max())
     return weights / weights.sum()

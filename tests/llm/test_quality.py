@@ -56,6 +56,14 @@ def test_every_text_has_a_score_and_null_that_of_the_empty_one(spark, model):
     assert scores[None] == scores[""]
 
 
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded = QualityModel.load(spark, str(tmp_path / "model"))
+    docs = documents(spark, enumerate([prose(1), junk(1), None]))
+    scores = docs.select(model.score(F.col("text")), loaded.score(F.col("text")))
+    assert all(before == after for before, after in scores.collect())
+
+
 def test_the_sample_keeps_to_both_bounds(spark, monkeypatch):
     monkeypatch.setattr(QualityModel, "fit", lambda texts, marks, training: texts)
     docs = documents(spark, [(0, "x" * 999), *((n, "0123456789") for n in range(1, 50))])
