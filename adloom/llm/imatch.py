@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.llm.batches import text_or_empty
-from adloom.runtime import staged_side
+from adloom.runtime import staged_side, staging
 
 NO_SIGNATURE = "-"
 
@@ -25,12 +25,22 @@ def fit_lexicon(
 ) -> DataFrame:
     """Each ``term`` whose ``idf``, ln(documents / documents with the term), lies in the band.
 
-    All rows count, repeated and empty ones too. A term of a single document can match nothing
-    and is left out. The band bounds the lexicon: it has at most e ** ``max_idf`` times as many
-    terms as the average document, whatever the size of the corpus.
+    Texts with the same set of terms count as one document, so that copies do not make their own
+    terms look common. A term of a single document is left out. The band bounds the lexicon: it has
+    at most e ** ``max_idf`` times as many terms as the average document, whatever the size of the
+    corpus.
     """
-    total = docs.count()
-    counts = docs.select(F.explode(_terms(text_column)).alias("term")).groupBy("term").count()
+    termed = docs.select(F.sort_array(_terms(text_column)).alias("terms"))
+    hashed = termed.withColumn("all_terms", F.xxhash64("terms"))
+    with staging(hashed.groupBy("all_terms").agg(F.count("*").alias("copies")), "sets") as sets:
+        total = sets.count()
+        repeated = staged_side(sets.where("copies > 1"), "repeated_sets")
+    # Copies share one vote, which spares shuffling every set of terms to keep one of each.
+    # A plain explode would add a filter that cuts each text into terms once more.
+    votes = hashed.join(repeated, "all_terms", "left").selectExpr(
+        "explode_outer(terms) AS term", "1 / coalesce(copies, 1) AS vote"
+    )
+    counts = votes.dropna().groupBy("term").agg(F.round(F.sum("vote")).alias("count"))
     rated = counts.where("count > 1").select("term", F.log(total / F.col("count")).alias("idf"))
     return rated.where(F.col("idf").between(min_idf, max_idf))
 
@@ -43,6 +53,7 @@ def fingerprints(
     min_terms: int = 3,
     key: Sequence[str] = ("doc_id",),
     text_column: str = "text",
+    min_coverage: float = 0.4,
 ) -> DataFrame:
     """The ``key`` columns and ``fingerprint``: signatures of 16 hex digits, joined by colons.
 
@@ -52,6 +63,11 @@ def fingerprints(
     would match strangers, and gives ``-``. If the whole lexicon gives too few, as for null and
     empty texts, the first signature covers all the document's terms instead.
 
+    A large group of near copies pushes its own terms out of the lexicon. So where the lexicon
+    holds too small a share of a text's terms, the subsets are drawn from all of them. The share
+    needed rises from draw to draw, from over half of ``min_coverage`` to all of it: two near copies
+    on either side of one draw's limit still meet in the other draws.
+
     Texts with the same set of terms have the same fingerprint, and give one row if their keys
     are equal too; null keys are equal. Other columns are ignored.
     """
@@ -64,14 +80,17 @@ def fingerprints(
         *inner_key, "all_terms", F.posexplode_outer("terms").alias("position", "term")
     )
     known = staged_side(lexicon.selectExpr("term AS known"), "lexicon")
-    kept = (
-        listed.join(known, F.expr("term = known"), "left")
-        # A document's first row stays in any case, so that one without known terms is not lost.
-        .where("known IS NOT NULL OR coalesce(position, 0) = 0")
-        .groupBy(*inner_key, "all_terms")
-        .agg(F.sort_array(F.array_distinct(F.collect_list("known"))).alias("terms"))
+    marked = listed.join(known, F.expr("term = known"), "left")
+    kept = marked.groupBy(*inner_key, "all_terms").agg(
+        F.sort_array(F.array_distinct(F.collect_list("known"))).alias("terms"),
+        F.array_distinct(F.collect_list(F.when(F.isnull("known"), F.col("term")))).alias("others"),
     )
 
+    def drawn_from(draw: Column) -> Column:
+        needed = min_coverage * (draws + draw + 1) / (2 * draws)
+        covered = F.size("terms") >= needed * (F.size("terms") + F.size("others"))
+        return F.when(covered, F.col("terms")).otherwise(F.sort_array(F.concat("terms", "others")))
+
     def signature(terms: Column) -> Column:
         return F.when(F.size(terms) >= min_terms, _hex(F.xxhash64(terms)))
 
@@ -85,7 +104,7 @@ def fingerprints(
     # A draw's subsets are nested, so only its largest is filtered from all the terms.
     largest_subsets = F.transform(
         F.lit(list(range(draws))).cast("array<int>"),
-        lambda draw: subset(F.col("terms"), draw, F.lit(max(shares))),
+        lambda draw: subset(drawn_from(draw), draw, F.lit(max(shares))),
     )
     randomised = F.flatten(F.transform(largest_subsets, signatures_within))
     whole = F.coalesce(signature(F.col("terms")), _hex(F.col("all_terms")))

@@ -30,8 +30,9 @@ def prints(spark):
 
 def test_first_signatures_agree_exactly_where_the_terms_in_the_band_do(prints):
     terms = [set(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())) for text in TEXTS]
-    counts = Counter(term for own in terms for term in own)
-    lexicon = {t for t, n in counts.items() if n > 1 and 1.5 <= math.log(len(TEXTS) / n) <= 7.5}
+    sets = set(map(frozenset, terms))
+    counts = Counter(term for own in sets for term in own)
+    lexicon = {t for t, n in counts.items() if n > 1 and 1.5 <= math.log(len(sets) / n) <= 7.5}
     kept = [own & lexicon if len(own & lexicon) >= 3 else own for own in terms]
     for a, b in combinations(range(len(TEXTS)), 2):
         assert (prints[a][:16] == prints[b][:16]) == (kept[a] == kept[b])
@@ -58,6 +59,39 @@ def test_a_long_document_survives_many_edits(spark):
     assert spark.range(1).select(likeness(F.lit(found[0]), F.lit(found[2]))).first()[0] > 0.1
 
 
+def likeness_to_first(found):
+    first = F.lit(found.where("doc_id = 0").first().fingerprint)
+    return dict(found.select("doc_id", likeness(first, F.col("fingerprint"))).collect())
+
+
+def test_copies_do_not_change_the_lexicon(spark):
+    texts = list(map(prose, range(60)))
+    copies = [texts[0], texts[0].upper(), " ".join(reversed(texts[0].split()))] * 10
+    plain = values(fit_lexicon(documents(spark, enumerate(texts))))
+    assert plain
+    assert values(fit_lexicon(documents(spark, enumerate(texts + copies)))) == plain
+
+
+@pytest.mark.parametrize("exact", [5, 50])
+def test_near_copies_are_found_in_a_group_that_holds_a_third_of_the_rows(spark, exact):
+    near = [f"{BASE} extra{n}" for n in range(60 - exact)]
+    strangers = [f"{prose(n + 1)} extra{n % 60}" for n in range(120)]
+    docs = documents(spark, enumerate([BASE] * exact + near + strangers))
+    alike = likeness_to_first(fingerprints(docs, fit_lexicon(docs)))
+    assert all(alike[n] == 1 for n in range(exact))
+    assert all(0.5 < alike[n] < 1 for n in range(exact, 60))
+    assert all(alike[n] == 0 for n in range(60, 180))
+
+
+def test_one_more_word_keeps_texts_alike_whatever_share_the_lexicon_holds(spark):
+    words = [f"known{n}" for n in range(120)]
+    lexicon = spark.range(1).select(F.explode(F.lit(words))).selectExpr("xxhash64(col) AS term")
+    docs = documents(spark, ((n, " ".join([BASE, *words[:n]])) for n in range(120)))
+    found = dict(fingerprints(docs, lexicon).collect())
+    steps = spark.createDataFrame([(found[n], found[n + 1]) for n in range(119)], ["a", "b"])
+    assert steps.select(F.min(likeness(steps.a, steps.b))).first()[0] > 0.3
+
+
 def test_repeated_rows_give_one_and_null_ids_are_kept(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (1, "b"), (None, None), (None, "")])
     assert values(fingerprints(docs, fit_lexicon(docs)), "doc_id") == [(None,), (1,), (1,)]
