@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.llm.positions import with_positions
-from adloom.llm.tokens import token_count
+from adloom.llm.tokens import token_count, token_ids
 from adloom.runtime import staged
 
 MAX_LENGTH = 4096
@@ -27,6 +27,20 @@ def pack_documents(
     return pack(docs, token_count(F.col(text_column), tokenizer_path) + 1, id_column, **options)
 
 
+def fill_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    pad_id: int,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    **options: int,
+) -> DataFrame:
+    """``padded_sequences`` of whole texts, each closed by ``end_id``; a null text is that alone."""
+    ids = F.concat(token_ids(F.col(text_column), tokenizer_path), F.array(F.lit(end_id)))
+    return padded_sequences(docs, ids, pad_id, id_column, **options)
+
+
 def pack(
     docs: DataFrame,
     length: Column,
@@ -58,6 +72,36 @@ def pack(
     return _dealt(sequences, buckets, token_budget, seed).withColumnRenamed("id", id_column)
 
 
+def padded_sequences(
+    docs: DataFrame,
+    ids: Column,
+    pad_id: int,
+    id_column: str = "doc_id",
+    max_length: int = MAX_LENGTH,
+    buckets: int = BUCKETS,
+    token_budget: int = TOKEN_BUDGET,
+    seed: int = 0,
+) -> DataFrame:
+    """The rows of ``pack``, each with its part of the document's token ``ids`` as ``input_ids``.
+
+    These are ``n_tokens`` ids, and then ``pad_id`` up to the ``padded_length``. A null list of ids
+    counts as empty. Rows with a null or repeated id keep their own tokens.
+    """
+    _require_room(max_length, buckets, token_budget)
+    known = F.coalesce(ids.cast("array<int>"), F.array())
+    encoded = docs.select(F.col(id_column).alias("id"), known.alias("ids"))
+    starts = f"sequence(0L, greatest(size(ids) - 1, 0), {max_length})"
+    cut = encoded.selectExpr("*", f"posexplode({starts}) AS (piece, token_start)").selectExpr(
+        "id", "piece", "token_start", f"slice(ids, int(token_start) + 1, {max_length}) AS tokens"
+    )
+    sequences = staged(cut.withColumn("n_tokens", F.size("tokens")), "sequences")
+
+    dealt = _dealt(sequences, buckets, token_budget, seed, F.xxhash64("tokens"))
+    padding = f"array_repeat({pad_id:d}, padded_length - n_tokens)"
+    filled = dealt.selectExpr("* EXCEPT (tokens)", f"concat(tokens, {padding}) AS input_ids")
+    return filled.withColumnRenamed("id", id_column)
+
+
 def padded_batches(
     docs: DataFrame,
     ids: Column,
@@ -77,28 +121,17 @@ def padded_batches(
     A null list of ids counts as empty. Rows with a null or repeated id keep their own tokens. An
     empty table gives no batches, and other columns are ignored.
     """
-    _require_room(max_length, buckets, token_budget)
-    known = F.coalesce(ids.cast("array<int>"), F.array())
-    encoded = docs.select(F.col(id_column).alias("id"), known.alias("ids"))
-    starts = f"sequence(0, greatest(size(ids) - 1, 0), {max_length})"
-    pieces = f"transform({starts}, start -> slice(ids, start + 1, {max_length}))"
-    cut = encoded.selectExpr("id", f"posexplode({pieces}) AS (piece, tokens)")
-    sequences = staged(cut.withColumn("n_tokens", F.size("tokens")), "sequences")
-
+    encoded = docs.select(F.col(id_column).alias("id"), ids.alias("ids"))
+    filled = padded_sequences(
+        encoded, F.col("ids"), pad_id, "id", max_length, buckets, token_budget, seed
+    )
     origin = F.struct(F.col("id").alias(id_column), "piece", "n_tokens")
-    slot = F.struct("slot", "tokens", origin.alias("origin"))
-    batches = (
-        _dealt(sequences, buckets, token_budget, seed, F.xxhash64("tokens"))
-        .groupBy("batch_id", "bucket", "padded_length")
-        .agg(F.sort_array(F.collect_list(slot)).alias("slots"))
+    slot = F.struct("slot", "input_ids", origin.alias("origin"))
+    batches = filled.groupBy("batch_id", "bucket", "padded_length").agg(
+        F.sort_array(F.collect_list(slot)).alias("slots")
     )
-    padding = f"array_repeat({pad_id:d}, padded_length - size(tokens))"
     return batches.selectExpr(
-        "batch_id",
-        "bucket",
-        "padded_length",
-        "slots.origin AS sequences",
-        f"transform(slots.tokens, tokens -> concat(tokens, {padding})) AS input_ids",
+        "batch_id", "bucket", "padded_length", "slots.origin AS sequences", "slots.input_ids"
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adloom.llm.batches import text_or_empty
 from adloom.llm.forest import near_duplicate_vectors
-from adloom.llm.packing import pack_documents
+from adloom.llm.packing import fill_documents
 from adloom.llm.pieces import PieceCodec, encode_documents
 from adloom.llm.pii import configured_key, pseudonymise
 from adloom.llm.quality import QualityModel, train_classifier
@@ -19,6 +19,7 @@ from adloom.sources.tables import table_path
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
+PAD_ID = 0
 SHARDS = 24
 
 
@@ -73,9 +74,9 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch and slot of every sequence of every document."""
+    """The batch, slot and padded token ids of every sequence of every document."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return pack_documents(docs, tokenizer_file(WORD_TOKENIZER))
+    return fill_documents(docs, tokenizer_file(WORD_TOKENIZER), END_ID, PAD_ID)
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ gives an empty result, and no text is cut short.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.llm.packing import pack_documents
+from adloom.llm.packing import fill_documents
 from adloom.llm.pii import configured_key, pseudonymise
 from adloom.llm.quality import keep_good
-from adloom.llm.queries import WORD_TOKENIZER, read_corpus_table, trained_classifier
+from adloom.llm.queries import END_ID, PAD_ID, WORD_TOKENIZER, read_corpus_table, trained_classifier
 from adloom.llm.simhash import drop_near_duplicates
 from adloom.llm.tokens import tokenizer_file
 from adloom.runtime import staged
@@ -38,8 +38,11 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every sequence of every row a batch. A null or empty text is its end token alone."""
-    return pack_documents(docs, tokenizer_file(WORD_TOKENIZER))
+    """Give every sequence of every row its batch, its slot and its padded token ids.
+
+    A null or empty text is its end token alone.
+    """
+    return fill_documents(docs, tokenizer_file(WORD_TOKENIZER), END_ID, PAD_ID)
 
 
 STAGES = [

@@ -2,11 +2,14 @@ import zlib
 
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from adloom.llm import queries
+from adloom.llm.packing import pack_documents
+from adloom.llm.tokens import tokenizer_file
 from adloom.runtime import run_for_each, staged
-from tests.llm.samples import ODD_TEXTS, documents
+from tests.llm.samples import ODD_TEXTS, documents, prose
 from tests.support import data_folder, values
 
 # The contact details are made up for the test.
@@ -26,6 +29,24 @@ def after_each_stage(spark, docs):
     return results
 
 
+def assert_filled_with(packed, docs):
+    path = tokenizer_file(queries.WORD_TOKENIZER)
+    tokenizer, plan = Tokenizer.from_file(path), pack_documents(docs, path)
+    assert packed.dtypes == [*plan.dtypes, ("input_ids", "array<int>")]
+    assert values(packed, *plan.columns) == values(plan)
+    texts = dict(values(docs, "doc_id", "text"))
+    for row in packed.collect():
+        ids = [*tokenizer.encode(texts[row.doc_id] or "").ids, queries.END_ID]
+        own = ids[row.token_start : row.token_start + row.n_tokens]
+        assert row.input_ids == own + [queries.PAD_ID] * (row.padded_length - row.n_tokens)
+
+
+def test_packed_batches_hold_the_tokens_of_whole_texts(spark, tmp_path):
+    docs = documents(spark, enumerate([*ODD_TEXTS, *(prose(n, 8 * n * n) for n in range(30))]))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert_filled_with(queries.packed_batches(spark, str(tmp_path)), docs)
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     labels = pq.read_table(f"{data_folder('sf0.01')}/labels.parquet").to_pylist()
     good = [corpus[row["doc_id"]] for row in labels if row["quality"]]
@@ -52,6 +73,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     assert not any(value in hidden for value in CONTACT.split(" or "))
     packed = results["packing"].where("piece = 0")
     assert values(packed, "doc_id") == values(results["pii"], "doc_id")
+    assert_filled_with(results["packing"], results["pii"])
 
 
 def test_an_empty_table_passes_through_all_stages(spark):
