@@ -44,7 +44,7 @@ class PieceCodec:
     def encode_verified(self, text: Column) -> Column:
         """A struct of a text's ``ids`` and two checks on them.
 
-        ``parity`` says that the ``sentencepiece`` library encodes every part of the text alike.
+        ``parity`` says that the ``sentencepiece`` library gives the same ids for the whole text.
         ``round_trip`` says that the ids decode to the text, which they cannot if the model
         normalises or lacks some of it, or if the text holds the marker itself.
         """
@@ -79,7 +79,7 @@ class _Backend:
         self._surfaces = pa.array(model.surfaces(), pa.binary())
         self._tokenizer = Tokenizer.from_str(definition)
         self._native = SentencePieceProcessor(model_proto=serialised, num_threads=threads)
-        self._ids, self._checked_ids = WordMemory(), WordMemory()
+        self._ids = WordMemory()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         parts = self._cut(texts.fill_null(""))
@@ -88,11 +88,8 @@ class _Backend:
 
     def verify(self, texts: pa.Array) -> pa.StructArray:
         texts = texts.fill_null("")
-        parts, of_whole = self._cut(texts), partial(self._checked, self._encode_whole)
-        of_words = partial(self._checked_ids.apply, partial(self._checked, self._encode_words))
-        part_ids, differing = self._of_parts(parts.distinct, of_whole, of_words).flatten()
-        ids = parts.assemble(part_ids)
-        checks = [~parts.hold_any(differing.to_numpy(False)), pc.equal(self.decode(ids), texts)]
+        ids = self.encode(texts)
+        checks = [self._parity(texts, ids), pc.equal(self.decode(ids), texts)]
         return pa.StructArray.from_arrays([ids, *checks], ["ids", "parity", "round_trip"])
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
@@ -128,13 +125,12 @@ class _Backend:
         places = np.where(bare, len(whole) + np.cumsum(bare), np.cumsum(~bare)) - 1
         return pa.concat_arrays([whole, of_words(parts.filter(bare))]).take(places)
 
-    def _checked(self, encode: BatchFunction, parts: pa.Array) -> pa.StructArray:
-        own = encode(parts)
-        native = in_small_calls(lambda some: id_lists(self._native.encode(some)), parts)
-        differing = np.zeros(len(parts), bool)
-        if not own.equals(native):
-            differing = np.array([not a.equals(b) for a, b in zip(own, native)])
-        return pa.StructArray.from_arrays([own, differing], ["ids", "differing"])
+    def _parity(self, texts: pa.Array, ids: pa.ListArray) -> np.ndarray:
+        """``sentencepiece`` gets each text whole, so that the cutting into words is checked too."""
+        native = in_small_calls(lambda some: id_lists(self._native.encode(some)), texts)
+        if ids.equals(native):
+            return np.ones(len(texts), bool)
+        return np.array([a.equals(b) for a, b in zip(ids, native, strict=True)])
 
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
         return in_small_calls(self._encode, texts)

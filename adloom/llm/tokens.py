@@ -85,11 +85,6 @@ class Words:
         in_order = ids.take(self._codes)
         return pa.ListArray.from_arrays(in_order.offsets.take(self._offsets), in_order.values)
 
-    def hold_any(self, marked: np.ndarray) -> np.ndarray:
-        """Whether each text holds one of the ``marked`` distinct words."""
-        places = np.flatnonzero(marked[self._codes.to_numpy()])
-        return np.diff(places.searchsorted(self._offsets.to_numpy())) > 0
-
 
 def encode_words(encode: Callable[[list[str]], pa.ListArray], words: list[str]) -> pa.ListArray:
     """The ids of each word, for an ``encode`` under which words do not affect each other.

@@ -98,6 +98,17 @@ def test_a_backend_that_differs_is_noticed_in_the_texts_it_affects(spark, tmp_pa
     assert values(encoded, "doc_id", "parity") == [(None, True), (1, True), (2, False)]
 
 
+def test_a_difference_that_spans_two_words_is_noticed(spark, tmp_path, monkeypatch):
+    # The fault is made up for the test: only the file has a piece that spans two words.
+    serialised = made_up_model(piece_model.UNIGRAM)
+    (tmp_path / "model").write_bytes(serialised.replace("▁ab".encode(), "c▁c".encode()))
+    faulty = PieceModel.parse(serialised)
+    monkeypatch.setattr(PieceModel, "parse", lambda _: faulty)
+    docs = documents(spark, [(1, "c"), (2, "c c"), (3, "c b")])
+    encoded = encode_documents(docs, PieceCodec(str(tmp_path / "model")))
+    assert values(encoded, "doc_id", "parity") == [(1, True), (2, False), (3, True)]
+
+
 def test_null_and_control_ids_decode_to_nothing_and_an_empty_table_stays_empty(spark):
     codec = PieceCodec(tokenizer_file(PIECE_MODEL))
     lists = spark.sql("SELECT explode(array(NULL, array(1, 264, NULL, 2))) AS ids")
