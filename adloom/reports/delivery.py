@@ -8,6 +8,7 @@ is spread over the cluster by person, and a robot collapses to one row in each t
 from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import zip_longest
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ from adloom.vocabulary import (
 # The presets whose dimensions the events carry themselves.
 EVENT_PRESETS = tuple(name for name in PRESETS if HOUR_DIMENSION not in PRESETS[name])
 
+# About how many rows a task sums once they are repeated per level or preset.
+REPEATED_ROWS_PER_TASK = 250_000
+
 _COUNTED = (
     f"if({IS_IMPRESSION}, 1, 0) AS impressions",
     f"if({IS_CLICK}, 1, 0) AS clicks",
@@ -90,10 +94,10 @@ def delivery_by_presets(
     splits = {name: PRESETS[name] for name in presets}
     dimensions = [name for names in splits.values() for name in names]
     owner = ["account_id", *level_ids(level)]
-    people = _per_person(events, *owner, EVENT_DAY, *dimensions)
+    people = _people_in_lanes(events, owner, dimensions, len(splits))
     repeated = _once_per_variant(people, "preset", splits, DIMENSION_SLOTS, "string(NULL)")
     key = ["preset", *owner, "date_start", *DIMENSION_SLOTS]
-    return _measures(_summed_by_person(repeated, key), key)
+    return _measures(_summed_by_person(repeated, [*key, "lane"]), key)
 
 
 def once_per_level(rows: DataFrame, levels: Sequence[str] = tuple(LEVELS)) -> DataFrame:
@@ -133,6 +137,23 @@ def _per_person(events: DataFrame, *key: str) -> DataFrame:
     return _summed_by_person(narrow, events.selectExpr(*key).columns)
 
 
+def _people_in_lanes(
+    events: DataFrame, owner: Sequence[str], details: Sequence[str], repeats: int
+) -> DataFrame:
+    """One row per person, ``owner``, day and ``details``, in tasks sized for ``repeats`` of each.
+
+    Spark sizes a task by what it reads, not by what it makes of that, so the events are counted
+    here. A person's rows of one owner and day share a ``lane``: grouped by it, their repeats are
+    summed without a shuffle. Rows without a person add to no reach and need not meet.
+    """
+    anonymous = (F.when(F.isnull("person_id"), F.col(name)) for name in details)
+    lane = F.hash(*owner, "date_start", "person_id", *anonymous)
+    needed = ceil(events.count() * repeats / REPEATED_ROWS_PER_TASK)
+    tasks = max(needed, events.sparkSession.sparkContext.defaultParallelism)
+    people = _per_person(events, *owner, EVENT_DAY, *details)
+    return people.withColumn("lane", lane).repartition(tasks, "lane")
+
+
 def _summed_by_person(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key, "person_id").agg(*sums("impressions", "clicks", "spend"))
 

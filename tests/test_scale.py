@@ -15,6 +15,7 @@ from adloom.models.outcomes import labelled_clicks
 from adloom.operators import queries as operators
 from adloom.operators import timelines
 from adloom.operators.keyed import join_on, latest_per_key, matching_rows
+from adloom.reports import delivery
 from adloom.reports import queries as reports
 from adloom.reports.attribution import last_touches, linear_credits
 from adloom.reports.markov import path_steps
@@ -34,6 +35,7 @@ SMALL_CLUSTER = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     "spark.sql.shuffle.partitions": "64",
 }
+REPEATING_REPORTS = {reports.report_by_breakdown: 6}
 
 
 @pytest.fixture
@@ -86,6 +88,33 @@ def test_a_robot_in_every_campaign_is_counted_without_pairing_them_all(spark):
     assert values(pairs, "campaign_a", "campaign_b", "shared_people") == [(5, 9, 2)]
 
 
+@pytest.mark.parametrize("query", REPEATING_REPORTS)
+def test_repeated_people_are_summed_without_a_shuffle(spark, folders, query):
+    after_repeating = final_plan(query(spark, folders["odd"])).split("Generate")[0]
+    assert not re.search("Exchange.*person_id", after_repeating)
+
+
+@pytest.mark.parametrize(("query", "repeats"), REPEATING_REPORTS.items())
+def test_a_report_takes_tasks_for_its_repeated_rows(spark, folders, monkeypatch, query, repeats):
+    events = read_table(spark, folders["odd"], "ad_events").count()
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(delivery, "REPEATED_ROWS_PER_TASK", events / cores)
+    report = query(spark, folders["odd"])
+    before_repeating = final_plan(report).split("Generate")[1]
+    tasks = re.search(r"Exchange hashpartitioning\(lane#\d+, (\d+)\)", before_repeating)[1]
+    assert int(tasks) >= cores * repeats
+    assert_matches_sql(report, folders["odd"], result_sql(query))
+
+
+def test_anonymous_events_of_one_day_are_spread_over_lanes(spark):
+    rows = [event(n, "view", person_id=n % 2 or None, region=str(n)) for n in range(100)]
+    people = delivery._people_in_lanes(
+        table(spark, "ad_events", rows), ["account_id"], ["region"], repeats=2
+    )
+    lanes = people.select("person_id", "lane").distinct().groupBy("person_id").count()
+    assert values(lanes) == [(None, 50), (1, 1)]
+
+
 def test_a_join_to_an_aggregate_splits_its_hot_key(skewed, settings):
     settings(SMALL_CLUSTER)
     joined = join_on(skewed, skewed.groupBy("key").count(), ["key"], "left")
