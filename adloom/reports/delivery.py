@@ -81,9 +81,9 @@ def delivery_report(
 
 def delivery_by_levels(events: DataFrame, levels: Sequence[str] = tuple(LEVELS)) -> DataFrame:
     """Daily counts and spend at several levels from one pass; ids below a level are null."""
-    people = _per_person(events, "account_id", *HIERARCHY_IDS, EVENT_DAY)
+    people = _people_in_lanes(events, ["account_id"], HIERARCHY_IDS, len(levels))
     key = ["report_level", "account_id", *HIERARCHY_IDS, "date_start"]
-    return _measures(_summed_by_person(once_per_level(people, levels), key), key)
+    return _measures(_summed_by_person(once_per_level(people, levels), [*key, "lane"]), key)
 
 
 def delivery_by_presets(

@@ -35,7 +35,7 @@ SMALL_CLUSTER = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     "spark.sql.shuffle.partitions": "64",
 }
-REPEATING_REPORTS = {reports.report_by_breakdown: 6}
+REPEATING_REPORTS = {reports.report_by_breakdown: 6, reports.report_by_level: 4}
 
 
 @pytest.fixture
