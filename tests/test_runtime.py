@@ -1,3 +1,5 @@
+from functools import partial
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -63,6 +65,25 @@ def test_a_failure_among_parallel_actions_is_raised(spark):
         run_all(spark, spark.range(1).count, lambda: 1 / 0)
 
 
+def test_parallel_actions_inherit_local_properties_without_sharing_them(spark):
+    context, together = spark.sparkContext, Barrier(2, timeout=60)
+
+    def relabel(label):
+        inherited = context.getLocalProperty("label")
+        together.wait()
+        context.setLocalProperty("label", label)
+        together.wait()
+        return inherited, context.getLocalProperty("label")
+
+    context.setLocalProperty("label", "caller")
+    try:
+        seen = run_all(spark, partial(relabel, "a"), partial(relabel, "b"))
+        assert seen == [("caller", "a"), ("caller", "b")]
+        assert context.getLocalProperty("label") == "caller"
+    finally:
+        context.setLocalProperty("label", None)
+
+
 def test_a_scope_releases_what_its_threads_staged(spark):
     with scratch_scope():
         (file,) = run_all(spark, lambda: staged(spark.range(1), "inner").inputFiles()[0])
