report_by_breakdown: shuffle a campaign's day once

Symptom: The report shuffled about 15 times the bytes that it read from the event log.
Evidence: On 0.05 GB of events it shuffled 734 MB: nearly every event three times (to drop copies, to sum per person, to size tasks), then 340 MB of partial sums, because a campaign's day was scattered over all tasks.
Fix: Send each campaign's day to one task that drops the copies and finishes all presets. Task loads are counted first, and days that would overfill a task are still spread by person.
Effect: at 1 GB of input CPU 1022 -> 1113 s, shuffle 7.97 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.95 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 4566 -> 4085 s, shuffle 48.61 -> 9.28 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 5.68 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 1180 -> 1009 s, shuffle 7.97 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.95 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.parsing import quote
-from adloom.runtime import staged_side
+from adloom.runtime import broadcast_if_small, staged_side
 
 
 def latest_per_key(
@@ -54,6 +55,29 @@ def with_group_values(rows: DataFrame, key: Sequence[str], *aggregates: Column)
     return join_on(rows, rows.groupBy(*key).agg(*aggregates), key)
 
 
+def gathered_by_key(
+    rows: DataFrame, key: Sequence[str], max_rows: float
+) -> tuple[DataFrame, DataFrame]:
+    """The rows shuffled by ``key`` into tasks of at most ``max_rows``, and those that do not fit.
+
+    The first part can be grouped by ``key`` and further columns without another shuffle. The
+    second holds, unshuffled, the rows of each task that a hot key would overfill; it costs nothing
+    if there is none. No key is in both. The key columns are read now, to count each task's rows,
+    and only the numbers of the overfull tasks are broadcast.
+    """
+    # Tasks are half full on average, which leaves room for keys of uneven size.
+    needed = ceil(2 * rows.count() / max_rows)
+    tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+    placed = rows.withColumn("_task", F.pmod(F.hash(*key), F.lit(tasks)))
+    loads = placed.groupBy("_task").count()
+    overfull = broadcast_if_small(loads.where(F.col("count") > max_rows).select("_task"))
+    fitting, crowded = (
+        join_on(placed, overfull, ["_task"], how).drop("_task")
+        for how in ("left_anti", "left_semi")
+    )
+    return fitting.repartition(tasks, *key), crowded
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

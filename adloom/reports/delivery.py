@@ -17,7 +17,7 @@ from adloom.functions.dates import hour_label, period_start, zone_or_utc
 from adloom.functions.events import EVENT_DAY, IS_CLICK, IS_IMPRESSION, distinct_events
 from adloom.functions.numbers import DERIVED_MEASURES, rounded_ratio, sums, sums_or_zero
 from adloom.operators.accounts import account_directory
-from adloom.operators.keyed import join_on
+from adloom.operators.keyed import gathered_by_key, join_on
 from adloom.runtime import broadcast_if_small
 from adloom.vocabulary import (
     DIMENSION_SLOTS,
@@ -89,15 +89,25 @@ def delivery_by_levels(events: DataFrame, levels: Sequence[str] = tuple(LEVELS))
 def delivery_by_presets(
     events: DataFrame, presets: Sequence[str] = EVENT_PRESETS, level: str = "campaign"
 ) -> DataFrame:
-    """Daily counts and spend under several presets from one pass, split by ``dim1`` to ``dim3``."""
+    """Daily counts and spend under several presets at once, split by ``dim1`` to ``dim3``.
+
+    The events of one day and object of ``level`` are shuffled once, to a task that finishes all
+    their report rows. Where they would overfill that task, they are spread by person instead.
+    """
     require_known("preset", presets, EVENT_PRESETS)
     splits = {name: PRESETS[name] for name in presets}
     dimensions = [name for names in splits.values() for name in names]
     owner = ["account_id", *level_ids(level)]
-    people = _people_in_lanes(events, owner, dimensions, len(splits))
-    repeated = _once_per_variant(people, "preset", splits, DIMENSION_SLOTS, "string(NULL)")
     key = ["preset", *owner, "date_start", *DIMENSION_SLOTS]
-    return _measures(_summed_by_person(repeated, [*key, "lane"]), key)
+
+    def per_preset(rows: DataFrame) -> DataFrame:
+        repeated = _once_per_variant(rows, "preset", splits, DIMENSION_SLOTS, "string(NULL)")
+        return _summed_by_person(repeated, [*key, "lane"])
+
+    days, crowded = _days_in_lanes(events, owner, dimensions, len(splits))
+    people = _people_in_lanes(crowded, owner, dimensions, len(splits))
+    whole_days = _measures(per_preset(days), [*key, "lane"]).drop("lane")
+    return whole_days.unionByName(_measures(per_preset(people), key))
 
 
 def once_per_level(rows: DataFrame, levels: Sequence[str] = tuple(LEVELS)) -> DataFrame:
@@ -137,6 +147,22 @@ def _per_person(events: DataFrame, *key: str) -> DataFrame:
     return _summed_by_person(narrow, events.selectExpr(*key).columns)
 
 
+def _days_in_lanes(
+    events: DataFrame, owner: Sequence[str], details: Sequence[str], repeats: int
+) -> tuple[DataFrame, DataFrame]:
+    """One counted row per event, in tasks sized for ``repeats`` of each, and the events left over.
+
+    All rows of one ``owner`` and day share a ``lane``, so their copies and their people meet there.
+    A task that also drops the copies and finishes the sums holds each row twice as often as one
+    that only sums people, so it takes half as many.
+    """
+    dated = events.withColumn("date_start", F.expr(EVENT_DAY))
+    laned = dated.withColumn("lane", F.hash(*owner, "date_start"))
+    days, crowded = gathered_by_key(laned, ["lane"], REPEATED_ROWS_PER_TASK / repeats / 2)
+    counted = distinct_events(days, "lane", *owner, "date_start", *details, "person_id", *_COUNTED)
+    return counted, crowded
+
+
 def _people_in_lanes(
     events: DataFrame, owner: Sequence[str], details: Sequence[str], repeats: int
 ) -> DataFrame:

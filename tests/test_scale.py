@@ -1,6 +1,7 @@
 """The paths that only hot keys take, and the plan properties that large inputs depend on."""
 
 import re
+from decimal import Decimal
 from functools import partial
 
 import pytest
@@ -14,7 +15,7 @@ from adloom.functions.numbers import as_doubles
 from adloom.models.outcomes import labelled_clicks
 from adloom.operators import queries as operators
 from adloom.operators import timelines
-from adloom.operators.keyed import join_on, latest_per_key, matching_rows
+from adloom.operators.keyed import gathered_by_key, join_on, latest_per_key, matching_rows
 from adloom.reports import delivery
 from adloom.reports import queries as reports
 from adloom.reports.attribution import last_touches, linear_credits
@@ -27,7 +28,14 @@ from adloom.sources.tables import read_table
 from adloom.streaming.events import LiveAttribution
 from adloom.streaming.queries import stream_budget_alerts
 from tests.builders import TODAY, event, fact
-from tests.support import assert_matches_sql, assert_same_rows, final_plan, table, values
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    final_plan,
+    table,
+    values,
+    write_folder,
+)
 
 SMALL_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -46,6 +54,26 @@ def skewed(spark):
     )
 
 
+@pytest.fixture
+def busy_day(tmp_path):
+    """A data folder in which one ad's day has a third of the events, among nulls and copies."""
+    rows = [
+        event(
+            n,
+            ("view", "click", "purchase", "signup", None)[n % 5],
+            days=n % 3 and n % 17,
+            campaign_id=(1, 2, None)[n % 3],
+            person_id=n % 7 or None,
+            amount=Decimal(n) if n % 11 else None,
+            purchase_value=Decimal(n) if n % 2 else None,
+            country=("AR", "", "BR", None)[n % 4],
+            action_destination=("shop", None)[n % 13 % 2],
+        )
+        for n in range(900)
+    ]
+    return write_folder(tmp_path, ad_events=rows + rows[::10])
+
+
 @pytest.mark.parametrize(
     "follow", [last_touches, linear_credits, path_steps, labelled_clicks, ad_fatigue]
 )
@@ -115,6 +143,31 @@ def test_anonymous_events_of_one_day_are_spread_over_lanes(spark):
     assert values(lanes) == [(None, 50), (1, 1)]
 
 
+def test_the_breakdown_report_shuffles_once(spark, folders):
+    plan = final_plan(reports.report_by_breakdown(spark, folders["ordinary"]))
+    assert plan.count("Exchange") == 1
+
+
+def test_a_day_that_overfills_a_task_is_spread_by_person(spark, busy_day, monkeypatch):
+    monkeypatch.setattr(delivery, "REPEATED_ROWS_PER_TASK", 2400)
+    report = reports.report_by_breakdown(spark, busy_day)
+    plan = final_plan(report)
+    assert plan.count("Generate") == 2
+    assert re.search("Exchange.*person_id", plan)
+    assert_matches_sql(report, busy_day, result_sql(reports.report_by_breakdown))
+
+
+@pytest.mark.parametrize("hot", [0, None])
+def test_gathering_leaves_out_a_hot_key_and_overfills_no_task(skewed, hot):
+    rows = skewed.replace({0: hot}, subset="key")
+    gathered, crowded = gathered_by_key(rows, ["key"], max_rows=20_000)
+    loads = gathered.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert loads.where("count > 20000").isEmpty()
+    assert values(crowded.groupBy("key").count().where("count > 1")) == [(hot, 100_000)]
+    assert crowded.count() < 120_000
+    assert values(gathered.union(crowded), "count(*)", "count(DISTINCT n)") == [(300_000, 300_000)]
+
+
 def test_a_join_to_an_aggregate_splits_its_hot_key(skewed, settings):
     settings(SMALL_CLUSTER)
     joined = join_on(skewed, skewed.groupBy("key").count(), ["key"], "left")
