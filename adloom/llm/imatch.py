op1: look up I-Match terms within each text

Symptom: Fingerprinting spilled more than twice the size of its input to disk.
Evidence: All 1200 MB spilled on 0.51 GB came from one aggregate. Texts were exploded into 148 million term rows to join the lexicon, and collect_list sorted those rows to put the texts together again.
Fix: Filter each text's terms against the lexicon in place, so that a task keeps only finished fingerprints. The idf band bounds the lexicon (63,000 terms on both 0.10 and 0.51 GB); one of over 100,000 terms is joined as before.
Effect: at 0.6 GB of input CPU 1204 -> 1088 s, shuffle 1.12 -> 1.12 GB, spill 2.42 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 64 -> 52 s, peak JVM execution memory of a task 207 -> 203 MB; at 6 GB of input CPU 8158 -> 7600 s, shuffle 10.78 -> 10.78 GB, spill 24.40 -> 0.00 GB, read 18.17 -> 18.17 GB, longest task 60 -> 49 s, peak JVM execution memory of a task 274 -> 271 MB; with hot keys, at 0.6 GB of input CPU 593 -> 578 s, shuffle 0.48 -> 0.48 GB, spill 0.84 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 40 -> 37 s, peak JVM execution memory of a task 140 -> 138 MB.

@@ -19,6 +19,9 @@ from adloom.runtime import staged_side, staging
 
 NO_SIGNATURE = "-"
 
+# Up to here a filter names the lexicon's terms. More would make the plan too large, and are joined.
+MAX_NAMED_TERMS = 100_000
+
 
 def fit_lexicon(
     docs: DataFrame, min_idf: float = 1.5, max_idf: float = 7.5, text_column: str = "text"
@@ -76,20 +79,13 @@ def fingerprints(
         *(F.col(name).alias(inner) for name, inner in zip(key, inner_key)),
         F.sort_array(_terms(text_column)).alias("terms"),
     )
-    listed = termed.withColumn("all_terms", F.xxhash64("terms")).select(
-        *inner_key, "all_terms", F.posexplode_outer("terms").alias("position", "term")
-    )
-    known = staged_side(lexicon.selectExpr("term AS known"), "lexicon")
-    marked = listed.join(known, F.expr("term = known"), "left")
-    kept = marked.groupBy(*inner_key, "all_terms").agg(
-        F.sort_array(F.array_distinct(F.collect_list("known"))).alias("terms"),
-        F.array_distinct(F.collect_list(F.when(F.isnull("known"), F.col("term")))).alias("others"),
-    )
+    text_key = [*inner_key, "all_terms"]
+    kept = _with_known(termed.withColumn("all_terms", F.xxhash64("terms")), text_key, lexicon)
 
     def drawn_from(draw: Column) -> Column:
         needed = min_coverage * (draws + draw + 1) / (2 * draws)
-        covered = F.size("terms") >= needed * (F.size("terms") + F.size("others"))
-        return F.when(covered, F.col("terms")).otherwise(F.sort_array(F.concat("terms", "others")))
+        covered = F.size("known") >= needed * F.size("terms")
+        return F.when(covered, F.col("known")).otherwise(F.col("terms"))
 
     def signature(terms: Column) -> Column:
         return F.when(F.size(terms) >= min_terms, _hex(F.xxhash64(terms)))
@@ -107,10 +103,11 @@ def fingerprints(
         lambda draw: subset(drawn_from(draw), draw, F.lit(max(shares))),
     )
     randomised = F.flatten(F.transform(largest_subsets, signatures_within))
-    whole = F.coalesce(signature(F.col("terms")), _hex(F.col("all_terms")))
-    return kept.select(
-        *(F.col(inner).alias(name) for name, inner in zip(key, inner_key)),
-        F.concat_ws(":", whole, randomised).alias("fingerprint"),
+    whole = F.coalesce(signature(F.col("known")), _hex(F.col("all_terms")))
+    prints = kept.select(*text_key, F.concat_ws(":", whole, randomised).alias("fingerprint"))
+    once = prints.groupBy(*text_key).agg(F.collect_set("fingerprint")[0].alias("fingerprint"))
+    return once.select(
+        *(F.col(inner).alias(name) for name, inner in zip(key, inner_key)), "fingerprint"
     )
 
 
@@ -126,6 +123,25 @@ def likeness(left: Column, right: Column) -> Column:
     return F.size(F.array_remove(equal, False)) / F.size(equal)
 
 
+def _with_known(texts: DataFrame, key: Sequence[str], lexicon: DataFrame) -> DataFrame:
+    """Each text's ``key``, its sorted ``terms``, and those of them ``known`` to the lexicon.
+
+    A join takes a row per term, and Spark sorts all those rows to put the texts together again.
+    A filter holds one text at a time, and the lexicon that it names does not grow with the corpus.
+    """
+    known = staged_side(lexicon.selectExpr("term AS known"), "lexicon")
+    head = known.dropna().take(MAX_NAMED_TERMS + 1)
+    if len(head) <= MAX_NAMED_TERMS:
+        named = ", ".join(f"{row.known}L" for row in head) or "NULL"
+        return texts.withColumn("known", F.expr(f"filter(terms, term -> term IN ({named}))"))
+    listed = texts.select(*key, F.explode_outer("terms").alias("term"))
+    marked = listed.join(known, F.expr("term = known"), "left")
+    return marked.groupBy(*key).agg(
+        F.sort_array(F.array_distinct(F.collect_list("term"))).alias("terms"),
+        F.sort_array(F.array_distinct(F.collect_list("known"))).alias("known"),
+    )
+
+
 def _terms(text_column: str) -> Column:
     lowered = F.lower(text_or_empty(text_column))
     words = F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

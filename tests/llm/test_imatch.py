@@ -6,9 +6,10 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from adloom.llm import imatch
 from adloom.llm.imatch import fingerprints, fit_lexicon, likeness
 from tests.llm.samples import ODD_TEXTS, assert_native, documents, prose
-from tests.support import values
+from tests.support import final_plan, values
 
 BASE = prose(0, 240)
 VARIANTS = [
@@ -97,6 +98,28 @@ def test_repeated_rows_give_one_and_null_ids_are_kept(spark):
     assert values(fingerprints(docs, fit_lexicon(docs)), "doc_id") == [(None,), (1,), (1,)]
 
 
+def test_texts_are_not_taken_apart_into_a_row_per_term(spark):
+    docs = documents(spark, enumerate(map(prose, range(60))))
+    assert "Generate" not in final_plan(fingerprints(docs, fit_lexicon(docs)))
+
+
+@pytest.mark.parametrize("terms", ["fitted", "odd", "none"])
+def test_a_named_and_a_joined_lexicon_give_the_same_fingerprints(spark, monkeypatch, terms):
+    rows = [*enumerate(TEXTS[:-1]), (0, BASE), (0, prose(7)), (None, BASE), (None, None)]
+    docs = documents(spark, rows)
+    fitted = fit_lexicon(docs).select("term")
+    extremes = spark.createDataFrame([(None,), (-(2**63),), (2**63 - 1,)], "term long")
+    lexicon = {
+        "fitted": fitted,
+        "odd": fitted.union(fitted).union(extremes),
+        "none": fitted.limit(0),
+    }[terms]
+    named = values(fingerprints(docs, lexicon))
+    monkeypatch.setattr(imatch, "MAX_NAMED_TERMS", -1)
+    assert named == values(fingerprints(docs, lexicon))
+    assert len(named) == len(rows) - 1
+
+
 def test_an_empty_table_has_no_fingerprints(spark):
     docs = documents(spark, [])
     assert fingerprints(docs, fit_lexicon(docs)).collect() == []
