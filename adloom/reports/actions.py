@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from adloom.functions.events import EVENT_DAY, IS_ACTION, IS_CLICK, IS_IMPRESSION, distinct_events
 from adloom.functions.numbers import rounded_ratio, sums, sums_or_zero
-from adloom.operators.keyed import union_all
+from adloom.operators.keyed import gathered_by_key, union_all
 from adloom.operators.normalize import child_rows
 from adloom.vocabulary import ACTION_BREAKDOWNS, ACTION_LISTS, level_ids, require_known
 
+# The most events that one task turns into finished report rows.
+MAX_EVENTS_PER_TASK = 60_000
+
 # What the value of each list's entries is called once the lists are laid side by side.
 _VALUE_NAMES = {
     "actions": "actions",
@@ -27,32 +30,16 @@ def action_report(
 
     A list has one entry per combination of the ``split_by`` fields, however many events it
     stands for. Costs and rates set an entry's count against the whole row's spend or impressions.
+
+    A row's events are shuffled once, to a task that finishes the row. Where they would overfill
+    that task, they are spread over the cluster and summed in steps instead.
     """
     require_known("action breakdown", split_by, ACTION_BREAKDOWNS)
     split_by = split_by or ["action_type"]
     key = ["account_id", *level_ids(level), "date_start"]
-    narrow = distinct_events(
-        events.withColumn("action_type", F.col("event_type")),
-        *key[:-1],
-        EVENT_DAY,
-        *(f"if({IS_ACTION}, {name}, NULL) AS {name}" for name in split_by),
-        "event_type",
-        "amount",
-        "purchase_value",
-    )
-    kinds = narrow.groupBy(*key, *split_by).agg(
-        F.expr(f"count_if({IS_IMPRESSION}) AS impressions"),
-        F.expr("sum(amount) AS spend"),
-        F.expr(f"count_if({IS_ACTION}) AS actions"),
-        F.expr(f"count_if({IS_CLICK}) AS clicks"),
-        F.expr("sum(purchase_value) FILTER (WHERE event_type = 'purchase') AS revenue"),
-    )
-    kind = f"struct({', '.join(split_by)}, actions, clicks, revenue)"
-    rows = kinds.groupBy(*key).agg(
-        *sums("impressions"),
-        *sums_or_zero("spend"),
-        F.expr(f"sort_array(collect_list({kind}) FILTER (WHERE actions > 0)) AS kinds"),
-    )
+    dated = events.withColumn("date_start", F.expr(EVENT_DAY))
+    parts = gathered_by_key(dated, key, MAX_EVENTS_PER_TASK)
+    rows = union_all(_totals_and_kinds(part, key, split_by) for part in parts)
 
     def entries(value: str, where: str = "true") -> str:
         labels = ", ".join(f"kind.{name} AS {name}" for name in split_by)
@@ -80,3 +67,28 @@ def actions_side_by_side(report: DataFrame) -> DataFrame:
     values = _VALUE_NAMES.values()
     labels = [name for name in entries.columns if name not in values]
     return entries.groupBy(*labels).agg(*(F.max(name).alias(name) for name in values))
+
+
+def _totals_and_kinds(events: DataFrame, key: Sequence[str], split_by: Sequence[str]) -> DataFrame:
+    """One row per ``key``: its impressions, its spend and the list of its ``kinds`` of action."""
+    narrow = distinct_events(
+        events.withColumn("action_type", F.col("event_type")),
+        *key,
+        *(f"if({IS_ACTION}, {name}, NULL) AS {name}" for name in split_by),
+        "event_type",
+        "amount",
+        "purchase_value",
+    )
+    kinds = narrow.groupBy(*key, *split_by).agg(
+        F.expr(f"count_if({IS_IMPRESSION}) AS impressions"),
+        F.expr("sum(amount) AS spend"),
+        F.expr(f"count_if({IS_ACTION}) AS actions"),
+        F.expr(f"count_if({IS_CLICK}) AS clicks"),
+        F.expr("sum(purchase_value) FILTER (WHERE event_type = 'purchase') AS revenue"),
+    )
+    kind = f"struct({', '.join(split_by)}, actions, clicks, revenue)"
+    return kinds.groupBy(*key).agg(
+        *sums("impressions"),
+        *sums_or_zero("spend"),
+        F.expr(f"sort_array(collect_list({kind}) FILTER (WHERE actions > 0)) AS kinds"),
+    )

@@ -16,7 +16,7 @@ from adloom.models.outcomes import labelled_clicks
 from adloom.operators import queries as operators
 from adloom.operators import timelines
 from adloom.operators.keyed import gathered_by_key, join_on, latest_per_key, matching_rows
-from adloom.reports import delivery
+from adloom.reports import actions, delivery
 from adloom.reports import queries as reports
 from adloom.reports.attribution import last_touches, linear_credits
 from adloom.reports.markov import path_steps
@@ -157,6 +157,22 @@ def test_a_day_that_overfills_a_task_is_spread_by_person(spark, busy_day, monkey
     assert_matches_sql(report, busy_day, result_sql(reports.report_by_breakdown))
 
 
+def test_the_action_lists_are_built_with_one_shuffle(spark, folders):
+    report = actions.action_report(read_table(spark, folders["ordinary"], "ad_events"))
+    assert final_plan(report).count("Exchange") == 1
+
+
+def test_the_actions_of_a_busy_day_are_summed_in_steps(spark, busy_day, monkeypatch):
+    events = read_table(spark, busy_day, "ad_events")
+    whole = values(actions.action_report(events))
+    monkeypatch.setattr(actions, "MAX_EVENTS_PER_TASK", 200)
+    split = actions.action_report(events)
+    assert re.search("Exchange.*event_id", final_plan(split))
+    assert values(split) == whole
+    query = reports.report_actions
+    assert_matches_sql(query(spark, busy_day), busy_day, result_sql(query))
+
+
 @pytest.mark.parametrize("hot", [0, None])
 def test_gathering_leaves_out_a_hot_key_and_overfills_no_task(skewed, hot):
     rows = skewed.replace({0: hot}, subset="key")
